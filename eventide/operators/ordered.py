@@ -184,10 +184,12 @@ def with_next(
     seq: str = "seq",
     prefix: str = "next",
     pieces: Pieces | None = None,
+    reverse: bool = False,
 ) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: structs of ``fields`` of the next rows of the key.
 
-    Order is (ts, seq). A missing next row is null.
+    Order is (ts, seq); ``seq`` may be any orderable column, a struct included.
+    With ``reverse`` the rows before are taken instead. A missing row is null.
     """
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
@@ -195,18 +197,20 @@ def with_next(
         pieces = plan_segments(df, ts)
     row = F.struct(*[F.col(c) for c in cols])
     if pieces.single:
-        w = Window.partitionBy(*keys).orderBy(*_order(ts, seq))
+        w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=reverse))
         out = df
         for j in range(1, k + 1):
             out = out.withColumn(f"{prefix}{j}", F.lead(row, j).over(w))
         return out
 
     d = df.withColumn(_SEG, pieces.column(ts))
-    ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq))
-    # First k rows of every segment, then the first k rows after each segment.
+    ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq, desc=reverse))
+    # First k rows of every segment, then the first k rows beyond each segment.
+    sorted_heads = F.array_sort(F.collect_list(row))
     heads = (d.withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= k)
-             .groupBy(*keys, _SEG).agg(F.array_sort(F.collect_list(row)).alias("_head")))
-    wf = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(1, k)
+             .groupBy(*keys, _SEG).agg((F.reverse(sorted_heads) if reverse else sorted_heads).alias("_head")))
+    seg_order = F.col(_SEG).desc() if reverse else F.col(_SEG)
+    wf = Window.partitionBy(*keys).orderBy(seg_order).rowsBetween(1, k)
     carry = heads.select(*keys, _SEG, F.slice(F.flatten(F.collect_list("_head").over(wf)), 1, k).alias("_carry"))
     joined = ns_join(d, carry, keys + [_SEG])
     wall = Window.partitionBy(*keys, _SEG)
@@ -229,10 +233,12 @@ def with_next_where(
     seq: str = "seq",
     name: str = "next_match",
     pieces: Pieces | None = None,
+    reverse: bool = False,
 ) -> DataFrame:
-    """Add ``name``: struct of ``fields`` of the nearest later row of the key meeting ``cond``.
+    """Add ``name``: struct of ``fields`` of the nearest later row of the key meeting ``cond``
+    (the nearest earlier one with ``reverse``).
 
-    Uses a running frame in descending order instead of a forward frame, whose
+    Uses a running frame in the opposite order instead of a forward frame, whose
     cost would grow with the square of the key's length.
     """
     keys = list(keys)
@@ -241,16 +247,19 @@ def with_next_where(
         pieces = plan_segments(df, ts)
     row = F.struct(*[F.col(c) for c in cols])
     hit = F.when(cond, row)
+    scan_desc = not reverse
     if pieces.single:
-        w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=True)).rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=scan_desc)).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(name, F.last(hit, ignorenulls=True).over(w))
 
     d = df.withColumn(_SEG, pieces.column(ts))
-    firsts = d.groupBy(*keys, _SEG).agg(F.min(hit).alias("_first"))
-    wf = Window.partitionBy(*keys).orderBy(F.col(_SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edge = F.max(hit) if reverse else F.min(hit)
+    firsts = d.groupBy(*keys, _SEG).agg(edge.alias("_first"))
+    seg_order = F.col(_SEG) if reverse else F.col(_SEG).desc()
+    wf = Window.partitionBy(*keys).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select(*keys, _SEG, F.last("_first", ignorenulls=True).over(wf).alias("_carry"))
     joined = ns_join(d, carry, keys + [_SEG])
-    ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq, desc=True)).rowsBetween(Window.unboundedPreceding, -1)
+    ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq, desc=scan_desc)).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.withColumn(name, F.coalesce(F.last(hit, ignorenulls=True).over(ws), F.col("_carry")))
     return out.drop(_SEG, "_carry")
 
@@ -272,28 +281,13 @@ def with_halo(df: DataFrame, ts: str, bound: int, pieces: Pieces, seg: str = "_s
     return d.withColumn(own, F.lit(True)).unionByName(copies.withColumn(own, F.lit(False)))
 
 
-def _negated(pieces: Pieces | None) -> Pieces | None:
-    if pieces is None:
-        return None
-    return Pieces(-(pieces.lo + pieces.width * pieces.count - 1), pieces.width, pieces.count)
-
-
 def with_prev(df: DataFrame, keys: Sequence[str], fields: Sequence[str], k: int = 1, ts: str = "ts",
               seq: str = "seq", prefix: str = "prev", pieces: Pieces | None = None) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: the previous rows of the key in (ts, seq) order."""
-    d = df.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
-    out = with_next(d, keys, list(fields), k=k, ts="_nts", seq="_nseq", prefix=prefix, pieces=_negated(pieces))
-    for j in range(1, k + 1):
-        out = out.withColumn(f"{prefix}{j}", F.col(f"{prefix}{j}").dropFields("_nts", "_nseq")
-                             .withField(ts, -F.col(f"{prefix}{j}._nts")).withField(seq, -F.col(f"{prefix}{j}._nseq")))
-    return out.drop("_nts", "_nseq")
+    return with_next(df, keys, fields, k=k, ts=ts, seq=seq, prefix=prefix, pieces=pieces, reverse=True)
 
 
 def with_prev_where(df: DataFrame, keys: Sequence[str], cond: Column, fields: Sequence[str], ts: str = "ts",
                     seq: str = "seq", name: str = "prev_match", pieces: Pieces | None = None) -> DataFrame:
     """Add ``name``: the nearest earlier row of the key meeting ``cond`` (struct of ``fields``)."""
-    d = df.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
-    out = with_next_where(d, keys, cond, list(fields), ts="_nts", seq="_nseq", name=name, pieces=_negated(pieces))
-    out = out.withColumn(name, F.col(name).dropFields("_nts", "_nseq")
-                         .withField(ts, -F.col(f"{name}._nts")).withField(seq, -F.col(f"{name}._nseq")))
-    return out.drop("_nts", "_nseq")
+    return with_next_where(df, keys, cond, fields, ts=ts, seq=seq, name=name, pieces=pieces, reverse=True)
