@@ -6,11 +6,16 @@ each bucket's own top-n is computed natively (``row_number`` limited to n,
 which Spark trims before the shuffle), the lists of earlier buckets are folded
 per key over a table of at most one row per bucket, and each bucket is then
 scanned on its own starting from that carried-in list.
+
+Both scans are sorted scans: rows are hash-partitioned by their group,
+sorted within each partition and passed through ``mapInPandas``, so one
+Python call handles many groups and no group is split.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+import heapq
+from typing import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,37 +27,61 @@ from eventide.operators.ordered import Pieces, ns_join, plan_prefix
 _B = "_bucket"
 
 
-def _merge(top: list, more, n: int) -> list:
-    return sorted([*top, *more], reverse=True)[:n]
+def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.Series:
+    """True where a row starts a new group of ``cols`` (rows sorted by them)."""
+    start = pd.Series(False, index=pdf.index)
+    for c in cols:
+        s = pdf[c]
+        start |= (s != s.shift()) | (s.isna() != s.isna().shift())
+    start.iloc[0] = True
+    return start
 
 
-def _carry_fn(keys: Sequence[str], n: int):
-    def carry(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(_B)
+def _carry_scan(keys: Sequence[str], n: int):
+    """Over the bucket table sorted by (keys, bucket): the fold of earlier buckets' lists."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: list = []
-        carried = []
-        for lst in rows["_top"].tolist():
-            carried.append(list(acc))
-            acc = _merge(acc, [int(x) for x in lst], n)
-        out = rows[[*keys, _B]].copy()
-        out["_carry"] = carried
-        return out
-    return carry
+        last_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            carried = []
+            for row in zip(*[pdf[k].tolist() for k in keys], pdf["_top"].tolist()):
+                key, top = tuple(row[:-1]), row[-1]
+                if key != last_key:
+                    acc, last_key = [], key
+                carried.append(list(acc))
+                acc = heapq.nlargest(n, [*acc, *[int(x) for x in top]])
+            out = pdf[[*keys, _B]].copy()
+            out["_carry"] = carried
+            yield out
+    return scan
 
 
-def _scan_fn(value: str, order: str, name: str, n: int):
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order)
-        carry = rows["_carry"].iloc[0]
-        acc = [int(x) for x in carry] if carry is not None else []
-        tops = []
-        for v in rows[value].tolist():
-            if v is not None and not pd.isna(v):
-                acc = _merge(acc, [int(v)], n)
-            tops.append(list(acc))
-        out = rows.drop(columns=["_carry", _B])
-        out[name] = tops
-        return out
+def _row_scan(keys: Sequence[str], value: str, name: str, n: int, out_cols: Sequence[str]):
+    """Over rows sorted by (keys, bucket, order): the running top-n seeded by the carried list."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: list = []
+        last = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            tops = []
+            group_cols = [*keys, _B]
+            for row in zip(*[pdf[c].tolist() for c in group_cols], pdf[value].tolist(), pdf["_carry"].tolist()):
+                group, v, carry = tuple(row[:-2]), row[-2], row[-1]
+                if group != last:
+                    acc = [int(x) for x in carry] if carry is not None else []
+                    last = group
+                if v is not None and not pd.isna(v):
+                    if len(acc) < n:
+                        acc = sorted([*acc, int(v)], reverse=True)
+                    elif v > acc[-1]:
+                        acc = sorted([*acc[:-1], int(v)], reverse=True)
+                tops.append(list(acc))
+            out = pdf[list(out_cols)].copy()
+            out[name] = tops
+            yield out
     return scan
 
 
@@ -62,17 +91,20 @@ def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int = 3, na
     keys = list(keys)
     if pieces is None:
         pieces = plan_prefix(df, order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     d = df.withColumn(_B, pieces.column(order))
+    vtype = d.schema[value].dataType
     wtop = Window.partitionBy(*keys, _B).orderBy(F.col(value).desc())
     tops = (d.where(F.col(value).isNotNull()).withColumn("_r", F.row_number().over(wtop)).where(F.col("_r") <= n)
             .groupBy(*keys, _B).agg(F.collect_list(value).alias("_top")))
-    buckets = d.select(*keys, _B).distinct()
-    buckets = ns_join(buckets, tops, keys + [_B], how="left") \
-        .withColumn("_top", F.coalesce(F.col("_top"), F.array().cast(T.ArrayType(d.schema[value].dataType))))
+    buckets = ns_join(d.select(*keys, _B).distinct(), tops, keys + [_B], how="left") \
+        .withColumn("_top", F.coalesce(F.col("_top"), F.array().cast(T.ArrayType(vtype))))
     arr = T.ArrayType(T.IntegerType())
     key_fields = [d.schema[k] for k in keys]
     carry_schema = T.StructType([*key_fields, T.StructField(_B, T.LongType()), T.StructField("_carry", arr)])
-    carried = buckets.groupBy(*keys).applyInPandas(_carry_fn(keys, n), carry_schema)
-    joined = ns_join(d, carried, keys + [_B])
-    out_schema = T.StructType([f for f in d.schema.fields if f.name != _B] + [T.StructField(name, arr)])
-    return joined.groupBy(*keys, _B).applyInPandas(_scan_fn(value, order, name, n), out_schema)
+    carried = (buckets.repartition(parts, *keys).sortWithinPartitions(*keys, _B)
+               .mapInPandas(_carry_scan(keys, n), carry_schema))
+    joined = ns_join(d, carried, keys + [_B]).repartition(parts, *keys, _B).sortWithinPartitions(*keys, _B, order)
+    out_cols = [c for c in df.columns]
+    out_schema = T.StructType([df.schema[c] for c in out_cols] + [T.StructField(name, arr)])
+    return joined.mapInPandas(_row_scan(keys, value, name, n, out_cols), out_schema)
