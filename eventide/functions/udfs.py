@@ -57,9 +57,25 @@ def split_id_function():
 
 
 def register_table_function(spark: SparkSession, name: str = "split_id") -> None:
+    """Register ``SplitId`` (Python, Arrow-backed) for SQL under ``name``."""
     spark.udtf.register(name, split_id_function())
 
 
+def register_sql_table_function(spark: SparkSession, name: str = "split_id_sql") -> None:
+    """Register the same id splitter as a SQL table function under ``name``.
+
+    Its body is a SQL query, so it runs inside the JVM with generated code;
+    Catalyst evaluates it once per distinct argument and joins the rows back.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(ident STRING)
+        RETURNS TABLE (word STRING, num INT)
+        RETURN SELECT get(split(ident, '_'), 0) AS word, try_cast(get(split(ident, '_'), 1) AS INT) AS num
+        WHERE get(split(ident, '_'), 1) RLIKE '^[+-]?[0-9]+$'
+          AND try_cast(get(split(ident, '_'), 1) AS INT) IS NOT NULL
+    """)
+
+
 @pandas_udf(T.IntegerType())
 def max_level(v: pd.Series) -> int | None:
     """Largest non-null value of a group, or null when there is none."""

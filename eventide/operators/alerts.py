@@ -34,33 +34,38 @@ def jump_alert(df: DataFrame, keys: Sequence[str], value: str, threshold: int =
     return out.where(F.abs(F.col(value) - F.col(f"prev_{value}")) > threshold).select(order, *keys, value, f"prev_{value}")
 
 
-def _rise_chain(delay: int, keys: Sequence[str]):
-    def chain(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["_t", "_s"], kind="stable")
-        out_at, out_seq = [], []
-        deadline, armed = None, None
-        for t, s, rise in zip(rows["_t"].tolist(), rows["_s"].tolist(), rows["_rise"].tolist()):
-            if deadline is None:
-                if not rise:
-                    break
-                deadline, armed = t + delay, s
-                continue
-            if t >= deadline:
-                out_at.append(deadline)
-                out_seq.append(armed)
-                deadline, armed = (t + delay, s) if rise else (None, None)
-            elif not rise:
-                deadline, armed = None, None
-            if deadline is None:
-                break
+def _rise_scan(delay: int, keys: Sequence[str]):
+    """Sorted scan over streak rows (sorted by keys, streak, time, seq): follow each
+    streak's timer chain and emit its alerts. A streak's first row is a rise that
+    arms the timer; the streak ends at its first non-rise row or at its last row."""
+    def scan(batches):
+        group = None          # (key tuple, streak id) being followed
+        deadline = armed = None
+        done = True
+        for pdf in batches:
+            out: list[tuple] = []
+            cols = [pdf[k].tolist() for k in keys]
+            rows = zip(pdf["_sid"].tolist(), pdf["_t"].tolist(), pdf["_s"].tolist(), pdf["_rise"].tolist())
+            for idx, (sid, t, s, rise) in enumerate(rows):
+                key = tuple(c[idx] for c in cols)
+                if (key, sid) != group:
+                    if deadline is not None:
+                        out.append((*group[0], deadline, armed))
+                    group, done = (key, sid), not rise
+                    deadline, armed = (t + delay, s) if rise else (None, None)
+                    continue
+                if done:
+                    continue
+                if t >= deadline:
+                    out.append((*key, deadline, armed))
+                    deadline, armed = (t + delay, s) if rise else (None, None)
+                    done = not rise
+                elif not rise:
+                    deadline, armed, done = None, None, True
+            yield pd.DataFrame(out, columns=[*keys, "alert_at", "armed_seq"])
         if deadline is not None:
-            out_at.append(deadline)
-            out_seq.append(armed)
-        res = pd.DataFrame({"alert_at": pd.Series(out_at, dtype="int64"), "armed_seq": pd.Series(out_seq, dtype="int64")})
-        for k in keys:
-            res.insert(0, k, rows[k].iloc[0] if len(rows) else None)
-        return res
-    return chain
+            yield pd.DataFrame([(*group[0], deadline, armed)], columns=[*keys, "alert_at", "armed_seq"])
+    return scan
 
 
 def sustained_rise_alert(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts", seq: str = "seq",
@@ -87,4 +92,6 @@ def sustained_rise_alert(df: DataFrame, keys: Sequence[str], value: str, ts: str
     s = s.where(F.col("_sid").isNotNull()).select(*keys, "_sid", F.col(ts).alias("_t"), F.col(seq).alias("_s"), "_rise")
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("alert_at", T.LongType()), T.StructField("armed_seq", T.LongType())])
-    return s.groupBy(*keys, "_sid").applyInPandas(_rise_chain(delay, keys), schema)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = s.repartition(parts, *keys, "_sid").sortWithinPartitions(*keys, "_sid", "_t", "_s")
+    return s.mapInPandas(_rise_scan(delay, keys), schema)

@@ -25,8 +25,7 @@ def watermark_prefix(df: DataFrame, ts: str, name: str = "_m", inclusive: bool =
 
 def watermark_audit(df: DataFrame, ts: str, delay: int, order: str = "seq") -> DataFrame:
     """Add ``watermark`` (after each row) and ``late`` (the row was at or behind the previous watermark)."""
-    d = prefix_aggregate(df, [], [("_mi", "max", F.col(ts))], order=order, inclusive=True)
-    d = prefix_aggregate(d, [], [("_me", "max", F.col(ts))], order=order, inclusive=False)
+    d = prefix_aggregate(df, [], [("_mi", "max", F.col(ts), True), ("_me", "max", F.col(ts), False)], order=order)
     out = d.withColumn("watermark", F.col("_mi") - F.lit(delay + 1)) \
            .withColumn("late", F.coalesce(F.col(ts) <= F.col("_me") - F.lit(delay + 1), F.lit(False)))
     return out.drop("_mi", "_me")

@@ -38,6 +38,9 @@ PREFIX_MAX_WIDTH = 1 << 20
 # even if every row belonged to one key.
 SEGMENT_TARGET_ROWS = 1 << 20
 
+# Largest per-piece summary (one row per piece) broadcast back to the rows.
+BROADCAST_MAX_PIECES = 2_000_000
+
 _B = "_piece"
 
 
@@ -134,36 +137,37 @@ def prefix_aggregate(
     ``specs`` holds ``(name, kind, expr)`` with kind ``sum``, ``count`` (non-null
     values), ``max`` or ``min``; structs work with ``max``/``min``, which gives
     arg-max style results. ``inclusive`` includes the current row; otherwise only
-    rows with a smaller ``order`` count. ``order`` must be unique within a key.
-    No keys gives one running value over all rows.
+    rows with a smaller ``order`` count. A spec may carry its own fourth element
+    ``inclusive``. ``order`` must be unique within a key. No keys gives one
+    running value over all rows.
     """
     keys = list(keys)
-    specs = list(specs)
+    specs = [(s[0], s[1], s[2], s[3] if len(s) > 3 else inclusive) for s in specs]
     if pieces is None:
         pieces = plan_prefix(df, order)
-    upper = 0 if inclusive else -1
     if pieces.single:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
         out = df
-        for name, kind, expr in specs:
+        for name, kind, expr, incl in specs:
+            w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if incl else -1)
             agg = _LOCAL[kind](expr).over(w)
             out = out.withColumn(name, F.coalesce(agg, F.lit(0)) if kind == "count" else agg)
         return out
 
     d = df.withColumn(_B, pieces.column(order))
-    summary = d.groupBy(*keys, _B).agg(*[_LOCAL[k](e).alias(f"_s_{n}") for n, k, e in specs])
+    summary = d.groupBy(*keys, _B).agg(*[_LOCAL[k](e).alias(f"_s_{n}") for n, k, e, _ in specs])
     wp = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, _B, *[_MERGE[k](F.col(f"_s_{n}")).over(wp).alias(f"_c_{n}") for n, k, _ in specs])
-    if not keys:
-        # One row per bucket: bounded by the planned bucket count, so broadcasting is safe.
+    carried = summary.select(*keys, _B, *[_MERGE[k](F.col(f"_s_{n}")).over(wp).alias(f"_c_{n}")
+                                          for n, k, _, _ in specs])
+    if not keys and pieces.count <= BROADCAST_MAX_PIECES:
+        # One row per bucket, and the bucket count is known here, so broadcasting is safe.
         joined = d.join(F.broadcast(carried), on=_B)
     else:
         joined = ns_join(d, carried, keys + [_B])
-    wl = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
     out = joined
-    for name, kind, expr in specs:
+    for name, kind, expr, incl in specs:
+        wl = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if incl else -1)
         out = out.withColumn(name, _combine(kind, F.col(f"_c_{name}"), _LOCAL[kind](expr).over(wl)))
-    return out.drop(_B, *[f"_c_{n}" for n, _, _ in specs])
+    return out.drop(_B, *[f"_c_{n}" for n, _, _, _ in specs])
 
 
 # ---------------------------------------------------------------- time segments

@@ -54,20 +54,42 @@ def sliding_window(df: DataFrame, keys: Sequence[str], ts: str, size: int, slide
 
 
 def session_window(df: DataFrame, keys: Sequence[str], ts: str, gap: int | Column, aggs: Sequence[Column],
-                   unit: str = "ms", start: str = "window_start", end: str = "window_end") -> DataFrame:
+                   unit: str = "ms", start: str = "window_start", end: str = "window_end",
+                   pieces: Pieces | None = None) -> DataFrame:
     """Sessions per key closed by ``gap`` of silence; rows exactly ``gap`` apart share one.
 
-    ``gap`` is a fixed length in ``unit`` or a column of per-row lengths in ``unit``.
-    Spark merges sessions within each input partition before the shuffle.
+    ``gap`` is a fixed length in ``unit`` or a column of per-row lengths. Each
+    row spans ``[ts, ts + gap)``; spans that overlap or touch form one session,
+    from its first ``ts`` to its largest span end.
+
+    On a stream this is Spark's ``session_window``. On a batch, Spark's session
+    merge would sort every row of a key in one task, so sessions are found as
+    islands instead: rows are reduced to one row per (key, ts), a session starts
+    where ``ts`` passes the largest span end of all earlier times (a running
+    maximum), sessions are numbered by a running count, and rows are grouped
+    by (key, session number). Both running values use ``prefix_aggregate``.
     """
-    t = epoch_to_timestamp(F.col(ts), unit)
-    if isinstance(gap, Column):
-        secs = gap.cast("decimal(18,6)") * F.lit(_UNIT_MS[unit]) / F.lit(1000)
-        g = F.make_interval(secs=secs)
-    else:
-        g = _interval(gap, unit)
-    w = F.session_window(t, g)
-    return _bounds(df.groupBy(*keys, w.alias("_w")).agg(*aggs), "_w", unit, start, end)
+    keys = list(keys)
+    span_end = F.col(ts) + (gap if isinstance(gap, Column) else F.lit(gap))
+    if df.isStreaming:
+        t = epoch_to_timestamp(F.col(ts), unit)
+        if isinstance(gap, Column):
+            g = F.make_interval(secs=gap.cast("decimal(18,6)") * F.lit(_UNIT_MS[unit]) / F.lit(1000))
+        else:
+            g = _interval(gap, unit)
+        w = F.session_window(t, g)
+        return _bounds(df.groupBy(*keys, w.alias("_w")).agg(*aggs), "_w", unit, start, end)
+    d = df.withColumn("_end", span_end)
+    per_t = d.groupBy(*keys, ts).agg(F.max("_end").alias("_end"))
+    if pieces is None:
+        pieces = plan_prefix(per_t, ts)
+    marked = prefix_aggregate(per_t, keys, [("_before", "max", F.col("_end"), False)], order=ts, pieces=pieces)
+    marked = marked.withColumn("_new", F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before")), 1))
+    numbered = prefix_aggregate(marked, keys, [("_session", "count", F.col("_new"))], order=ts, pieces=pieces)
+    sessions = numbered.select(*keys, ts, "_session")
+    rows = ns_join(d, sessions, keys + [ts])
+    out = rows.groupBy(*keys, "_session").agg(*aggs, F.min(ts).alias(start), F.max("_end").alias(end))
+    return out.drop("_session")
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], name: str = "row_no", order: str = "seq",

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_millis_to_seconds_timestamp, epoch_to_timestamp
 from eventide.functions.udfs import (
-    code_point_length, max_level, register_scalar, register_table_function, two_level_aggregate,
+    code_point_length, max_level, register_scalar, register_sql_table_function, register_table_function,
+    two_level_aggregate,
 )
 from eventide.operators import running as R
 from eventide.operators import windows as W
@@ -569,11 +570,20 @@ WHERE len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') AND TRY_CAS
 """
 
 
-def lateral_udtf(spark: SparkSession, base: str) -> DataFrame:
-    """A table function joined laterally to each reading, splitting the id at the underscore."""
-    register_table_function(spark, "split_id")
+def lateral_udtf(spark: SparkSession, base: str, python: bool = False) -> DataFrame:
+    """A table function joined laterally to each reading, splitting the id at the underscore.
+
+    By default the function is defined in SQL (JVM side); ``python=True`` uses
+    the Arrow-backed Python table function instead. Both give the same rows.
+    """
+    if python:
+        register_table_function(spark, "split_id")
+        fn = "split_id"
+    else:
+        register_sql_table_function(spark, "split_id_sql")
+        fn = "split_id_sql"
     df = readings(spark, base).select("seq", "id")
-    return spark.sql("SELECT t.seq, t.id, f.word, f.num FROM {t} AS t, LATERAL split_id(t.id) AS f", t=df)
+    return spark.sql(f"SELECT t.seq, t.id, f.word, f.num FROM {{t}} AS t, LATERAL {fn}(t.id) AS f", t=df)
 
 
 AGGREGATE_UDF_SQL = """

@@ -222,3 +222,13 @@ def test_allowed_lateness(spark):
     out = late_window_results(df, ["id"], "vc").where("window_start = 0").collect()
     res = sorted((r.kind, r.version if r.version is not None else -1, r.readings or 0) for r in out)
     assert res == [("dropped", -1, 0), ("result", 0, 1), ("result", 1, 2)]
+
+
+def test_python_and_sql_table_functions_agree(spark, data_root):
+    import os
+
+    from eventide.plans.sensors import lateral_udtf
+    base = os.path.join(data_root, "odd")
+    a = sorted(map(tuple, lateral_udtf(spark, base).collect()))
+    b = sorted(map(tuple, lateral_udtf(spark, base, python=True).collect()))
+    assert a == b and len(a) > 0
