@@ -99,3 +99,36 @@ def two_level_aggregate(df: DataFrame, key: str, value: str, fn, name: str, orde
 
 def length_column(col: Column) -> Column:
     return code_point_length(col)
+
+
+def top_two(rows: pd.DataFrame) -> pd.DataFrame:
+    """Table-aggregate function: the two largest values of a group as (value, rank) rows.
+
+    Equal values take both ranks; a group with one value gives one row. Its
+    input and output have the same shape (key, ``vc``), so it can be applied to
+    its own partial results.
+    """
+    vals = rows["vc"].dropna().astype("int64").nlargest(2)
+    out = pd.DataFrame({"vc": vals.to_numpy()})
+    for k in [c for c in rows.columns if c not in ("vc",)]:
+        out.insert(0, k, rows[k].iloc[0] if len(rows) else None)
+    return out
+
+
+def table_aggregate(df: DataFrame, key: str, value: str, fn, order: str = "seq") -> DataFrame:
+    """Apply a table-aggregate pandas function per key in two levels.
+
+    The function runs per (key, arrival bucket), whose size is bounded, and
+    then once per key over the partial rows; ``fn`` must give the same rows on
+    its own partial results as on the input (true for top-n). Ranks are
+    attached natively afterwards.
+    """
+    from pyspark.sql import Window
+
+    pieces = plan_prefix(df, order)
+    d = df.select(key, value, pieces.column(order).alias("_b"))
+    part_schema = T.StructType([df.schema[key], df.schema[value]])
+    partial = d.groupBy(key, "_b").applyInPandas(lambda g: fn(g.drop(columns=["_b"])), part_schema)
+    final = partial.groupBy(key).applyInPandas(fn, part_schema)
+    w = Window.partitionBy(key).orderBy(F.col(value).desc())
+    return final.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -179,6 +179,43 @@ def resumable_running_count(spark: SparkSession, base: str, work_dir: str | None
     return read_running_counts(spark, work)
 
 
+# ---------------------------------------------------------------- user aggregate on a stream
+
+def _max_state_schema() -> T.StructType:
+    return T.StructType([T.StructField("max_vc", T.IntegerType())])
+
+
+def _running_max(key, batches: Iterator[pd.DataFrame], state):
+    """Accumulator of the highest level: kept as state, updated by each micro-batch."""
+    cur = state.get[0] if state.exists else None
+    for b in batches:
+        vals = b["vc"].dropna()
+        if len(vals):
+            top = int(vals.max())
+            cur = top if cur is None else max(cur, top)
+    state.update((cur,))
+    yield pd.DataFrame({"id": [key[0]], "max_vc": pd.Series([cur], dtype="Int32")})
+
+
+def aggregate_udf_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The highest level per sensor on the readings read as a stream.
+
+    Grouped-aggregate pandas functions do not run on streams, so the
+    accumulator lives in per-sensor state; each micro-batch's updated values
+    go to their own folder and the latest one per sensor is the result.
+    """
+    work = work_dir or run_dir(spark, "aggregate-udf")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("id", "vc")
+    out_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("max_vc", T.IntegerType())])
+    agg = src.groupBy("id").applyInPandasWithState(_running_max, out_schema, _max_state_schema(), "update",
+                                                   GroupStateTimeout.NoTimeout)
+    q = (agg.writeStream.outputMode("update").foreachBatch(_overwrite_batch(f"{work}/out"))
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.parquet(f"{work}/out").groupBy("id").agg(F.max_by("max_vc", "batch").alias("max_vc"))
+
+
 # ---------------------------------------------------------------- watermark-filtered keyed matchers
 
 def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts: str, delay: int,

@@ -129,3 +129,24 @@ def test_partition_and_rebalance(spark, data_root):
         seen |= ids
     sizes = shop.rebalance_rows(spark, base, 8).rdd.glom().map(len).collect()
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
+
+
+def test_table_aggregate_matches_ranked_top_two(spark, data_root):
+    from eventide.functions.udfs import table_aggregate, top_two
+    from eventide.operators.windows import top_n_ranked
+    df = spark.read.parquet(os.path.join(data_root, "odd", "sensor_readings.parquet"))
+    got = sorted(map(tuple, table_aggregate(df, "id", "vc", top_two).select("id", "vc", "rank").collect()))
+    want = sorted(map(tuple, top_n_ranked(df, ["id"], "vc", 2).select("id", "vc", "rank").collect()))
+    assert got == want
+
+
+def test_delimited_round_trip(spark, workdir):
+    from eventide.sources.files import read_csv_table, write_delimited
+    # made-up readings, one with a null level
+    df = spark.createDataFrame([("s_1", 5, 3), ("s_2", 6, None)], "id string, ts long, vc int")
+    path = os.path.join(workdir, "out")
+    write_delimited(df, path, "|")
+    lines = sorted(r.value for r in spark.read.text(path).collect())
+    assert lines == ["s_1|5|3", "s_2|6|"]
+    back = read_csv_table(spark, path, "id string, ts long, vc int", "|")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([("s_1", 5, 3), ("s_2", 6, None)], key=str)

@@ -76,3 +76,33 @@ def test_login_bursts_stream_over_batches(spark, data_root, workdir):
     base = land(data_root, "login_events", os.path.join(workdir, "in"), 5)
     out = S.login_failure_bursts_stream(spark, base, os.path.join(workdir, "job"), max_files_per_trigger=1)
     assert oracle.diff(out, S.LOGIN_FAILURE_BURSTS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_aggregate_udf_stream_matches_batch(spark, data_root, workdir):
+    from eventide.plans.sensors import AGGREGATE_UDF_SQL
+    base = land(data_root, "sensor_readings", os.path.join(workdir, "in"), 4)
+    out = S.aggregate_udf_stream(spark, base, os.path.join(workdir, "job"), max_files_per_trigger=1)
+    assert oracle.diff(out, AGGREGATE_UDF_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_sql_over_stream_gives_batch_rows(spark, data_root, workdir):
+    from eventide.plans.routing import SQL_OVER_STREAM_SQL, sql_over_stream
+    base = land(data_root, "sensor_readings", os.path.join(workdir, "in"), 3)
+    stream = sql_over_stream(spark, base, streaming=True)
+    q = (stream.writeStream.format("parquet").option("path", os.path.join(workdir, "out"))
+         .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
+    S.run_until_done(q)
+    out = spark.read.parquet(os.path.join(workdir, "out")).select("seq", "id", "ts", "vc")
+    assert oracle.diff(out, SQL_OVER_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_session_windows_on_a_stream(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+
+    from eventide.operators import windows as W
+    from eventide.sources.tables import stream_table
+    base = land(data_root, "sensor_readings", os.path.join(workdir, "in"), 1)
+    src = stream_table(spark, base, "sensor_readings").withColumn("t", F.timestamp_millis("ts")) \
+        .withWatermark("t", "0 seconds")
+    out = W.session_window(src, ["id"], "ts", 2000, W.count_and_sum("vc"))
+    assert out.isStreaming
