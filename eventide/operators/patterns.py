@@ -27,11 +27,6 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import plan_segments, with_halo, with_next, with_next_where
 
 
-def _after(x: Column, ts: str, seq: str) -> Column:
-    """Predicate on a struct ``x`` of (ts, seq): strictly after the current row."""
-    return (x[ts] > F.col(ts)) | ((x[ts] == F.col(ts)) & (x[seq] > F.col(seq)))
-
-
 def select_stage(df: DataFrame, cond: Column) -> DataFrame:
     """One-stage pattern: every event meeting ``cond``."""
     return df.where(cond)

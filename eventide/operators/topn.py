@@ -27,16 +27,6 @@ from eventide.operators.ordered import Pieces, ns_join, plan_prefix
 _B = "_bucket"
 
 
-def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.Series:
-    """True where a row starts a new group of ``cols`` (rows sorted by them)."""
-    start = pd.Series(False, index=pdf.index)
-    for c in cols:
-        s = pdf[c]
-        start |= (s != s.shift()) | (s.isna() != s.isna().shift())
-    start.iloc[0] = True
-    return start
-
-
 def _carry_scan(keys: Sequence[str], n: int):
     """Over the bucket table sorted by (keys, bucket): the fold of earlier buckets' lists."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

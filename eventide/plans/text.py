@@ -18,11 +18,6 @@ def lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as lines (``value``), one row per line, for landed text."""
-    return spark.read.text(path)
-
-
 def tokens(df: DataFrame, line: str = "value") -> DataFrame:
     """One row per token occurrence: the line's columns plus ``pos`` (1-based) and ``word``."""
     return df.select("*", F.posexplode(split_tokens(F.col(line))).alias("pos", "word")) \

@@ -28,12 +28,6 @@ def build_session(master: str = "local[*]", app: str = "eventide", **conf: str)
     return builder.getOrCreate()
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs need to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -150,3 +150,30 @@ def test_delimited_round_trip(spark, workdir):
     assert lines == ["s_1|5|3", "s_2|6|"]
     back = read_csv_table(spark, path, "id string, ts long, vc int", "|")
     assert sorted(map(tuple, back.collect()), key=str) == sorted([("s_1", 5, 3), ("s_2", 6, None)], key=str)
+
+
+def test_side_outputs_and_line_stream(spark, data_root, workdir):
+    from eventide.plans.routing import side_output_split, write_side_outputs
+    from eventide.sources.files import stream_lines
+    from eventide.streaming.jobs import run_until_done
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(workdir, "routes")
+    split = side_output_split(spark, base)
+    write_side_outputs(split, out)
+    main = spark.read.parquet(os.path.join(out, "output=main")).count()
+    assert main == spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).count()
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("one two\nthree\n")
+    q = (stream_lines(spark, landing, 1).writeStream.format("parquet").option("path", os.path.join(workdir, "lines"))
+         .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
+    run_until_done(q)
+    assert sorted(r.value for r in spark.read.parquet(os.path.join(workdir, "lines")).collect()) == ["one two", "three"]
+
+
+def test_drop_late_keeps_rows_ahead_of_the_watermark(spark):
+    from eventide.operators.lateness import drop_late
+    # arrival order: times 10, 5, 8, 7 with 2 units of allowed disorder
+    df = spark.createDataFrame([(1, 10), (2, 5), (3, 8), (4, 7)], "seq long, ts long")
+    assert sorted(r.seq for r in drop_late(df, "ts", 2).collect()) == [1, 3]
