@@ -179,6 +179,78 @@ def resumable_running_count(spark: SparkSession, base: str, work_dir: str | None
     return read_running_counts(spark, work)
 
 
+# ---------------------------------------------------------------- running aggregates on a stream
+
+def running_levels_schema() -> T.StructType:
+    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                         T.StructField("vc", T.IntegerType()), T.StructField("running_sum", T.LongType()),
+                         T.StructField("n", T.LongType()), T.StructField("max_vc", T.IntegerType()),
+                         T.StructField("avg_vc", T.DoubleType())])
+
+
+def _levels_state_schema() -> T.StructType:
+    return T.StructType([T.StructField("total", T.LongType()), T.StructField("valued", T.LongType()),
+                         T.StructField("rows", T.LongType()), T.StructField("top", T.LongType())])
+
+
+def _running_levels(key, batches: Iterator[pd.DataFrame], state):
+    """Per sensor: running sum, row count, maximum and mean, seeded from the saved state.
+
+    The micro-batch's rows are sorted by arrival and accumulated with
+    vectorised cumulative sums and maxima.
+    """
+    total, valued, rows_seen, top = state.get if state.exists else (None, 0, 0, None)
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
+    vc = rows["vc"].astype("float64")
+    has = vc.notna()
+    csum = vc.fillna(0).cumsum() + (total or 0)
+    cval = has.cumsum() + valued
+    run_sum = csum.where(cval > 0)
+    cmax = vc.cummax() if top is None else vc.fillna(float("-inf")).clip(lower=float(top)).cummax()
+    cmax = cmax.where(cval > 0)
+    out = pd.DataFrame({
+        "seq": rows["seq"].astype("int64").to_numpy(),
+        "id": rows["id"].to_numpy(),
+        "vc": rows["vc"].astype("Int32").to_numpy(),
+        "running_sum": run_sum.round().astype("Int64").to_numpy(),
+        "n": (pd.RangeIndex(1, len(rows) + 1) + rows_seen).astype("int64"),
+        "max_vc": cmax.ffill().round().astype("Int32").to_numpy() if top is None else cmax.round().astype("Int32").to_numpy(),
+        "avg_vc": (run_sum / cval.where(cval > 0)).to_numpy(),
+    })
+    last_total = None if int(cval.iloc[-1]) == 0 else int(round(csum.iloc[-1]))
+    last_top = None if pd.isna(cmax.iloc[-1]) else int(cmax.iloc[-1])
+    state.update((last_total, int(cval.iloc[-1]), rows_seen + len(rows), last_top))
+    yield out
+
+
+def running_levels(stream: DataFrame) -> DataFrame:
+    """Per-sensor running sum, count, maximum and mean of a stream of readings, after every reading."""
+    return stream.select("seq", "id", "vc").groupBy("id").applyInPandasWithState(
+        _running_levels, running_levels_schema(), _levels_state_schema(), "append", GroupStateTimeout.NoTimeout)
+
+
+def running_levels_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The running per-sensor aggregates over the readings read as a stream (exactly-once parquet sink)."""
+    work = work_dir or run_dir(spark, "running-levels")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger)
+    q = (running_levels(src).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+         .trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.schema(running_levels_schema()).parquet(f"{work}/out")
+
+
+RUNNING_LEVELS_STREAM_SQL = """
+SELECT seq, id, vc, CAST(SUM(vc) OVER w AS BIGINT) AS running_sum, COUNT(*) OVER w AS n,
+       MAX(vc) OVER w AS max_vc, AVG(vc) OVER w AS avg_vc
+FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+"""
+
+
 # ---------------------------------------------------------------- user aggregate on a stream
 
 def _max_state_schema() -> T.StructType:
@@ -335,6 +407,7 @@ LOGIN_FAILURE_BURSTS_STREAM_SQL = _KEPT.format(t="login_events") + ", " + LOGIN_
     "FROM login_events", "FROM kept")
 
 JOBS = {
+    "running_levels_stream": running_levels_stream,
     "word_count_running": word_count_running,
     "batch_or_stream": batch_or_stream,
     "concurrent_jobs": concurrent_jobs,

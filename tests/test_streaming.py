@@ -106,3 +106,12 @@ def test_session_windows_on_a_stream(spark, data_root, workdir):
         .withWatermark("t", "0 seconds")
     out = W.session_window(src, ["id"], "ts", 2000, W.count_and_sum("vc"))
     assert out.isStreaming
+
+
+def test_running_levels_stream_resumes(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "sensor_readings", inp, 6, upto=2)
+    S.running_levels_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 6)
+    out = S.running_levels_stream(spark, inp, job, max_files_per_trigger=1)
+    assert oracle.diff(out, S.RUNNING_LEVELS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
