@@ -29,9 +29,10 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket planning for seq-ordered prefixes.
+# Bucket planning for prefixes: rows per bucket (one task sorts a bucket of a key
+# comfortably) and the number of buckets.
 PREFIX_TARGET_BUCKETS = 65536
-PREFIX_MIN_WIDTH = 4096
+PREFIX_MIN_WIDTH = 1 << 18
 PREFIX_MAX_WIDTH = 1 << 20
 
 # Segment planning for time-ordered scans: at most this many rows per segment
@@ -67,14 +68,20 @@ def _range(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
 
 
 def plan_prefix(df: DataFrame, order: str = "seq", width: int | None = None) -> Pieces:
-    """Bucket width for ``prefix_aggregate`` along an integer arrival column."""
-    lo, hi, _ = _range(df, order)
+    """Bucket width for ``prefix_aggregate`` along an integer order column.
+
+    Buckets aim at ``PREFIX_MIN_WIDTH`` to ``PREFIX_MAX_WIDTH`` rows each (on
+    average over the column's range) and at most ``PREFIX_TARGET_BUCKETS``
+    buckets, so sparse columns such as millisecond times get wide buckets and
+    dense arrival offsets get narrow ones.
+    """
+    lo, hi, n = _range(df, order)
     if lo is None:
         return Pieces(0, 1, 0)
     span = hi - lo + 1
     if width is None:
-        width = -(-span // PREFIX_TARGET_BUCKETS)
-        width = max(PREFIX_MIN_WIDTH, min(PREFIX_MAX_WIDTH, width))
+        rows_per_bucket = max(PREFIX_MIN_WIDTH, min(PREFIX_MAX_WIDTH, -(-n // PREFIX_TARGET_BUCKETS)))
+        width = max(1, -(-span * rows_per_bucket // max(n, 1)))
     return Pieces(int(lo), int(width), int(-(-span // width)))
 
 

@@ -80,9 +80,9 @@ def session_window(df: DataFrame, keys: Sequence[str], ts: str, gap: int | Colum
         w = F.session_window(t, g)
         return _bounds(df.groupBy(*keys, w.alias("_w")).agg(*aggs), "_w", unit, start, end)
     d = df.withColumn("_end", span_end)
-    per_t = d.groupBy(*keys, ts).agg(F.max("_end").alias("_end"))
     if pieces is None:
-        pieces = plan_prefix(per_t, ts)
+        pieces = plan_prefix(d, ts)
+    per_t = d.groupBy(*keys, ts).agg(F.max("_end").alias("_end"))
     marked = prefix_aggregate(per_t, keys, [("_before", "max", F.col("_end"), False)], order=ts, pieces=pieces)
     marked = marked.withColumn("_new", F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before")), 1))
     numbered = prefix_aggregate(marked, keys, [("_session", "count", F.col("_new"))], order=ts, pieces=pieces)
