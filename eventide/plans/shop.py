@@ -428,6 +428,29 @@ def pattern_group(spark: SparkSession, base: str) -> DataFrame:
     return P.group_twice(behavior(spark, base), ["user_id"], _is(CART), _is(BUY))
 
 
+HOT_ITEMS_HOURLY_SQL = """
+WITH c AS (SELECT ts - (ts % 3600) AS window_start, item_id, COUNT(*) AS views
+           FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY window_start ORDER BY views DESC, item_id) AS rank FROM c)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, item_id, views FROM r WHERE rank <= 3
+"""
+
+
+def hot_items_hourly(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The ``n`` most-viewed items in each event-time hour (ties: smaller item id first).
+
+    Views are counted per (hour, item) with partial aggregation; the ranking
+    then sees one row per item and hour, and ``row_number`` limited to ``n``
+    is trimmed per task before its shuffle.
+    """
+    from pyspark.sql import Window
+    pv = behavior(spark, base).where(_is(PV))
+    counts = tumbling_window(pv, ["item_id"], "ts", 3600, [F.count(F.lit(1)).alias("views")], unit="s")
+    w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("item_id"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("window_start", F.col("rank").cast("int"), "item_id", "views")
+
+
 JOBS = {
     "page_views": page_views,
     "page_views_running": page_views_running,
@@ -458,4 +481,5 @@ JOBS = {
     "pattern_greedy": pattern_greedy,
     "pattern_optional": pattern_optional,
     "pattern_group": pattern_group,
+    "hot_items_hourly": hot_items_hourly,
 }
