@@ -35,13 +35,20 @@ def shared_dir(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own; a cluster session must name a
     shared folder, since a machine-local one is invisible to other executors.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session exposes settings only
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="eventide-")
+    if sc is None:
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
@@ -66,7 +73,10 @@ def ship_package(spark: SparkSession) -> None:
 
     import eventide
 
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session ships code with addArtifacts instead
+        return
     if getattr(sc, "_eventide_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(eventide.__file__))

@@ -7,6 +7,8 @@ reading" depend on arrival order, which a DataFrame does not keep.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -122,16 +124,29 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``, or None without JVM access."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    except Exception:
+        return None
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = _hadoop_fs(spark, path)
+    if found is None:
+        return os.path.isdir(path.replace("file:", ""))
+    fs, hpath = found
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    found = _hadoop_fs(spark, path)
+    if found is None:
+        return os.path.exists(path.replace("file:", ""))
+    fs, hpath = found
+    return fs.exists(hpath)
