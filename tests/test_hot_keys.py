@@ -31,10 +31,11 @@ def tiny_pieces(monkeypatch):
     monkeypatch.setattr(ordered, "PREFIX_TARGET_BUCKETS", 1 << 30)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ORDERED)
-def test_same_rows_with_tiny_pieces(spark, data_root, tiny_pieces, name):
+def test_same_rows_with_tiny_pieces(spark, data_root, tiny_pieces, name, scale):
     fn, sql = JOBS[name]
-    base = os.path.join(data_root, "sf0.01")
+    base = os.path.join(data_root, scale)
     problem = oracle.diff(fn(spark, base), sql, base)
     assert problem is None, problem
 
@@ -44,3 +45,27 @@ def test_pieces_are_really_split(spark, data_root, tiny_pieces):
     df = read_table(spark, os.path.join(data_root, "sf0.01"), "user_behavior")
     assert ordered.plan_segments(df, "ts").count > 100
     assert ordered.plan_prefix(df, "seq").count > 100
+
+
+def test_null_keys_are_a_key_of_their_own(spark, tiny_pieces):
+    from pyspark.sql import functions as F
+    rows = [(i, None if i % 3 == 0 else "k", i * 10, i) for i in range(1, 301)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    pieces = ordered.plan_prefix(df, "seq")
+    assert pieces.count > 1
+    out = ordered.prefix_aggregate(df, ["id"], [("s", "sum", F.col("vc"))], pieces=pieces)
+    want, totals = {}, {}
+    for seq, key, _, vc in rows:
+        totals[key] = totals.get(key, 0) + vc
+        want[seq] = totals[key]
+    assert {r.seq: r.s for r in out.collect()} == want
+    nxt = ordered.with_next(df, ["id"], ["vc"], k=1, pieces=ordered.plan_segments(df, "ts"))
+    got = {r.seq: (r.next1.seq if r.next1 else None) for r in nxt.collect()}
+    order = {}
+    for seq, key, _, _ in rows:
+        order.setdefault(key, []).append(seq)
+    expect = {}
+    for seqs in order.values():
+        for a, b in zip(seqs, seqs[1:] + [None]):
+            expect[a] = b
+    assert got == expect
