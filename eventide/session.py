@@ -20,9 +20,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "eventide", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "eventide", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults plus ``conf``.
+
+    Without ``master`` the one given to ``spark-submit`` is used, or a local
+    session when there is none.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is None and "PYSPARK_GATEWAY_PORT" not in os.environ:
+        master = "local[*]"  # started with plain python, not by spark-submit
+    if master is not None:
+        builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
