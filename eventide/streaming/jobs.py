@@ -244,6 +244,17 @@ def running_levels_stream(spark: SparkSession, base: str, work_dir: str | None =
     return spark.read.schema(running_levels_schema()).parquet(f"{work}/out")
 
 
+FIRST_SEEN_STREAM_SQL = """
+SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc
+"""
+
+JUMP_ALERT_STREAM_SQL = """
+WITH k AS (
+  SELECT seq, id, vc, COALESCE(LAG(vc) OVER (PARTITION BY id ORDER BY seq), 0) AS prev_vc
+  FROM sensor_readings WHERE vc IS NOT NULL)
+SELECT seq, id, vc, prev_vc FROM k WHERE ABS(vc - prev_vc) > 10
+"""
+
 RUNNING_LEVELS_STREAM_SQL = """
 SELECT seq, id, vc, CAST(SUM(vc) OVER w AS BIGINT) AS running_sum, COUNT(*) OVER w AS n,
        MAX(vc) OVER w AS max_vc, AVG(vc) OVER w AS avg_vc
@@ -251,6 +262,86 @@ FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PR
 """
 
 
+# ---------------------------------------------------------------- keyed state: first seen, jump alert
+
+def first_seen_schema() -> T.StructType:
+    return T.StructType([T.StructField("id", T.StringType()), T.StructField("vc", T.IntegerType()),
+                         T.StructField("seq", T.LongType()), T.StructField("ts", T.LongType())])
+
+
+def _first_seen(key, batches: Iterator[pd.DataFrame], state):
+    """Per (sensor, level): emit the earliest arrival once; the state remembers it forever."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True)
+    first = rows.loc[rows["seq"].idxmin()]
+    state.update((int(first["seq"]),))
+    yield pd.DataFrame({"id": [key[0]], "vc": pd.Series([key[1]], dtype="Int32"),
+                        "seq": [int(first["seq"])], "ts": [int(first["ts"])]})
+
+
+def first_seen_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first reading of each level value per sensor, on the readings read as a stream.
+
+    ``dropDuplicates`` could keep any row of a micro-batch; keyed state keeps
+    the one with the smallest arrival offset and never emits the pair again.
+    """
+    work = work_dir or run_dir(spark, "first-seen")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).where(F.col("vc").isNotNull())
+    out = src.select("id", "vc", "seq", "ts").groupBy("id", "vc").applyInPandasWithState(
+        _first_seen, first_seen_schema(), T.StructType([T.StructField("seq", T.LongType())]), "append",
+        GroupStateTimeout.NoTimeout)
+    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.schema(first_seen_schema()).parquet(f"{work}/out")
+
+
+def jump_alert_schema() -> T.StructType:
+    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                         T.StructField("vc", T.IntegerType()), T.StructField("prev_vc", T.IntegerType())])
+
+
+def _jump_alerts(threshold: int, initial: int):
+    def alerts(key, batches: Iterator[pd.DataFrame], state):
+        """Per sensor: compare each reading with the previous one (saved across micro-batches)."""
+        prev = state.get[0] if state.exists else initial
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        rows = rows[rows["vc"].notna()].sort_values("seq", kind="stable")
+        if rows.empty:
+            return
+        vc = rows["vc"].astype("int64")
+        before = vc.shift(1).fillna(prev).astype("int64")
+        hit = (vc - before).abs() > threshold
+        state.update((int(vc.iloc[-1]),))
+        yield pd.DataFrame({"seq": rows["seq"][hit].astype("int64").to_numpy(), "id": key[0],
+                            "vc": vc[hit].astype("int32").to_numpy(), "prev_vc": before[hit].astype("int32").to_numpy()})
+    return alerts
+
+
+def jump_alert_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None, threshold: int = 10, initial: int = 0) -> DataFrame:
+    """Level-jump alerts on the readings read as a stream; the previous level is keyed state."""
+    work = work_dir or run_dir(spark, "jump-alert")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("seq", "id", "vc")
+    out = src.groupBy("id").applyInPandasWithState(
+        _jump_alerts(threshold, initial), jump_alert_schema(), T.StructType([T.StructField("prev", T.IntegerType())]),
+        "append", GroupStateTimeout.NoTimeout)
+    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.schema(jump_alert_schema()).parquet(f"{work}/out")
+
+
 # ---------------------------------------------------------------- user aggregate on a stream
 
 def _max_state_schema() -> T.StructType:
@@ -408,6 +499,8 @@ LOGIN_FAILURE_BURSTS_STREAM_SQL = _KEPT.format(t="login_events") + ", " + LOGIN_
 
 JOBS = {
     "running_levels_stream": running_levels_stream,
+    "first_seen_stream": first_seen_stream,
+    "jump_alert_stream": jump_alert_stream,
     "word_count_running": word_count_running,
     "batch_or_stream": batch_or_stream,
     "concurrent_jobs": concurrent_jobs,

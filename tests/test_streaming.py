@@ -115,3 +115,16 @@ def test_running_levels_stream_resumes(spark, data_root, workdir):
     land(data_root, "sensor_readings", inp, 6)
     out = S.running_levels_stream(spark, inp, job, max_files_per_trigger=1)
     assert oracle.diff(out, S.RUNNING_LEVELS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_first_seen_and_jump_alert_streams_resume(spark, data_root, workdir):
+    inp = os.path.join(workdir, "in")
+    land(data_root, "sensor_readings", inp, 5, upto=2)
+    S.first_seen_stream(spark, inp, os.path.join(workdir, "fs"), max_files_per_trigger=1)
+    S.jump_alert_stream(spark, inp, os.path.join(workdir, "ja"), max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 5)
+    first = S.first_seen_stream(spark, inp, os.path.join(workdir, "fs"), max_files_per_trigger=1)
+    jumps = S.jump_alert_stream(spark, inp, os.path.join(workdir, "ja"), max_files_per_trigger=1)
+    base = os.path.join(data_root, "sf0.01")
+    assert oracle.diff(first, S.FIRST_SEEN_STREAM_SQL, base) is None
+    assert oracle.diff(jumps, S.JUMP_ALERT_STREAM_SQL, base) is None
