@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import plan_segments, with_next, with_prev, with_prev_where
+from eventide.operators.ordered import plan_cuts, with_next, with_prev, with_prev_where
 
 # Largest control table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -38,7 +38,7 @@ def match_once(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str =
     b = right.select(*keys, ts, seq, F.lit(1).alias("_side"), *nulls_l, *rf)
     d = a.unionByName(b).withColumn("_ord", F.struct(F.col("_side"), F.col(seq)))
     payload = ["_side", seq] + [f"_l_{c}" for c in left_fields] + [f"_r_{c}" for c in right_fields]
-    pieces = plan_segments(d, ts)
+    pieces = plan_cuts(d, ts, "_ord")
     p = with_prev(d, keys, payload, k=1, ts=ts, seq="_ord", prefix="_p", pieces=pieces)
     p = p.withColumn("_start", F.col("_p1").isNull() | (F.col("_p1._side") == F.col("_side")))
     s = with_prev_where(p, keys, F.col("_start"), ["_side"], ts=ts, seq="_ord", name="_sp", pieces=pieces)

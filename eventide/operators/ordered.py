@@ -10,15 +10,17 @@ little state that crosses a cut through a small per-piece summary table:
   prefix-combined per key (a table of at most ``buckets`` rows per key) and
   joined back to seed a window that only spans one bucket.
 * ``with_next`` - the next ``k`` rows of the same key in (time, seq) order.
-  Rows are cut into time segments; the first ``k`` rows of later segments are
-  carried back to the rows near each segment's end.
+  The order is cut at approximate quantiles (``plan_cuts``), so every segment
+  holds a bounded number of rows even under bursts or many copies of one
+  time; the first ``k`` rows of later segments are carried back to the rows
+  near each segment's end.
 * ``with_next_where`` - the nearest later row of the key meeting a condition.
 * ``with_halo`` - copies of the rows at the start of each segment into the
   previous segment, for frames that look a bounded time ahead.
 
-Piece sizes are planned from one small aggregate of the input (row count and
-order-column range), so the plan adapts to the data; with a single piece the
-helpers reduce to plain windows.
+Piece sizes are planned from small aggregates of the input (row count,
+order-column range, approximate quantiles), so the plan adapts to the data;
+with a single piece the helpers reduce to plain windows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bucket planning for prefixes: rows per bucket (one task sorts a bucket of a key
 # comfortably) and the number of buckets.
@@ -102,6 +105,91 @@ def plan_segments(df: DataFrame, ts: str, min_width: int = 1, width: int | None
     return Pieces(int(lo), width, int(-(-span // width)))
 
 
+# Most segments the quantile planner makes, and most heavy times it splits by seq.
+SEGMENT_MAX_COUNT = 65536
+HEAVY_MAX = 8
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Cut points of the (time, seq) order, planned from approximate quantiles.
+
+    ``ts_splits`` are increasing time values: a row's first-level segment is
+    the number of splits not above its time. ``heavy`` lists times that hold
+    more than a segment's worth of rows on their own (a burst, or many copies
+    of one event); each such time is its own first-level segment and is cut
+    further at the listed ``seq`` values. Segment ids increase along the order.
+    """
+
+    ts_splits: tuple[int, ...] = ()
+    heavy: tuple[tuple[int, tuple[int, ...]], ...] = ()
+
+    @property
+    def single(self) -> bool:
+        return not self.ts_splits
+
+    @property
+    def fan(self) -> int:
+        return 1 + max((len(c) for _, c in self.heavy), default=0)
+
+    def assign(self, df: DataFrame, ts: str, seq: str, name: str) -> DataFrame:
+        """Add ``name``: the row's segment id (binary searches run in the JVM)."""
+        from pyspark.ml.feature import Bucketizer
+
+        if self.single:
+            return df.withColumn(name, F.lit(0).cast("long"))
+        inf = float("inf")
+        d = df.withColumn("_cut_t", F.col(ts).cast("double"))
+        splits = [-inf, *[float(x) for x in self.ts_splits], inf]
+        d = Bucketizer(splits=splits, inputCol="_cut_t", outputCol="_cut_a").transform(d)
+        second = F.lit(0.0)
+        numeric_seq = isinstance(d.schema[seq].dataType, (T.LongType, T.IntegerType))
+        if numeric_seq and self.heavy:
+            d = d.withColumn("_cut_s", F.col(seq).cast("double"))
+            for i, (value, seq_cuts) in enumerate(self.heavy):
+                col = f"_cut_h{i}"
+                d = Bucketizer(splits=[-inf, *[float(x) for x in seq_cuts], inf], inputCol="_cut_s",
+                               outputCol=col).transform(d)
+                second = F.when(F.col(ts) == F.lit(value), F.col(col)).otherwise(second)
+        seg = (F.col("_cut_a") * F.lit(self.fan) + second).cast("long")
+        drop = ["_cut_t", "_cut_a", "_cut_s", *[f"_cut_h{i}" for i in range(len(self.heavy))]]
+        return d.withColumn(name, seg).drop(*[c for c in drop if c in d.columns])
+
+
+def plan_cuts(df: DataFrame, ts: str, seq: str, target: int | None = None) -> Cuts:
+    """Cut the (ts, seq) order into segments of about ``target`` rows (all keys together).
+
+    Time cut points are approximate quantiles of ``ts`` computed by Spark; a
+    time that fills several quantiles by itself is isolated and cut further by
+    quantiles of ``seq``. No segment is then much larger than ``target`` rows,
+    whether rows are spread evenly, arrive in a burst or repeat one time.
+    """
+    target = target or SEGMENT_TARGET_ROWS
+    lo, hi, n = _range(df, ts)
+    if lo is None or n <= target:
+        return Cuts()
+    k = min(SEGMENT_MAX_COUNT, -(-n // target))
+    probs = [i / k for i in range(1, k)]
+    accuracy = max(10000, 20 * k)
+    qs = [int(x) for x in df.agg(F.percentile_approx(F.col(ts), probs, accuracy)).first()[0]]
+    from collections import Counter
+
+    counts = Counter(qs)
+    heavy_vals = sorted(v for v, c in counts.most_common(HEAVY_MAX) if c >= 2)
+    splits = sorted(set(qs) | set(heavy_vals) | {v + 1 for v in heavy_vals})
+    heavy: list[tuple[int, tuple[int, ...]]] = []
+    numeric_seq = isinstance(df.schema[seq].dataType, (T.LongType, T.IntegerType))
+    if heavy_vals and numeric_seq:
+        r = max(counts[v] for v in heavy_vals)
+        sub = [j / (r + 1) for j in range(1, r + 1)]
+        rows = (df.where(F.col(ts).isin(heavy_vals)).groupBy(ts)
+                .agg(F.percentile_approx(F.col(seq), sub, accuracy).alias("_q")).collect())
+        heavy = [(int(row[0]), tuple(sorted({int(x) for x in row[1]}))) for row in rows]
+        heavy.sort()
+    return Cuts(tuple(splits), tuple(heavy))
+
+
+
 def ns_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` treating nulls as equal, keeping the left's columns."""
     renamed = right
@@ -194,7 +282,7 @@ def with_next(
     ts: str = "ts",
     seq: str = "seq",
     prefix: str = "next",
-    pieces: Pieces | None = None,
+    pieces: Cuts | None = None,
     reverse: bool = False,
 ) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: structs of ``fields`` of the next rows of the key.
@@ -205,7 +293,7 @@ def with_next(
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
-        pieces = plan_segments(df, ts)
+        pieces = plan_cuts(df, ts, seq)
     row = F.struct(*[F.col(c) for c in cols])
     if pieces.single:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=reverse))
@@ -214,7 +302,7 @@ def with_next(
             out = out.withColumn(f"{prefix}{j}", F.lead(row, j).over(w))
         return out
 
-    d = df.withColumn(_SEG, pieces.column(ts))
+    d = pieces.assign(df, ts, seq, _SEG)
     ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq, desc=reverse))
     # First k rows of every segment, then the first k rows beyond each segment.
     sorted_heads = F.array_sort(F.collect_list(row))
@@ -243,7 +331,7 @@ def with_next_where(
     ts: str = "ts",
     seq: str = "seq",
     name: str = "next_match",
-    pieces: Pieces | None = None,
+    pieces: Cuts | None = None,
     reverse: bool = False,
 ) -> DataFrame:
     """Add ``name``: struct of ``fields`` of the nearest later row of the key meeting ``cond``
@@ -255,7 +343,7 @@ def with_next_where(
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
-        pieces = plan_segments(df, ts)
+        pieces = plan_cuts(df, ts, seq)
     row = F.struct(*[F.col(c) for c in cols])
     hit = F.when(cond, row)
     scan_desc = not reverse
@@ -263,7 +351,7 @@ def with_next_where(
         w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=scan_desc)).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(name, F.last(hit, ignorenulls=True).over(w))
 
-    d = df.withColumn(_SEG, pieces.column(ts))
+    d = pieces.assign(df, ts, seq, _SEG)
     edge = F.max(hit) if reverse else F.min(hit)
     firsts = d.groupBy(*keys, _SEG).agg(edge.alias("_first"))
     seg_order = F.col(_SEG) if reverse else F.col(_SEG).desc()
@@ -293,12 +381,12 @@ def with_halo(df: DataFrame, ts: str, bound: int, pieces: Pieces, seg: str = "_s
 
 
 def with_prev(df: DataFrame, keys: Sequence[str], fields: Sequence[str], k: int = 1, ts: str = "ts",
-              seq: str = "seq", prefix: str = "prev", pieces: Pieces | None = None) -> DataFrame:
+              seq: str = "seq", prefix: str = "prev", pieces: Cuts | None = None) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: the previous rows of the key in (ts, seq) order."""
     return with_next(df, keys, fields, k=k, ts=ts, seq=seq, prefix=prefix, pieces=pieces, reverse=True)
 
 
 def with_prev_where(df: DataFrame, keys: Sequence[str], cond: Column, fields: Sequence[str], ts: str = "ts",
-                    seq: str = "seq", name: str = "prev_match", pieces: Pieces | None = None) -> DataFrame:
+                    seq: str = "seq", name: str = "prev_match", pieces: Cuts | None = None) -> DataFrame:
     """Add ``name``: the nearest earlier row of the key meeting ``cond`` (struct of ``fields``)."""
     return with_next_where(df, keys, cond, fields, ts=ts, seq=seq, name=name, pieces=pieces, reverse=True)

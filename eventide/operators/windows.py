@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_to_timestamp, timestamp_to_epoch
 from eventide.operators.ordered import (
-    Pieces, ns_join, plan_prefix, plan_segments, prefix_aggregate, with_halo, with_prev,
+    Cuts, Pieces, ns_join, plan_prefix, plan_segments, prefix_aggregate, with_halo, with_prev,
 )
 
 _UNIT_MS = {"s": 1000, "ms": 1}
@@ -225,7 +225,7 @@ def over_unbounded(df: DataFrame, key: str, ts: str, value: str, pieces: Pieces
 
 
 def over_rows(df: DataFrame, key: str, ts: str, value: str, preceding: int = 2, seq: str = "seq",
-              pieces: Pieces | None = None) -> DataFrame:
+              pieces: Cuts | None = None) -> DataFrame:
     """Sum of each row's value and the ``preceding`` rows before it in (ts, seq) order."""
     out = with_prev(df, [key], [value], k=preceding, ts=ts, seq=seq, prefix="_p", pieces=pieces)
     vals = [F.col(value)] + [F.col(f"_p{j}")[value] for j in range(1, preceding + 1)]

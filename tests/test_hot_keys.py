@@ -59,7 +59,7 @@ def test_null_keys_are_a_key_of_their_own(spark, tiny_pieces):
         totals[key] = totals.get(key, 0) + vc
         want[seq] = totals[key]
     assert {r.seq: r.s for r in out.collect()} == want
-    nxt = ordered.with_next(df, ["id"], ["vc"], k=1, pieces=ordered.plan_segments(df, "ts"))
+    nxt = ordered.with_next(df, ["id"], ["vc"], k=1, pieces=ordered.plan_cuts(df, "ts", "seq"))
     got = {r.seq: (r.next1.seq if r.next1 else None) for r in nxt.collect()}
     order = {}
     for seq, key, _, _ in rows:
@@ -69,3 +69,22 @@ def test_null_keys_are_a_key_of_their_own(spark, tiny_pieces):
         for a, b in zip(seqs, seqs[1:] + [None]):
             expect[a] = b
     assert got == expect
+
+
+def test_cuts_bound_bursts_and_copies(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
+    # one key: a steady trickle, a burst in one second, and 3,000 copies of one reading time
+    trickle = [(i, "hot", i * 1000) for i in range(2000)]
+    burst = [(10_000 + i, "hot", 5_000_000 + (i % 1000)) for i in range(3000)]
+    copies = [(20_000 + i, "hot", 9_000_000) for i in range(3000)]
+    df = spark.createDataFrame(trickle + burst + copies, "seq long, id string, ts long")
+    cuts = ordered.plan_cuts(df, "ts", "seq")
+    sizes = [r["count"] for r in cuts.assign(df, "ts", "seq", "s").groupBy("s").count().collect()]
+    assert max(sizes) <= 1500
+    seg = cuts.assign(df, "ts", "seq", "s").orderBy("ts", "seq").select("s").collect()
+    assert [r.s for r in seg] == sorted(r.s for r in seg)
+    nxt = ordered.with_next(df, ["id"], [], pieces=cuts).select("seq", F.col("next1.seq").alias("n"))
+    order = [r.seq for r in df.orderBy("ts", "seq").collect()]
+    want = dict(zip(order, order[1:] + [None]))
+    assert {r.seq: r.n for r in nxt.collect()} == want
