@@ -255,6 +255,10 @@ WITH k AS (
 SELECT seq, id, vc, prev_vc FROM k WHERE ABS(vc - prev_vc) > 10
 """
 
+EVENT_TIME_DEADLINE_STREAM_SQL = """
+SELECT DISTINCT id, ts + 5000 AS fire_at FROM sensor_readings
+"""
+
 RUNNING_LEVELS_STREAM_SQL = """
 SELECT seq, id, vc, CAST(SUM(vc) OVER w AS BIGINT) AS running_sum, COUNT(*) OVER w AS n,
        MAX(vc) OVER w AS max_vc, AVG(vc) OVER w AS avg_vc
@@ -342,6 +346,61 @@ def jump_alert_stream(spark: SparkSession, base: str, work_dir: str | None = Non
     return spark.read.schema(jump_alert_schema()).parquet(f"{work}/out")
 
 
+# ---------------------------------------------------------------- event-time timers
+
+def deadline_schema() -> T.StructType:
+    return T.StructType([T.StructField("id", T.StringType()), T.StructField("fire_at", T.LongType())])
+
+
+def _deadline_state_schema() -> T.StructType:
+    return T.StructType([T.StructField("pending", T.ArrayType(T.LongType()))])
+
+
+def _deadline_timers(delay: int):
+    def timers(key, batches: Iterator[pd.DataFrame], state):
+        """Per sensor: pending deadlines as state; fire those the watermark has passed,
+        then arm the event-time timeout at the earliest one left."""
+        pending = set(state.get[0]) if state.exists else set()
+        for b in batches:
+            pending.update(int(x) + delay for x in b["ts"].tolist())
+        watermark = state.getCurrentWatermarkMs()
+        due = sorted(p for p in pending if p <= watermark)
+        rest = sorted(p for p in pending if p > watermark)
+        if rest:
+            state.update((rest,))
+            state.setTimeoutTimestamp(rest[0])
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({"id": [key[0]] * len(due), "fire_at": pd.Series(due, dtype="int64")})
+    return timers
+
+
+def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                               max_files_per_trigger: int | None = None, delay: int = 5000,
+                               lateness: str = "2 hours") -> DataFrame:
+    """Per-sensor event-time timers, ``delay`` ms after each reading, on the readings read as a stream.
+
+    Each sensor's pending deadlines are keyed state with an event-time timeout;
+    a deadline fires once the watermark (largest time seen minus ``lateness``)
+    passes it, and equal deadlines fire once. When the input ends, the
+    deadlines still pending are read from the checkpointed state and fire too.
+    Readings later than ``lateness`` are dropped by the watermark.
+    """
+    work = work_dir or run_dir(spark, "deadlines")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("id", "ts")
+    src = src.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", lateness)
+    fired = src.groupBy("id").applyInPandasWithState(
+        _deadline_timers(delay), deadline_schema(), _deadline_state_schema(), "append",
+        GroupStateTimeout.EventTimeTimeout)
+    q = (fired.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    out = spark.read.schema(deadline_schema()).parquet(f"{work}/out")
+    pending = (spark.read.format("statestore").load(f"{work}/checkpoint")
+               .select(F.col("key.id").alias("id"), F.explode("value.groupState.pending").alias("fire_at")))
+    return out.unionByName(pending)
+
+
 # ---------------------------------------------------------------- user aggregate on a stream
 
 def _max_state_schema() -> T.StructType:
@@ -501,6 +560,7 @@ JOBS = {
     "running_levels_stream": running_levels_stream,
     "first_seen_stream": first_seen_stream,
     "jump_alert_stream": jump_alert_stream,
+    "event_time_deadline_stream": event_time_deadline_stream,
     "word_count_running": word_count_running,
     "batch_or_stream": batch_or_stream,
     "concurrent_jobs": concurrent_jobs,

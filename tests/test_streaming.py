@@ -128,3 +128,12 @@ def test_first_seen_and_jump_alert_streams_resume(spark, data_root, workdir):
     base = os.path.join(data_root, "sf0.01")
     assert oracle.diff(first, S.FIRST_SEEN_STREAM_SQL, base) is None
     assert oracle.diff(jumps, S.JUMP_ALERT_STREAM_SQL, base) is None
+
+
+def test_event_time_timers_fire_once_and_flush_at_end(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "sensor_readings", inp, 4, upto=2)
+    S.event_time_deadline_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 4)
+    out = S.event_time_deadline_stream(spark, inp, job, max_files_per_trigger=1)
+    assert oracle.diff(out, S.EVENT_TIME_DEADLINE_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
