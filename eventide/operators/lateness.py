@@ -37,14 +37,18 @@ def drop_late(df: DataFrame, ts: str, delay: int, order: str = "seq") -> DataFra
     return d.where(F.col("_m").isNull() | (F.col(ts) > F.col("_m") - F.lit(delay + 1))).drop("_m")
 
 
-def classify_lateness(df: DataFrame, ts: str, size: int, delay: int, lateness: int, order: str = "seq") -> DataFrame:
+def classify_lateness(df: DataFrame, ts: str, size: int, delay: int, lateness: int, order: str = "seq",
+                      carried_max: int | None = None) -> DataFrame:
     """Tag each row of a tumbling-window job as ``on_time``, ``late`` (accepted) or ``dropped``.
 
     With ``M`` the largest time among earlier arrivals and ``end`` the end of
     the row's window: on time if ``M < end + delay``; accepted late if
-    ``M < end + delay + lateness``; dropped otherwise.
+    ``M < end + delay + lateness``; dropped otherwise. ``carried_max`` is the
+    largest time of rows that arrived before ``df`` (for micro-batches).
     """
     d = watermark_prefix(df, ts, "_m", order=order)
+    if carried_max is not None:
+        d = d.withColumn("_m", F.greatest(F.col("_m"), F.lit(carried_max)))
     start = F.col(ts) - F.pmod(F.col(ts), F.lit(size))
     d = d.withColumn("window_start", start).withColumn("window_end", start + F.lit(size))
     m, end = F.col("_m"), F.col("window_end")

@@ -112,9 +112,21 @@ def split_outputs(watch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return watch.where(F.col("status") == "matched"), watch.where(F.col("status") == "timeout")
 
 
-def order_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    """For each create: matched by a directly following pay within 15 minutes, or timed out."""
-    return order_watch(read_table(spark, base, "order_events"))
+def deliver_outputs(watch: DataFrame, out_dir: str) -> None:
+    """Write matches and timeouts as two outputs (``status=matched``, ``status=timeout``) in one pass."""
+    watch.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+
+
+def order_timeouts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """For each create: matched by a directly following pay within 15 minutes, or timed out.
+
+    With ``out_dir`` the matches and the timeouts are also delivered as two
+    separate outputs there.
+    """
+    watch = order_watch(read_table(spark, base, "order_events"))
+    if out_dir is not None:
+        deliver_outputs(watch, out_dir)
+    return watch
 
 
 LOGIN_FAILURE_BURSTS_SQL = """

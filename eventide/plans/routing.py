@@ -56,9 +56,16 @@ SELECT 'side', seq, id, ts, vc FROM sensor_readings WHERE vc > 5
 """
 
 
-def side_output_split(spark: SparkSession, base: str) -> DataFrame:
-    """Every reading to the main output, and a copy of readings above 5 to the side output."""
-    return routes(_readings(spark, base), [("main", None), ("side", F.col("vc") > 5)])
+def side_output_split(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every reading to the main output, and a copy of readings above 5 to the side output.
+
+    With ``out_dir`` both outputs are written there as separate sinks
+    (``output=main``, ``output=side``) from one read of the input.
+    """
+    split = routes(_readings(spark, base), [("main", None), ("side", F.col("vc") > 5)])
+    if out_dir is not None:
+        write_side_outputs(split, out_dir)
+    return split
 
 
 def write_side_outputs(df: DataFrame, out_dir: str) -> None:

@@ -423,9 +423,18 @@ def jump_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return jump_alert(readings(spark, base), ["id"], "vc", threshold=10, initial=0)
 
 
-def sustained_rise(spark: SparkSession, base: str) -> DataFrame:
-    """Alert when a sensor's level keeps rising for 5 s without an equal or lower reading."""
-    return sustained_rise_alert(readings(spark, base), ["id"], "vc", ts="ts", delay=5000)
+def sustained_rise(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Alert when a sensor's level keeps rising for 5 s without an equal or lower reading.
+
+    Returns the alerts. With ``out_dir`` the readings go to ``main`` and the
+    alerts, as a side output, to ``alerts`` there.
+    """
+    df = readings(spark, base)
+    alerts = sustained_rise_alert(df, ["id"], "vc", ts="ts", delay=5000)
+    if out_dir is not None:
+        df.write.mode("overwrite").parquet(f"{out_dir}/main")
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    return alerts
 
 
 def keyed_ticks(spark: SparkSession, base: str, step: int = 200, horizon: int = 1000) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.tokens import split_tokens
 from eventide.operators.lateness import watermark_prefix
 from eventide.plans.orders import LOGIN_FAILURE_BURSTS_SQL, ORDER_TIMEOUTS_SQL
+from eventide.plans.sensors import LATE_WINDOW_WITH_SIDE_OUTPUT_SQL as LATE_WINDOW_SQL
 from eventide.plans.text import WORD_COUNT_SQL, word_counts
 from eventide.session import run_dir
 from eventide.sources.tables import path_exists, stream_table
@@ -401,6 +402,82 @@ def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | N
     return out.unionByName(pending)
 
 
+# ---------------------------------------------------------------- windows with allowed lateness
+
+def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size: int, delay: int, lateness: int,
+                       keys: tuple[str, ...] = ("id",), value: str = "vc") -> tuple[DataFrame, DataFrame]:
+    """Tumbling windows with allowed lateness over a stream; returns (results, dropped rows).
+
+    Per micro-batch the largest time among earlier rows ``M`` is carried
+    (saved once per micro-batch) and extended by a running maximum inside the
+    batch; each row is on time, accepted late or dropped (see
+    ``classify_lateness``). Accepted rows go to a kept table and dropped rows
+    to the side output, one folder per micro-batch. A window's first result is
+    final once ``M`` reaches its end plus the disorder; each accepted late row
+    gives an updated result in its own micro-batch. Windows still open when the
+    input ends emit their first result then. Every folder is rewritten when a
+    micro-batch is replayed.
+    """
+    from eventide.operators.lateness import classify_lateness, late_window_results
+
+    keys = list(keys)
+
+    def finals(kept: DataFrame, lo, hi, late_batch) -> DataFrame:
+        res = late_window_results(kept, keys, value)
+        close = F.col("window_end") + F.lit(delay)
+        first = (F.col("version") == 0) & F.col("seq").isNull()
+        if lo is not None:
+            first = first & (close > F.lit(lo))
+        if hi is not None:
+            first = first & (close <= F.lit(hi))
+        if late_batch is None:
+            return res.where(first)
+        late_rows = spark.read.parquet(f"{work}/kept/batch={late_batch}").where("lateness_class = 'late'") \
+            .select(F.col("seq").alias("_ls"))
+        with_late = res.join(late_rows, res["seq"] == late_rows["_ls"], "left")
+        return with_late.where(first | F.col("_ls").isNotNull()).drop("_ls")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        prev = _carried_max(spark, work, batch_id)
+        d = classify_lateness(batch, "ts", size, delay, lateness, carried_max=prev)
+        d.where("lateness_class != 'dropped'").write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
+        d.where("lateness_class = 'dropped'").select(*keys, "window_start", "window_end", "seq") \
+            .write.mode("overwrite").parquet(f"{work}/dropped/batch={batch_id}")
+        top = batch.agg(F.max("ts")).first()[0]
+        known = [x for x in (prev, top) if x is not None]
+        new_max = max(known) if known else None
+        spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
+            .parquet(f"{work}/maxes/batch={batch_id}")
+        kept = spark.read.parquet(f"{work}/kept").drop("batch")
+        finals(kept, prev, new_max, batch_id).write.mode("overwrite").parquet(f"{work}/results/part=batch={batch_id}")
+
+    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    run_until_done(q)
+    last = _carried_max(spark, work, None)
+    if path_exists(spark, f"{work}/kept"):
+        kept = spark.read.parquet(f"{work}/kept").drop("batch")
+        finals(kept, last, None, None).write.mode("overwrite").parquet(f"{work}/results/part=final")
+    results = spark.read.parquet(f"{work}/results").drop("part")
+    dropped = spark.read.parquet(f"{work}/dropped").drop("batch")
+    return results, dropped
+
+
+def late_window_with_side_output_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """5 s windows per sensor with 2 s disorder and 3 s allowed lateness over the readings read
+    as a stream; late rows update results and later rows go to the side output."""
+    work = work_dir or run_dir(spark, "late-windows")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger)
+    results, dropped = late_window_stream(spark, src, work, 5000, 2000, 3000)
+    side = dropped.select(F.lit("dropped").alias("kind"), "id", "window_start", "window_end",
+                          F.lit(None).cast("int").alias("version"), "seq", F.lit(None).cast("long").alias("readings"),
+                          F.lit(None).cast("long").alias("sum_vc"))
+    main = results.select("kind", "id", "window_start", "window_end", F.col("version").cast("int"), "seq",
+                          "readings", "sum_vc")
+    return main.unionByName(side)
+
+
 # ---------------------------------------------------------------- user aggregate on a stream
 
 def _max_state_schema() -> T.StructType:
@@ -441,7 +518,8 @@ def aggregate_udf_stream(spark: SparkSession, base: str, work_dir: str | None =
 # ---------------------------------------------------------------- watermark-filtered keyed matchers
 
 def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts: str, delay: int,
-                         lookahead: int, resolve: Callable[[DataFrame], DataFrame], start_ts: str) -> DataFrame:
+                         lookahead: int, resolve: Callable[[DataFrame], DataFrame], start_ts: str,
+                         split_by: str | None = None) -> DataFrame:
     """Run a keyed matcher over a stream, dropping rows behind the watermark.
 
     Per micro-batch: ``M`` is the largest ``ts`` among all earlier rows (carried
@@ -452,7 +530,8 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
     arrive with ``ts < t + lookahead``; each micro-batch resolves the starts
     that became final since the previous one, and the rest are resolved when
     the input ends. Every write goes to a folder named by micro-batch and is
-    rewritten on replay, so restarts neither lose nor repeat results.
+    rewritten on replay, so restarts neither lose nor repeat results. With
+    ``split_by``, results are delivered as one output per value of that column.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         prev = _carried_max(spark, work, batch_id)
@@ -469,14 +548,15 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
             return
         lo = None if prev is None else prev - delay - 1 - lookahead + 1
         hi = new_max - delay - 1 - lookahead + 1
-        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead)
+        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead, split_by)
 
     q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     run_until_done(q)
     last = _carried_max(spark, work, None)
     if last is not None:
-        _resolve_range(spark, work, resolve, start_ts, last - delay - 1 - lookahead + 1, None, "final", ts, lookahead)
+        _resolve_range(spark, work, resolve, start_ts, last - delay - 1 - lookahead + 1, None, "final", ts, lookahead,
+                       split_by)
     return spark.read.parquet(f"{work}/results").drop("part")
 
 
@@ -491,7 +571,7 @@ def _carried_max(spark: SparkSession, work: str, before: int | None):
 
 
 def _resolve_range(spark: SparkSession, work: str, resolve, start_ts: str, lo, hi, part: str, ts: str,
-                   lookahead: int) -> None:
+                   lookahead: int, split_by: str | None = None) -> None:
     """Resolve matches whose start time lies in ``(lo, hi]`` over the kept rows."""
     if not path_exists(spark, f"{work}/kept"):
         return
@@ -505,16 +585,23 @@ def _resolve_range(spark: SparkSession, work: str, resolve, start_ts: str, lo, h
         res = res.where(F.col(start_ts) > F.lit(lo))
     if hi is not None:
         res = res.where(F.col(start_ts) <= F.lit(hi))
-    res.write.mode("overwrite").parquet(f"{work}/results/part={part}")
+    writer = res.write.mode("overwrite")
+    if split_by is not None:
+        writer = writer.partitionBy(split_by)
+    writer.parquet(f"{work}/results/part={part}")
 
 
 def order_timeouts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming order watch with late rows (2 s behind the largest time seen) dropped."""
+    """Streaming order watch with late rows (2 s behind the largest time seen) dropped.
+
+    Matches and timeouts are delivered as two outputs (``status=matched``,
+    ``status=timeout``) under each micro-batch's result folder.
+    """
     from eventide.plans.orders import PAY_TIMEOUT, order_watch
     work = work_dir or run_dir(spark, "order-watch")
     src = stream_table(spark, base, "order_events", max_files_per_trigger)
-    out = late_filtered_replay(spark, src, work, "ts", 2, PAY_TIMEOUT, order_watch, "create_ts")
+    out = late_filtered_replay(spark, src, work, "ts", 2, PAY_TIMEOUT, order_watch, "create_ts", split_by="status")
     return out.select("order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "timeout_at")
 
 
@@ -556,11 +643,15 @@ ORDER_TIMEOUTS_STREAM_SQL = _KEPT.format(t="order_events") + ", " + ORDER_TIMEOU
 LOGIN_FAILURE_BURSTS_STREAM_SQL = _KEPT.format(t="login_events") + ", " + LOGIN_FAILURE_BURSTS_SQL.strip()[5:].replace(
     "FROM login_events", "FROM kept")
 
+# The stream form states the same result as the batch job.
+LATE_WINDOW_WITH_SIDE_OUTPUT_SQL = LATE_WINDOW_SQL
+
 JOBS = {
     "running_levels_stream": running_levels_stream,
     "first_seen_stream": first_seen_stream,
     "jump_alert_stream": jump_alert_stream,
     "event_time_deadline_stream": event_time_deadline_stream,
+    "late_window_with_side_output": late_window_with_side_output_stream,
     "word_count_running": word_count_running,
     "batch_or_stream": batch_or_stream,
     "concurrent_jobs": concurrent_jobs,

@@ -177,3 +177,16 @@ def test_drop_late_keeps_rows_ahead_of_the_watermark(spark):
     # arrival order: times 10, 5, 8, 7 with 2 units of allowed disorder
     df = spark.createDataFrame([(1, 10), (2, 5), (3, 8), (4, 7)], "seq long, ts long")
     assert sorted(r.seq for r in drop_late(df, "ts", 2).collect()) == [1, 3]
+
+
+def test_jobs_deliver_separate_outputs(spark, data_root, workdir):
+    from eventide.plans import orders, routing, sensors
+    base = os.path.join(data_root, "sf0.001")
+    watch = orders.order_timeouts(spark, base, os.path.join(workdir, "watch"))
+    assert {"status=matched", "status=timeout"} <= set(os.listdir(os.path.join(workdir, "watch")))
+    back = spark.read.parquet(os.path.join(workdir, "watch", "status=timeout")).count()
+    assert back == watch.where("status = 'timeout'").count()
+    alerts = sensors.sustained_rise(spark, base, os.path.join(workdir, "rise"))
+    assert spark.read.parquet(os.path.join(workdir, "rise", "alerts")).count() == alerts.count()
+    routing.side_output_split(spark, base, os.path.join(workdir, "split"))
+    assert {"output=main", "output=side"} <= set(os.listdir(os.path.join(workdir, "split")))

@@ -24,3 +24,11 @@ def test_every_job_runs_on_smallest_scale(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     for name, (fn, _) in JOBS.items():
         assert fn(spark, base).count() >= 0, name
+
+
+def test_batch_late_windows_match_reference_sql(spark, data_root):
+    from eventide.plans import sensors
+    base = os.path.join(data_root, "odd")
+    problem = oracle.diff(sensors.late_window_with_side_output(spark, base), sensors.LATE_WINDOW_WITH_SIDE_OUTPUT_SQL,
+                          base)
+    assert problem is None, problem

@@ -137,3 +137,12 @@ def test_event_time_timers_fire_once_and_flush_at_end(spark, data_root, workdir)
     land(data_root, "sensor_readings", inp, 4)
     out = S.event_time_deadline_stream(spark, inp, job, max_files_per_trigger=1)
     assert oracle.diff(out, S.EVENT_TIME_DEADLINE_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_late_windows_stream_matches_batch(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "sensor_readings", inp, 6, upto=3)
+    S.late_window_with_side_output_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 6)
+    out = S.late_window_with_side_output_stream(spark, inp, job, max_files_per_trigger=2)
+    assert oracle.diff(out, S.LATE_WINDOW_WITH_SIDE_OUTPUT_SQL, os.path.join(data_root, "sf0.01")) is None
