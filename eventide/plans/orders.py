@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import match_once
 from eventide.operators.patterns import consecutive_runs
 from eventide.operators.ordered import with_next
+from eventide.session import run_dir
 from eventide.sources.tables import read_table
 
 PAY_TIMEOUT = 900  # seconds a create waits for its pay
@@ -117,16 +118,19 @@ def deliver_outputs(watch: DataFrame, out_dir: str) -> None:
     watch.write.mode("overwrite").partitionBy("status").parquet(out_dir)
 
 
+WATCH_COLUMNS = ["order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "timeout_at"]
+
+
 def order_timeouts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """For each create: matched by a directly following pay within 15 minutes, or timed out.
 
-    With ``out_dir`` the matches and the timeouts are also delivered as two
-    separate outputs there.
+    Matches and timeouts are delivered as two separate outputs under
+    ``out_dir`` (a new folder in the shared folder when not given); the result
+    reads both back.
     """
-    watch = order_watch(read_table(spark, base, "order_events"))
-    if out_dir is not None:
-        deliver_outputs(watch, out_dir)
-    return watch
+    target = out_dir or run_dir(spark, "order-watch")
+    deliver_outputs(order_watch(read_table(spark, base, "order_events")), target)
+    return spark.read.parquet(target).select(*WATCH_COLUMNS)
 
 
 LOGIN_FAILURE_BURSTS_SQL = """

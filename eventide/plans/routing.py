@@ -59,13 +59,14 @@ SELECT 'side', seq, id, ts, vc FROM sensor_readings WHERE vc > 5
 def side_output_split(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every reading to the main output, and a copy of readings above 5 to the side output.
 
-    With ``out_dir`` both outputs are written there as separate sinks
-    (``output=main``, ``output=side``) from one read of the input.
+    Both outputs are written as separate sinks (``output=main``,
+    ``output=side``) from one read of the input, under ``out_dir`` (a new
+    folder in the shared folder when not given); the result reads them back.
     """
-    split = routes(_readings(spark, base), [("main", None), ("side", F.col("vc") > 5)])
-    if out_dir is not None:
-        write_side_outputs(split, out_dir)
-    return split
+    from eventide.session import run_dir
+    target = out_dir or run_dir(spark, "side-output")
+    write_side_outputs(routes(_readings(spark, base), [("main", None), ("side", F.col("vc") > 5)]), target)
+    return spark.read.parquet(target).select("output", "seq", "id", "ts", "vc")
 
 
 def write_side_outputs(df: DataFrame, out_dir: str) -> None:

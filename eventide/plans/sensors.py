@@ -423,18 +423,22 @@ def jump_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return jump_alert(readings(spark, base), ["id"], "vc", threshold=10, initial=0)
 
 
-def sustained_rise(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def sustained_rise(spark: SparkSession, base: str, out_dir: str | None = None,
+                   write_main: bool = False) -> DataFrame:
     """Alert when a sensor's level keeps rising for 5 s without an equal or lower reading.
 
-    Returns the alerts. With ``out_dir`` the readings go to ``main`` and the
-    alerts, as a side output, to ``alerts`` there.
+    The alerts are a side output, written to ``alerts`` under ``out_dir`` (a
+    new folder in the shared folder when not given) apart from the readings,
+    which pass on unchanged (written to ``main`` with ``write_main``). Returns
+    the alerts as written.
     """
+    from eventide.session import run_dir
+    target = out_dir or run_dir(spark, "rise-alerts")
     df = readings(spark, base)
-    alerts = sustained_rise_alert(df, ["id"], "vc", ts="ts", delay=5000)
-    if out_dir is not None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/main")
-        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts")
-    return alerts
+    if write_main:
+        df.write.mode("overwrite").parquet(f"{target}/main")
+    sustained_rise_alert(df, ["id"], "vc", ts="ts", delay=5000).write.mode("overwrite").parquet(f"{target}/alerts")
+    return spark.read.parquet(f"{target}/alerts")
 
 
 def keyed_ticks(spark: SparkSession, base: str, step: int = 200, horizon: int = 1000) -> DataFrame:

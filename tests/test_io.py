@@ -183,10 +183,12 @@ def test_jobs_deliver_separate_outputs(spark, data_root, workdir):
     from eventide.plans import orders, routing, sensors
     base = os.path.join(data_root, "sf0.001")
     watch = orders.order_timeouts(spark, base, os.path.join(workdir, "watch"))
+    assert watch.columns == orders.WATCH_COLUMNS
     assert {"status=matched", "status=timeout"} <= set(os.listdir(os.path.join(workdir, "watch")))
     back = spark.read.parquet(os.path.join(workdir, "watch", "status=timeout")).count()
     assert back == watch.where("status = 'timeout'").count()
-    alerts = sensors.sustained_rise(spark, base, os.path.join(workdir, "rise"))
+    alerts = sensors.sustained_rise(spark, base, os.path.join(workdir, "rise"), write_main=True)
     assert spark.read.parquet(os.path.join(workdir, "rise", "alerts")).count() == alerts.count()
+    assert os.path.isdir(os.path.join(workdir, "rise", "main"))
     routing.side_output_split(spark, base, os.path.join(workdir, "split"))
     assert {"output=main", "output=side"} <= set(os.listdir(os.path.join(workdir, "split")))
