@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.tokens import split_tokens
 from eventide.operators.lateness import watermark_prefix
-from eventide.plans.orders import LOGIN_FAILURE_BURSTS_SQL, ORDER_TIMEOUTS_SQL
+from eventide.plans.orders import LOGIN_FAILURE_BURSTS_SQL, ORDER_TIMEOUTS_SQL, PAYMENT_RECONCILIATION_SQL
 from eventide.plans.sensors import LATE_WINDOW_WITH_SIDE_OUTPUT_SQL as LATE_WINDOW_SQL
 from eventide.plans.text import WORD_COUNT_SQL, word_counts
 from eventide.session import run_dir
@@ -478,6 +478,63 @@ def late_window_with_side_output_stream(spark: SparkSession, base: str, work_dir
     return main.unionByName(side)
 
 
+# ---------------------------------------------------------------- match-once join over two streams
+
+TX_BUCKETS = 64
+
+
+def reconcile_streams(spark: SparkSession, orders: DataFrame, receipts: DataFrame, work: str) -> DataFrame:
+    """Pair order payments with receipts by transaction id, reading both logs as streams.
+
+    Pairing follows the time order of each transaction id's rows, which a late
+    row can change, so each micro-batch stores its rows (partitioned by a hash
+    bucket of the id, rewritten on replay) and re-pairs only the ids it
+    touched, over all their stored rows. Each id's pairs from the latest
+    micro-batch that touched it are the result, so the final rows equal the
+    batch reconciliation and restarts neither lose nor repeat pairs.
+    """
+    from eventide.operators.joins import match_once
+
+    bucket = F.pmod(F.xxhash64("tx_id"), F.lit(TX_BUCKETS)).cast("int")
+    o = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
+        F.lit(0).alias("side"), "tx_id", "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel"))
+    r = receipts.select(F.lit(1).alias("side"), "tx_id", "seq", "ts", F.lit(None).cast("long").alias("order_id"),
+                        "pay_channel")
+    both = o.unionByName(r).withColumn("bucket", bucket)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/kept/batch={batch_id}")
+        touched = batch.select("bucket", "tx_id").distinct()
+        kept = spark.read.parquet(f"{work}/kept").join(touched, on=["bucket", "tx_id"], how="left_semi")
+        pairs, _ = match_once(kept.where("side = 0"), kept.where("side = 1"), ["tx_id"],
+                              left_fields=["order_id"], right_fields=["pay_channel"])
+        pairs = pairs.unionByName(touched.select("tx_id").withColumn("left_seq", F.lit(None).cast("long"))
+                                  .withColumn("right_seq", F.lit(None).cast("long"))
+                                  .withColumn("order_id", F.lit(None).cast("long"))
+                                  .withColumn("pay_channel", F.lit(None).cast("string")))
+        pairs.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{work}/pairs/batch={batch_id}")
+
+    q = (both.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    run_until_done(q)
+    out = spark.read.parquet(f"{work}/pairs").drop("batch")
+    latest = out.groupBy("tx_id").agg(F.max("version").alias("version"))
+    final = out.join(latest, on=["tx_id", "version"]).where(F.col("left_seq").isNotNull())
+    return final.select("order_id", "tx_id", F.col("left_seq").alias("order_seq"),
+                        F.col("right_seq").alias("receipt_seq"), "pay_channel")
+
+
+def payment_reconciliation_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order payments matched with provider receipts, the order log and the receipt log read as
+    two streams with declared schemas; order rows without a transaction id are dropped first."""
+    work = work_dir or run_dir(spark, "reconcile")
+    orders = stream_table(spark, base, "order_events", max_files_per_trigger)
+    receipts = stream_table(spark, base, "receipts", max_files_per_trigger)
+    return reconcile_streams(spark, orders, receipts, work)
+
+
 # ---------------------------------------------------------------- user aggregate on a stream
 
 def _max_state_schema() -> T.StructType:
@@ -652,6 +709,7 @@ JOBS = {
     "jump_alert_stream": jump_alert_stream,
     "event_time_deadline_stream": event_time_deadline_stream,
     "late_window_with_side_output": late_window_with_side_output_stream,
+    "payment_reconciliation": payment_reconciliation_stream,
     "word_count_running": word_count_running,
     "batch_or_stream": batch_or_stream,
     "concurrent_jobs": concurrent_jobs,

@@ -146,3 +146,23 @@ def test_late_windows_stream_matches_batch(spark, data_root, workdir):
     land(data_root, "sensor_readings", inp, 6)
     out = S.late_window_with_side_output_stream(spark, inp, job, max_files_per_trigger=2)
     assert oracle.diff(out, S.LATE_WINDOW_WITH_SIDE_OUTPUT_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_reconciliation_over_two_streams_resumes(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "order_events", inp, 5, upto=2)
+    land(data_root, "receipts", inp, 5, upto=3)
+    S.payment_reconciliation_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "order_events", inp, 5)
+    land(data_root, "receipts", inp, 5)
+    out = S.payment_reconciliation_stream(spark, inp, job, max_files_per_trigger=1)
+    assert oracle.diff(out, S.PAYMENT_RECONCILIATION_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_login_bursts_stream_resumes(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "login_events", inp, 5, upto=2)
+    S.login_failure_bursts_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "login_events", inp, 5)
+    out = S.login_failure_bursts_stream(spark, inp, job, max_files_per_trigger=1)
+    assert oracle.diff(out, S.LOGIN_FAILURE_BURSTS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
