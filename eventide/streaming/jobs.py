@@ -503,7 +503,7 @@ def reconcile_streams(spark: SparkSession, orders: DataFrame, receipts: DataFram
     both = o.unionByName(r).withColumn("bucket", bucket)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/kept/batch={batch_id}")
+        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/kept/batch={batch_id}")
         touched = batch.select("bucket", "tx_id").distinct()
         kept = spark.read.parquet(f"{work}/kept").join(touched, on=["bucket", "tx_id"], how="left_semi")
         pairs, _ = match_once(kept.where("side = 0"), kept.where("side = 1"), ["tx_id"],
