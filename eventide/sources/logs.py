@@ -74,7 +74,17 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 
 def ingest(validated: DataFrame, out_dir: str) -> None:
-    """Write one typed table per kind and the quarantined lines under ``out_dir``."""
-    for kind in LAYOUTS:
-        typed_records(validated, kind).write.mode("overwrite").parquet(f"{out_dir}/{kind}")
-    quarantine(validated).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Write one typed table per kind and the quarantined lines under ``out_dir``.
+
+    The validated lines are kept (memory, spilling to disk) while the seven
+    outputs are written, so the landed log is read and checked once.
+    """
+    from pyspark import StorageLevel
+
+    kept = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for kind in LAYOUTS:
+            typed_records(kept, kind).write.mode("overwrite").parquet(f"{out_dir}/{kind}")
+        quarantine(kept).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        kept.unpersist()
