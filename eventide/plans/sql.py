@@ -31,11 +31,16 @@ def declare_sensor_table(spark: SparkSession, df: DataFrame, name: str = "sensor
     return name
 
 
-def tumbling_sum_query(view: str, size: str = "3 seconds") -> str:
-    """Per sensor and tumbling window of ``size``, the sum of levels, in Spark SQL."""
+def tumbling_sum_query(view: str, size: str = "3 seconds", streaming: bool = False) -> str:
+    """Per sensor and tumbling window of ``size``, the sum of levels, in Spark SQL.
+
+    On a stream the declared watermark drops late rows by itself; on a batch
+    the view's ``behind_watermark`` column replays that decision.
+    """
+    late = "" if streaming else "WHERE NOT behind_watermark"
     return f"""
         SELECT id, window.start AS w_start, window.end AS w_end, CAST(SUM(vc) AS BIGINT) AS sum_vc
         FROM {view}
-        WHERE NOT behind_watermark
+        {late}
         GROUP BY id, window(t, '{size}')
     """

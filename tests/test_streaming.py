@@ -166,3 +166,15 @@ def test_login_bursts_stream_resumes(spark, data_root, workdir):
     land(data_root, "login_events", inp, 5)
     out = S.login_failure_bursts_stream(spark, inp, job, max_files_per_trigger=1)
     assert oracle.diff(out, S.LOGIN_FAILURE_BURSTS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_declared_table_query_runs_on_a_stream(spark, data_root, workdir):
+    from eventide.plans.sql import declare_sensor_table, tumbling_sum_query
+    from eventide.sources.tables import stream_table
+    base = land(data_root, "sensor_readings", os.path.join(workdir, "in"), 2)
+    view = declare_sensor_table(spark, stream_table(spark, base, "sensor_readings", 1), name="sensor_stream_decl")
+    out = spark.sql(tumbling_sum_query(view, streaming=True))
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", os.path.join(workdir, "out"))
+         .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
+    S.run_until_done(q)
+    assert spark.read.parquet(os.path.join(workdir, "out")).count() > 0
