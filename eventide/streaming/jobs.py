@@ -11,239 +11,22 @@ continuously.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from eventide.functions.tokens import split_tokens
-from eventide.operators.lateness import watermark_prefix
 from eventide.plans.orders import LOGIN_FAILURE_BURSTS_SQL, ORDER_TIMEOUTS_SQL, PAYMENT_RECONCILIATION_SQL
 from eventide.plans.sensors import LATE_WINDOW_WITH_SIDE_OUTPUT_SQL as LATE_WINDOW_SQL
-from eventide.plans.text import WORD_COUNT_SQL, word_counts
-from eventide.session import run_dir
-from eventide.sources.tables import path_exists, stream_table
-
-QUERY_TIMEOUT_S = 1800
-
-
-def run_until_done(query: StreamingQuery, timeout_s: int = QUERY_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail if it does not in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
-
-
-# ---------------------------------------------------------------- running word count
-
-def running_word_count_schema() -> T.StructType:
-    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                         T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-
-
-def _count_state_schema() -> T.StructType:
-    return T.StructType([T.StructField("count", T.LongType())])
-
-
-def _running_count(key, batches: Iterator[pd.DataFrame], state):
-    """Per word: number the micro-batch's occurrences in (seq, pos) order after the saved count."""
-    seen = state.get[0] if state.exists else 0
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    counts = seen + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "pos": rows["pos"].astype("int32").to_numpy(),
-                        "word": rows["word"].to_numpy(), "count": counts.astype("int64")})
-
-
-def running_word_count_stream(lines: DataFrame) -> DataFrame:
-    """Per token occurrence, the word's count so far; per-word counts are kept as state.
-
-    Within a micro-batch each word's occurrences are numbered in (seq, pos)
-    order; lines arrive in seq order across micro-batches.
-    """
-    toks = lines.select("seq", F.posexplode(split_tokens(F.col("value"))).alias("pos", "word")) \
-                .withColumn("pos", (F.col("pos") + 1).cast("int"))
-    return toks.groupBy("word").applyInPandasWithState(
-        _running_count, running_word_count_schema(), _count_state_schema(), "append", GroupStateTimeout.NoTimeout)
-
-
-def word_count_running(spark: SparkSession, base: str, work_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running word count over text lines read as a stream (exactly-once parquet sink)."""
-    work = work_dir or run_dir(spark, "word-count-running")
-    src = stream_table(spark, base, "text_lines", max_files_per_trigger)
-    q = (running_word_count_stream(src).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.schema(running_word_count_schema()).parquet(f"{work}/out")
-
-
-# ---------------------------------------------------------------- one definition, batch or stream
-
-def _overwrite_batch(target: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-    return write
-
-
-def word_count_any(spark: SparkSession, lines: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """Run ``word_counts`` on a batch or a stream of lines, giving the same final rows.
-
-    A stream runs in update mode; each micro-batch's changed counts go to their
-    own folder (rewritten if the micro-batch is replayed), and a word's final
-    count is its value from the latest micro-batch that changed it.
-    """
-    counts = word_counts(lines)
-    if not lines.isStreaming:
-        return counts
-    work = work_dir or run_dir(spark, "word-count-stream")
-    q = (counts.writeStream.outputMode("update").foreachBatch(_overwrite_batch(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    out = spark.read.parquet(f"{work}/out")
-    return out.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
-
-
-def batch_or_stream(spark: SparkSession, base: str, streaming: bool = True) -> DataFrame:
-    """The word count job run on the lines as a stream (or as a batch); same final result."""
-    src = stream_table(spark, base, "text_lines") if streaming else \
-        spark.read.schema("seq bigint, value string").parquet(f"{base.rstrip('/')}/text_lines.parquet")
-    return word_count_any(spark, src)
-
-
-def concurrent_jobs(spark: SparkSession, base: str) -> DataFrame:
-    """Three independent streaming jobs over the text lines, started side by side.
-
-    Word counts, line counts by token count, and the lines' total characters
-    each run as their own query with their own checkpoint and output; the
-    result lists every output row tagged with its job.
-    """
-    work = run_dir(spark, "concurrent")
-    src = stream_table(spark, base, "text_lines")
-    n_tokens = F.size(split_tokens(F.col("value")))
-    jobs = {
-        "word_counts": word_counts(src).select(F.col("word").alias("key"), F.col("count").alias("value")),
-        "lines_by_tokens": src.groupBy(n_tokens.cast("string").alias("key")).agg(F.count(F.lit(1)).alias("value")),
-        "chars": src.groupBy(F.lit("chars").alias("key")).agg(F.sum(F.length("value")).cast("long").alias("value")),
-    }
-    queries = []
-    for name, df in jobs.items():
-        queries.append(df.writeStream.queryName(f"{name}_{work.rsplit('-', 1)[-1]}").outputMode("update")
-                       .foreachBatch(_overwrite_batch(f"{work}/{name}"))
-                       .option("checkpointLocation", f"{work}/checkpoint-{name}")
-                       .trigger(availableNow=True).start())
-    for q in queries:
-        run_until_done(q)
-    out = None
-    for name in jobs:
-        d = spark.read.parquet(f"{work}/{name}").groupBy("key").agg(F.max_by("value", "batch").alias("value")) \
-                 .select(F.lit(name).alias("job"), "key", "value")
-        out = d if out is None else out.unionByName(d)
-    return out
-
-
-# ---------------------------------------------------------------- resumable running count
-
-def running_count_stream(spark: SparkSession, readings: DataFrame, work: str,
-                         max_batches: int | None = None) -> StreamingQuery:
-    """Start the per-sensor running count; each micro-batch's updated counts are
-    written to their own folder, rewritten when a micro-batch is replayed."""
-    counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
-    w = (counts.writeStream.outputMode("update").foreachBatch(_overwrite_batch(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint"))
-    return w.trigger(availableNow=True).start()
-
-
-def read_running_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Latest count per sensor from the micro-batch outputs."""
-    out = spark.read.parquet(f"{work}/out")
-    return out.groupBy("id").agg(F.max_by("readings", "batch").alias("readings"))
-
-
-def resumable_running_count(spark: SparkSession, base: str, work_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of readings per sensor over a stream that survives stops and restarts."""
-    work = work_dir or run_dir(spark, "resumable-count")
-    q = running_count_stream(spark, stream_table(spark, base, "sensor_readings", max_files_per_trigger), work)
-    run_until_done(q)
-    return read_running_counts(spark, work)
-
-
-# ---------------------------------------------------------------- running aggregates on a stream
-
-def running_levels_schema() -> T.StructType:
-    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                         T.StructField("vc", T.IntegerType()), T.StructField("running_sum", T.LongType()),
-                         T.StructField("n", T.LongType()), T.StructField("max_vc", T.IntegerType()),
-                         T.StructField("avg_vc", T.DoubleType())])
-
-
-def _levels_state_schema() -> T.StructType:
-    return T.StructType([T.StructField("total", T.LongType()), T.StructField("valued", T.LongType()),
-                         T.StructField("rows", T.LongType()), T.StructField("top", T.LongType())])
-
-
-def _running_levels(key, batches: Iterator[pd.DataFrame], state):
-    """Per sensor: running sum, row count, maximum and mean, seeded from the saved state.
-
-    The micro-batch's rows are sorted by arrival and accumulated with
-    vectorised cumulative sums and maxima.
-    """
-    total, valued, rows_seen, top = state.get if state.exists else (None, 0, 0, None)
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-    vc = rows["vc"].astype("float64")
-    has = vc.notna()
-    csum = vc.fillna(0).cumsum() + (total or 0)
-    cval = has.cumsum() + valued
-    run_sum = csum.where(cval > 0)
-    cmax = vc.cummax() if top is None else vc.fillna(float("-inf")).clip(lower=float(top)).cummax()
-    cmax = cmax.where(cval > 0)
-    out = pd.DataFrame({
-        "seq": rows["seq"].astype("int64").to_numpy(),
-        "id": rows["id"].to_numpy(),
-        "vc": rows["vc"].astype("Int32").to_numpy(),
-        "running_sum": run_sum.round().astype("Int64").to_numpy(),
-        "n": (pd.RangeIndex(1, len(rows) + 1) + rows_seen).astype("int64"),
-        "max_vc": cmax.ffill().round().astype("Int32").to_numpy() if top is None else cmax.round().astype("Int32").to_numpy(),
-        "avg_vc": (run_sum / cval.where(cval > 0)).to_numpy(),
-    })
-    last_total = None if int(cval.iloc[-1]) == 0 else int(round(csum.iloc[-1]))
-    last_top = None if pd.isna(cmax.iloc[-1]) else int(cmax.iloc[-1])
-    state.update((last_total, int(cval.iloc[-1]), rows_seen + len(rows), last_top))
-    yield out
-
-
-def running_levels(stream: DataFrame) -> DataFrame:
-    """Per-sensor running sum, count, maximum and mean of a stream of readings, after every reading."""
-    return stream.select("seq", "id", "vc").groupBy("id").applyInPandasWithState(
-        _running_levels, running_levels_schema(), _levels_state_schema(), "append", GroupStateTimeout.NoTimeout)
-
-
-def running_levels_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The running per-sensor aggregates over the readings read as a stream (exactly-once parquet sink)."""
-    work = work_dir or run_dir(spark, "running-levels")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger)
-    q = (running_levels(src).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.schema(running_levels_schema()).parquet(f"{work}/out")
-
+from eventide.plans.text import WORD_COUNT_SQL
+from eventide.streaming.counts import (
+    aggregate_udf_stream, batch_or_stream, concurrent_jobs, resumable_running_count, running_levels_stream,
+    word_count_any, word_count_running,
+)
+from eventide.streaming.keyed import event_time_deadline_stream, first_seen_stream, jump_alert_stream
+from eventide.streaming.lateness import (
+    late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream,
+)
+from eventide.streaming.reconcile import payment_reconciliation_stream
+from eventide.streaming.runner import run_until_done
+
+# Stream jobs and helpers that callers reach through this module.
+__all__ = ["JOBS", "aggregate_udf_stream", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """
 SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc
@@ -266,413 +49,6 @@ SELECT seq, id, vc, CAST(SUM(vc) OVER w AS BIGINT) AS running_sum, COUNT(*) OVER
 FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)
 """
 
-
-# ---------------------------------------------------------------- keyed state: first seen, jump alert
-
-def first_seen_schema() -> T.StructType:
-    return T.StructType([T.StructField("id", T.StringType()), T.StructField("vc", T.IntegerType()),
-                         T.StructField("seq", T.LongType()), T.StructField("ts", T.LongType())])
-
-
-def _first_seen(key, batches: Iterator[pd.DataFrame], state):
-    """Per (sensor, level): emit the earliest arrival once; the state remembers it forever."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True)
-    first = rows.loc[rows["seq"].idxmin()]
-    state.update((int(first["seq"]),))
-    yield pd.DataFrame({"id": [key[0]], "vc": pd.Series([key[1]], dtype="Int32"),
-                        "seq": [int(first["seq"])], "ts": [int(first["ts"])]})
-
-
-def first_seen_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The first reading of each level value per sensor, on the readings read as a stream.
-
-    ``dropDuplicates`` could keep any row of a micro-batch; keyed state keeps
-    the one with the smallest arrival offset and never emits the pair again.
-    """
-    work = work_dir or run_dir(spark, "first-seen")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).where(F.col("vc").isNotNull())
-    out = src.select("id", "vc", "seq", "ts").groupBy("id", "vc").applyInPandasWithState(
-        _first_seen, first_seen_schema(), T.StructType([T.StructField("seq", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.schema(first_seen_schema()).parquet(f"{work}/out")
-
-
-def jump_alert_schema() -> T.StructType:
-    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                         T.StructField("vc", T.IntegerType()), T.StructField("prev_vc", T.IntegerType())])
-
-
-def _jump_alerts(threshold: int, initial: int):
-    def alerts(key, batches: Iterator[pd.DataFrame], state):
-        """Per sensor: compare each reading with the previous one (saved across micro-batches)."""
-        prev = state.get[0] if state.exists else initial
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows[rows["vc"].notna()].sort_values("seq", kind="stable")
-        if rows.empty:
-            return
-        vc = rows["vc"].astype("int64")
-        before = vc.shift(1).fillna(prev).astype("int64")
-        hit = (vc - before).abs() > threshold
-        state.update((int(vc.iloc[-1]),))
-        yield pd.DataFrame({"seq": rows["seq"][hit].astype("int64").to_numpy(), "id": key[0],
-                            "vc": vc[hit].astype("int32").to_numpy(), "prev_vc": before[hit].astype("int32").to_numpy()})
-    return alerts
-
-
-def jump_alert_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                      max_files_per_trigger: int | None = None, threshold: int = 10, initial: int = 0) -> DataFrame:
-    """Level-jump alerts on the readings read as a stream; the previous level is keyed state."""
-    work = work_dir or run_dir(spark, "jump-alert")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("seq", "id", "vc")
-    out = src.groupBy("id").applyInPandasWithState(
-        _jump_alerts(threshold, initial), jump_alert_schema(), T.StructType([T.StructField("prev", T.IntegerType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.schema(jump_alert_schema()).parquet(f"{work}/out")
-
-
-# ---------------------------------------------------------------- event-time timers
-
-def deadline_schema() -> T.StructType:
-    return T.StructType([T.StructField("id", T.StringType()), T.StructField("fire_at", T.LongType())])
-
-
-def _deadline_state_schema() -> T.StructType:
-    return T.StructType([T.StructField("pending", T.ArrayType(T.LongType()))])
-
-
-def _deadline_timers(delay: int):
-    def timers(key, batches: Iterator[pd.DataFrame], state):
-        """Per sensor: pending deadlines as state; fire those the watermark has passed,
-        then arm the event-time timeout at the earliest one left."""
-        pending = set(state.get[0]) if state.exists else set()
-        for b in batches:
-            pending.update(int(x) + delay for x in b["ts"].tolist())
-        watermark = state.getCurrentWatermarkMs()
-        due = sorted(p for p in pending if p <= watermark)
-        rest = sorted(p for p in pending if p > watermark)
-        if rest:
-            state.update((rest,))
-            state.setTimeoutTimestamp(rest[0])
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame({"id": [key[0]] * len(due), "fire_at": pd.Series(due, dtype="int64")})
-    return timers
-
-
-def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                               max_files_per_trigger: int | None = None, delay: int = 5000,
-                               lateness: str = "2 hours") -> DataFrame:
-    """Per-sensor event-time timers, ``delay`` ms after each reading, on the readings read as a stream.
-
-    Each sensor's pending deadlines are keyed state with an event-time timeout;
-    a deadline fires once the watermark (largest time seen minus ``lateness``)
-    passes it, and equal deadlines fire once. When the input ends, the
-    deadlines still pending are read from the checkpointed state and fire too.
-    Readings later than ``lateness`` are dropped by the watermark.
-    """
-    work = work_dir or run_dir(spark, "deadlines")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("id", "ts")
-    src = src.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", lateness)
-    fired = src.groupBy("id").applyInPandasWithState(
-        _deadline_timers(delay), deadline_schema(), _deadline_state_schema(), "append",
-        GroupStateTimeout.EventTimeTimeout)
-    q = (fired.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    out = spark.read.schema(deadline_schema()).parquet(f"{work}/out")
-    pending = (spark.read.format("statestore").load(f"{work}/checkpoint")
-               .select(F.col("key.id").alias("id"), F.explode("value.groupState.pending").alias("fire_at")))
-    return out.unionByName(pending)
-
-
-# ---------------------------------------------------------------- windows with allowed lateness
-
-def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size: int, delay: int, lateness: int,
-                       keys: tuple[str, ...] = ("id",), value: str = "vc") -> tuple[DataFrame, DataFrame]:
-    """Tumbling windows with allowed lateness over a stream; returns (results, dropped rows).
-
-    Per micro-batch the largest time among earlier rows ``M`` is carried
-    (saved once per micro-batch) and extended by a running maximum inside the
-    batch; each row is on time, accepted late or dropped (see
-    ``classify_lateness``). Accepted rows go to a kept table and dropped rows
-    to the side output, one folder per micro-batch. A window's first result is
-    final once ``M`` reaches its end plus the disorder; each accepted late row
-    gives an updated result in its own micro-batch. Windows still open when the
-    input ends emit their first result then. Every folder is rewritten when a
-    micro-batch is replayed.
-    """
-    from eventide.operators.lateness import classify_lateness, late_window_results
-
-    keys = list(keys)
-
-    def finals(kept: DataFrame, lo, hi, late_batch) -> DataFrame:
-        res = late_window_results(kept, keys, value)
-        close = F.col("window_end") + F.lit(delay)
-        first = (F.col("version") == 0) & F.col("seq").isNull()
-        if lo is not None:
-            first = first & (close > F.lit(lo))
-        if hi is not None:
-            first = first & (close <= F.lit(hi))
-        if late_batch is None:
-            return res.where(first)
-        late_rows = spark.read.parquet(f"{work}/kept/batch={late_batch}").where("lateness_class = 'late'") \
-            .select(F.col("seq").alias("_ls"))
-        with_late = res.join(late_rows, res["seq"] == late_rows["_ls"], "left")
-        return with_late.where(first | F.col("_ls").isNotNull()).drop("_ls")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _carried_max(spark, work, batch_id)
-        d = classify_lateness(batch, "ts", size, delay, lateness, carried_max=prev)
-        d.where("lateness_class != 'dropped'").write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
-        d.where("lateness_class = 'dropped'").select(*keys, "window_start", "window_end", "seq") \
-            .write.mode("overwrite").parquet(f"{work}/dropped/batch={batch_id}")
-        top = batch.agg(F.max("ts")).first()[0]
-        known = [x for x in (prev, top) if x is not None]
-        new_max = max(known) if known else None
-        spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
-            .parquet(f"{work}/maxes/batch={batch_id}")
-        kept = spark.read.parquet(f"{work}/kept").drop("batch")
-        finals(kept, prev, new_max, batch_id).write.mode("overwrite").parquet(f"{work}/results/part=batch={batch_id}")
-
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    last = _carried_max(spark, work, None)
-    if path_exists(spark, f"{work}/kept"):
-        kept = spark.read.parquet(f"{work}/kept").drop("batch")
-        finals(kept, last, None, None).write.mode("overwrite").parquet(f"{work}/results/part=final")
-    results = spark.read.parquet(f"{work}/results").drop("part")
-    dropped = spark.read.parquet(f"{work}/dropped").drop("batch")
-    return results, dropped
-
-
-def late_window_with_side_output_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """5 s windows per sensor with 2 s disorder and 3 s allowed lateness over the readings read
-    as a stream; late rows update results and later rows go to the side output."""
-    work = work_dir or run_dir(spark, "late-windows")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger)
-    results, dropped = late_window_stream(spark, src, work, 5000, 2000, 3000)
-    side = dropped.select(F.lit("dropped").alias("kind"), "id", "window_start", "window_end",
-                          F.lit(None).cast("int").alias("version"), "seq", F.lit(None).cast("long").alias("readings"),
-                          F.lit(None).cast("long").alias("sum_vc"))
-    main = results.select("kind", "id", "window_start", "window_end", F.col("version").cast("int"), "seq",
-                          "readings", "sum_vc")
-    return main.unionByName(side)
-
-
-# ---------------------------------------------------------------- match-once join over two streams
-
-TX_BUCKETS = 64
-
-
-def reconcile_streams(spark: SparkSession, orders: DataFrame, receipts: DataFrame, work: str) -> DataFrame:
-    """Pair order payments with receipts by transaction id, reading both logs as streams.
-
-    Pairing follows the time order of each transaction id's rows, which a late
-    row can change, so each micro-batch stores its rows (partitioned by a hash
-    bucket of the id, rewritten on replay) and re-pairs only the ids it
-    touched, over all their stored rows. Each id's pairs from the latest
-    micro-batch that touched it are the result, so the final rows equal the
-    batch reconciliation and restarts neither lose nor repeat pairs.
-    """
-    from eventide.operators.joins import match_once
-
-    bucket = F.pmod(F.xxhash64("tx_id"), F.lit(TX_BUCKETS)).cast("int")
-    o = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
-        F.lit(0).alias("side"), "tx_id", "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel"))
-    r = receipts.select(F.lit(1).alias("side"), "tx_id", "seq", "ts", F.lit(None).cast("long").alias("order_id"),
-                        "pay_channel")
-    both = o.unionByName(r).withColumn("bucket", bucket)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/kept/batch={batch_id}")
-        touched = batch.select("bucket", "tx_id").distinct()
-        kept = spark.read.parquet(f"{work}/kept").join(touched, on=["bucket", "tx_id"], how="left_semi")
-        pairs, _ = match_once(kept.where("side = 0"), kept.where("side = 1"), ["tx_id"],
-                              left_fields=["order_id"], right_fields=["pay_channel"])
-        pairs = pairs.unionByName(touched.select("tx_id").withColumn("left_seq", F.lit(None).cast("long"))
-                                  .withColumn("right_seq", F.lit(None).cast("long"))
-                                  .withColumn("order_id", F.lit(None).cast("long"))
-                                  .withColumn("pay_channel", F.lit(None).cast("string")))
-        pairs.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{work}/pairs/batch={batch_id}")
-
-    q = (both.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    out = spark.read.parquet(f"{work}/pairs").drop("batch")
-    latest = out.groupBy("tx_id").agg(F.max("version").alias("version"))
-    final = out.join(latest, on=["tx_id", "version"]).where(F.col("left_seq").isNotNull())
-    return final.select("order_id", "tx_id", F.col("left_seq").alias("order_seq"),
-                        F.col("right_seq").alias("receipt_seq"), "pay_channel")
-
-
-def payment_reconciliation_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order payments matched with provider receipts, the order log and the receipt log read as
-    two streams with declared schemas; order rows without a transaction id are dropped first."""
-    work = work_dir or run_dir(spark, "reconcile")
-    orders = stream_table(spark, base, "order_events", max_files_per_trigger)
-    receipts = stream_table(spark, base, "receipts", max_files_per_trigger)
-    return reconcile_streams(spark, orders, receipts, work)
-
-
-# ---------------------------------------------------------------- user aggregate on a stream
-
-def _max_state_schema() -> T.StructType:
-    return T.StructType([T.StructField("max_vc", T.IntegerType())])
-
-
-def _running_max(key, batches: Iterator[pd.DataFrame], state):
-    """Accumulator of the highest level: kept as state, updated by each micro-batch."""
-    cur = state.get[0] if state.exists else None
-    for b in batches:
-        vals = b["vc"].dropna()
-        if len(vals):
-            top = int(vals.max())
-            cur = top if cur is None else max(cur, top)
-    state.update((cur,))
-    yield pd.DataFrame({"id": [key[0]], "max_vc": pd.Series([cur], dtype="Int32")})
-
-
-def aggregate_udf_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The highest level per sensor on the readings read as a stream.
-
-    Grouped-aggregate pandas functions do not run on streams, so the
-    accumulator lives in per-sensor state; each micro-batch's updated values
-    go to their own folder and the latest one per sensor is the result.
-    """
-    work = work_dir or run_dir(spark, "aggregate-udf")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("id", "vc")
-    out_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("max_vc", T.IntegerType())])
-    agg = src.groupBy("id").applyInPandasWithState(_running_max, out_schema, _max_state_schema(), "update",
-                                                   GroupStateTimeout.NoTimeout)
-    q = (agg.writeStream.outputMode("update").foreachBatch(_overwrite_batch(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.parquet(f"{work}/out").groupBy("id").agg(F.max_by("max_vc", "batch").alias("max_vc"))
-
-
-# ---------------------------------------------------------------- watermark-filtered keyed matchers
-
-def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts: str, delay: int,
-                         lookahead: int, resolve: Callable[[DataFrame], DataFrame], start_ts: str,
-                         split_by: str | None = None) -> DataFrame:
-    """Run a keyed matcher over a stream, dropping rows behind the watermark.
-
-    Per micro-batch: ``M`` is the largest ``ts`` among all earlier rows (carried
-    from earlier micro-batches in a one-row-per-batch table plus a prefix
-    maximum within the batch), and rows with ``ts <= M - delay - 1`` are
-    dropped. Kept rows are appended to a kept table, one folder per
-    micro-batch. A match starting at ``t`` is final once no kept row can still
-    arrive with ``ts < t + lookahead``; each micro-batch resolves the starts
-    that became final since the previous one, and the rest are resolved when
-    the input ends. Every write goes to a folder named by micro-batch and is
-    rewritten on replay, so restarts neither lose nor repeat results. With
-    ``split_by``, results are delivered as one output per value of that column.
-    """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _carried_max(spark, work, batch_id)
-        d = watermark_prefix(batch, ts, "_m")
-        m = F.greatest(F.col("_m"), F.lit(prev)) if prev is not None else F.col("_m")
-        d = d.withColumn("_m", m)
-        kept = d.where(F.col("_m").isNull() | (F.col(ts) > F.col("_m") - F.lit(delay + 1))).drop("_m")
-        kept.write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
-        top = batch.agg(F.max(ts)).first()[0]
-        new_max = max(x for x in (prev, top) if x is not None) if (prev is not None or top is not None) else None
-        spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
-             .parquet(f"{work}/maxes/batch={batch_id}")
-        if new_max is None:
-            return
-        lo = None if prev is None else prev - delay - 1 - lookahead + 1
-        hi = new_max - delay - 1 - lookahead + 1
-        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead, split_by)
-
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    last = _carried_max(spark, work, None)
-    if last is not None:
-        _resolve_range(spark, work, resolve, start_ts, last - delay - 1 - lookahead + 1, None, "final", ts, lookahead,
-                       split_by)
-    return spark.read.parquet(f"{work}/results").drop("part")
-
-
-def _carried_max(spark: SparkSession, work: str, before: int | None):
-    path = f"{work}/maxes"
-    if not path_exists(spark, path):
-        return None
-    d = spark.read.parquet(path)
-    if before is not None:
-        d = d.where(F.col("batch") < before)
-    return d.agg(F.max("m")).first()[0]
-
-
-def _resolve_range(spark: SparkSession, work: str, resolve, start_ts: str, lo, hi, part: str, ts: str,
-                   lookahead: int, split_by: str | None = None) -> None:
-    """Resolve matches whose start time lies in ``(lo, hi]`` over the kept rows."""
-    if not path_exists(spark, f"{work}/kept"):
-        return
-    kept = spark.read.parquet(f"{work}/kept").drop("batch")
-    if lo is not None:
-        kept = kept.where(F.col(ts) > F.lit(lo))
-    if hi is not None:
-        kept = kept.where(F.col(ts) < F.lit(hi + lookahead))
-    res = resolve(kept)
-    if lo is not None:
-        res = res.where(F.col(start_ts) > F.lit(lo))
-    if hi is not None:
-        res = res.where(F.col(start_ts) <= F.lit(hi))
-    writer = res.write.mode("overwrite")
-    if split_by is not None:
-        writer = writer.partitionBy(split_by)
-    writer.parquet(f"{work}/results/part={part}")
-
-
-def order_timeouts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming order watch with late rows (2 s behind the largest time seen) dropped.
-
-    Matches and timeouts are delivered as two outputs (``status=matched``,
-    ``status=timeout``) under each micro-batch's result folder.
-    """
-    from eventide.plans.orders import PAY_TIMEOUT, order_watch
-    work = work_dir or run_dir(spark, "order-watch")
-    src = stream_table(spark, base, "order_events", max_files_per_trigger)
-    out = late_filtered_replay(spark, src, work, "ts", 2, PAY_TIMEOUT, order_watch, "create_ts", split_by="status")
-    return out.select("order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "timeout_at")
-
-
-def login_failure_bursts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming failed-login burst alert with late rows (2 s behind the largest time seen) dropped."""
-    from eventide.plans.orders import login_bursts
-    work = work_dir or run_dir(spark, "login-bursts")
-    src = stream_table(spark, base, "login_events", max_files_per_trigger)
-    out = late_filtered_replay(spark, src, work, "ts", 2, 2, login_bursts, "first_ts")
-    return out.select("user_id", "first_seq", "last_seq", "first_ts", "last_ts", "fails")
-
-
-
 WORD_COUNT_RUNNING_SQL = r"""
 WITH t AS (
   SELECT seq, CASE WHEN strpos(value, ' ') = 0 THEN [value]
