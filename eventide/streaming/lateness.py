@@ -28,7 +28,8 @@ def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size:
     final once ``M`` reaches its end plus the disorder; each accepted late row
     gives an updated result in its own micro-batch. Windows still open when the
     input ends emit their first result then. Every folder is rewritten when a
-    micro-batch is replayed.
+    micro-batch is replayed. Kept rows are stored by window day, and each
+    micro-batch reads back only the windows it can change.
     """
     from eventide.operators.lateness import classify_lateness, late_window_results
 
@@ -49,10 +50,26 @@ def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size:
         with_late = res.join(late_rows, res["seq"] == late_rows["_ls"], "left")
         return with_late.where(first | F.col("_ls").isNotNull()).drop("_ls")
 
+    day = 86_400_000
+    wkeys = ["_day", *keys, "window_start"]
+
+    def closing(kept_all: DataFrame, lo, hi) -> DataFrame:
+        """Kept rows of windows whose first result becomes final with ``M`` in ``(lo, hi]``."""
+        out = kept_all
+        if lo is not None:
+            out = out.where((F.col("_day") >= F.lit((lo - delay - size) // day))
+                            & (F.col("window_start") > F.lit(lo - delay - size)))
+        if hi is not None:
+            out = out.where((F.col("_day") <= F.lit((hi - delay - size) // day))
+                            & (F.col("window_start") <= F.lit(hi - delay - size)))
+        return out
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         prev = carried_max(spark, work, batch_id)
-        d = classify_lateness(batch, "ts", size, delay, lateness, carried_max=prev)
-        d.where("lateness_class != 'dropped'").write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
+        d = classify_lateness(batch, "ts", size, delay, lateness, carried_max=prev) \
+            .withColumn("_day", F.floor(F.col("window_start") / F.lit(day)).cast("long"))
+        accepted = d.where("lateness_class != 'dropped'")
+        accepted.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/kept/batch={batch_id}")
         d.where("lateness_class = 'dropped'").select(*keys, "window_start", "window_end", "seq") \
             .write.mode("overwrite").parquet(f"{work}/dropped/batch={batch_id}")
         top = batch.agg(F.max("ts")).first()[0]
@@ -60,7 +77,10 @@ def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size:
         new_max = max(known) if known else None
         spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
             .parquet(f"{work}/maxes/batch={batch_id}")
-        kept = spark.read.parquet(f"{work}/kept").drop("batch")
+        # Only windows this micro-batch can change: its own rows' windows and the windows closing now.
+        kept_all = spark.read.parquet(f"{work}/kept").drop("batch")
+        affected = accepted.select(*wkeys).unionByName(closing(kept_all, prev, new_max).select(*wkeys)).distinct()
+        kept = kept_all.join(affected, on=wkeys, how="left_semi").drop("_day")
         finals(kept, prev, new_max, batch_id).write.mode("overwrite").parquet(f"{work}/results/part=batch={batch_id}")
 
     q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
@@ -68,7 +88,7 @@ def late_window_stream(spark: SparkSession, stream: DataFrame, work: str, size:
     run_until_done(q)
     last = carried_max(spark, work, None)
     if path_exists(spark, f"{work}/kept"):
-        kept = spark.read.parquet(f"{work}/kept").drop("batch")
+        kept = closing(spark.read.parquet(f"{work}/kept").drop("batch"), last, None).drop("_day")
         finals(kept, last, None, None).write.mode("overwrite").parquet(f"{work}/results/part=final")
     results = spark.read.parquet(f"{work}/results").drop("part")
     dropped = spark.read.parquet(f"{work}/dropped").drop("batch")
