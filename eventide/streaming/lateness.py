@@ -114,7 +114,7 @@ def late_window_with_side_output_stream(spark: SparkSession, base: str, work_dir
 
 def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts: str, delay: int,
                          lookahead: int, resolve: Callable[[DataFrame], DataFrame], start_ts: str,
-                         split_by: str | None = None) -> DataFrame:
+                         split_by: str | None = None, day: int = 86_400) -> DataFrame:
     """Run a keyed matcher over a stream, dropping rows behind the watermark.
 
     Per micro-batch: ``M`` is the largest ``ts`` among all earlier rows (carried
@@ -127,6 +127,8 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
     the input ends. Every write goes to a folder named by micro-batch and is
     rewritten on replay, so restarts neither lose nor repeat results. With
     ``split_by``, results are delivered as one output per value of that column.
+    Kept rows are stored by event day (``day`` units of ``ts``), so resolving a
+    time range reads only the days it covers.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         prev = carried_max(spark, work, batch_id)
@@ -134,7 +136,8 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
         m = F.greatest(F.col("_m"), F.lit(prev)) if prev is not None else F.col("_m")
         d = d.withColumn("_m", m)
         kept = d.where(F.col("_m").isNull() | (F.col(ts) > F.col("_m") - F.lit(delay + 1))).drop("_m")
-        kept.write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
+        kept = kept.withColumn("_day", F.floor(F.col(ts) / F.lit(day)).cast("long"))
+        kept.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/kept/batch={batch_id}")
         top = batch.agg(F.max(ts)).first()[0]
         new_max = max(x for x in (prev, top) if x is not None) if (prev is not None or top is not None) else None
         spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
@@ -143,7 +146,7 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
             return
         lo = None if prev is None else prev - delay - 1 - lookahead + 1
         hi = new_max - delay - 1 - lookahead + 1
-        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead, split_by)
+        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead, split_by, day)
 
     q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
@@ -151,20 +154,21 @@ def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts:
     last = carried_max(spark, work, None)
     if last is not None:
         _resolve_range(spark, work, resolve, start_ts, last - delay - 1 - lookahead + 1, None, "final", ts, lookahead,
-                       split_by)
+                       split_by, day)
     return spark.read.parquet(f"{work}/results").drop("part")
 
 
 def _resolve_range(spark: SparkSession, work: str, resolve, start_ts: str, lo, hi, part: str, ts: str,
-                   lookahead: int, split_by: str | None = None) -> None:
+                   lookahead: int, split_by: str | None = None, day: int = 86_400) -> None:
     """Resolve matches whose start time lies in ``(lo, hi]`` over the kept rows."""
     if not path_exists(spark, f"{work}/kept"):
         return
-    kept = spark.read.parquet(f"{work}/kept").drop("batch")
+    kept = spark.read.parquet(f"{work}/kept")
     if lo is not None:
-        kept = kept.where(F.col(ts) > F.lit(lo))
+        kept = kept.where((F.col("_day") >= F.lit(lo // day)) & (F.col(ts) > F.lit(lo)))
     if hi is not None:
-        kept = kept.where(F.col(ts) < F.lit(hi + lookahead))
+        kept = kept.where((F.col("_day") <= F.lit((hi + lookahead) // day)) & (F.col(ts) < F.lit(hi + lookahead)))
+    kept = kept.drop("batch", "_day")
     res = resolve(kept)
     if lo is not None:
         res = res.where(F.col(start_ts) > F.lit(lo))
