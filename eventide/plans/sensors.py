@@ -441,6 +441,11 @@ def sustained_rise(spark: SparkSession, base: str, out_dir: str | None = None,
     return spark.read.parquet(f"{target}/alerts")
 
 
+KEYED_TICKS_SQL = """
+SELECT DISTINCT id, ts + 200 * k AS tick_at FROM sensor_readings, range(1, 6) AS r(k)
+"""
+
+
 def keyed_ticks(spark: SparkSession, base: str, step: int = 200, horizon: int = 1000) -> DataFrame:
     """Each reading starts a timer for its sensor that repeats every ``step`` ms.
 

@@ -61,6 +61,19 @@ SELECT seq, pos, word, COUNT(*) OVER (PARTITION BY word ORDER BY seq, pos ROWS U
 
 BATCH_OR_STREAM_SQL = WORD_COUNT_SQL
 
+CONCURRENT_JOBS_SQL = r"""
+WITH t AS (
+  SELECT value, CASE WHEN strpos(value, ' ') = 0 THEN [value]
+              WHEN regexp_replace(value, ' +$', '') = '' THEN []
+              ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS toks
+  FROM text_lines)
+SELECT 'word_counts' AS job, w AS key, COUNT(*) AS value FROM (SELECT UNNEST(toks) AS w FROM t) GROUP BY w
+UNION ALL
+SELECT 'lines_by_tokens', CAST(len(toks) AS VARCHAR), COUNT(*) FROM t GROUP BY len(toks)
+UNION ALL
+SELECT 'chars', 'chars', CAST(SUM(length(value)) AS BIGINT) FROM t
+"""
+
 RESUMABLE_RUNNING_COUNT_SQL = """
 SELECT id, COUNT(*) AS readings FROM sensor_readings GROUP BY id
 """
