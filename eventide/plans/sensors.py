@@ -423,6 +423,30 @@ def jump_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return jump_alert(readings(spark, base), ["id"], "vc", threshold=10, initial=0)
 
 
+SUSTAINED_RISE_ALERT_SQL = """
+WITH RECURSIVE r AS (
+  SELECT id, ts, seq, vc, ROW_NUMBER() OVER (PARTITION BY id ORDER BY ts, seq) AS rn
+  FROM sensor_readings WHERE vc IS NOT NULL),
+n AS (SELECT id, MAX(rn) AS last_rn FROM r GROUP BY id),
+s AS (
+  SELECT id, rn, vc AS last_vc, ts + 5000 AS deadline, seq AS armed,
+         CAST(NULL AS BIGINT) AS alert_at, CAST(NULL AS BIGINT) AS alert_seq
+  FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.id, r.rn, r.vc,
+         CASE WHEN r.vc > s.last_vc THEN
+              CASE WHEN s.deadline IS NOT NULL AND s.deadline > r.ts THEN s.deadline ELSE r.ts + 5000 END END,
+         CASE WHEN r.vc > s.last_vc THEN
+              CASE WHEN s.deadline IS NOT NULL AND s.deadline > r.ts THEN s.armed ELSE r.seq END END,
+         CASE WHEN s.deadline <= r.ts THEN s.deadline END,
+         CASE WHEN s.deadline <= r.ts THEN s.armed END
+  FROM s JOIN r ON r.id = s.id AND r.rn = s.rn + 1)
+SELECT id, alert_at, alert_seq AS armed_seq FROM s WHERE alert_at IS NOT NULL
+UNION ALL
+SELECT s.id, s.deadline, s.armed FROM s JOIN n ON s.id = n.id AND s.rn = n.last_rn WHERE s.deadline IS NOT NULL
+"""
+
+
 def sustained_rise(spark: SparkSession, base: str, out_dir: str | None = None,
                    write_main: bool = False) -> DataFrame:
     """Alert when a sensor's level keeps rising for 5 s without an equal or lower reading.
