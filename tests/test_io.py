@@ -192,3 +192,12 @@ def test_jobs_deliver_separate_outputs(spark, data_root, workdir):
     assert os.path.isdir(os.path.join(workdir, "rise", "main"))
     routing.side_output_split(spark, base, os.path.join(workdir, "split"))
     assert {"output=main", "output=side"} <= set(os.listdir(os.path.join(workdir, "split")))
+
+
+def test_command_line_runner(spark, data_root, workdir, capsys):
+    from eventide.__main__ import main
+    assert main(["--list"]) == 0
+    assert "order_timeouts" in capsys.readouterr().out.split()
+    out = os.path.join(workdir, "cli")
+    assert main(["word_count", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
