@@ -18,7 +18,11 @@ from eventide.streaming.counts import (
     aggregate_udf_stream, batch_or_stream, concurrent_jobs, resumable_running_count, running_levels_stream,
     word_count_any, word_count_running,
 )
-from eventide.streaming.keyed import event_time_deadline_stream, first_seen_stream, jump_alert_stream
+from eventide.plans.routing import CONTROL_ROUTING_SQL
+from eventide.plans.sensors import RUNNING_TOP_N_SQL
+from eventide.streaming.keyed import (
+    control_routing_stream, event_time_deadline_stream, first_seen_stream, jump_alert_stream, running_top_n_stream,
+)
 from eventide.streaming.lateness import (
     late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream,
 )
@@ -92,7 +96,12 @@ LOGIN_FAILURE_BURSTS_STREAM_SQL = _KEPT.format(t="login_events") + ", " + LOGIN_
 # The stream form states the same result as the batch job.
 LATE_WINDOW_WITH_SIDE_OUTPUT_SQL = LATE_WINDOW_SQL
 
+RUNNING_TOP_N_STREAM_SQL = RUNNING_TOP_N_SQL
+CONTROL_ROUTING_STREAM_SQL = CONTROL_ROUTING_SQL
+
 JOBS = {
+    "running_top_n_stream": running_top_n_stream,
+    "control_routing_stream": control_routing_stream,
     "running_levels_stream": running_levels_stream,
     "first_seen_stream": first_seen_stream,
     "jump_alert_stream": jump_alert_stream,

@@ -148,3 +148,73 @@ def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | N
     pending = (spark.read.format("statestore").load(f"{work}/checkpoint")
                .select(F.col("key.id").alias("id"), F.explode("value.groupState.pending").alias("fire_at")))
     return out.unionByName(pending)
+
+
+# ---------------------------------------------------------------- running top-n
+
+def running_top_schema() -> T.StructType:
+    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                         T.StructField("top3", T.ArrayType(T.IntegerType()))])
+
+
+def _running_top(n: int):
+    def top(key, batches: Iterator[pd.DataFrame], state):
+        """Per sensor: the n largest levels so far, kept as state and updated in arrival order."""
+        acc = list(state.get[0]) if state.exists else []
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
+        tops = []
+        for v in rows["vc"].tolist():
+            if v is not None and not pd.isna(v):
+                if len(acc) < n:
+                    acc = sorted([*acc, int(v)], reverse=True)
+                elif v > acc[-1]:
+                    acc = sorted([*acc[:-1], int(v)], reverse=True)
+            tops.append(list(acc))
+        state.update((acc,))
+        yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "id": key[0], "top3": tops})
+    return top
+
+
+def running_top_n_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None, n: int = 3) -> DataFrame:
+    """After every reading, the sensor's ``n`` highest levels so far, on the readings read as a stream."""
+    work = work_dir or run_dir(spark, "running-top")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("seq", "id", "vc")
+    out = src.groupBy("id").applyInPandasWithState(
+        _running_top(n), running_top_schema(), T.StructType([T.StructField("top", T.ArrayType(T.IntegerType()))]),
+        "append", GroupStateTimeout.NoTimeout)
+    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.schema(running_top_schema()).parquet(f"{work}/out")
+
+
+# ---------------------------------------------------------------- routing by a control table
+
+def control_routing_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Route each reading of a stream by the control value in force at its time.
+
+    The control table is read again for every micro-batch and, being small and
+    size-checked, broadcast to the batch's tasks; each micro-batch's routes go
+    to their own folder, rewritten on replay.
+    """
+    from eventide.operators.joins import asof_route
+    from eventide.sources.tables import read_table
+
+    work = work_dir or run_dir(spark, "routing")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        controls = read_table(spark, base, "route_controls")
+        routed = asof_route(batch.select("seq", "id", "ts"), controls, "value", {"1": "route_1", "2": "route_2"},
+                            "default")
+        routed.select("seq", "id", "route").write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
+
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger)
+    q = (src.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    run_until_done(q)
+    return spark.read.parquet(f"{work}/out").select("seq", "id", "route")

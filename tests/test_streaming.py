@@ -178,3 +178,16 @@ def test_declared_table_query_runs_on_a_stream(spark, data_root, workdir):
          .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
     S.run_until_done(q)
     assert spark.read.parquet(os.path.join(workdir, "out")).count() > 0
+
+
+def test_top_n_and_routing_streams(spark, data_root, workdir):
+    inp = os.path.join(workdir, "in")
+    land(data_root, "sensor_readings", inp, 4, upto=2)
+    land(data_root, "route_controls", inp, 1)
+    S.running_top_n_stream(spark, inp, os.path.join(workdir, "top"), max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 4)
+    top = S.running_top_n_stream(spark, inp, os.path.join(workdir, "top"), max_files_per_trigger=1)
+    routes = S.control_routing_stream(spark, inp, os.path.join(workdir, "route"), max_files_per_trigger=1)
+    base = os.path.join(data_root, "sf0.01")
+    assert oracle.diff(top, S.RUNNING_TOP_N_STREAM_SQL, base) is None
+    assert oracle.diff(routes, S.CONTROL_ROUTING_STREAM_SQL, base) is None
