@@ -13,6 +13,15 @@ from eventide.operators.ordered import plan_cuts, with_next, with_prev, with_pre
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def side_then_seq(side: Column, seq: Column) -> Column:
+    """One long that orders rows by (side, seq): side 0 before side 1, then by ``seq``.
+
+    ``seq`` must lie in [-2^61, 2^61), which arrival offsets do. A single long
+    (unlike a struct) lets the segment planner split a heavy time by it.
+    """
+    return side.cast("long") * F.lit(1 << 62) + seq.cast("long") + F.lit(1 << 61)
+
+
 def match_once(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str = "ts", seq: str = "seq",
                left_fields: Sequence[str] = (), right_fields: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Equi-join in which a match consumes both rows, in (ts, side, seq) order per key.
@@ -36,7 +45,7 @@ def match_once(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str =
     nulls_r = [F.lit(None).cast(right.schema[c].dataType).alias(f"_r_{c}") for c in right_fields]
     a = left.select(*keys, ts, seq, F.lit(0).alias("_side"), *lf, *nulls_r)
     b = right.select(*keys, ts, seq, F.lit(1).alias("_side"), *nulls_l, *rf)
-    d = a.unionByName(b).withColumn("_ord", F.struct(F.col("_side"), F.col(seq)))
+    d = a.unionByName(b).withColumn("_ord", side_then_seq(F.col("_side"), F.col(seq)))
     payload = ["_side", seq] + [f"_l_{c}" for c in left_fields] + [f"_r_{c}" for c in right_fields]
     pieces = plan_cuts(d, ts, "_ord")
     p = with_prev(d, keys, payload, k=1, ts=ts, seq="_ord", prefix="_p", pieces=pieces)
@@ -101,7 +110,7 @@ def asof_route(data: DataFrame, control: DataFrame, value: str, routes: dict[str
 
     c = control.select(ts, seq, F.col(value).alias("_v"), F.lit(0).alias("_side"))
     d = data.withColumn("_side", F.lit(1)).withColumn("_v", F.lit(None).cast("string"))
-    u = d.unionByName(c, allowMissingColumns=True).withColumn("_ord", F.struct(F.col("_side"), F.col(seq)))
+    u = d.unionByName(c, allowMissingColumns=True).withColumn("_ord", side_then_seq(F.col("_side"), F.col(seq)))
     u = with_prev_where(u, [], F.col("_side") == 0, ["_v"], ts=ts, seq="_ord", name="_ctl")
     out = u.where(F.col("_side") == 1).withColumn(name, route_of(F.col("_ctl._v")))
     return out.drop("_side", "_v", "_ord", "_ctl")
