@@ -115,3 +115,45 @@ def test_match_once_against_the_pairing_rule(spark, orders, receipts, parts):
     assert got == sorted(want)
     all_seqs = {s for s, _, _ in left} | {s for s, _, _ in right}
     assert sorted(r.seq for r in unpaired.collect()) == sorted(all_seqs - used)
+
+
+@SETTINGS
+@given(rows=rows_strategy, parts=st.integers(1, 5), gap=st.integers(1, 6))
+def test_session_islands(spark, rows, parts, gap):
+    from eventide.operators.windows import session_window
+    df, data = frame(spark, rows, parts)
+    out = session_window(df, ["k"], "ts", gap, [F.count(F.lit(1)).alias("n")], unit="ms")
+    got = sorted((r.k, r.window_start, r.window_end, r.n) for r in out.collect())
+    want = []
+    for k, seqs in ordered_by_key(data).items():
+        start, end, n = None, None, 0
+        for _, _, t, _ in seqs:
+            if start is not None and t <= end:
+                end, n = max(end, t + gap), n + 1
+            else:
+                if start is not None:
+                    want.append((k, start, end, n))
+                start, end, n = t, t + gap, 1
+        want.append((k, start, end, n))
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=rows_strategy, parts=st.integers(1, 5), with_stop=st.booleans())
+def test_loops_within_a_bound(spark, rows, parts, with_stop):
+    df, data = frame(spark, rows, parts)
+    loop = F.coalesce(F.col("v") < 6, F.lit(False))
+    stop = F.coalesce(F.col("v") == 9, F.lit(False)) if with_stop else None
+    out = P.times_within(df, ["k"], loop, 2, 8, stop=stop)
+    got = sorted(tuple(r.seqs) for r in out.collect())
+    want = []
+    for seqs in ordered_by_key(data).values():
+        loops = [x for x in seqs if x[3] is not None and x[3] < 6]
+        stops = [x for x in seqs if with_stop and x[3] == 9]
+        for i in range(len(loops)):
+            for j in range(i + 1, len(loops)):
+                a, b = loops[i], loops[j]
+                blocked = any((a[2], a[0]) < (s[2], s[0]) < (b[2], b[0]) for s in stops)
+                if b[2] - a[2] < 8 and not blocked:
+                    want.append(tuple(x[0] for x in loops[i:j + 1]))
+    assert got == sorted(want)
