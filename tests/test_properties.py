@@ -157,3 +157,23 @@ def test_loops_within_a_bound(spark, rows, parts, with_stop):
                 if b[2] - a[2] < 8 and not blocked:
                     want.append(tuple(x[0] for x in loops[i:j + 1]))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=rows_strategy, parts=st.integers(1, 5), span=st.integers(0, 9))
+def test_top_three_and_range_sums(spark, rows, parts, span):
+    from eventide.operators.topn import running_top_n
+    from eventide.operators.windows import over_range
+    df, data = frame(spark, rows, parts)
+    top = {r.seq: list(r.top3) for r in running_top_n(df, ["k"], "v", 3, "top3").collect()}
+    rng = {r.seq: r.sum_vc for r in over_range(df, "k", "ts", "v", span).collect()}
+    want_top, want_rng, seen = {}, {}, {}
+    for seq, k, _, v in data:
+        if v is not None:
+            seen.setdefault(k, []).append(v)
+        want_top[seq] = sorted(seen.get(k, []), reverse=True)[:3]
+    for seq, k, t, _ in data:
+        vals = [v for _, k2, t2, v in data if k2 == k and t - span <= t2 <= t and v is not None]
+        want_rng[seq] = sum(vals) if vals else None
+    assert top == want_top
+    assert rng == want_rng
