@@ -202,3 +202,23 @@ def login_failure_bursts_stream(spark: SparkSession, base: str, work_dir: str |
     src = stream_table(spark, base, "login_events", max_files_per_trigger)
     out = late_filtered_replay(spark, src, work, "ts", 2, 2, login_bursts, "first_ts")
     return out.select("user_id", "first_seq", "last_seq", "first_ts", "last_ts", "fails")
+
+
+# ---------------------------------------------------------------- native watermark windows
+
+def windowed_counts_stream(stream: DataFrame, keys: list[str], ts: str, size_ms: int, delay_ms: int,
+                           value: str = "vc") -> DataFrame:
+    """Tumbling windows on a stream with Spark's own watermark, in append mode.
+
+    Event time is ``ts`` in epoch milliseconds. Each window is emitted once,
+    when the watermark (largest time seen minus ``delay_ms``, advanced between
+    micro-batches) passes its end; rows arriving behind the watermark for a
+    closed window are dropped. Windows still open when the input ends are not
+    emitted until later data moves the watermark past them.
+    """
+    t = F.timestamp_millis(F.col(ts))
+    agg = (stream.withColumn("_t", t).withWatermark("_t", f"{delay_ms} milliseconds")
+           .groupBy(*keys, F.window("_t", f"{size_ms} milliseconds").alias("_w"))
+           .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col(value).cast("long")).alias("sum_vc")))
+    return agg.select(*keys, F.unix_millis(F.col("_w.start")).alias("window_start"),
+                      F.unix_millis(F.col("_w.end")).alias("window_end"), "readings", "sum_vc")

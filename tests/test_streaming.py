@@ -191,3 +191,25 @@ def test_top_n_and_routing_streams(spark, data_root, workdir):
     base = os.path.join(data_root, "sf0.01")
     assert oracle.diff(top, S.RUNNING_TOP_N_STREAM_SQL, base) is None
     assert oracle.diff(routes, S.CONTROL_ROUTING_STREAM_SQL, base) is None
+
+
+def test_native_watermark_windows_after_a_sentinel(spark, data_root, workdir):
+    import pyarrow as pa
+    from eventide.plans.sensors import TUMBLING_WINDOW_SQL
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.lateness import windowed_counts_stream
+    inp = os.path.join(workdir, "in")
+    land(data_root, "sensor_readings", inp, 1)
+    # a made-up far-future reading that moves the watermark past every real window
+    sentinel = pa.table({"seq": [10**12], "id": ["sentinel"], "ts": [4_102_444_800_000], "vc": [0]},
+                        schema=pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()),
+                                          ("vc", pa.int32())]))
+    pq.write_table(sentinel, os.path.join(inp, "sensor_readings.parquet", "part-9999.parquet"))
+    os.utime(os.path.join(inp, "sensor_readings.parquet", "part-9999.parquet"), (time.time(), time.time()))
+    out = windowed_counts_stream(stream_table(spark, inp, "sensor_readings", 1), ["id"], "ts", 5000, 2000)
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", os.path.join(workdir, "out"))
+         .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
+    S.run_until_done(q)
+    got = spark.read.parquet(os.path.join(workdir, "out")).where("id != 'sentinel'")
+    assert oracle.diff(got.select("id", "window_start", "window_end", "readings", "sum_vc"), TUMBLING_WINDOW_SQL,
+                       os.path.join(data_root, "sf0.01")) is None
