@@ -1,0 +1 @@
+"""Column expressions: tokens, epoch-time conversion and user-defined functions."""
