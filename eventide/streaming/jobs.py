@@ -19,9 +19,10 @@ from eventide.streaming.counts import (
     word_count_any, word_count_running,
 )
 from eventide.plans.routing import CONTROL_ROUTING_SQL
-from eventide.plans.sensors import RUNNING_TOP_N_SQL
+from eventide.plans.sensors import RUNNING_TOP_N_SQL, SUSTAINED_RISE_ALERT_SQL
 from eventide.streaming.keyed import (
     control_routing_stream, event_time_deadline_stream, first_seen_stream, jump_alert_stream, running_top_n_stream,
+    sustained_rise_alert_stream,
 )
 from eventide.streaming.lateness import (
     late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream,
@@ -98,10 +99,12 @@ LATE_WINDOW_WITH_SIDE_OUTPUT_SQL = LATE_WINDOW_SQL
 
 RUNNING_TOP_N_STREAM_SQL = RUNNING_TOP_N_SQL
 CONTROL_ROUTING_STREAM_SQL = CONTROL_ROUTING_SQL
+SUSTAINED_RISE_ALERT_STREAM_SQL = SUSTAINED_RISE_ALERT_SQL
 
 JOBS = {
     "running_top_n_stream": running_top_n_stream,
     "control_routing_stream": control_routing_stream,
+    "sustained_rise_alert_stream": sustained_rise_alert_stream,
     "running_levels_stream": running_levels_stream,
     "first_seen_stream": first_seen_stream,
     "jump_alert_stream": jump_alert_stream,

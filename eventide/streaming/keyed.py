@@ -218,3 +218,121 @@ def control_routing_stream(spark: SparkSession, base: str, work_dir: str | None
          .trigger(availableNow=True).start())
     run_until_done(q)
     return spark.read.parquet(f"{work}/out").select("seq", "id", "route")
+
+
+# ---------------------------------------------------------------- rising-level alert with buffered event time
+
+def rise_alert_schema() -> T.StructType:
+    return T.StructType([T.StructField("id", T.StringType()), T.StructField("alert_at", T.LongType()),
+                         T.StructField("armed_seq", T.LongType())])
+
+
+def _rise_state_schema() -> T.StructType:
+    """Buffered readings as three parallel arrays, then the machine's state."""
+    return T.StructType([T.StructField("buf_ts", T.ArrayType(T.LongType())),
+                         T.StructField("buf_seq", T.ArrayType(T.LongType())),
+                         T.StructField("buf_vc", T.ArrayType(T.IntegerType())),
+                         T.StructField("last_vc", T.IntegerType()),
+                         T.StructField("deadline", T.LongType()), T.StructField("armed", T.LongType())])
+
+
+def _rise_step(rows, last, deadline, armed, delay, alerts):
+    """Run the rise machine over ``rows`` (sorted (ts, seq, vc) tuples); returns the new state."""
+    for t, s, v in rows:
+        if deadline is not None and deadline <= t:
+            alerts.append((deadline, armed))
+            deadline = armed = None
+        if last is None or v > last:
+            if deadline is None:
+                deadline, armed = t + delay, s
+        else:
+            deadline = armed = None
+        last = v
+    return last, deadline, armed
+
+
+def _rise_alerts(delay: int):
+    def alerts_fn(key, batches: Iterator[pd.DataFrame], state):
+        """Per sensor: buffer readings until the watermark fixes their order, then run the machine."""
+        if state.exists:
+            buf_ts, buf_seq, buf_vc, last, deadline, armed = state.get
+            buffer = [(int(t), int(q), int(v)) for t, q, v in zip(buf_ts, buf_seq, buf_vc)]
+            last = None if last is None or pd.isna(last) else int(last)
+            deadline = None if deadline is None or pd.isna(deadline) else int(deadline)
+            armed = None if armed is None or pd.isna(armed) else int(armed)
+        else:
+            buffer, last, deadline, armed = [], None, None, None
+        for b in batches:
+            b = b[b["vc"].notna()]
+            buffer.extend(zip(b["ts"].astype("int64").tolist(), b["seq"].astype("int64").tolist(),
+                              b["vc"].astype("int64").tolist()))
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort()
+        ready = [r for r in buffer if r[0] <= watermark]
+        buffer = [r for r in buffer if r[0] > watermark]
+        out: list[tuple] = []
+        last, deadline, armed = _rise_step(ready, last, deadline, armed, delay, out)
+        if deadline is not None and deadline <= watermark:
+            out.append((deadline, armed))
+            deadline = armed = None
+        waits = [x for x in ([buffer[0][0]] if buffer else []) + ([deadline] if deadline is not None else [])]
+        if waits or last is not None:
+            state.update(([r[0] for r in buffer], [r[1] for r in buffer], [r[2] for r in buffer], last, deadline,
+                          armed))
+            if waits:
+                state.setTimeoutTimestamp(min(waits))
+        yield pd.DataFrame({"id": [key[0]] * len(out), "alert_at": pd.Series([a for a, _ in out], dtype="int64"),
+                            "armed_seq": pd.Series([s for _, s in out], dtype="int64")})
+    return alerts_fn
+
+
+def _finish_rise(delay: int):
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        """End of input: run the rest of one sensor's buffer, then fire its pending deadline.
+
+        ``rows`` holds the sensor's buffered readings (ts null when none) with
+        the machine's saved state repeated on every row.
+        """
+        first = rows.iloc[0]
+        buffered = sorted((int(t), int(q), int(v)) for t, q, v in zip(rows["ts"], rows["seq"], rows["vc"])
+                          if not pd.isna(t))
+        last = None if pd.isna(first["last_vc"]) else int(first["last_vc"])
+        deadline = None if pd.isna(first["deadline"]) else int(first["deadline"])
+        armed = None if pd.isna(first["armed"]) else int(first["armed"])
+        alerts: list[tuple] = []
+        last, deadline, armed = _rise_step(buffered, last, deadline, armed, delay, alerts)
+        if deadline is not None:
+            alerts.append((deadline, armed))
+        return pd.DataFrame([(str(first["id"]), int(a), int(q)) for a, q in alerts],
+                            columns=["id", "alert_at", "armed_seq"])
+    return finish
+
+
+def sustained_rise_alert_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None, delay: int = 5000,
+                                lateness: str = "2 hours") -> DataFrame:
+    """Rising-level alerts on the readings read as a stream.
+
+    Readings wait in keyed state until the watermark (largest time seen minus
+    ``lateness``) fixes their (ts, seq) order; then they run through the rise
+    machine, and an armed deadline fires once the watermark passes it. When
+    the input ends, each sensor's remaining buffer and pending deadline are
+    finished from the checkpointed state.
+    """
+    work = work_dir or run_dir(spark, "rise-stream")
+    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("seq", "id", "ts", "vc")
+    src = src.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", lateness)
+    alerts = src.groupBy("id").applyInPandasWithState(
+        _rise_alerts(delay), rise_alert_schema(), _rise_state_schema(), "append", GroupStateTimeout.EventTimeTimeout)
+    q = (alerts.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(q)
+    fired = spark.read.schema(rise_alert_schema()).parquet(f"{work}/out")
+    saved = spark.read.format("statestore").load(f"{work}/checkpoint").select(
+        F.col("key.id").alias("id"), "value.groupState.*")
+    buffered = saved.select(
+        "id", "last_vc", "deadline", "armed",
+        F.inline_outer(F.arrays_zip(F.col("buf_ts").alias("ts"), F.col("buf_seq").alias("seq"),
+                                    F.col("buf_vc").alias("vc"))))
+    finished = buffered.groupBy("id").applyInPandas(_finish_rise(delay), rise_alert_schema())
+    return fired.unionByName(finished)

@@ -213,3 +213,12 @@ def test_native_watermark_windows_after_a_sentinel(spark, data_root, workdir):
     got = spark.read.parquet(os.path.join(workdir, "out")).where("id != 'sentinel'")
     assert oracle.diff(got.select("id", "window_start", "window_end", "readings", "sum_vc"), TUMBLING_WINDOW_SQL,
                        os.path.join(data_root, "sf0.01")) is None
+
+
+def test_rise_alert_stream_resumes(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "sensor_readings", inp, 5, upto=2)
+    S.sustained_rise_alert_stream(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 5)
+    out = S.sustained_rise_alert_stream(spark, inp, job, max_files_per_trigger=1)
+    assert oracle.diff(out, S.SUSTAINED_RISE_ALERT_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
