@@ -177,3 +177,23 @@ def test_top_three_and_range_sums(spark, rows, parts, span):
         want_rng[seq] = sum(vals) if vals else None
     assert top == want_top
     assert rng == want_rng
+
+
+@SETTINGS
+@given(data_ts=st.lists(st.integers(0, 50), min_size=1, max_size=25),
+       controls=st.lists(st.tuples(st.integers(0, 50), st.sampled_from(["1", "2", "x", " 1", ""])), max_size=10),
+       limit=st.sampled_from([0, 1000]), parts=st.integers(1, 4))
+def test_routing_by_latest_control(spark, data_ts, controls, limit, parts):
+    from eventide.operators.joins import asof_route
+    data = [(i + 1, "s", t) for i, t in enumerate(data_ts)]
+    ctl = [(100 + i, t, v) for i, (t, v) in enumerate(controls)]
+    d = spark.createDataFrame(data, "seq long, id string, ts long").repartition(parts)
+    c = spark.createDataFrame(ctl, "seq long, ts long, value string")
+    out = asof_route(d, c, "value", {"1": "route_1", "2": "route_2"}, "default", broadcast_max_rows=limit)
+    got = {r.seq: r.route for r in out.collect()}
+    want = {}
+    for seq, _, t in data:
+        governing = max(((ct, cs, v) for cs, ct, v in ctl if ct <= t), default=None)
+        value = governing[2] if governing else None
+        want[seq] = {"1": "route_1", "2": "route_2"}.get(value, "default")
+    assert got == want
