@@ -197,3 +197,41 @@ def test_routing_by_latest_control(spark, data_ts, controls, limit, parts):
         value = governing[2] if governing else None
         want[seq] = {"1": "route_1", "2": "route_2"}.get(value, "default")
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=40), parts=st.integers(1, 4))
+def test_allowed_lateness_replay(spark, rows, parts):
+    from eventide.operators.lateness import classify_lateness, late_window_results
+    size, delay, lateness = 10, 3, 5
+    data = [(i + 1, k, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, id string, ts long, vc int").repartition(parts)
+    out = late_window_results(classify_lateness(df, "ts", size, delay, lateness), ["id"], "vc")
+    got = sorted((r.kind, r.id, r.window_start, r.version if r.version is not None else -1, r.seq or 0,
+                  r.readings or 0, r.sum_vc) for r in out.collect())
+    # brute force: replay arrivals, classify against the largest earlier time, build versions
+    m, cls = None, {}
+    for seq, k, t, v in data:
+        end = t - t % size + size
+        cls[seq] = "on" if m is None or m < end + delay else ("late" if m < end + delay + lateness else "drop")
+        m = t if m is None else max(m, t)
+    want, groups = [], {}
+    for seq, k, t, v in data:
+        groups.setdefault((k, t - t % size), []).append((seq, v, cls[seq]))
+    for (k, ws), members in groups.items():
+        on = [v for _, v, c in members if c == "on"]
+        n, vals = len(on), [v for v in on if v is not None]
+        version = 0
+        if on:
+            want.append(("result", k, ws, 0, 0, n, sum(vals) if vals else None))
+            version = 1
+        for seq, v, c in sorted(members):
+            if c == "late":
+                n += 1
+                vals = vals + ([v] if v is not None else [])
+                want.append(("result", k, ws, version, seq, n, sum(vals) if vals else None))
+                version += 1
+            elif c == "drop":
+                want.append(("dropped", k, ws, -1, seq, 0, None))
+    assert got == sorted(want)
