@@ -235,3 +235,32 @@ def test_allowed_lateness_replay(spark, rows, parts):
             elif c == "drop":
                 want.append(("dropped", k, ws, -1, seq, 0, None))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=rows_strategy, parts=st.integers(1, 5), n=st.integers(2, 4), slide=st.integers(1, 3))
+def test_distinct_so_far_and_count_windows(spark, rows, parts, n, slide):
+    from eventide.operators.running import running_distinct_count
+    from eventide.operators.windows import count_window, sliding_count_window
+    df, data = frame(spark, rows, parts)
+    distinct = {r.seq: r.visitors for r in running_distinct_count(df.withColumnRenamed("k", "user"), "user").collect()}
+    seen, want_d = set(), {}
+    for seq, k, _, _ in data:
+        seen.add(k)
+        want_d[seq] = len(seen)
+    assert distinct == want_d
+    cw = sorted((r.k, r.window_no, r.s) for r in count_window(df, ["k"], n, [F.sum("v").alias("s")]).collect())
+    scw = sorted((r.k, r.row_no, r.sum_vc) for r in sliding_count_window(df, ["k"], "v", n, slide).collect())
+    by = {}
+    for seq, k, _, v in data:
+        by.setdefault(k, []).append(v)
+    want_cw, want_scw = [], []
+    for k, vs in by.items():
+        for w in range(len(vs) // n):
+            chunk = [v for v in vs[w * n:(w + 1) * n] if v is not None]
+            want_cw.append((k, w + 1, sum(chunk) if chunk else None))
+        for r in range(slide, len(vs) + 1, slide):
+            chunk = [v for v in vs[max(0, r - n):r] if v is not None]
+            want_scw.append((k, r, sum(chunk) if chunk else None))
+    assert cw == sorted(want_cw, key=lambda x: (x[0], x[1]))
+    assert scw == sorted(want_scw, key=lambda x: (x[0], x[1]))
