@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import archives, language, lines, packing, personal, quality, search, simhash, toxicity
+from eventide.llm import archives, language, lines, packing, personal, pieces, quality, search, simhash, toxicity
 
 
 def held_out() -> Column:
@@ -74,6 +74,11 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
                         personal.span_list("spans").alias("spans"))
 
 
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents."""
+    return pieces.encode_documents(_table(spark, base_dir, "documents"))
+
+
 JOBS = {f.__name__: f for f in (
     near_duplicate_documents, document_quality, document_languages, repeated_lines, page_archives,
-    document_toxicity, nearest_vectors, personal_data, packed_sequences)}
+    document_toxicity, nearest_vectors, personal_data, packed_sequences, piece_ids)}
