@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -93,7 +94,8 @@ class ToxicityModel:
         if text and _SPACED.search(text):
             for single, run in groupby(tokens, lambda t: len(t) == 1):
                 if single and len(letters := "".join(run)) > 2:
-                    found.update(self.telling(letters))
+                    # A one-letter word beside the run may not belong to it.
+                    found.update({n for part in (letters, letters[1:], letters[:-1]) for n in self.telling(part)})
         return {name: min(3.0, 100 * n / len(tokens)) if name.endswith("-") else 1.0 for name, n in found.items()}
 
     def score(self, text: str | None) -> float:
@@ -105,6 +107,13 @@ def _stutters(word: str) -> bool:
     return len(word) > 2 and any(a == b == c for a, b, c in zip(word, word[1:], word[2:]))
 
 
+def _passages(text: str | None) -> set[int]:
+    """Hashes of about an eighth of a text's five-word passages, the same ones in every copy."""
+    words = (text or "").lower().split()
+    hashes = {zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(len(words) - 4)}
+    return {h for h in hashes if h % 8 == 0}
+
+
 def fit_toxicity(texts: list[str], toxic: list[int], share: float, rounds: int = 25) -> ToxicityModel:
     """Fit the weights on labelled texts by logistic regression.
 
@@ -114,15 +123,14 @@ def fit_toxicity(texts: list[str], toxic: list[int], share: float, rounds: int =
     """
     plain = Counter(w for t in texts for w in (t or "").lower().split() if w.isalpha())
     model = ToxicityModel(CharacterModel(plain), {}, 0.0)
-    seen: set[str] = set()
+    seen: set[int] = set()
     rows, labels = [], []
     for text, label in zip(texts, toxic):
-        found = model.features(text)
-        rare = {w for w in found if plain[w] < 50 and not w.endswith("-")}
-        if len(rare & seen) <= 0.5 * len(rare):
-            rows.append(found)
+        passages = _passages(text)
+        if not passages or len(passages & seen) <= 0.5 * len(passages):
+            rows.append(model.features(text))
             labels.append(label)
-        seen |= rare
+        seen |= passages
     y = np.array(labels, float)
     prior = float(np.clip(share, 1e-4, 1 - 1e-4))
     model.base, model.known = float(np.log(prior / (1 - prior))), {}
