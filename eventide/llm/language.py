@@ -91,7 +91,7 @@ class LanguageModel:
             return out
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
+        new = [w for w in {w for words in split for w in words} if w not in self.known]
         self.known.update(zip(new, self.word_scores(new).astype(np.float32)))
         scores = np.array([self.known[w] for words in split for w in words], np.float64)
         labels = forward_backward(scores, _chains(sizes), self.steps)

@@ -88,8 +88,9 @@ class ToxicityModel:
         tokens = (text or "").lower().split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        for token in set(tokens) - self.known.keys():
-            self.known[token] = self.telling(token)
+        for token in set(tokens):
+            if token not in self.known:
+                self.known[token] = self.telling(token)
         found = Counter(name for names in map(self.known.__getitem__, tokens) if names for name in names)
         if text and _SPACED.search(text):
             for single, run in groupby(tokens, lambda t: len(t) == 1):
