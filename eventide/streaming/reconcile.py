@@ -13,32 +13,28 @@ from eventide.streaming.runner import run_until_done
 
 # ---------------------------------------------------------------- match-once join over two streams
 
-TX_BUCKETS = 64
-
-
 def reconcile_streams(spark: SparkSession, orders: DataFrame, receipts: DataFrame, work: str) -> DataFrame:
     """Pair order payments with receipts by transaction id, reading both logs as streams.
 
     Pairing follows the time order of each transaction id's rows, which a late
-    row can change, so each micro-batch stores its rows (partitioned by a hash
-    bucket of the id, rewritten on replay) and re-pairs only the ids it
+    row can change, so each micro-batch stores its rows (rewritten on replay)
+    and re-pairs only the ids it
     touched, over all their stored rows. Each id's pairs from the latest
     micro-batch that touched it are the result, so the final rows equal the
     batch reconciliation and restarts neither lose nor repeat pairs.
     """
     from eventide.operators.joins import match_once
 
-    bucket = F.pmod(F.xxhash64("tx_id"), F.lit(TX_BUCKETS)).cast("int")
     o = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
         F.lit(0).alias("side"), "tx_id", "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel"))
     r = receipts.select(F.lit(1).alias("side"), "tx_id", "seq", "ts", F.lit(None).cast("long").alias("order_id"),
                         "pay_channel")
-    both = o.unionByName(r).withColumn("bucket", bucket)
+    both = o.unionByName(r)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/kept/batch={batch_id}")
-        touched = batch.select("bucket", "tx_id").distinct()
-        kept = spark.read.parquet(f"{work}/kept").join(touched, on=["bucket", "tx_id"], how="left_semi")
+        batch.write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
+        touched = batch.select("tx_id").distinct()
+        kept = spark.read.parquet(f"{work}/kept").join(touched, on="tx_id", how="left_semi")
         pairs, _ = match_once(kept.where("side = 0"), kept.where("side = 1"), ["tx_id"],
                               left_fields=["order_id"], right_fields=["pay_channel"])
         pairs = pairs.unionByName(touched.select("tx_id").withColumn("left_seq", F.lit(None).cast("long"))

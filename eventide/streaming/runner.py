@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.sources.tables import path_exists
 
-QUERY_TIMEOUT_S = 1800
 
+def run_until_done(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes.
 
-def run_until_done(query: StreamingQuery, timeout_s: int = QUERY_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail if it does not in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    Only a caller that gives ``timeout_s`` gets a query that is stopped, and fails, after that time.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
