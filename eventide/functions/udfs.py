@@ -71,7 +71,7 @@ def register_sql_table_function(spark: SparkSession, name: str = "split_id_sql")
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(ident STRING)
         RETURNS TABLE (word STRING, num INT)
         RETURN SELECT get(split(ident, '_'), 0) AS word, try_cast(get(split(ident, '_'), 1) AS INT) AS num
-        WHERE get(split(ident, '_'), 1) RLIKE '^[+-]?[0-9]+$'
+        WHERE get(split(ident, '_'), 1) RLIKE '^[+-]?[0-9]+\\\\z'
           AND try_cast(get(split(ident, '_'), 1) AS INT) IS NOT NULL
     """)
 

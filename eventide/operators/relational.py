@@ -31,8 +31,8 @@ def routes(df: DataFrame, rules: Sequence[tuple[str, Column | None]], tag: str =
     The result carries the route name in ``tag``; one ``where`` per route gives
     the separate outputs, and all routes come from one read of the input.
     """
-    parts = [df.where(cond) if cond is not None else df for _, cond in rules]
-    return union_all(p.select(F.lit(name).alias(tag), *df.columns) for (name, _), p in zip(rules, parts))
+    names = [F.lit(name) if cond is None else F.when(cond, F.lit(name)) for name, cond in rules]
+    return df.select(F.explode(F.array_compact(F.array(*names))).alias(tag), *df.columns)
 
 
 def partition_by_key(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
@@ -43,10 +43,21 @@ def partition_by_key(df: DataFrame, keys: Sequence[str], partitions: int) -> Dat
 def rebalance(df: DataFrame, partitions: int, scatter_on: str | None = None) -> DataFrame:
     """Spread rows evenly over ``partitions`` partitions without changing them.
 
-    Round robin by default (sizes differ by at most one row); with
-    ``scatter_on``, rows go to the partition given by a hash of that column, so
-    every run places a row in the same partition.
+    By default rows are numbered across all input partitions and dealt out by
+    number, so that sizes differ by at most one row; this counts the input
+    first, which has to give the same rows again. With ``scatter_on``, rows go to the
+    partition given by a hash of that column.
     """
-    if scatter_on is None:
+    if scatter_on is not None:
+        return df.repartition(partitions, F.xxhash64(F.col(scatter_on)))
+    counts = df.select(F.spark_partition_id().alias("_part")).groupBy("_part").count().collect()
+    before, starts = 0, []
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        starts += [F.lit(r["_part"]), F.lit(before % partitions)]
+        before += r["count"]
+    if not starts:
         return df.repartition(partitions)
-    return df.repartition(partitions, F.xxhash64(F.col(scatter_on)))
+    # The lower 33 bits of the id count the rows of one input partition.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    place = F.pmod(row + F.element_at(F.create_map(*starts), F.spark_partition_id()), F.lit(partitions)).cast("int")
+    return df.withColumn("_place", place).repartitionById(partitions, F.col("_place")).drop("_place")

@@ -79,9 +79,10 @@ SELECT seq, id, ts, vc FROM sensor_readings
 """
 
 
-def partition_by_key(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
-    """Readings redistributed so that all rows of a sensor sit in one partition."""
-    return by_key(_readings(spark, base), ["id"], partitions)
+def partition_by_key(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Readings redistributed so that all rows of a sensor sit in one of ``partitions`` partitions,
+    by default the session's shuffle partitions."""
+    return by_key(_readings(spark, base), ["id"], partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 SQL_OVER_STREAM_SQL = """

@@ -106,9 +106,9 @@ SELECT seq, user_id, item_id, category_id, behavior, ts FROM user_behavior
 """
 
 
-def rebalance_rows(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
-    """Spread the behaviour rows evenly (round robin) over ``partitions`` partitions."""
-    return rebalance(behavior(spark, base), partitions)
+def rebalance_rows(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Spread the behaviour rows evenly over ``partitions`` partitions, by default the session's shuffle partitions."""
+    return rebalance(behavior(spark, base), partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 # ---------------------------------------------------------------- marketing funnel
