@@ -584,9 +584,63 @@ FROM m WHERE m IS NULL OR m < ws + 3 + 5 GROUP BY id, ws
 
 def sql_tumbling_sum(spark: SparkSession, base: str) -> DataFrame:
     """SQL job: declared table with computed event time and a 5 s watermark, 3 s tumbling sums."""
-    from eventide.plans.sql import declare_sensor_table, tumbling_sum_query
+    from eventide.plans.sql import declare_sensor_table, window_sum_query
     view = declare_sensor_table(spark, readings(spark, base), name="sensor_decl")
-    return spark.sql(tumbling_sum_query(view))
+    return spark.sql(window_sum_query(view, "3 seconds"))
+
+
+SQL_SLIDING_SUM_SQL = """
+WITH d AS (SELECT *, ts // 1000 AS t FROM sensor_readings),
+m AS (SELECT *, MAX(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM d),
+w AS (SELECT *, t - (t % 2) AS ws FROM m UNION ALL SELECT *, t - (t % 2) - 2 FROM m WHERE t % 2 = 0)
+SELECT id, make_timestamp(ws * 1000000) AS w_start, make_timestamp((ws + 3) * 1000000) AS w_end,
+       CAST(SUM(vc) AS BIGINT) AS sum_vc
+FROM w WHERE m IS NULL OR m < ws + 3 + 5 GROUP BY id, ws
+"""
+
+
+def sql_sliding_sum(spark: SparkSession, base: str) -> DataFrame:
+    """SQL job over the declared table: sums of 3 s windows that start every 2 s."""
+    from eventide.plans.sql import declare_sensor_table, window_sum_query
+    view = declare_sensor_table(spark, readings(spark, base), name="sensor_decl")
+    return spark.sql(window_sum_query(view, "3 seconds", "2 seconds"))
+
+
+SQL_OVER_SUM_SQL = """
+WITH d AS (SELECT *, ts // 1000 AS t FROM sensor_readings),
+m AS (SELECT *, MAX(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM d)
+SELECT seq, id, ts, vc, CAST(SUM(vc) OVER w AS BIGINT) AS sum_vc, COUNT(vc) OVER w AS count_vc
+FROM m WHERE m IS NULL OR m < t + 5
+WINDOW w AS (PARTITION BY id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def sql_over_sum(spark: SparkSession, base: str) -> DataFrame:
+    """SQL job over the declared table: running sum and count of levels in event time.
+
+    SQL drops the late rows; the totals come from the library's own running
+    window, since ``SUM(...) OVER`` would sort a whole sensor in one task.
+    """
+    from eventide.plans.sql import declare_sensor_table
+    view = declare_sensor_table(spark, readings(spark, base), name="sensor_decl")
+    kept = spark.sql(f"""
+        SELECT seq, id, ts, vc, unix_seconds(t) AS t_seconds FROM {view}
+        WHERE watermark IS NULL OR watermark < unix_seconds(t)
+    """)
+    return W.over_unbounded(kept, "id", "t_seconds", "vc").select("seq", "id", "ts", "vc", "sum_vc", "count_vc")
+
+
+TABLE_AGGREGATE_UDF_SQL = """
+SELECT id, vc AS value, CAST(row_number() OVER (PARTITION BY id ORDER BY vc DESC) AS INTEGER) AS top
+FROM sensor_readings WHERE vc IS NOT NULL QUALIFY top <= 2
+"""
+
+
+def table_aggregate_udf(spark: SparkSession, base: str) -> DataFrame:
+    """A user-defined table aggregate: the two highest levels of each sensor."""
+    from eventide.functions.udfs import table_aggregate, top_two
+    found = table_aggregate(readings(spark, base).select("seq", "id", "vc"), "id", "vc", top_two)
+    return found.select("id", F.col("vc").alias("value"), F.col("rank").alias("top"))
 
 
 # ---------------------------------------------------------------- user functions
@@ -639,31 +693,6 @@ def aggregate_udf(spark: SparkSession, base: str) -> DataFrame:
     return two_level_aggregate(df, "id", "vc", max_level, "max_vc")
 
 
-# ---------------------------------------------------------------- routing and relational forms
-
-SIDE_OUTPUT_SPLIT_SQL = """
-SELECT 'main' AS output, seq, id, ts, vc FROM sensor_readings
-UNION ALL
-SELECT 'side', seq, id, ts, vc FROM sensor_readings WHERE vc > 5
-"""
-
-SQL_OVER_STREAM_SQL = """
-SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_1'
-"""
-
-PARTITION_BY_KEY_SQL = """
-SELECT seq, id, ts, vc FROM sensor_readings
-"""
-
-CATALOG_TABLE_QUERY_SQL = PARTITION_BY_KEY_SQL
-
-SENSOR_FILTER_EXPORT_SQL = """
-SELECT concat_ws('|', id, CAST(ts AS VARCHAR), COALESCE(CAST(vc AS VARCHAR), '')) AS line
-FROM sensor_readings WHERE id = 'sensor_1'
-"""
-
-
-
 JOBS = {
     "group_sum": group_sum,
     "running_sum": running_sum,
@@ -698,6 +727,9 @@ JOBS = {
     "watermark_monotonic_windows": watermark_monotonic_windows,
     "late_window_with_side_output": late_window_with_side_output,
     "sql_tumbling_sum": sql_tumbling_sum,
+    "sql_sliding_sum": sql_sliding_sum,
+    "sql_over_sum": sql_over_sum,
+    "table_aggregate_udf": table_aggregate_udf,
     "scalar_udf": scalar_udf,
     "lateral_udtf": lateral_udtf,
     "aggregate_udf": aggregate_udf,

@@ -15,8 +15,8 @@ def declare_sensor_table(spark: SparkSession, df: DataFrame, name: str = "sensor
     and its watermark ``delay_seconds`` behind the largest ``t`` seen.
 
     On a stream the watermark is Spark's own (``withWatermark``). On a batch
-    the view also carries ``behind_watermark``: whether the row arrived after
-    the watermark had passed its 3-second window, replayed along ``seq``.
+    the view also carries ``watermark``, the epoch second that the watermark had
+    reached when the row arrived, replayed along ``seq`` (null for the first row).
     """
     d = df.withColumn("t", epoch_millis_to_seconds_timestamp(F.col("ts")))
     if d.isStreaming:
@@ -24,23 +24,23 @@ def declare_sensor_table(spark: SparkSession, df: DataFrame, name: str = "sensor
     else:
         secs = F.unix_seconds(F.col("t"))
         d = watermark_prefix(d.withColumn("_ts_s", secs), "_ts_s", "_m")
-        window_end = F.col("_ts_s") - F.pmod(F.col("_ts_s"), F.lit(3)) + F.lit(3)
-        d = d.withColumn("behind_watermark", F.coalesce(F.col("_m") >= window_end + F.lit(delay_seconds), F.lit(False)))
+        d = d.withColumn("watermark", F.col("_m") - F.lit(delay_seconds))
         d = d.drop("_m", "_ts_s")
     d.createOrReplaceTempView(name)
     return name
 
 
-def tumbling_sum_query(view: str, size: str = "3 seconds", streaming: bool = False) -> str:
-    """Per sensor and tumbling window of ``size``, the sum of levels, in Spark SQL.
+def window_sum_query(view: str, size: str, slide: str | None = None, streaming: bool = False) -> str:
+    """Per sensor and window of ``size``, the sum of levels, in Spark SQL; with ``slide`` windows overlap.
 
     On a stream the declared watermark drops late rows by itself; on a batch
-    the view's ``behind_watermark`` column replays that decision.
+    each window leaves out the rows that arrived once the watermark had passed its end.
     """
-    late = "" if streaming else "WHERE NOT behind_watermark"
+    late = "" if streaming else "WHERE watermark IS NULL OR watermark < unix_seconds(w.end)"
+    columns = "id, vc" if streaming else "id, vc, watermark"
     return f"""
-        SELECT id, window.start AS w_start, window.end AS w_end, CAST(SUM(vc) AS BIGINT) AS sum_vc
-        FROM {view}
+        SELECT id, w.start AS w_start, w.end AS w_end, CAST(SUM(vc) AS BIGINT) AS sum_vc
+        FROM (SELECT {columns}, window(t, '{size}', '{slide or size}') AS w FROM {view})
         {late}
-        GROUP BY id, window(t, '{size}')
+        GROUP BY id, w
     """
