@@ -15,9 +15,9 @@ READINGS = "seq long, id string, ts long, vc int"
 
 
 def sensor_sql_rows(spark):
-    # key a at seconds 1, 2, 4, 5; key b at 3, 6; vc is ten times the second (ms timestamps)
-    rows = [(1, "a", 1000, 10), (2, "a", 2000, 20), (3, "b", 3000, 30), (4, "a", 4000, 40), (5, "a", 5000, 50),
-            (6, "b", 6000, 60)]
+    # p falls and rises in two groups of seconds; q has two lone readings
+    rows = [(1, "p", 2000, 7), (2, "q", 5000, 6), (3, "p", 3000, 4), (4, "p", 7000, 9), (5, "q", 11000, 2),
+            (6, "p", 8000, 1)]
     return spark.createDataFrame(rows, READINGS)
 
 
@@ -30,13 +30,13 @@ def by_key(df, key, col, order="seq"):
 
 def test_running_aggregates(spark):
     df = sensor_sql_rows(spark)
-    assert by_key(R.running_sum(df, ["id"], "vc"), "id", "running_sum") == {"a": [10, 30, 70, 120], "b": [30, 90]}
+    assert by_key(R.running_sum(df, ["id"], "vc"), "id", "running_sum") == {"p": [7, 11, 20, 21], "q": [6, 8]}
     avg = by_key(R.running_avg(df, ["id"], "vc"), "id", "avg_vc")
-    assert [round(x, 6) for x in avg["a"]] == [10, 15, round(70 / 3, 6), 30]
-    assert by_key(running_top_n(df, ["id"], "vc", 3, "top3"), "id", "top3")["a"][-1] == [50, 40, 20]
+    assert [round(x, 6) for x in avg["p"]] == [7, 5.5, round(20 / 3, 6), 5.25]
+    assert by_key(running_top_n(df, ["id"], "vc", 3, "top3"), "id", "top3")["p"][-1] == [9, 7, 4]
     ch = R.retract_changelog(df, ["id"], "vc").orderBy("seq", "step").collect()
-    a = [(r.is_add, r.total) for r in ch if r.id == "a"]
-    assert a == [(True, 10), (False, 10), (True, 30), (False, 30), (True, 70), (False, 70), (True, 120)]
+    p = [(r.is_add, r.total) for r in ch if r.id == "p"]
+    assert p == [(True, 7), (False, 7), (True, 11), (False, 11), (True, 20), (False, 20), (True, 21)]
 
 
 def test_running_max_and_max_by_ties(spark):
@@ -50,8 +50,8 @@ def test_running_max_and_max_by_ties(spark):
 
 def test_analytic_windows(spark):
     df = sensor_sql_rows(spark)
-    assert by_key(W.over_rows(df, "id", "ts", "vc"), "id", "sum_vc") == {"a": [10, 30, 70, 110], "b": [30, 90]}
-    assert by_key(W.over_range(df, "id", "ts", "vc", 2000), "id", "sum_vc") == {"a": [10, 30, 60, 90], "b": [30, 60]}
+    assert by_key(W.over_rows(df, "id", "ts", "vc"), "id", "sum_vc") == {"p": [7, 11, 20, 14], "q": [6, 8]}
+    assert by_key(W.over_range(df, "id", "ts", "vc", 2000), "id", "sum_vc") == {"p": [7, 11, 9, 10], "q": [6, 2]}
     ties = spark.createDataFrame([(1, "k", 1000, 1), (2, "k", 1000, 2)], READINGS)
     assert [r.sum_vc for r in W.over_unbounded(ties, "id", "ts", "vc").collect()] == [3, 3]
     top = W.top_n_ranked(spark.createDataFrame([(1, "k", 1, 7), (2, "k", 2, 7), (3, "k", 3, 3)], READINGS),
@@ -67,23 +67,24 @@ def test_group_windows(spark):
     df = sensor_sql_rows(spark)
     aggs = W.count_and_sum("vc")
     assert _windows(W.tumbling_window(df, ["id"], "ts", 3000, aggs)) == [
-        ("a", 0, 3, 30), ("a", 3, 6, 90), ("b", 3, 6, 30), ("b", 6, 9, 60)]
+        ("p", 0, 3, 7), ("p", 3, 6, 4), ("p", 6, 9, 10), ("q", 3, 6, 6), ("q", 9, 12, 2)]
     assert _windows(W.sliding_window(df, ["id"], "ts", 3000, 2000, aggs)) == [
-        ("a", 0, 3, 30), ("a", 2, 5, 60), ("a", 4, 7, 90), ("b", 2, 5, 30), ("b", 4, 7, 60), ("b", 6, 9, 60)]
-    assert _windows(W.session_window(df, ["id"], "ts", 2000, aggs)) == [("a", 1, 7, 120), ("b", 3, 5, 30), ("b", 6, 8, 60)]
-    dyn = W.session_window(df, ["id"], "ts", F.col("vc") * F.lit(100), aggs)
-    assert _windows(dyn) == [("a", 1, 10, 120), ("b", 3, 12, 90)]
+        ("p", 0, 3, 7), ("p", 2, 5, 11), ("p", 6, 9, 10), ("p", 8, 11, 1), ("q", 4, 7, 6), ("q", 10, 13, 2)]
+    assert _windows(W.session_window(df, ["id"], "ts", 2000, aggs)) == [
+        ("p", 2, 5, 11), ("p", 7, 10, 10), ("q", 5, 7, 6), ("q", 11, 13, 2)]
+    dyn = W.session_window(df, ["id"], "ts", F.col("vc") * F.lit(1000), aggs)
+    assert _windows(dyn) == [("p", 2, 16, 21), ("q", 5, 13, 8)]
     cw = W.count_window(df, ["id"], 2, [F.sum("vc").alias("s")]).collect()
-    assert sorted((r.id, r.s) for r in cw) == [("a", 30), ("a", 90), ("b", 90)]
+    assert sorted((r.id, r.s) for r in cw) == [("p", 10), ("p", 11), ("q", 8)]
     seven = spark.createDataFrame([(i, "k", i, 1) for i in range(1, 8)], READINGS)
     assert W.count_window(seven, ["id"], 5, [F.sum("vc").alias("s")]).count() == 1
     scw = W.sliding_count_window(df, ["id"], "vc", 5, 2).collect()
-    assert sorted((r.id, r.sum_vc) for r in scw) == [("a", 30), ("a", 120), ("b", 90)]
+    assert sorted((r.id, r.sum_vc) for r in scw) == [("p", 11), ("p", 21), ("q", 8)]
 
 
 def test_jump_alert_starts_from_zero(spark):
-    alerts = jump_alert(sensor_sql_rows(spark), ["id"], "vc", 10, 0).collect()
-    assert sorted((r.id, r.vc) for r in alerts) == [("a", 40), ("b", 30), ("b", 60)]
+    alerts = jump_alert(sensor_sql_rows(spark), ["id"], "vc", 6, 0).collect()
+    assert sorted((r.id, r.vc) for r in alerts) == [("p", 1), ("p", 7)]
 
 
 def test_sustained_rise(spark):
@@ -133,54 +134,53 @@ EVENTS = "seq long, k string, ts long, vc int, s string"
 
 
 def sensor_pattern_rows(spark):
-    # A A B A B A at seconds 1..6 with vc 10..60 under one constant key
-    kinds = "AABABA"
-    return spark.createDataFrame([(i + 1, "c", i + 1, 10 * (i + 1), kinds[i]) for i in range(6)], EVENTS)
+    # one event a second; the level rises by 5 each time
+    return spark.createDataFrame([(n, "key", n, 5 * n, kind) for n, kind in enumerate("ABAABB", 1)], EVENTS)
 
 
 def test_contiguity_patterns(spark):
     df = sensor_pattern_rows(spark)
     a, b = F.col("s") == "A", F.col("s") == "B"
-    assert sorted((r.seq, r.next_seq) for r in P.next_is(df, ["k"], a, b).collect()) == [(2, 3), (4, 5)]
-    assert sorted(r.seq for r in P.next_is(df, ["k"], a, b, negate=True).collect()) == [1]
-    assert sorted((r.seq, r.then_seq) for r in P.followed_by(df, ["k"], a, b).collect()) == [(1, 3), (2, 3), (4, 5)]
+    assert sorted((r.seq, r.next_seq) for r in P.next_is(df, ["k"], a, b).collect()) == [(1, 2), (4, 5)]
+    assert sorted(r.seq for r in P.next_is(df, ["k"], a, b, negate=True).collect()) == [3]
+    assert sorted((r.seq, r.then_seq) for r in P.followed_by(df, ["k"], a, b).collect()) == [(1, 2), (3, 5), (4, 5)]
     anyb = P.followed_by_any(df, ["k"], a, b, 100).collect()
-    assert sorted((r.first_seq, r.then_seq) for r in anyb) == [(1, 3), (1, 5), (2, 3), (2, 5), (4, 5)]
-    assert len(P.combinations(df, ["k"], a, 100).collect()) == 6
-    cond = (a & (F.col("vc") > 30)) | (F.col("ts") < 4)
-    assert sorted(r.seq for r in P.select_stage(df, cond).collect()) == [1, 2, 3, 4, 6]
+    assert sorted((r.first_seq, r.then_seq) for r in anyb) == [
+        (1, 2), (1, 5), (1, 6), (3, 5), (3, 6), (4, 5), (4, 6)]
+    assert len(P.combinations(df, ["k"], a, 100).collect()) == 3
+    cond = (a & (F.col("vc") > 15)) | (F.col("ts") < 3)
+    assert sorted(r.seq for r in P.select_stage(df, cond).collect()) == [1, 2, 4]
 
 
 def test_loop_patterns(spark):
     df = sensor_pattern_rows(spark)
     a = F.col("s") == "A"
     twice = sorted(tuple(r.seqs) for r in P.times(df, ["k"], a, 2, 2).collect())
-    assert twice == [(1, 2), (2, 4), (4, 6)]
+    assert twice == [(1, 3), (3, 4)]
     more = sorted(tuple(r.seqs) for r in P.times_within(df, ["k"], a, 2, 100).collect())
-    assert more == sorted([(1, 2), (2, 4), (4, 6), (1, 2, 4), (2, 4, 6), (1, 2, 4, 6)])
-    until = P.times_within(df, ["k"], a, 2, 100, stop=F.col("vc") >= 40).collect()
-    assert [tuple(r.seqs) for r in until] == [(1, 2)]
+    assert more == [(1, 3), (1, 3, 4), (3, 4)]
+    until = P.times_within(df, ["k"], a, 2, 100, stop=F.col("vc") >= 20).collect()
+    assert [tuple(r.seqs) for r in until] == [(1, 3)]
     runs = P.consecutive_runs(df, ["k"], a, 2, 100).collect()
-    assert [(r.first_seq, r.last_seq) for r in runs] == [(1, 2)]
+    assert [(r.first_seq, r.last_seq) for r in runs] == [(3, 4)]
     opt = P.optional_pair_then(df, ["k"], a, F.col("s") == "B").collect()
-    assert sorted((r.cart1_seq or 0, r.cart2_seq or 0, r.then_seq) for r in opt) == [(0, 0, 3), (0, 0, 5), (1, 2, 3),
-                                                                                      (2, 4, 5)]
+    assert sorted((r.cart1_seq or 0, r.cart2_seq or 0, r.then_seq) for r in opt) == [(0, 0, 2), (0, 0, 5), (0, 0, 6),
+                                                                                      (3, 4, 5)]
     grp = P.group_twice(df, ["k"], a, F.col("s") == "B").collect()
-    assert [(r.cart1_seq, r.buy1_seq, r.cart2_seq, r.buy2_seq) for r in grp] == [(2, 3, 4, 5)]
+    assert [(r.cart1_seq, r.buy1_seq, r.cart2_seq, r.buy2_seq) for r in grp] == [(1, 2, 4, 5)]
 
 
 def test_greedy_loop(spark):
-    # A A A B A B B at seconds 1, 2, 3, 4, 4, 5, 6 with vc 10, 20, 30, 30, 40, 50, 60
-    kinds, secs, vcs = "AAABABB", [1, 2, 3, 4, 4, 5, 6], [10, 20, 30, 30, 40, 50, 60]
-    df = spark.createDataFrame([(i + 1, "c", secs[i], vcs[i], kinds[i]) for i in range(7)], EVENTS)
-    out = P.greedy_loop_then(df, ["k"], F.col("s") == "A", F.col("vc") == 30, 2, 3).collect()
-    assert sorted((r.first_seq, r.last_seq, r.next_seq) for r in out) == [(1, 3, 4), (2, 3, 4)]
+    # three in a row, then the only event whose level is 9
+    df = spark.createDataFrame([(n, "key", 2 * n, 9 if n == 5 else 1, kind) for n, kind in enumerate("BAAAB", 1)], EVENTS)
+    out = P.greedy_loop_then(df, ["k"], F.col("s") == "A", F.col("vc") == 9, 2, 3).collect()
+    assert sorted((r.first_seq, r.last_seq, r.next_seq) for r in out) == [(2, 4, 5), (3, 4, 5)]
 
 
 def test_within_is_strict(spark):
-    df = spark.createDataFrame([(1, "c", 1, 0, "A"), (2, "c", 3, 0, "B"), (3, "c", 4, 0, "A"), (4, "c", 5, 0, "B")],
+    df = spark.createDataFrame([(1, "key", 10, 0, "A"), (2, "key", 13, 0, "B"), (3, "key", 20, 0, "A"), (4, "key", 22, 0, "B")],
                                EVENTS)
-    out = P.next_is(df, ["k"], F.col("s") == "A", F.col("s") == "B", within=2).collect()
+    out = P.next_is(df, ["k"], F.col("s") == "A", F.col("s") == "B", within=3).collect()
     assert [(r.seq, r.next_seq) for r in out] == [(3, 4)]
 
 
@@ -232,3 +232,35 @@ def test_python_and_sql_table_functions_agree(spark, data_root):
     a = sorted(map(tuple, lateral_udtf(spark, base).collect()))
     b = sorted(map(tuple, lateral_udtf(spark, base, python=True).collect()))
     assert a == b and len(a) > 0
+
+
+def test_id_with_a_final_newline_has_no_number(spark):
+    from eventide.functions.udfs import register_sql_table_function
+    register_sql_table_function(spark)
+    df = spark.createDataFrame([("well_5\n",), ("well_5",)], "id string")
+    df.createOrReplaceTempView("ids")
+    assert [r.num for r in spark.sql("SELECT s.num FROM ids, LATERAL split_id_sql(id) s").collect()] == [5]
+
+
+def test_rebalance_and_routes(spark):
+    from eventide.operators.relational import rebalance, routes
+    df = spark.range(0, 5021, 1, 40)
+    sizes = [len(p) for p in rebalance(df, 10).rdd.glom().collect()]
+    assert len(sizes) == 10 and max(sizes) - min(sizes) <= 1 and sum(sizes) == 5021
+    split = routes(df, [("main", None), ("side", F.col("id") > 5000)])
+    assert split._jdf.queryExecution().executedPlan().toString().count("Range") == 1
+    assert {r.output: r["count"] for r in split.groupBy("output").count().collect()} == {"main": 5021, "side": 20}
+
+
+def test_rejected_documents_fail_the_write(spark):
+    import pytest
+
+    from eventide.sources.sinks import bulk_index
+
+    class Rejecting:
+        def bulk(self, body):
+            return {"errors": True, "items": [{"index": {"_id": "1", "error": "full"}}]}
+
+    with pytest.raises(Exception, match="documents rejected"):
+        bulk_index(spark.createDataFrame([("1", "{}")], "id string, doc string"), "id", "doc", "levels",
+                   client_factory=lambda options: Rejecting())
