@@ -21,44 +21,59 @@ FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.u
 MIX = np.random.default_rng(8).integers(1, 1 << 62, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """MinHash band keys, one row of ``BANDS`` per line; every line must hold a character.
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all lines' character shingles in one array, and how many each line has.
 
-    Shingles are hashed for all lines in one array. A line shorter than a
-    shingle gets the hash of its padded text.
+    A line shorter than a shingle is padded to the length of one.
     """
     padded = [line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\0") for line in lines]
-    sizes = np.fromiter(map(len, padded), np.int64, len(padded))
-    out = np.empty((len(lines), BANDS), np.uint64)
-    ends = np.cumsum(sizes)
+    counts = np.fromiter(map(len, padded), np.int64, len(padded)) - (SHINGLE - 1)
+    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    two = chars[:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[1:]
+    four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
+    seven = four[:-3] * np.uint64(0x165667B19E3779F9) + four[3:]
+    seven = (seven ^ (seven >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return seven[np.arange(counts.sum()) + np.repeat((SHINGLE - 1) * np.arange(len(lines)), counts)], counts
+
+
+def _runs(lines: list[str]) -> Iterator[slice]:
+    """Cut a list of lines so that each part has about ``CHUNK`` characters."""
+    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
     first = 0
     while first < len(lines):
-        base = ends[first] - sizes[first]
+        base = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, base + CHUNK, "right")))
-        chars = np.frombuffer("".join(padded[first:last]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        two = chars[:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[1:]
-        four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
-        seven = four[:-3] * np.uint64(0x165667B19E3779F9) + four[3:]
-        seven = ((seven ^ (seven >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
-        counts = sizes[first:last] - (SHINGLE - 1)
-        starts = np.cumsum(counts) - counts
-        at = np.arange(counts.sum()) + np.repeat((SHINGLE - 1) * np.arange(last - first), counts)
-        hashes = seven[at]
+        yield slice(first, last)
+        first = last
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """MinHash band keys, one row of ``BANDS`` per line."""
+    out = np.empty((len(lines), BANDS), np.uint64)
+    for part in _runs(lines):
+        hashes, counts = _shingles(lines[part])
+        hashes, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
         for band in range(BANDS):
-            key = np.full(last - first, band, np.uint64)
+            key = np.full(len(counts), band, np.uint64)
             for row in range(ROWS):
                 low = np.minimum.reduceat(hashes * FACTORS[band * ROWS + row], starts)
                 key = (key ^ (key >> np.uint64(31))) * MIX[row] + low
-            out[first:last, band] = key
-        first = last
+            out[part, band] = key
     return out
 
 
-def jaccard(a: str, b: str) -> float:
-    """Exact similarity of two lines' character shingle sets."""
-    x, y = ({s[i:i + SHINGLE] for i in range(max(1, len(s) - SHINGLE + 1))} for s in (a, b))
-    common = len(x & y)
-    return common / (len(x) + len(y) - common)
+def jaccard(a: list[str], b: list[str]) -> list[float]:
+    """Similarity of the shingle sets of each pair of lines."""
+    out = []
+    for part in _runs([x + y for x, y in zip(a, b)]):
+        names = list(dict.fromkeys(a[part] + b[part]))
+        hashes, counts = _shingles(names)
+        ends = np.cumsum(counts).tolist()
+        sets = {name: set(hashes[i:j].tolist()) for name, i, j in zip(names, [0, *ends], ends)}
+        for x, y in zip(a[part], b[part]):
+            common = len(sets[x] & sets[y])
+            out.append(common / (len(sets[x]) + len(sets[y]) - common))
+    return out
 
 
 def _neighbours(bucket: np.ndarray, line: np.ndarray) -> pd.DataFrame:
@@ -154,7 +169,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) >= similarity for x, y in zip(a, b)], dtype=bool)
+        return pd.Series(jaccard(a.tolist(), b.tolist()), dtype=float) >= similarity
 
     links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .where(alike("text_a", "text_b")).select("a", "b"))
