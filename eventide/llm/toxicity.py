@@ -161,17 +161,21 @@ def fit_toxicity(texts: list[str], toxic: list[int], share: float, rounds: int =
     return model
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = 1500) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel:
     """Fit a model on about ``per_label`` texts of each label, drawn by a hash of the id.
 
-    Reads ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null are skipped.
+    Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` (0
+    or 1) of ``labels``; rows with a null are skipped. Ids are matched and
+    drawn first, so only the drawn rows' texts are moved; their number is bounded by the parameter.
     """
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where(
-        "doc_id is not null and text is not null and toxic in (0, 1)")
-    counts = defaultdict(int, {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()})
+    known = (docs.select("doc_id").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+             .where("toxic in (0, 1)"))
+    counts = defaultdict(int, {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()})
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chance = F.when(F.col("toxic") == 1, per_label / max(1, counts[1])).otherwise(per_label / max(1, counts[0]))
-    sample = rows.where(draw < chance).orderBy("doc_id").toPandas()
+    drawn = known.where(draw < chance)
+    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+              .orderBy("doc_id").toPandas())
     return fit_toxicity(sample["text"].tolist(), sample["toxic"].tolist(), counts[1] / max(1, counts[0] + counts[1]))
 
 
@@ -191,5 +195,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, per_lab
     empty texts get the score of a text without telling words; without any
     label every score is near 0.
     """
-    known = docs.where(training).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return docs.select("doc_id", toxicity_column(train_toxicity_model(known, per_label)).alias("score"))
+    model = train_toxicity_model(docs.where(training), labels, per_label)
+    return docs.select("doc_id", toxicity_column(model).alias("score"))
