@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -77,17 +77,21 @@ def jaccard(a: list[str], b: list[str]) -> list[float]:
 
 
 def _neighbours(bucket: np.ndarray, line: np.ndarray) -> pd.DataFrame:
-    """Candidate pairs in rows sorted by bucket: each line with its bucket's first and with those just before it."""
+    """Candidate pairs in rows sorted by bucket: each line with its bucket's first and with those just before it.
+
+    ``crowded`` marks the pairs of buckets in which these are not all pairs.
+    """
     if not len(bucket):
-        return pd.DataFrame({"a": line, "b": line})
+        return pd.DataFrame({"a": line, "b": line, "crowded": np.empty(0, bool)})
     place = np.arange(len(bucket))
     head = np.maximum.accumulate(np.where(np.r_[True, bucket[1:] != bucket[:-1]], place, 0))
-    pairs = [np.stack([line, line[head]])]
+    crowded = np.bincount(head, minlength=len(bucket))[head] > PREVIOUS + 1
+    pairs = [np.stack([line, line[head], crowded])]
     for lag in range(1, PREVIOUS + 1):
         near = place[place - lag > head]
-        pairs.append(np.stack([line[near], line[near - lag]]))
-    a, b = np.concatenate(pairs, axis=1)
-    return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})[a != b].drop_duplicates()
+        pairs.append(np.stack([line[near], line[near - lag], crowded[near]]))
+    a, b, crowded = np.concatenate(pairs, axis=1)
+    return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "crowded": crowded > 0})[a != b].drop_duplicates()
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +126,7 @@ def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     bucket = line = np.empty(0, np.int64)
     for batch in batches:
         done = batch["b"].notna().to_numpy()
-        yield batch.loc[done, ["a", "b"]].astype("int64")
+        yield batch.loc[done, ["a", "b"]].astype("int64").assign(crowded=True)
         bucket = np.concatenate([bucket, batch["bucket"].to_numpy()[~done]])
         line = np.concatenate([line, batch["a"].to_numpy()[~done]])
         yield _neighbours(bucket, line)
@@ -132,6 +136,45 @@ def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bucket, line = bucket[keep], line[keep]
 
 
+def _shingle_sets(lines: pd.Series) -> pd.Series:
+    """The different shingle hashes of each line."""
+    out = []
+    for part in _runs(lines.tolist()):
+        hashes, counts = _shingles(lines.iloc[part].tolist())
+        out += [np.unique(h).view(np.int64) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+    return pd.Series(out, dtype=object)
+
+
+def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Candidate pairs that crowded buckets did not compare and that may join two groups.
+
+    Within a bucket the compared pairs connect all members, so a bucket can
+    only hide a link if some compared pair lies in two groups. The lines of
+    such groups are matched exactly: two sets as similar as asked share one of
+    the rarest shingles of each, as many as may differ and one more.
+    """
+    root = lambda side: F.coalesce(f"root_{side}", side)
+    known = (pairs.where("crowded").join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+             .select("a", "b", root("a").alias("root_a"), root("b").alias("root_b")))
+    known = saved(known, "crowded-lines")
+    members = known.select(F.explode(F.array(F.struct(F.col("a").alias("line"), F.col("root_a").alias("root")),
+                                             F.struct(F.col("b").alias("line"), F.col("root_b").alias("root")))).alias("m")).select("m.*").distinct()
+    apart = known.where("root_a != root_b").select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
+    members = saved(members.join(apart, "root", "left_semi").join(texts, "line").select("line", "root", "words"), "crowded-members")
+    sets = (members.select("line", "root", F.pandas_udf(_shingle_sets, "array<long>")("words").alias("set"))
+            .select("line", "root", F.size("set").alias("size"), F.explode("set").alias("shingle")))
+    shared = sets.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    line = Window.partitionBy("line")
+    # Shingles of one group alone count as the rarest, and have nothing to match.
+    keys = (sets.join(shared, "shingle").select("shingle", "line", "root", "size", F.count("*").over(line).alias("met"),
+                                                F.row_number().over(line.orderBy("uses", "shingle")).alias("place"))
+            .where(F.col("place") <= F.col("met") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
+            .select("shingle", "line", "root", "size"))
+    return (keys.toDF("shingle", "a", "root_a", "size_a").join(keys.toDF("shingle", "b", "root_b", "size_b"), "shingle")
+            .where("root_a != root_b and a > b").where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-6)
+            .select("a", "b").distinct())
+
+
 def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group equal and nearly equal lines of all documents.
 
@@ -144,7 +187,10 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Two lines are linked when their sets of seven-character shingles have a
     Jaccard similarity of at least ``similarity``, checked on the texts of the
-    pairs that MinHash bands propose. A line is known by its 64-bit hash.
+    pairs that MinHash bands propose. A bucket of many lines compares each with
+    a few others; where that leaves several groups in one bucket, their lines are
+    matched again by their rarest shingles, so that no link is lost to crowding.
+    A line is known by its 64-bit hash.
     """
     pieces = F.split("text", "\n", -1)
     source = docs.select("doc_id", "text").where("text is not null")
@@ -156,7 +202,8 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     firsts = saved(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "different-lines")
 
     bands = source.select("text", hashed.alias("ids")).mapInPandas(_sketch, "bucket long, a long, b long")
-    pairs = (bands.repartition("bucket").sortWithinPartitions("bucket", "a").mapInPandas(_pair_up, "a long, b long").distinct())
+    pairs = (bands.repartition("bucket").sortWithinPartitions("bucket", "a").mapInPandas(_pair_up, "a long, b long, crowded boolean")
+             .groupBy("a", "b").agg(F.max("crowded").alias("crowded")))
     pairs = saved(pairs, "line-pairs")
 
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
@@ -171,9 +218,14 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(jaccard(a.tolist(), b.tolist()), dtype=float) >= similarity
 
-    links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-             .where(alike("text_a", "text_b")).select("a", "b"))
-    roots = connected_components(links)
+    def similar(candidates: DataFrame) -> DataFrame:
+        return (candidates.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                .where(alike("text_a", "text_b")).select("a", "b"))
+
+    roots = connected_components(similar(pairs))
+    more = saved(similar(_links_between_groups(pairs, texts, roots, similarity)), "links-between-groups")
+    if not more.isEmpty():
+        roots = connected_components(more.union(roots))
     rooted = firsts.join(roots, firsts["line"] == roots["node"], "left").select(
         "line", F.coalesce("root", "line").alias("root"), "first", "copies", F.col("root").isNotNull().alias("linked"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"), F.sum("copies").alias("size")).where("size > 1")

@@ -105,6 +105,22 @@ def test_line_groups_match_brute_force(spark):
     assert lines.line_groups(docs(spark, [])).count() == 0
 
 
+def test_crowded_buckets_of_lines_lose_no_link(spark):
+    rng = random.Random(13)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    common, texts = letters(160), []
+    for _ in range(150):
+        own = letters(34)
+        texts += [common + own, common + own[:28] + letters(6)]
+    rng.shuffle(texts)
+    sets = [{x[i:i + 7] for i in range(len(x) - 6)} for x in texts]
+    linked = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.85 * len(sets[i] | sets[j])]
+    want = groups(len(texts), linked)
+    assert 100 < len(set(want)) < 200
+    got = lines.line_groups(docs(spark, list(enumerate(texts))).repartition(3), similarity=0.85).collect()
+    assert {r["doc_id"]: r["first_doc_id"] for r in got} == dict(enumerate(want))
+
+
 def test_repeated_lines_leave_the_texts(spark):
     line = prose(4, 20)
     out = lines.without_repeated_lines(docs(spark, [(1, f"{line}\nfirst of all"), (2, f"second text\n\n{line}"), (3, line), (4, None), (5, "")]))
