@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 16
 CHAIN = 128  # words in one chain at most
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000  # words whose scores a task keeps
+BLOCK = 1 << 19  # characters labelled at a time
 UNKNOWN = "und"
 
 
@@ -74,7 +75,8 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     steps: np.ndarray
-    known: dict = field(default_factory=dict, repr=False)
+    known: dict[str, int] = field(default_factory=dict, repr=False)
+    known_scores: list[np.ndarray] = field(default_factory=list, repr=False)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         features = [word_features(w) for w in words]
@@ -82,6 +84,17 @@ class LanguageModel:
         flat = np.fromiter((x for f in features for x in f), np.int64, int(counts.sum()))
         return np.add.reduceat(self.weights[flat], np.cumsum(counts) - counts, axis=0) if words else np.empty((0, len(self.languages)))
 
+    def _looked_up(self, words: list[str]) -> np.ndarray:
+        """Scores of all words; each different word is scored once and remembered."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+            self.known_scores.clear()
+        if new := list(set(words).difference(self.known)):
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.known_scores[:] = [np.concatenate([*self.known_scores, self.word_scores(new).astype(np.float32)])]
+        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return self.known_scores[0][codes].astype(np.float64)
+
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its share of each text's words; ``und`` and 0 without any letter."""
         split = [WORD.findall(t.lower()) if t else [] for t in texts]
@@ -89,11 +102,7 @@ class LanguageModel:
         out = [(UNKNOWN, 0.0)] * len(texts)
         if not sizes.any():
             return out
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in {w for words in split for w in words} if w not in self.known]
-        self.known.update(zip(new, self.word_scores(new).astype(np.float32)))
-        scores = np.array([self.known[w] for words in split for w in words], np.float64)
+        scores = self._looked_up([w for words in split for w in words])
         labels = forward_backward(scores, _chains(sizes), self.steps)
         some = np.flatnonzero(sizes)
         share = np.add.reduceat(labels, (np.cumsum(sizes) - sizes)[some], axis=0) / sizes[some, None]
@@ -160,7 +169,8 @@ def language_column(model: LanguageModel, text: str | Column = "text") -> Column
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [x for i in range(0, len(texts), 1000) for x in model.label(texts.iloc[i:i + 1000].tolist())]
+        block = np.cumsum([len(t or "") for t in texts]) // BLOCK
+        found = [x for _, part in texts.groupby(block) for x in model.label(part.tolist())]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
