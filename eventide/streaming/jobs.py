@@ -25,7 +25,7 @@ from eventide.streaming.keyed import (
     sustained_rise_alert_stream,
 )
 from eventide.streaming.lateness import (
-    late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream,
+    late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream, sensor_window_counts_stream,
 )
 from eventide.streaming.reconcile import payment_reconciliation_stream
 from eventide.streaming.runner import run_until_done
@@ -117,4 +117,5 @@ JOBS = {
     "resumable_running_count": resumable_running_count,
     "order_timeouts_stream": order_timeouts_stream,
     "login_failure_bursts_stream": login_failure_bursts_stream,
+    "windowed_counts_stream": sensor_window_counts_stream,
 }

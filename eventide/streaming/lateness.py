@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lateness import watermark_prefix
 from eventide.session import run_dir
 from eventide.sources.tables import path_exists, stream_table
-from eventide.streaming.runner import carried_max, run_until_done
+from eventide.streaming.runner import carried_max, overwrite_batch, run_until_done
 
 
 # ---------------------------------------------------------------- windows with allowed lateness
@@ -222,3 +222,17 @@ def windowed_counts_stream(stream: DataFrame, keys: list[str], ts: str, size_ms:
            .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col(value).cast("long")).alias("sum_vc")))
     return agg.select(*keys, F.unix_millis(F.col("_w.start")).alias("window_start"),
                       F.unix_millis(F.col("_w.end")).alias("window_end"), "readings", "sum_vc")
+
+
+def sensor_window_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Readings per sensor in 5-second windows, closed by a watermark 2 s behind the largest time.
+
+    Each micro-batch writes the windows it changed; counts only grow, so the
+    largest one of a window is its last, also for windows still open at the end.
+    """
+    work = run_dir(spark, "window-counts")
+    counts = windowed_counts_stream(stream_table(spark, base, "sensor_readings"), ["id"], "ts", 5000, 2000)
+    run_until_done(counts.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{work}/out"))
+                   .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    return (spark.read.parquet(f"{work}/out").groupBy("id", "window_start", "window_end")
+            .agg(F.max("readings").alias("readings")))

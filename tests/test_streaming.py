@@ -222,3 +222,13 @@ def test_rise_alert_stream_resumes(spark, data_root, workdir):
     land(data_root, "sensor_readings", inp, 5)
     out = S.sustained_rise_alert_stream(spark, inp, job, max_files_per_trigger=1)
     assert oracle.diff(out, S.SUSTAINED_RISE_ALERT_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
+
+
+def test_window_counts_hold_every_open_window(spark, data_root):
+    from eventide.plans.sensors import tumbling_window
+    from eventide.streaming.lateness import sensor_window_counts_stream
+
+    base = f"{data_root}/sf0.001"
+    every = {(r["id"], r["window_start"]): r["readings"] for r in tumbling_window(spark, base).collect()}
+    got = {(r["id"], r["window_start"]): r["readings"] for r in sensor_window_counts_stream(spark, base).collect()}
+    assert got == every  # a single micro-batch, in which no reading is late
