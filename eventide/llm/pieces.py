@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from eventide.llm.quality import let
 from eventide.llm.store import saved
 
 MARK = "▁"  # stands for a space
+WORD = f"{MARK}*+[^{MARK}]++|{MARK}++"  # with the spaces before it
+WORDS = re.compile(WORD)
 LONGEST_WORD = 60  # characters whose borders fit into one 64-bit number
 
 
@@ -34,7 +39,7 @@ def text_words(text: str | Column = "text") -> Column:
     """Words with the spaces before them, as the model sees them; no piece reaches from one into the next."""
     body = F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), " ", MARK)
     return F.when(body == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(MARK), body), F.lit(f"{MARK}*+[^{MARK}]++|{MARK}++"), F.lit(0)))
+        F.regexp_extract_all(F.concat(F.lit(MARK), body), F.lit(WORD), F.lit(0)))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, model_file: str) -> DataFrame:
@@ -94,25 +99,69 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_file: str) -> DataFr
     return encoded.union(words.where(size > LONGEST_WORD).select("word", by_library("word")))
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def _common_words(counts: DataFrame, known: DataFrame, most: int) -> tuple[dict[str, list[int]], bool]:
+    """Ids of the most used words, at most ``most`` of them, and whether these are all words.
+
+    Uses are compared by their power of two, so that a few counts settle the bound.
+    """
+    counts = counts.withColumn("power", F.floor(F.log2("uses")).cast("int"))
+    short = F.length("word") <= LONGEST_WORD
+    sizes = {(r["power"], r["short"]): r["count"] for r in counts.groupBy("power", short.alias("short")).count().collect()}
+    least, total = 64, 0
+    while least > 0 and total + sizes.get((least - 1, True), 0) <= most:
+        least -= 1
+        total += sizes.get((least, True), 0)
+    rows = counts.where(short & (F.col("power") >= least)).select("word").join(known, "word").toPandas()
+    return dict(zip(rows["word"], rows["ids"])), total == sum(sizes.values())
+
+
+def _looked_up(common: dict[str, list[int]]) -> Callable[[pd.Series], pd.DataFrame]:
+    """Function that replaces the words of texts by their ids; the n-th other word of a text becomes ``-n`` and is listed."""
+    codes = dict(zip(common, range(len(common))))
+    lengths = np.fromiter(map(len, common.values()), np.int64, len(common))
+    flat = np.concatenate([*common.values(), np.empty(0, np.int32)]).astype(np.int32)
+    starts = np.cumsum(lengths) - lengths
+
+    def encode(text: str | None) -> tuple[np.ndarray, list[str]]:
+        words = WORDS.findall(MARK + text.replace(" ", MARK)) if text else []
+        found = np.fromiter((codes.get(w, -1) for w in words), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        others = {w: i for i, w in enumerate(dict.fromkeys(words[i] for i in missing), 1)}
+        size = np.where(found < 0, 1, lengths[found] if len(lengths) else 1)
+        ends = np.cumsum(size)
+        first = np.where(found < 0, 0, starts[found] if len(starts) else 0)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)
+        ids = flat[at] if len(flat) else np.zeros(len(at), np.int32)
+        ids[(ends - size)[missing]] = [-others[words[i]] for i in missing]
+        return ids, list(others)
+
+    return lambda texts: pd.DataFrame([encode(t) for t in texts], columns=["ids", "others"])
+
+
+def encode_documents(docs: DataFrame, model_file: str | None = None, common_words: int = 400_000) -> DataFrame:
     """Piece ids of every whole text.
 
     Reads ``doc_id`` and ``text``; returns one row per input row: ``doc_id``
     and ``ids``, empty for a null or empty text. Each different word is
-    encoded once and joined back to the places where it occurs; within a
-    document a word is joined once. ``model_file`` defaults to
-    ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    encoded once on its lattice. The ids of the ``common_words`` most used
+    words go to all tasks, which put them in place without moving any text;
+    only the other words of a document are joined to their ids.
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_words().alias("words"))
-    known = saved(encode_words(rows.select(F.explode("words").alias("word")), piece_table(docs.sparkSession, model_file), model_file), "encoded-words")
-    places = (rows.select("doc_id", "row", F.posexplode_outer("words").alias("at", "word")).groupBy("doc_id", "row", "word")
-              .agg(F.collect_list("at").alias("places")))
-    placed = F.flatten(F.transform("found", lambda f: F.transform(f["places"], lambda p: F.struct(p.alias("at"), f["ids"].alias("ids")))))
-    return (places.join(known, "word", "left").groupBy("doc_id", "row")
-            .agg(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("places", "ids"))).alias("found"))
-            .select("doc_id", F.sort_array(placed).alias("found"))
-            .select("doc_id", F.flatten(F.transform("found", lambda f: f["ids"])).alias("ids")))
+    counts = saved(docs.select(F.explode(text_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses")), "different-words")
+    known = saved(encode_words(counts, piece_table(docs.sparkSession, model_file), model_file), "encoded-words")
+    common, complete = _common_words(counts, known, common_words)
+    look_up = F.pandas_udf(_looked_up(common), "ids array<int>, others array<string>")
+    found = docs.select("doc_id", look_up(F.col("text")).alias("found"))
+    if complete:
+        return found.select("doc_id", "found.ids")
+    found = saved(found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")), "common-pieces")
+    others = (found.select("row", F.posexplode("others").alias("at", "word")).join(known.withColumnRenamed("ids", "word_ids"), "word")
+              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "word_ids"))).alias("rest")))
+    whole = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("rest", -i - 1)["word_ids"]).otherwise(F.array(i))))
+    return (found.where(F.size("others") == 0).select("doc_id", "ids")
+            .union(found.where(F.size("others") > 0).join(others, "row").select("doc_id", whole.alias("ids"))))
 
 
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

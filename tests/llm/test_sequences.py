@@ -52,11 +52,12 @@ def test_pack_plan_keeps_the_histogram():
 
 
 @needs_vocabulary
-def test_piece_ids_equal_the_library_and_decode(spark):
+@pytest.mark.parametrize("common_words", [0, 20, 400_000])
+def test_piece_ids_equal_the_library_and_decode(spark, common_words):
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
-    encoded = pieces.encode_documents(docs(spark, list(enumerate(TEXTS))))
+    encoded = pieces.encode_documents(docs(spark, list(enumerate(TEXTS))), common_words=common_words)
     found = {r["doc_id"]: r["ids"] for r in encoded.collect()}
     assert found == {i: model.encode(t or "") for i, t in enumerate(TEXTS)}
     back = {r["doc_id"]: r["text"] for r in pieces.decode_documents(encoded).collect()}
