@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-import zlib
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,17 +14,36 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 16
 CHAIN = 128  # words in one chain at most
-KNOWN_WORDS = 300_000  # words whose scores a task keeps
 BLOCK = 1 << 19  # characters labelled at a time
 UNKNOWN = "und"
+FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-case word: itself (lexicon), prefixes, suffixes and character trigrams."""
-    marked = f"^{word}$"
-    names = {f"={word[:40]}", *(f"<{word[:n]}" for n in (1, 2, 3)), *(f">{word[-n:]}" for n in (1, 2, 3)),
-             *(marked[i:i + 3] for i in range(len(marked) - 2))}
-    return [zlib.crc32(n.encode()) % SLOTS for n in names]
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of lower-case words in one array, and how many each word has.
+
+    They are the word itself (lexicon), its prefixes and suffixes of one to
+    three characters, and its character trigrams, borders included.
+    """
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    chars = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    last = np.cumsum(sizes) - 1
+    first = last - sizes + 1
+    place = np.arange(len(chars)) - np.repeat(first, sizes)
+    whole = np.add.reduceat(chars * np.cumprod(np.full(sizes.max(), FACTORS[3]))[place], first)
+    heads = np.cumsum([chars[np.minimum(first + n, last)] * FACTORS[n - 1] for n in (1, 2, 3)], axis=0, dtype=np.uint64)
+    tails = np.cumsum([chars[np.maximum(last - n, first)] * FACTORS[n - 1] for n in (1, 2, 3)], axis=0, dtype=np.uint64)
+    once = np.stack([whole, *heads, *tails], axis=1) + np.arange(1, 8, dtype=np.uint64) * FACTORS[4]
+    three = chars[:-2] * FACTORS[0] + chars[1:-1] * FACTORS[1] + chars[2:] * FACTORS[2]
+    counts = once.shape[1] + sizes - 2
+    out = np.empty(counts.sum(), np.uint64)
+    alone = np.zeros(len(out), bool)
+    alone[(np.cumsum(counts) - counts)[:, None] + np.arange(once.shape[1])] = True
+    out[alone] = once.ravel()
+    out[~alone] = three[place[:-2] < np.repeat(sizes, sizes)[:-2] - 2]
+    return (((out ^ (out >> np.uint64(29))) * FACTORS[5]) >> np.uint64(48)).astype(np.int64) % SLOTS, counts
 
 
 def _chains(lengths: np.ndarray) -> np.ndarray:
@@ -75,41 +94,43 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     steps: np.ndarray
-    known: dict[str, int] = field(default_factory=dict, repr=False)
-    known_scores: list[np.ndarray] = field(default_factory=list, repr=False)
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        features = [word_features(w) for w in words]
-        counts = np.fromiter(map(len, features), np.int64, len(features))
-        flat = np.fromiter((x for f in features for x in f), np.int64, int(counts.sum()))
-        return np.add.reduceat(self.weights[flat], np.cumsum(counts) - counts, axis=0) if words else np.empty((0, len(self.languages)))
-
-    def _looked_up(self, words: list[str]) -> np.ndarray:
-        """Scores of all words; each different word is scored once and remembered."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            self.known_scores.clear()
-        if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.known_scores[:] = [np.concatenate([*self.known_scores, self.word_scores(new).astype(np.float32)])]
-        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return self.known_scores[0][codes].astype(np.float64)
 
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its share of each text's words; ``und`` and 0 without any letter."""
-        split = [WORD.findall(t.lower()) if t else [] for t in texts]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        out = [(UNKNOWN, 0.0)] * len(texts)
-        if not sizes.any():
-            return out
-        scores = self._looked_up([w for words in split for w in words])
-        labels = forward_backward(scores, _chains(sizes), self.steps)
-        some = np.flatnonzero(sizes)
-        share = np.add.reduceat(labels, (np.cumsum(sizes) - sizes)[some], axis=0) / sizes[some, None]
-        for i, row in zip(some.tolist(), share):
-            best = int(row.argmax())
-            out[i] = (self.languages[best], min(1.0, float(row[best])))
-        return out
+        shares, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for rows, parts in _blocks(texts):
+            split = [WORD.findall(part.lower()) for part in parts]
+            sizes = np.fromiter(map(len, split), np.int64, len(split))
+            if not sizes.any():
+                continue
+            codes, words = pd.factorize(np.array([w for s in split for w in s], dtype=object))
+            flat, lengths = word_features(words.tolist())
+            scores = np.add.reduceat(self.weights[flat], np.cumsum(lengths) - lengths, axis=0)
+            labels = forward_backward(scores[codes], _chains(sizes), self.steps)
+            some = np.flatnonzero(sizes)
+            np.add.at(shares, rows[some], np.add.reduceat(labels, (np.cumsum(sizes) - sizes)[some], axis=0))
+            np.add.at(counts, rows, sizes)
+        best = shares.argmax(axis=1)
+        return [(self.languages[k], min(1.0, float(row[k] / n))) if n else (UNKNOWN, 0.0) for k, row, n in zip(best.tolist(), shares, counts.tolist())]
+
+
+def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Texts in groups of about ``BLOCK`` characters, with their positions; longer texts are cut between words."""
+    rows, parts, size = [], [], 0
+    for row, text in enumerate(texts):
+        start = 0
+        while text and start < len(text):
+            word = WORD.match(text, start + BLOCK)
+            end = word.end() if word else start + BLOCK
+            rows.append(row)
+            parts.append(text[start:end])
+            size += len(parts[-1])
+            start = end
+            if size >= BLOCK:
+                yield np.array(rows), parts
+                rows, parts, size = [], [], 0
+    if parts:
+        yield np.array(rows), parts
 
 
 def fit_field(texts: list[str], langs: list[str], rounds: int = 30, rate: float = 0.5, decay: float = 1e-3) -> LanguageModel:
@@ -122,9 +143,7 @@ def fit_field(texts: list[str], langs: list[str], rounds: int = 30, rate: float
     model = LanguageModel(languages, np.zeros((SLOTS, len(languages))), np.zeros((len(languages),) * 2))
     if not len(codes):
         return model
-    features = [word_features(w) for w in words]
-    counts = np.fromiter(map(len, features), np.int64, len(features))
-    flat = np.fromiter((x for f in features for x in f), np.int64, int(counts.sum()))
+    flat, counts = word_features(words.tolist())
     starts, lengths = np.cumsum(counts) - counts, _chains(sizes)
     seen_words = np.stack([np.bincount(codes, truth == k, len(words)) for k in range(len(languages))], axis=1)
     inner = np.ones(len(codes), bool)
@@ -169,9 +188,7 @@ def language_column(model: LanguageModel, text: str | Column = "text") -> Column
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        block = np.cumsum([len(t or "") for t in texts]) // BLOCK
-        found = [x for _, part in texts.groupby(block) for x in model.label(part.tolist())]
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+        return pd.DataFrame(model.label(texts), columns=["lang_pred", "score"])
 
     return predict(text)
 
