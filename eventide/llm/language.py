@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 16
 CHAIN = 128  # words in one chain at most
 BLOCK = 1 << 19  # characters labelled at a time
+ROWS = 256  # texts taken out of a batch at a time
 UNKNOWN = "und"
 FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -186,9 +188,12 @@ def train_language_model(docs: DataFrame, per_language: int = 200) -> LanguageMo
 def language_column(model: LanguageModel, text: str | Column = "text") -> Column:
     """Struct column ``lang_pred, score`` of the predicted language and its share of the words."""
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.label(texts), columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        # A batch may hold thousands of long texts, so few of them become Python strings at a time.
+        found = [x for i in range(0, len(texts), ROWS) for x in model.label(texts[i:i + ROWS].to_pylist())]
+        columns = pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     return predict(text)
 

@@ -19,7 +19,7 @@ from eventide.llm.store import saved
 END = b"\0\0\0\0"  # id 0 ends every document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 100_000  # words whose ids a worker keeps
 PIECES = "doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
 
 
