@@ -17,6 +17,7 @@ from eventide.llm.store import saved
 MARK = "▁"  # stands for a space
 WORD = f"{MARK}*+[^{MARK}]++|{MARK}++"  # with the spaces before it
 WORDS = re.compile(WORD)
+WORDS_PER_TASK = 20_000
 LONGEST_WORD = 60  # characters whose borders fit into one 64-bit number
 
 
@@ -58,7 +59,9 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_file: str) -> DataFr
     cuts = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda s: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(longest), size - s)),
         lambda n: F.struct(s.alias("start"), (s + n).alias("end"), F.col("word").substr(s + 1, n).alias("piece")))))
-    words = words.select("word").distinct()
+    # A word has some tens of matches; so many words at a time are grouped in memory, without spilling.
+    parts = words.count() // WORDS_PER_TASK + 1
+    words = words.select("word").repartition(parts, "word").distinct()
     short = words.where(size <= LONGEST_WORD)
     edges = (short.select("word", F.explode(cuts).alias("e")).select("word", "e.*")
              .join(F.broadcast(pieces.where("piece is not null").select("piece", "id", "cost")), "piece", "left").where("id is not null or end = start + 1"))
