@@ -606,6 +606,35 @@ def sql_sliding_sum(spark: SparkSession, base: str) -> DataFrame:
     return spark.sql(window_sum_query(view, "3 seconds", "2 seconds"))
 
 
+SQL_SESSION_SUM_SQL = """
+WITH d AS (SELECT *, ts // 1000 AS t FROM sensor_readings),
+m AS (SELECT *, MAX(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM d),
+g AS (SELECT id, t, seq, vc, COALESCE(t - LAG(t) OVER (PARTITION BY id ORDER BY t, seq) > 2, TRUE) AS first
+      FROM m WHERE m IS NULL OR m < t + 2 + 5),
+s AS (SELECT *, COUNT(*) FILTER (first) OVER (PARTITION BY id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT id, make_timestamp(MIN(t) * 1000000) AS w_start, make_timestamp((MAX(t) + 2) * 1000000) AS w_end,
+       CAST(SUM(vc) AS BIGINT) AS sum_vc
+FROM s GROUP BY id, n
+"""
+
+
+def sql_session_sum(spark: SparkSession, base: str) -> DataFrame:
+    """SQL job over the declared table: sums of sessions that end after 2 s of silence.
+
+    SQL drops the late rows; the sessions come from the library's own session
+    window, since SQL's ``session_window`` would sort a whole sensor in one task.
+    """
+    from eventide.plans.sql import declare_sensor_table
+    view = declare_sensor_table(spark, readings(spark, base), name="sensor_decl")
+    kept = spark.sql(f"""
+        SELECT id, vc, unix_seconds(t) AS t_seconds FROM {view}
+        WHERE watermark IS NULL OR watermark < unix_seconds(t) + 2
+    """)
+    out = W.session_window(kept, ["id"], "t_seconds", 2, [F.sum("vc").alias("sum_vc")], unit="s")
+    return out.select("id", F.timestamp_seconds("window_start").alias("w_start"),
+                      F.timestamp_seconds("window_end").alias("w_end"), "sum_vc")
+
+
 SQL_OVER_SUM_SQL = """
 WITH d AS (SELECT *, ts // 1000 AS t FROM sensor_readings),
 m AS (SELECT *, MAX(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM d)
@@ -728,6 +757,7 @@ JOBS = {
     "late_window_with_side_output": late_window_with_side_output,
     "sql_tumbling_sum": sql_tumbling_sum,
     "sql_sliding_sum": sql_sliding_sum,
+    "sql_session_sum": sql_session_sum,
     "sql_over_sum": sql_over_sum,
     "table_aggregate_udf": table_aggregate_udf,
     "scalar_udf": scalar_udf,

@@ -152,6 +152,29 @@ def approx_channel_users(spark: SparkSession, base: str, rsd: float = 0.01) -> D
     return df.groupBy("channel").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
 
 
+RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, ts // 86400 AS day FROM user_behavior),
+c AS (SELECT day, MIN(day) OVER (PARTITION BY user_id) AS first FROM a)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS cohort_day, CAST(day - first AS INTEGER) AS day_number,
+       COUNT(*) AS users
+FROM c GROUP BY 1, 2
+"""
+
+
+def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Users grouped by the day they first appear, and how many are active on each later day.
+
+    The log shrinks to one row per user and day before a user's days meet, so
+    a user with very many rows weighs no more than any other.
+    """
+    day = F.floor(F.col("ts") / 86400).cast("int").alias("day")
+    active = behavior(spark, base).select("user_id", day).distinct()
+    days = active.groupBy("user_id").agg(F.collect_list("day").alias("days"))
+    cohorts = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    return (cohorts.groupBy("first", (F.col("day") - F.col("first")).alias("day_number")).agg(F.count("*").alias("users"))
+            .select(F.date_from_unix_date("first").alias("cohort_day"), "day_number", "users"))
+
+
 # ---------------------------------------------------------------- ad clicks
 
 AD_CLICKS_BY_PROVINCE_SQL = """
@@ -482,4 +505,5 @@ JOBS = {
     "pattern_optional": pattern_optional,
     "pattern_group": pattern_group,
     "hot_items_hourly": hot_items_hourly,
+    "retention_cohorts": retention_cohorts,
 }

@@ -264,3 +264,14 @@ def test_rejected_documents_fail_the_write(spark):
     with pytest.raises(Exception, match="documents rejected"):
         bulk_index(spark.createDataFrame([("1", "{}")], "id string, doc string"), "id", "doc", "levels",
                    client_factory=lambda options: Rejecting())
+
+
+def test_retention_counts_users_by_days_since_their_first(spark, workdir):
+    from eventide.plans import shop
+
+    day = 86400
+    rows = [(1, 7, 0), (2, 7, day - 1), (3, 7, 2 * day), (4, 8, 5), (5, 9, 2 * day), (6, 9, day), (7, 9, day)]
+    (spark.createDataFrame(rows, "seq long, user_id long, ts long").selectExpr(
+        "seq", "user_id", "1L as item_id", "1 as category_id", "'pv' as behavior", "ts").write.parquet(f"{workdir}/user_behavior.parquet"))
+    found = {(str(r["cohort_day"]), r["day_number"], r["users"]) for r in shop.retention_cohorts(spark, workdir).collect()}
+    assert found == {("1970-01-01", 0, 2), ("1970-01-01", 2, 1), ("1970-01-02", 0, 1), ("1970-01-02", 1, 1)}
