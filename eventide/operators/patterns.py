@@ -55,9 +55,10 @@ def followed_by(df: DataFrame, keys: Sequence[str], first: Column, then: Column,
     """Rows meeting ``first`` paired with the nearest later event meeting ``then``.
 
     With ``forbid``, the pair is dropped when an event meeting ``forbid`` lies
-    between them. Adds ``then_seq`` and ``then_ts``.
+    between them. Adds ``then_seq`` and ``then_ts``. Only events that meet one
+    of the conditions are shuffled.
     """
-    d = df.withColumn("_first", first)
+    d = df.where(first | then if forbid is None else first | then | forbid).withColumn("_first", first)
     d = with_next_where(d, keys, then, [], ts=ts, seq=seq, name="_then")
     if forbid is not None:
         d = with_next_where(d, keys, forbid, [], ts=ts, seq=seq, name="_forbid")

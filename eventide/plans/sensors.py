@@ -396,8 +396,7 @@ SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHER
 def first_seen(spark: SparkSession, base: str) -> DataFrame:
     """The first reading (smallest seq) of each level value per sensor."""
     df = readings(spark, base).where(F.col("vc").isNotNull())
-    first = df.groupBy("id", "vc").agg(F.min(F.struct("seq", "ts")).alias("_f"))
-    return first.select("id", "vc", F.col("_f.seq").alias("seq"), F.col("_f.ts").alias("ts"))
+    return df.groupBy("id", "vc").agg(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"))
 
 
 EVENT_TIME_DEADLINE_SQL = """
