@@ -9,7 +9,7 @@ from eventide.llm import archives, language, lines, packing, personal, pieces, q
 
 
 def held_out() -> Column:
-    """A fifth of the documents, chosen by their id, from which nothing is learnt."""
+    """A fifth of the documents, chosen by their id, from whose labels nothing is learnt."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

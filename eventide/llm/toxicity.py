@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -24,21 +26,47 @@ _SPACED = re.compile(r"(?<!\S)[^\W_](?: \S){2,}(?!\S)")
 STEM = 5  # letters
 KNOWN_WORDS = 500_000
 LONGEST = 40
+SLOTS = 1 << 20
+
+
+def _slots(letters: str) -> tuple[int, int]:
+    """The two slots in which a group of letters is counted."""
+    code = zlib.crc32(letters.encode("utf-8", "replace"))
+    return code % SLOTS, SLOTS + code // (2 ** 32 // SLOTS)
+
+
+def letter_sums(words: pd.DataFrame) -> np.ndarray:
+    """Uses of letter trigrams, and of the two letters before each, by slot; reads ``word`` and ``uses``."""
+    groups, sums = Counter(), np.zeros(2 * SLOTS, np.int64)
+    for word, n in zip(words["word"], words["uses"].tolist()):
+        marked = f"^^{word}$"
+        for i in range(len(marked) - 2):
+            groups[marked[i:i + 3]] += n
+    before = Counter()
+    for letters, n in groups.items():
+        before[letters[:2]] += n
+    for letters, n in [*groups.items(), *before.items()]:
+        for slot in _slots(letters):
+            sums[slot] += n
+    return sums
 
 
 class CharacterModel:
-    """Smoothed letter trigrams of words, with word ends."""
+    """Smoothed letter trigrams of words, with word ends.
+
+    They are summed in a fixed number of slots, whatever alphabets the words
+    use. The smaller of a group's two sums counts, since two groups seldom share both slots.
+    """
 
-    def __init__(self, words: Counter[str]):
-        self.threes, self.twos = Counter(), Counter()
-        for word, n in words.items():
-            marked = f"^^{word}$"
-            for i in range(2, len(marked)):
-                self.threes[marked[i - 2:i + 1]] += n
-                self.twos[marked[i - 2:i]] += n
+    def __init__(self, sums: np.ndarray):
+        self.sums = sums.astype(np.float32)
+
+    def uses(self, letters: str) -> float:
+        one, other = _slots(letters)
+        return float(min(self.sums[one], self.sums[other]))
 
     def score(self, before: str, letter: str) -> float:
-        return float(np.log((self.threes[before + letter] + 0.05) / (self.twos[before] + 2.0)))
+        return math.log((self.uses(before + letter) + 0.05) / (self.uses(before) + 2.0))
 
     def decode(self, word: str) -> str:
         """The likeliest plain spelling: Viterbi over look-alikes, ignored symbols and repeated letters."""
@@ -115,15 +143,35 @@ def _passages(text: str | None) -> set[int]:
     return {h for h in hashes if h % 8 == 0}
 
 
-def fit_toxicity(texts: list[str], toxic: list[int], share: float, rounds: int = 25) -> ToxicityModel:
-    """Fit the weights on labelled texts by logistic regression.
+def train_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the letters of every plain word in ``text`` of all rows; only the sums of the slots are collected.
+
+    Words with a letter three times in a row are left out: they are spellings to be undone.
+    """
+    def by_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(2 * SLOTS, np.int64)
+        for words in batches:
+            sums += letter_sums(words)
+        used = np.flatnonzero(sums)
+        yield pd.DataFrame({"slot": used.astype(np.int32), "n": sums[used]})
+
+    words = (docs.select(F.explode(F.split(F.lower("text"), r"(?U)\s+")).alias("word"))
+             .where(F.col("word").rlike(r"^\p{L}++$") & ~F.col("word").rlike(r"(.)\1\1"))
+             .groupBy("word").agg(F.count("*").alias("uses")))
+    found = words.mapInPandas(by_slot, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(2 * SLOTS, np.int64)
+    sums[found["slot"].to_numpy(np.int64)] = found["n"]
+    return CharacterModel(sums)
+
+
+def fit_toxicity(texts: list[str], toxic: list[int], share: float, characters: CharacterModel, rounds: int = 25) -> ToxicityModel:
+    """Fit the weights on labelled texts, restored by ``characters``, by logistic regression.
 
     ``share`` is the true share of toxic texts, to which the sample is
     weighted back. A word or stem needs to occur in several toxic texts and
     to be rare in the others; texts that mostly repeat an earlier one are left out.
     """
-    plain = Counter(w for t in texts for w in (t or "").lower().split() if w.isalpha())
-    model = ToxicityModel(CharacterModel(plain), {}, 0.0)
+    model = ToxicityModel(characters, {}, 0.0)
     seen: set[int] = set()
     rows, labels = [], []
     for text, label in zip(texts, toxic):
@@ -161,8 +209,8 @@ def fit_toxicity(texts: list[str], toxic: list[int], share: float, rounds: int =
     return model
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel:
-    """Fit a model on about ``per_label`` texts of each label, drawn by a hash of the id.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, characters: CharacterModel, per_label: int = 1500) -> ToxicityModel:
+    """Fit the weights on about ``per_label`` texts of each label, drawn by a hash of the id.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` (0
     or 1) of ``labels``; rows with a null are skipped. Ids are matched and
@@ -176,7 +224,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 15
     drawn = known.where(draw < chance)
     sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
               .orderBy("doc_id").toPandas())
-    return fit_toxicity(sample["text"].tolist(), sample["toxic"].tolist(), counts[1] / max(1, counts[0] + counts[1]))
+    return fit_toxicity(sample["text"].tolist(), sample["toxic"].tolist(), counts[1] / max(1, counts[0] + counts[1]), characters)
 
 
 def toxicity_column(model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -190,10 +238,11 @@ def toxicity_column(model: ToxicityModel, text: str | Column = "text") -> Column
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, per_label: int = 1500) -> DataFrame:
     """Score every text of ``docs`` for toxicity, as ``labels`` (``doc_id, toxic``) marks it.
 
-    Labels are learnt only for rows of ``docs`` where ``training`` holds.
+    Labels are learnt only for rows of ``docs`` where ``training`` holds;
+    how words are spelt is learnt from all rows.
     Returns one row per input row: ``doc_id, score`` between 0 and 1. Null and
     empty texts get the score of a text without telling words; without any
     label every score is near 0.
     """
-    model = train_toxicity_model(docs.where(training), labels, per_label)
+    model = train_toxicity_model(docs.where(training), labels, train_character_model(docs), per_label)
     return docs.select("doc_id", toxicity_column(model).alias("score"))

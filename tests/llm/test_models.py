@@ -57,6 +57,18 @@ def test_toxicity_of_disguised_words(spark):
     assert all((found[i] >= 0.5) == (i % 5 == 1) for i in range(0, 400, 7))
 
 
+def test_spelling_is_learnt_from_unlabelled_texts(spark):
+    # "grizzle" stands in for a toxic word; all texts are made up.
+    rows = [(i, prose(i, 30) + (" grizzle" if i % 2 else " there")) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    rows += [(100 + i, "zwolk zwolker zwolks " + prose(i, 5)) for i in range(40)]
+    model = toxicity.train_character_model(docs(spark, rows))
+    assert model.uses("zwo") == 120 and model.uses("^^") == sum(w.isalpha() for _, t in rows for w in t.split())
+    assert model.decode("zw0lk") == "zwolk" and model.decode("zwo1k") == "zwolk"
+    found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs(spark, [*rows, (200, "gr1zzle")]), labels, F.lit(True)).collect()}
+    assert found[200] >= 0.5 > found[100]
+
+
 def test_quality_counts_and_verdicts(spark):
     junk = " ".join(w + "***" for w in prose(5, 80).split())
     again = prose(6, 12)
