@@ -25,7 +25,6 @@ ODD = re.compile(r"[^\W\d_][^\w\s]*[\d\W_]+[^\W\d_]|^[\d\W_]+[^\W\d_]|[^\W\d_]\d
 _SPACED = re.compile(r"(?<!\S)[^\W_](?: \S){2,}(?!\S)")
 STEM = 5  # letters
 KNOWN_WORDS = 500_000
-LONGEST = 40
 SLOTS = 1 << 20
 
 
@@ -70,21 +69,27 @@ class CharacterModel:
 
     def decode(self, word: str) -> str:
         """The likeliest plain spelling: Viterbi over look-alikes, ignored symbols and repeated letters."""
-        paths = {"^^": (0.0, "")}
+        # A path is its letters from last to first, each with the path before it, so that a step costs the same in long words.
+        paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
         previous = ""
-        for char in word[:LONGEST]:
+        for char in word:
             options = [(char, 0.0)] if char.isalpha() else [(x, SWAP) for x in LOOKALIKES.get(char, "")]
             if not char.isalpha() or char == previous:
                 options.append(("", DROP if char != previous else DROP / 3))
-            step: dict[str, tuple[float, str]] = {}
-            for state, (total, text) in paths.items():
+            step: dict[str, tuple[float, tuple | None]] = {}
+            for state, (total, path) in paths.items():
                 for letter, cost in options:
                     after = state[1] + letter if letter else state
                     value = total + cost + (self.score(state, letter) if letter else 0.0)
                     if after not in step or value > step[after][0]:
-                        step[after] = (value, text + letter)
+                        step[after] = (value, (letter, path) if letter else path)
             paths, previous = step, char
-        return max((total + self.score(state, "$"), text) for state, (total, text) in paths.items())[1] + word[LONGEST:]
+        state = max(paths, key=lambda s: paths[s][0] + self.score(s, "$"))
+        path, letters = paths[state][1], []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 @dataclass
