@@ -25,6 +25,7 @@ ODD = re.compile(r"[^\W\d_][^\w\s]*[\d\W_]+[^\W\d_]|^[\d\W_]+[^\W\d_]|[^\W\d_]\d
 _SPACED = re.compile(r"(?<!\S)[^\W_](?: \S){2,}(?!\S)")
 STEM = 5  # letters
 KNOWN_WORDS = 500_000
+START = "^^"
 SLOTS = 1 << 20
 
 
@@ -50,6 +51,35 @@ def letter_sums(words: pd.DataFrame) -> np.ndarray:
     return sums
 
 
+# The log probability of a path and its letters from last to first, each with the
+# path before it, so that a step costs the same in long words.
+Path = tuple[float, tuple | None]
+
+
+def _readings(char: str, previous: str) -> list[tuple[str, float]]:
+    """The letters a character may stand for, "" when it is ignored, with their log costs."""
+    options = [(char, 0.0)] if char.isalpha() else [(x, SWAP) for x in LOOKALIKES.get(char, "")]
+    if not char.isalpha() or char == previous:
+        options.append(("", DROP if char != previous else DROP / 3))
+    return options
+
+
+def _spelt(path: tuple | None) -> str:
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+class Lexicon:
+    """Words with their log probabilities, and all their beginnings."""
+
+    def __init__(self, words: dict[str, float]):
+        self.words = words
+        self.beginnings = {word[:i] for word in words for i in range(1, len(word) + 1)}
+
+
 class CharacterModel:
     """Smoothed letter trigrams of words, with word ends.
 
@@ -69,27 +99,44 @@ class CharacterModel:
 
     def decode(self, word: str) -> str:
         """The likeliest plain spelling: Viterbi over look-alikes, ignored symbols and repeated letters."""
-        # A path is its letters from last to first, each with the path before it, so that a step costs the same in long words.
-        paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
-        previous = ""
+        paths, previous = {START: (0.0, None)}, ""
         for char in word:
-            options = [(char, 0.0)] if char.isalpha() else [(x, SWAP) for x in LOOKALIKES.get(char, "")]
-            if not char.isalpha() or char == previous:
-                options.append(("", DROP if char != previous else DROP / 3))
-            step: dict[str, tuple[float, tuple | None]] = {}
-            for state, (total, path) in paths.items():
-                for letter, cost in options:
-                    after = state[1] + letter if letter else state
-                    value = total + cost + (self.score(state, letter) if letter else 0.0)
+            paths, previous = self._step(paths, _readings(char, previous)), char
+        return _spelt(max((total + self.score(state, "$"), state, path) for state, (total, path) in paths.items())[2])
+
+    def decode_spaced(self, letters: str, lexicon: Lexicon) -> list[str]:
+        """The likeliest words of letters that stood apart: the path also chooses where words end.
+
+        Letter trigrams alone cut many words in two, so the words of
+        ``lexicon`` compete with them at their own frequency. A look-alike
+        that stands alone takes a letter's place and is never ignored.
+        """
+        paths, previous, repeats = {START: (0.0, None)}, "", _stutters(letters)
+        for char in letters:
+            options = [o for o in _readings(char, previous if repeats else "") if o[0] or char not in LOOKALIKES]
+            paths = self._step(paths, options, lexicon)
+            ended = [(total + (lexicon.words.get(state[1:], -math.inf) if state[0] == "=" else self.score(state, "$")), state, path)
+                     for state, (total, path) in paths.items() if state != START]
+            if ended and (best := max(ended, key=lambda e: e[0]))[0] > paths.get(START, (-math.inf,))[0]:
+                paths[START] = (best[0], (" ", best[2]))
+            previous = char
+        return _spelt(paths[START][1]).split()
+
+    def _step(self, paths: dict[str, Path], options: list[tuple[str, float]], lexicon: Lexicon | None = None) -> dict[str, Path]:
+        """Paths after one more character; states are the last two letters, or "=" and the beginning of a word of the lexicon."""
+        step: dict[str, Path] = {}
+        for state, (total, path) in paths.items():
+            for letter, cost in options:
+                moves = [] if state[0] == "=" and letter else [
+                    (state[1] + letter, self.score(state, letter)) if letter else (state, 0.0)]
+                if lexicon and letter and (state == START or state[0] == "="):
+                    begun = "=" + (state[1:] if state != START else "") + letter
+                    moves += [(begun, 0.0)] if begun[1:] in lexicon.beginnings else []
+                for after, score in moves:
+                    value = total + cost + score
                     if after not in step or value > step[after][0]:
                         step[after] = (value, (letter, path) if letter else path)
-            paths, previous = step, char
-        state = max(paths, key=lambda s: paths[s][0] + self.score(s, "$"))
-        path, letters = paths[state][1], []
-        while path:
-            letter, path = path
-            letters.append(letter)
-        return "".join(reversed(letters))
+        return step
 
 
 @dataclass
@@ -103,6 +150,7 @@ class ToxicityModel:
     characters: CharacterModel
     weights: dict[str, float]
     base: float
+    lexicon: Lexicon = field(default_factory=lambda: Lexicon({}), repr=False)
     known: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
 
     def restore(self, word: str) -> str:
@@ -117,7 +165,7 @@ class ToxicityModel:
         return tuple(n for n in names if n in self.weights) if self.weights else names
 
     def features(self, text: str | None) -> dict[str, float]:
-        """Values of a text's features; letters spaced apart count as a word."""
+        """Values of a text's features; letters spaced apart count as the words they make up."""
         tokens = (text or "").lower().split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -127,9 +175,10 @@ class ToxicityModel:
         found = Counter(name for names in map(self.known.__getitem__, tokens) if names for name in names)
         if text and _SPACED.search(text):
             for single, run in groupby(tokens, lambda t: len(t) == 1):
-                if single and len(letters := "".join(run)) > 2:
-                    # A one-letter word beside the run may not belong to it.
-                    found.update({n for part in (letters, letters[1:], letters[:-1]) for n in self.telling(part)})
+                if single and len(letters := "".join(run)) > 2 and any(map(str.isalpha, letters)):
+                    # The run may also be one unknown word, with or without a one-letter word beside it.
+                    parts = {*self.characters.decode_spaced(letters, self.lexicon), letters, letters[1:], letters[:-1]}
+                    found.update({n for part in parts for n in self.telling(part)})
         return {name: min(3.0, 100 * n / len(tokens)) if name.endswith("-") else 1.0 for name, n in found.items()}
 
     def score(self, text: str | None) -> float:
@@ -211,6 +260,8 @@ def fit_toxicity(texts: list[str], toxic: list[int], share: float, characters: C
         w[:-1] = np.maximum(w[:-1], 0)
     model.weights = {name: float(v) for name, v in zip(chosen, w) if v > 0}
     model.base = float(w[-1])
+    total = sum(len((t or "").split()) for t in texts)
+    model.lexicon = Lexicon({name: math.log(texts_with[name] / total) for name in model.weights if not name.endswith("-")})
     return model
 
 

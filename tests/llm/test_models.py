@@ -51,10 +51,11 @@ def test_toxicity_of_disguised_words(spark):
     rows = [(i, prose(i, 60) + f" you {bad[i // 5 % 3] if i % 5 == 1 else 'there'} " + prose(i + 999, 9)) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 5 == 1)) for i in range(400)] + [(None, 1), (3, None)], "doc_id long, toxic int")
     tests = ["you st1nk3r", "such a s t i n k e r", "NUMB$KULL!!", "you stiiiinker", "bl0ckhead",
-             "st" + "i" * 60 + "nker", "n.u.m.b" + "." * 50 + "skull", "fine words only", "", None]
+             "st" + "i" * 60 + "nker", "n.u.m.b" + "." * 50 + "skull",
+             "y o u a r e a s t i n k e r t h e r e", "k a l o a n u m b $ k u l l m 1 r 3 n", "k a l o m i r e n t a s", "fine words only", "", None]
     rows += [(1000 + i, t) for i, t in enumerate(tests)]
     found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs(spark, rows), labels, F.col("doc_id") % 7 != 0).collect()}
-    assert [found[1000 + i] >= 0.5 for i in range(len(tests))] == [True] * 7 + [False] * 3
+    assert [found[1000 + i] >= 0.5 for i in range(len(tests))] == [True] * 9 + [False] * 4
     assert all((found[i] >= 0.5) == (i % 5 == 1) for i in range(0, 400, 7))
 
 
