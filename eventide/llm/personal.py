@@ -21,13 +21,27 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{20,}+",
+    # "=" only ends a value, so that a name before it stays outside.
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+={0,2}+",
 }
 # What a text must contain for a pattern to match at all.
-NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "secret": r"[A-Za-z0-9_/+=-]{20}"}
+NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "secret": r"[A-Za-z0-9_/+-]{20}"}
+# The same data in other spellings: "name (at) host (dot) org", IPv6, cards with other separators, phone numbers without "+".
+AT, DOT, GROUP = r"\s?[\[(]\s?(?i:at)\s?[\])]\s?", r"(?:\.|\s?[\[(]\s?(?i:dot)\s?[\])]\s?)", "[0-9A-Fa-f]{1,4}"
+WIDER = {
+    "email": rf"(?<!{LOCAL}){LOCAL}++{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++",
+    "ip": rf"(?<![\w:])(?=[A-Fa-f:]*+[0-9])(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}})(?![\w:])",
+    "card": r"(?<![0-9])[0-9]{4}(?:(?:[./_\t]|[\x20-]{2,3})[0-9]{4}){3}(?![0-9])",
+    # An area code in brackets or after a 0, or three groups; no dates.
+    "phone": (r"(?<![\w+./-])(?<![0-9]\x20)(?![0-3]?[0-9][./-][0-3]?[0-9][./-][0-9]{4})"
+              r"(?:\([0-9]{2,5}\)[\x20.-]?|0[0-9]{1,4}[\x20./-]?|[0-9]{3}[.-](?=[0-9]{3}[.-][0-9]{4}))"
+              r"[0-9]{2,8}(?:[\x20.-][0-9]{2,8}){0,4}(?!\w|[.-][0-9])"),
+}
+WIDER_NEEDS = {"email": AT, "ip": r"[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:", "card": r"[0-9]{4}[./_\t\x20-]{1,3}[0-9]{4}",
+               "phone": r"\([0-9]{2,5}\)|0[0-9]|[0-9]{3}[.-][0-9]{3}"}
 ASSIGNED = r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|auth)[\"']?\s*[:=]\s*[\"']?$"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-SPAN = "array<struct<kind:string,start:int,end:int,checked:boolean,features:int>>"
+SPAN = "array<struct<kind:string,start:int,end:int,plain:boolean,checked:boolean,features:int>>"
 STEP = 256
 
 
@@ -44,10 +58,10 @@ def _ends(sizes: Column) -> Column:
     return let(sizes, lambda s: F.when(F.size(s) == 0, F.array().cast("array<int>")).otherwise(by_step(s)))
 
 
-def _checked(kind: str, value: Column, before: Column) -> Column:
+def _checked(kind: str, plain: bool, value: Column, before: Column) -> Column:
     """Whether a match passes its kind's own check; a secret's is the name it is assigned to."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    return {"email": F.lit(True), "ip": value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"),
+    return {"email": F.lit(True), "ip": value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$") if plain else F.lit(True),
             "card": F.length(digits).between(12, 19) & F.coalesce(F.call_function("luhn_check", digits), F.lit(False)),
             "phone": F.length(digits).between(9, 15), "secret": before.rlike(ASSIGNED)}[kind]
 
@@ -65,29 +79,30 @@ def _features(value: Column, before: Column, after: Column) -> Column:
     return reduce(lambda a, b: a + b, [F.when(b, 1 << i).otherwise(0) for i, b in enumerate(bits)])
 
 
-def _proposed(text: Column, kind: str) -> Column:
-    """All matches of a kind with their places, check and features."""
-    pattern = PATTERNS[kind]
+def _proposed(text: Column, kind: str, plain: bool = True) -> Column:
+    """All matches of a kind, in its ``plain`` spelling or the wider ones, with their places, check and features."""
+    pattern, needs = (PATTERNS[kind], NEEDS[kind]) if plain else (WIDER[kind], WIDER_NEEDS[kind])
 
     def spans(found: Column, gaps: Column) -> Column:
         ends = _ends(F.transform(found, lambda m, i: F.length(m) + F.length(gaps[i])))
 
         def span(m: Column, i: Column, end: Column) -> Column:
             before, after = F.right(gaps[i], F.lit(24)), F.left(gaps[i + 1], F.lit(1))
-            return F.struct(F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"),
-                            _checked(kind, m, before).alias("checked"), _features(m, before, after).alias("features"))
+            return F.struct(F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), F.lit(plain).alias("plain"),
+                            _checked(kind, plain, m, before).alias("checked"), _features(m, before, after).alias("features"))
 
         return let(ends, lambda e: F.transform(found, lambda m, i: span(m, i, e[i])))
 
     matches = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                   lambda found: let(F.split(text, pattern, -1), lambda gaps: spans(found, gaps)))
-    return F.when(text.rlike(NEEDS[kind]), matches.cast(SPAN)).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(needs), matches.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def candidates(text: str | Column = "text") -> Column:
     """Overlapping candidate spans of every kind; offsets count code points and ends are exclusive."""
     body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.when(body.rlike("[0-9@]"), F.concat(*[_proposed(body, kind) for kind in KINDS])).otherwise(F.array().cast(SPAN))
+    found = [*[_proposed(body, kind) for kind in KINDS], *[_proposed(body, kind, plain=False) for kind in WIDER]]
+    return F.when(body.rlike(rf"[0-9@]|{AT}"), F.concat(*found)).otherwise(F.array().cast(SPAN))
 
 
 def boost(patterns: dict[tuple[str, int], tuple[int, int]], rounds: int = 30, rate: float = 0.3) -> list[tuple]:
@@ -158,8 +173,9 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; a null text counts as empty. Returns one
     row per input row: ``doc_id``, ``base`` (e-mail and IP addresses, card and
-    phone numbers that pass their own checks) and ``spans``, which adds what
-    the trees choose from the other candidates. Both are arrays of ``kind,
+    phone numbers in plain spelling that pass their own checks) and ``spans``,
+    which adds secrets, other spellings that pass, and what the trees choose
+    from the other candidates; phone numbers without "+" are left to the trees. Both are arrays of ``kind,
     start, end`` by start and then in the order of ``KINDS``; offsets count
     code points and ends are exclusive. An added span never overlaps a base one.
 
@@ -177,9 +193,10 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
                                s["end"].alias("end"))
     plain = lambda spans: F.transform(F.array_sort(F.transform(spans, place)), lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["order"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    base = F.filter("found", lambda s: s["checked"] & (s["kind"] != "secret"))
-    more = F.filter("found", lambda s: (~s["checked"] | (s["kind"] == "secret")) & (
-        s["checked"] | F.array_contains(picked, F.concat_ws(":", s["kind"], s["features"].cast("string")))))
+    is_base = lambda s: s["checked"] & s["plain"] & (s["kind"] != "secret")
+    base = F.filter("found", is_base)
+    more = F.filter("found", lambda s: ~is_base(s) & (
+        s["checked"] & (s["kind"] != "phone") | F.array_contains(picked, F.concat_ws(":", s["kind"], s["features"].cast("string")))))
     apart = F.filter("more", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return (proposed.withColumn("base", base).withColumn("more", more)
             .select("doc_id", plain(F.col("base")).alias("base"), plain(F.concat("base", apart)).alias("spans")))

@@ -120,3 +120,16 @@ def test_personal_data_spans(spark):
     assert [s["kind"] for s in found[104]["spans"]] == ["secret"]
     clean = {r["doc_id"]: r["text"] for r in personal.without_personal_data(docs(spark, rows)).collect()}
     assert clean[104] == 'token = "[SECRET]" end' and clean[101].startswith("[IP].[IP] and ") and clean[0] is None
+
+
+def test_personal_data_in_other_spellings(spark):
+    # All addresses, numbers and keys are invented.
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    texts = {"call (017) 555-7713 now": "call [PHONE] now", "or 017 555 7713.": "or [PHONE].", "555-010-7713": "[PHONE]",
+             f"token={key} end": "token=[SECRET] end", f"API_KEY={key}": "API_KEY=[SECRET]", f"secret={key}==;": "secret=[SECRET];",
+             "jo.doe (at) host (dot) example": "[EMAIL]", "jo[at]host.example, hi": "[EMAIL], hi", "from fe80::1 to 2001:db8:0:0:0:0:0:1": "from [IP] to [IP]",
+             "4111.1111.1111.1111": "[CARD]", "on 01.02.2024 10.30 at 12:30:45": "on 01.02.2024 10.30 at 12:30:45", "std::ab (at) 5 pm": "std::ab (at) 5 pm"}
+    rows = list(enumerate(texts))
+    clean = {r["doc_id"]: r["text"] for r in personal.without_personal_data(docs(spark, rows)).collect()}
+    assert [clean[i] for i, _ in rows] == list(texts.values())
+    assert all(not r["base"] for r in personal.find_personal_data(docs(spark, rows)).collect())
