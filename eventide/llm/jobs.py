@@ -75,8 +75,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SentencePiece ids of all documents."""
-    return pieces.encode_documents(_table(spark, base_dir, "documents"))
+    """SentencePiece ids of all documents, and a checksum of the text decoded from them."""
+    back = pieces.decode_documents(pieces.encode_documents(_table(spark, base_dir, "documents")))
+    return back.select("doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
 
 JOBS = {f.__name__: f for f in (

@@ -167,14 +167,19 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, common_word
             .union(found.where(F.size("others") > 0).join(others, "row").select("doc_id", whole.alias("ids"))))
 
 
+def decoded(pieces: DataFrame, ids: str | Column = "ids") -> Column:
+    """Text of piece ids: each id is looked up in the vocabulary and their bytes are put together in order; unknown ids give nothing.
+
+    The vocabulary, whose size is fixed by the model, is a constant of the expression, so that no ids are moved.
+    """
+    spelling = {r["id"]: r["bytes"] for r in pieces.select("id", "bytes").collect()}
+    table = F.split(F.lit(",".join(spelling.get(i, "") for i in range(max(spelling) + 1))), ",")
+    parts = F.transform(F.col(ids) if isinstance(ids, str) else ids, lambda i: F.get(table, i))
+    # The mark before the first word stands for no space of the text.
+    return let(F.decode(F.unhex(F.array_join(parts, "")), "UTF-8"), lambda text: text.substr(F.lit(2), F.length(text)))
+
+
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Texts from ``doc_id, ids``: ids are joined to their bytes and put together in order; unknown ids give nothing."""
+    """``encoded``, which has ``doc_id`` and ``ids``, with the ``text`` that the ids spell."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = piece_table(encoded.sparkSession, model_file).select("id", "bytes")
-    rows = encoded.select("doc_id", F.monotonically_increasing_id().alias("row"), "ids")
-    spelt = (rows.select("doc_id", "row", F.posexplode_outer("ids").alias("at", "id"))
-             .join(F.broadcast(pieces), "id", "left").groupBy("doc_id", "row")
-             .agg(F.sort_array(F.collect_list(F.struct("at", "bytes"))).alias("parts")))
-    text = F.decode(F.unhex(F.array_join(F.transform("parts", lambda p: p["bytes"]), "")), "UTF-8")
-    # The mark before the first word stands for no space of the text.
-    return spelt.select("doc_id", text.substr(F.lit(2), F.length(text)).alias("text"))
+    return encoded.select("doc_id", "ids", decoded(piece_table(encoded.sparkSession, model_file)).alias("text"))

@@ -64,6 +64,17 @@ def test_piece_ids_equal_the_library_and_decode(spark, common_words):
     assert back == {i: (t or "").replace("▁", " ") for i, t in enumerate(TEXTS)}
 
 
+@needs_vocabulary
+def test_piece_job_decodes_every_text(spark, workdir):
+    import hashlib
+
+    from eventide.llm.jobs import piece_ids
+
+    docs(spark, list(enumerate(TEXTS))).write.parquet(f"{workdir}/documents.parquet")
+    found = {r["doc_id"]: r["text_sha256"] for r in piece_ids(spark, workdir).collect()}
+    assert found == {i: hashlib.sha256((t or "").replace("▁", " ").encode()).hexdigest() for i, t in enumerate(TEXTS)}
+
+
 class Memory:
     """Reads bytes in place, as an open file of a remote store does."""
 
