@@ -21,8 +21,8 @@ from eventide.streaming.counts import (
 from eventide.plans.routing import CONTROL_ROUTING_SQL
 from eventide.plans.sensors import RUNNING_TOP_N_SQL, SUSTAINED_RISE_ALERT_SQL
 from eventide.streaming.keyed import (
-    control_routing_stream, event_time_deadline_stream, first_seen_stream, jump_alert_stream, running_top_n_stream,
-    sustained_rise_alert_stream,
+    control_routing_stream, event_time_deadline_stream, first_seen_stream, jump_alert_stream, late_rise_readings,
+    running_top_n_stream, sustained_rise_alert_stream,
 )
 from eventide.streaming.lateness import (
     late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream, sensor_window_counts_stream,
@@ -31,7 +31,7 @@ from eventide.streaming.reconcile import payment_reconciliation_stream
 from eventide.streaming.runner import run_until_done
 
 # Stream jobs and helpers that callers reach through this module.
-__all__ = ["JOBS", "aggregate_udf_stream", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL"]
+__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """
 SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc

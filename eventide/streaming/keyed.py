@@ -97,6 +97,16 @@ def jump_alert_stream(spark: SparkSession, base: str, work_dir: str | None = Non
 
 # ---------------------------------------------------------------- event-time timers
 
+def _timed(readings: DataFrame, lateness: str) -> DataFrame:
+    """Readings under a watermark that drops none of them.
+
+    Each reading comes with a null ``t``, which is never late, and its time
+    once more on a row of its own, which only moves the watermark.
+    """
+    times = F.array(F.lit(None).cast("timestamp"), F.timestamp_millis("ts"))
+    return readings.withColumn("t", F.explode(times)).withWatermark("t", lateness)
+
+
 def deadline_schema() -> T.StructType:
     return T.StructType([T.StructField("id", T.StringType()), T.StructField("fire_at", T.LongType())])
 
@@ -111,7 +121,7 @@ def _deadline_timers(delay: int):
         then arm the event-time timeout at the earliest one left."""
         pending = set(state.get[0]) if state.exists else set()
         for b in batches:
-            pending.update(int(x) + delay for x in b["ts"].tolist())
+            pending.update(int(x) + delay for x in b["ts"][b["t"].isna()].tolist())
         watermark = state.getCurrentWatermarkMs()
         due = sorted(p for p in pending if p <= watermark)
         rest = sorted(p for p in pending if p > watermark)
@@ -133,12 +143,11 @@ def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | N
     a deadline fires once the watermark (largest time seen minus ``lateness``)
     passes it, and equal deadlines fire once. When the input ends, the
     deadlines still pending are read from the checkpointed state and fire too.
-    Readings later than ``lateness`` are dropped by the watermark.
+    The deadline of a reading later than ``lateness`` has passed and fires at once.
     """
     work = work_dir or run_dir(spark, "deadlines")
     src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("id", "ts")
-    src = src.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", lateness)
-    fired = src.groupBy("id").applyInPandasWithState(
+    fired = _timed(src, lateness).groupBy("id").applyInPandasWithState(
         _deadline_timers(delay), deadline_schema(), _deadline_state_schema(), "append",
         GroupStateTimeout.EventTimeTimeout)
     q = (fired.writeStream.format("parquet").option("path", f"{work}/out")
@@ -147,7 +156,8 @@ def event_time_deadline_stream(spark: SparkSession, base: str, work_dir: str | N
     out = spark.read.schema(deadline_schema()).parquet(f"{work}/out")
     pending = (spark.read.format("statestore").load(f"{work}/checkpoint")
                .select(F.col("key.id").alias("id"), F.explode("value.groupState.pending").alias("fire_at")))
-    return out.unionByName(pending)
+    # A late reading may share its deadline with one that has fired before.
+    return out.unionByName(pending).distinct()
 
 
 # ---------------------------------------------------------------- running top-n
@@ -227,13 +237,20 @@ def rise_alert_schema() -> T.StructType:
                          T.StructField("armed_seq", T.LongType())])
 
 
+def _rise_output_schema() -> T.StructType:
+    """Alerts, and readings that came too late for the machine in columns of their own."""
+    return T.StructType([*rise_alert_schema(), T.StructField("late_seq", T.LongType()), T.StructField("late_ts", T.LongType()),
+                         T.StructField("late_vc", T.IntegerType())])
+
+
 def _rise_state_schema() -> T.StructType:
     """Buffered readings as three parallel arrays, then the machine's state."""
     return T.StructType([T.StructField("buf_ts", T.ArrayType(T.LongType())),
                          T.StructField("buf_seq", T.ArrayType(T.LongType())),
                          T.StructField("buf_vc", T.ArrayType(T.IntegerType())),
                          T.StructField("last_vc", T.IntegerType()),
-                         T.StructField("deadline", T.LongType()), T.StructField("armed", T.LongType())])
+                         T.StructField("deadline", T.LongType()), T.StructField("armed", T.LongType()),
+                         T.StructField("done", T.LongType())])
 
 
 def _rise_step(rows, last, deadline, armed, delay, alerts):
@@ -253,19 +270,25 @@ def _rise_step(rows, last, deadline, armed, delay, alerts):
 
 def _rise_alerts(delay: int):
     def alerts_fn(key, batches: Iterator[pd.DataFrame], state):
-        """Per sensor: buffer readings until the watermark fixes their order, then run the machine."""
+        """Per sensor: buffer readings until the watermark fixes their order, then run the machine.
+
+        Readings from before the time up to which it has run are passed on as late.
+        """
         if state.exists:
-            buf_ts, buf_seq, buf_vc, last, deadline, armed = state.get
+            buf_ts, buf_seq, buf_vc, last, deadline, armed, done = state.get
             buffer = [(int(t), int(q), int(v)) for t, q, v in zip(buf_ts, buf_seq, buf_vc)]
             last = None if last is None or pd.isna(last) else int(last)
             deadline = None if deadline is None or pd.isna(deadline) else int(deadline)
             armed = None if armed is None or pd.isna(armed) else int(armed)
         else:
-            buffer, last, deadline, armed = [], None, None, None
+            buffer, last, deadline, armed, done = [], None, None, None, -1
+        arrived: list[tuple] = []
         for b in batches:
-            b = b[b["vc"].notna()]
-            buffer.extend(zip(b["ts"].astype("int64").tolist(), b["seq"].astype("int64").tolist(),
+            b = b[b["vc"].notna() & b["t"].isna()]
+            arrived.extend(zip(b["ts"].astype("int64").tolist(), b["seq"].astype("int64").tolist(),
                               b["vc"].astype("int64").tolist()))
+        late = [r for r in arrived if r[0] <= done]
+        buffer.extend(r for r in arrived if r[0] > done)
         watermark = state.getCurrentWatermarkMs()
         buffer.sort()
         ready = [r for r in buffer if r[0] <= watermark]
@@ -278,11 +301,13 @@ def _rise_alerts(delay: int):
         waits = [x for x in ([buffer[0][0]] if buffer else []) + ([deadline] if deadline is not None else [])]
         if waits or last is not None:
             state.update(([r[0] for r in buffer], [r[1] for r in buffer], [r[2] for r in buffer], last, deadline,
-                          armed))
+                          armed, watermark or -1))
             if waits:
                 state.setTimeoutTimestamp(min(waits))
-        yield pd.DataFrame({"id": [key[0]] * len(out), "alert_at": pd.Series([a for a, _ in out], dtype="int64"),
-                            "armed_seq": pd.Series([s for _, s in out], dtype="int64")})
+        rows = [(a, s, None, None, None) for a, s in out] + [(None, None, s, t, v) for t, s, v in late]
+        found = pd.DataFrame(rows, columns=["alert_at", "armed_seq", "late_seq", "late_ts", "late_vc"], dtype="Int64")
+        found.insert(0, "id", key[0])
+        yield found.astype({"late_vc": "Int32"})
     return alerts_fn
 
 
@@ -308,6 +333,12 @@ def _finish_rise(delay: int):
     return finish
 
 
+def late_rise_readings(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Second output of ``sustained_rise_alert_stream``: readings that came after their place in the order was passed."""
+    return (spark.read.schema(_rise_output_schema()).parquet(f"{work_dir}/out").where("late_seq is not null")
+            .selectExpr("late_seq as seq", "id", "late_ts as ts", "late_vc as vc"))
+
+
 def sustained_rise_alert_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                                 max_files_per_trigger: int | None = None, delay: int = 5000,
                                 lateness: str = "2 hours") -> DataFrame:
@@ -317,17 +348,17 @@ def sustained_rise_alert_stream(spark: SparkSession, base: str, work_dir: str |
     ``lateness``) fixes their (ts, seq) order; then they run through the rise
     machine, and an armed deadline fires once the watermark passes it. When
     the input ends, each sensor's remaining buffer and pending deadline are
-    finished from the checkpointed state.
+    finished from the checkpointed state. Readings too late for their place in
+    the order are kept under ``work_dir``; ``late_rise_readings`` returns them.
     """
     work = work_dir or run_dir(spark, "rise-stream")
     src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).select("seq", "id", "ts", "vc")
-    src = src.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", lateness)
-    alerts = src.groupBy("id").applyInPandasWithState(
-        _rise_alerts(delay), rise_alert_schema(), _rise_state_schema(), "append", GroupStateTimeout.EventTimeTimeout)
+    alerts = _timed(src, lateness).groupBy("id").applyInPandasWithState(
+        _rise_alerts(delay), _rise_output_schema(), _rise_state_schema(), "append", GroupStateTimeout.EventTimeTimeout)
     q = (alerts.writeStream.format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run_until_done(q)
-    fired = spark.read.schema(rise_alert_schema()).parquet(f"{work}/out")
+    fired = spark.read.schema(rise_alert_schema()).parquet(f"{work}/out").where("alert_at is not null")
     saved = spark.read.format("statestore").load(f"{work}/checkpoint").select(
         F.col("key.id").alias("id"), "value.groupState.*")
     buffered = saved.select(

@@ -139,6 +139,21 @@ def test_event_time_timers_fire_once_and_flush_at_end(spark, data_root, workdir)
     assert oracle.diff(out, S.EVENT_TIME_DEADLINE_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
 
 
+def test_timer_streams_keep_readings_three_hours_late(spark, workdir):
+    hour = 3_600_000
+    folder = f"{workdir}/in/sensor_readings.parquet"
+    os.makedirs(folder)
+    for n, ts in enumerate([10 * hour, 10 * hour + 1000, 10 * hour + 2000, 7 * hour, 10 * hour + 3000]):
+        row = spark.createDataFrame([(n, "s", ts, n + 1)], "seq long, id string, ts long, vc int").toPandas()
+        row.astype({"vc": "int32"}).to_parquet(f"{folder}/{n}.parquet")
+        os.utime(f"{folder}/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    fired = S.event_time_deadline_stream(spark, f"{workdir}/in", f"{workdir}/deadlines", max_files_per_trigger=1)
+    assert sorted(r["fire_at"] for r in fired.collect()) == [7 * hour + 5000, *(10 * hour + 5000 + 1000 * i for i in range(4))]
+    alerts = S.sustained_rise_alert_stream(spark, f"{workdir}/in", f"{workdir}/rise", max_files_per_trigger=1)
+    assert [tuple(r) for r in alerts.collect()] == [("s", 10 * hour + 5000, 0)]
+    assert [tuple(r) for r in S.late_rise_readings(spark, f"{workdir}/rise").collect()] == [(3, "s", 7 * hour, 4)]
+
+
 def test_late_windows_stream_matches_batch(spark, data_root, workdir):
     inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
     land(data_root, "sensor_readings", inp, 6, upto=3)
