@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.skew import look_up
 from eventide.llm.store import saved
 from eventide.session import run_dir
 
@@ -33,7 +34,7 @@ def _store(uri: str):
     return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
     """One gzip member with a response record, or a revisit record that leaves the payload out."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -117,9 +118,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(place) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
             with package.open(RECORDS, "w", force_zip64=True) as records:
                 while first is not None:
-                    for page, url, html, refers in zip(*(first[c].astype(object) for c in ("page_id", "url", "html", "refers_to"))):
-                        record = warc_record(None if pd.isna(page) else int(page), url, (html or "").encode(),
-                                             None if pd.isna(refers) else int(refers))
+                    for page, url, html, refers in zip(*(first[c] for c in ("page_id", "url", "html", "refers_to"))):
+                        record = warc_record(page, url, (html or "").encode(), refers)
                         records.write(record)
                         index.append(f"{at} {len(record)}\n")
                         at += len(record)
@@ -127,7 +127,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             package.writestr(INDEX, "".join(index))
         yield pd.DataFrame({"path": [path]})
 
-    return pages.select("page_id", "url", "html", "refers_to").mapInPandas(write, "path string")
+    # A column of numbers with nulls reaches pandas as floats, which cannot hold every id, so ids travel as text.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to")]
+    return pages.select("url", "html", *ids).mapInPandas(write, "path string")
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
@@ -160,8 +162,9 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     data = file.read_at(int(sum(sizes)), int(offset))
                 ends = sizes.cumsum().tolist()
                 found = [parse_record(data[a:b]) for a, b in zip([0, *ends], ends)]
-                out = pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-                yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+                names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+                kinds = ["Int64", "int64", object, object, "Int64"]
+                yield pd.DataFrame({name: pd.array(column, kind) for name, kind, column in zip(names, kinds, zip(*found))})
 
     return (paths.mapInPandas(ranges, "path string, offset long, sizes array<long>").repartition("path", "offset")
             .mapInPandas(records, PAGE_RECORDS))
@@ -180,6 +183,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None, least_bytes: int
     body = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("digest"), F.octet_length(body).alias("size"))
     shared = (rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "holder"))
+              .where("n > 1").select("digest", "holder", "n"))
     refers = F.when(F.col("page_id") < F.col("holder"), F.col("holder"))
-    return read_archives(saved(write_archives(rows.join(shared, "digest", "left").withColumn("refers_to", refers), folder), "archive-list"))
+    rows = look_up(rows, saved(shared, "shared-payloads"), "digest", "n", "left").withColumn("refers_to", refers)
+    return read_archives(saved(write_archives(rows, folder), "archive-list"))

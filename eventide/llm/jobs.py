@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import archives, language, lines, packing, personal, pieces, quality, search, simhash, toxicity
+from eventide.session import ship_package
 
 
 def held_out() -> Column:
@@ -14,6 +15,7 @@ def held_out() -> Column:
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

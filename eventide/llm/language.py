@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")  # also holds signs such as ½ and Ⅷ, which are no letters
 SLOTS = 1 << 16
 CHAIN = 128  # words in one chain at most
 BLOCK = 1 << 19  # characters labelled at a time
@@ -21,6 +21,16 @@ UNKNOWN = "und"
 FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _words(text: str) -> list[str]:
+    """Lower-case runs of letters."""
+    found = WORD.findall(text.lower())
+    return found if text.isascii() else [part for word in found for part in ([word] if word.isalpha() else _letters(word))]
+
+
+def _letters(word: str) -> list[str]:
+    return "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of lower-case words in one array, and how many each word has.
 
@@ -101,7 +111,7 @@ class LanguageModel:
         """Language and its share of each text's words; ``und`` and 0 without any letter."""
         shares, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         for rows, parts in _blocks(texts):
-            split = [WORD.findall(part.lower()) for part in parts]
+            split = [_words(part) for part in parts]
             sizes = np.fromiter(map(len, split), np.int64, len(split))
             if not sizes.any():
                 continue
@@ -138,7 +148,7 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
 def fit_field(texts: list[str], langs: list[str], rounds: int = 30, rate: float = 0.5, decay: float = 1e-3) -> LanguageModel:
     """Fit weights and transitions by the field's gradient; each word of a text carries the text's language."""
     languages = sorted(set(langs))
-    split = [WORD.findall(t.lower()) for t in texts]
+    split = [_words(t) for t in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
     codes, words = pd.factorize(np.array([w for s in split for w in s], dtype=object))
     truth = np.repeat([languages.index(x) for x in langs], sizes)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.skew import look_up
 from eventide.llm.store import saved
 
 SHINGLE = 7  # characters
@@ -99,6 +100,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     A bucket crowded within the batch sends on only its first members; the
     others are linked here, so that a very common passage stays small in the shuffle.
+    Rows with ``a`` and ``b`` equal are members, the others are links. (A null
+    would turn the column into floats, which cannot hold a line's hash.)
     """
     for batch in batches:
         lines: dict[int, str] = {}
@@ -114,19 +117,19 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = np.arange(len(ids))
         rank = place - np.maximum.accumulate(np.where(np.r_[True, buckets[1:] != buckets[:-1]], place, 0))
         sent = rank < 2 * PREVIOUS
-        yield pd.DataFrame({"bucket": buckets[sent], "a": ids[sent], "b": pd.array([None] * int(sent.sum()), "Int64")})
+        yield pd.DataFrame({"bucket": buckets[sent], "a": ids[sent], "b": ids[sent]})
         if not sent.all():
             crowded = np.isin(buckets, buckets[~sent])
             linked = _neighbours(buckets[crowded], ids[crowded])
-            yield pd.DataFrame({"bucket": linked["a"] ^ linked["b"], "a": linked["a"], "b": linked["b"].astype("Int64")})
+            yield pd.DataFrame({"bucket": linked["a"] ^ linked["b"], "a": linked["a"], "b": linked["b"]})
 
 
 def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn sorted band rows into candidate pairs, holding a few rows of the bucket that is open."""
     bucket = line = np.empty(0, np.int64)
     for batch in batches:
-        done = batch["b"].notna().to_numpy()
-        yield batch.loc[done, ["a", "b"]].astype("int64").assign(crowded=True)
+        done = (batch["a"] != batch["b"]).to_numpy()
+        yield batch.loc[done, ["a", "b"]].assign(crowded=True)
         bucket = np.concatenate([bucket, batch["bucket"].to_numpy()[~done]])
         line = np.concatenate([line, batch["a"].to_numpy()[~done]])
         yield _neighbours(bucket, line)
@@ -229,8 +232,8 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rooted = firsts.join(roots, firsts["line"] == roots["node"], "left").select(
         "line", F.coalesce("root", "line").alias("root"), "first", "copies", F.col("root").isNotNull().alias("linked"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"), F.sum("copies").alias("size")).where("size > 1")
-    groups = rooted.join(heads, "root").select("line", "head")
-    return (lines.join(groups, "line", "left").select(
+    groups = rooted.join(heads, "root").select("line", "head", "copies")
+    return (look_up(lines, saved(groups, "line-groups"), "line", "copies", "left").select(
         "doc_id", "line_no",
         F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("first_doc_id"),
         F.coalesce("head.line_no", "line_no").alias("first_line_no"),
@@ -248,8 +251,17 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     elsewhere = "doc_id is not null and (first_doc_id, first_line_no) != (doc_id, line_no)"
     gone = (line_groups(docs, similarity).where(elsewhere)
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
-    rest = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
+
+    @F.pandas_udf("string")
+    def rest(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        out = []
+        for text, dropped in zip(texts, numbers):
+            dropped = set() if dropped is None else set(dropped.tolist())
+            out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped) if dropped else None)
+        return pd.Series(out, dtype=object)
+
     joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    changed = rest(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(changed)
     return (joined.withColumn("text", text).where(F.col("_gone").isNull() | F.col("text").rlike(r"\S"))
             .select(*[F.col(c) for c in docs.columns]))

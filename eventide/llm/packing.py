@@ -19,6 +19,7 @@ from eventide.llm.store import saved
 END = b"\0\0\0\0"  # id 0 ends every document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+BREAK = "<|endoftext|>"  # in a text, stands for the vocabulary's one special id
 KNOWN_PARTS = 100_000  # words whose ids a worker keeps
 PIECES = "doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -39,18 +40,22 @@ class ByteBPE:
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = array("I", [len(ranks)]).tobytes()
         self.words = _Words(self.ids)
 
     def ids(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def document(self, text: str) -> bytes:
+        return self.special.join(map(self.passage, text.split(BREAK))) + END
+
+    def passage(self, text: str) -> bytes:
         if LOOSE_SPACE.search(text):
-            return self.ids(text) + END
+            return self.ids(text)
         first, *rest = text.split(" ")
         if len(self.words) > KNOWN_PARTS:
             self.words.clear()
-        return self.ids(first) + b"".join(map(self.words.__getitem__, rest)) + END
+        return self.ids(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 class _Words(dict):

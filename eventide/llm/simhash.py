@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.skew import look_up
 from eventide.llm.store import saved
 
 HASH_SEED = 42
@@ -175,11 +176,11 @@ def simhash_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFram
     A row without an id takes its group's id, which is null if no row there has one.
     """
     prints = saved(docs.select("doc_id", fingerprint_column("text", words).alias("fingerprint")), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "different-fingerprints")
     roots = connected_components(close_pairs(classes, radius))
     named = (classes.join(roots, classes["doc_id"] == roots["node"], "left")
-             .select("fingerprint", F.coalesce("root", "doc_id").alias("component_id")))
-    return prints.join(named, "fingerprint").select(
+             .select("fingerprint", F.coalesce("root", "doc_id").alias("component_id"), "copies"))
+    return look_up(prints, saved(named, "fingerprint-groups"), "fingerprint", "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

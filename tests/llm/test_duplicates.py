@@ -121,6 +121,26 @@ def test_crowded_buckets_of_lines_lose_no_link(spark):
     assert {r["doc_id"]: r["first_doc_id"] for r in got} == dict(enumerate(want))
 
 
+def test_near_copies_need_no_second_pass(spark, monkeypatch):
+    rng = random.Random(1)
+    base = prose(3, 60)
+    rows = []
+    for i in range(3000):
+        at = rng.randrange(len(base))
+        rows.append((i, base[:at] + rng.choice("xyzw") + base[at + 1:]))
+    sizes, keep = {}, lines.saved
+
+    def saved(df, name):
+        table = keep(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "saved", saved)
+    found = lines.line_groups(docs(spark, rows))
+    assert found.where("kept").count() == 1 and found.where("first_doc_id = 0").count() == 3000
+    assert sizes["links-between-groups"] == sizes["crowded-members"] == 0
+
+
 def test_repeated_lines_leave_the_texts(spark):
     line = prose(4, 20)
     out = lines.without_repeated_lines(docs(spark, [(1, f"{line}\nfirst of all"), (2, f"second text\n\n{line}"), (3, line), (4, None), (5, "")]))

@@ -36,11 +36,11 @@ def test_forward_backward_matches_enumeration():
 
 def test_language_of_held_out_and_mixed_texts(spark):
     rows = [(i, speech(lang, i), lang) for i in range(300) for lang in [("aa", "bb", "cc")[i % 3]]]
-    rows += [(1000 + i, text) for i, (_, text) in enumerate(ODD)] + [(2000, speech("aa", 1, 30) + " " + speech("bb", 2, 10))]
+    rows += [(1000 + i, text) for i, (_, text) in enumerate(ODD)] + [(1900, "½ ² Ⅷ ³⁄₄")] + [(2000, speech("aa", 1, 30) + " " + speech("bb", 2, 10))]
     found = {r["doc_id"]: r for r in language.identify_languages(docs(spark, rows), F.col("doc_id") % 5 != 0).collect()}
     held = [r for r in rows if r[0] < 300 and r[0] % 5 == 0]
     assert sum(found[i]["lang_pred"] == lang for i, _, lang in held) >= 0.95 * len(held)
-    assert found[1000]["lang_pred"] == found[1002]["lang_pred"] == "und" and found[1000]["score"] == 0
+    assert found[1000]["lang_pred"] == found[1002]["lang_pred"] == found[1900]["lang_pred"] == "und" and found[1000]["score"] == 0
     assert found[2000]["lang_pred"] == "aa" and 0.6 < found[2000]["score"] < 0.9
     assert {r["lang_pred"] for r in language.identify_languages(docs(spark, ODD), F.lit(True)).collect()} == {"und"}
 

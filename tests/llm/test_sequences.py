@@ -14,7 +14,8 @@ from eventide.llm import archives, packing, pieces, search
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_vocabulary = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
-TEXTS = [*[t for _, t in ODD], "Hello  world\n x", "don't  stop   ", "a \n b\n  c \t", "  x 　 y", prose(1, 900), "<|endoftext|> <0x0A> ▁x", "日本語 text"]
+TEXTS = [*[t for _, t in ODD], "Hello  world\n x", "don't  stop   ", "a \n b\n  c \t", "  x 　 y", prose(1, 900), "<|endoftext|> <0x0A> ▁x", "日本語 text",
+         "one  <|endoftext|>two <|endoftext|><|endoftext|> "]
 
 
 @needs_vocabulary
@@ -22,7 +23,6 @@ def test_packing_places_every_id_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     table = docs(spark, list(enumerate(TEXTS)) + [(100 + i, prose(i, 20 + 9 * i)) for i in range(60)])
     ids = {r["doc_id"]: np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0], "<u4") for r in table.collect()}
     got = packing.pack_documents(table, size=256).orderBy("sequence_id", "offset").collect()
@@ -117,6 +117,13 @@ def test_archive_round_trip(spark):
     assert archives.archive_pages(table.limit(0)).count() == 0
 
 
+def test_archives_keep_very_large_ids(spark):
+    big = 10 ** 17 + 1
+    table = spark.createDataFrame([(big + i, "u", "same" if i % 2 else f"own {i}") for i in range(8)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["refers_to"] for r in archives.archive_pages(table).collect()}
+    assert got == {big + i: big + 7 if i in (1, 3, 5) else None for i in range(8)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-900, 900, (700, 12)) * rng.integers(1, 4, (700, 1))
