@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import archives, language, lines, packing, personal, pieces, quality, search, simhash, toxicity
+from eventide.llm import (archives, audit, language, lines, negatives, packing, personal, pieces, quality, search, simhash, toxicity,
+                          vectors)
+from eventide.llm.blocks import usable
 from eventide.session import ship_package
 
 
@@ -19,6 +21,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _steps(per_unit: int) -> Column:
+    """Embeddings as whole numbers of steps."""
+    return F.transform("embedding", lambda x: F.floor(x.cast("double") * per_unit))
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash of three-word shingles, at most two bits apart."""
     return simhash.simhash_groups(_table(spark, base_dir, "documents"), words=3, radius=2)
@@ -50,10 +57,25 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest embeddings, by inner product in steps of 1/1024, of every hundredth one."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = (_table(spark, base_dir, "embeddings").where(usable)
-               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")))
-    return search.nearest_by_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    rows = _table(spark, base_dir, "embeddings").where(usable("embedding")).select("vec_id", _steps(1024).alias("vector"))
+    return search.nearest_by_product(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def hard_negative_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, by inner product in steps of 1/256; each seventh row's label is the next one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, base_dir, "embeddings").where(usable("embedding")).select("vec_id", label.alias("label"), _steps(256).alias("vector"))
+    return negatives.hard_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, and the number of links of each one."""
+    return vectors.linked_vectors(_table(spark, base_dir, "embeddings").withColumnRenamed("embedding", "vector"), cosine=0.9)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,4 +106,5 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 JOBS = {f.__name__: f for f in (
     near_duplicate_documents, document_quality, document_languages, repeated_lines, page_archives,
-    document_toxicity, nearest_vectors, personal_data, packed_sequences, piece_ids)}
+    document_toxicity, nearest_vectors, personal_data, packed_sequences, piece_ids, filter_interactions, hard_negative_vectors,
+    near_duplicate_vectors)}

@@ -37,11 +37,11 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return seven[np.arange(counts.sum()) + np.repeat((SHINGLE - 1) * np.arange(len(lines)), counts)], counts
 
 
-def _runs(lines: list[str]) -> Iterator[slice]:
-    """Cut a list of lines so that each part has about ``CHUNK`` characters."""
-    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
+def _runs(sizes: list[int]) -> Iterator[slice]:
+    """Cut a list of texts with the given lengths so that each part has about ``CHUNK`` characters."""
+    ends = np.cumsum(np.array(sizes, np.int64))
     first = 0
-    while first < len(lines):
+    while first < len(sizes):
         base = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, base + CHUNK, "right")))
         yield slice(first, last)
@@ -51,7 +51,7 @@ def _runs(lines: list[str]) -> Iterator[slice]:
 def band_keys(lines: list[str]) -> np.ndarray:
     """MinHash band keys, one row of ``BANDS`` per line."""
     out = np.empty((len(lines), BANDS), np.uint64)
-    for part in _runs(lines):
+    for part in _runs([*map(len, lines)]):
         hashes, counts = _shingles(lines[part])
         hashes, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
         for band in range(BANDS):
@@ -66,7 +66,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
 def jaccard(a: list[str], b: list[str]) -> list[float]:
     """Similarity of the shingle sets of each pair of lines."""
     out = []
-    for part in _runs([x + y for x, y in zip(a, b)]):
+    for part in _runs([len(x) + len(y) for x, y in zip(a, b)]):
         names = list(dict.fromkeys(a[part] + b[part]))
         hashes, counts = _shingles(names)
         ends = np.cumsum(counts).tolist()
@@ -142,12 +142,27 @@ def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _shingle_sets(lines: pd.Series) -> pd.Series:
     """The different shingle hashes of each line."""
     out = []
-    for part in _runs(lines.tolist()):
+    for part in _runs(lines.str.len().tolist()):
         hashes, counts = _shingles(lines.iloc[part].tolist())
         out += [np.unique(h).view(np.int64) for h in np.split(hashes, np.cumsum(counts)[:-1])]
     return pd.Series(out, dtype=object)
 
 
+def _bitmaps(lines: pd.Series) -> pd.DataFrame:
+    """Number of different shingles of each line, and a bitmap in which each of them sets one of 256 bits."""
+    sizes, maps = np.empty(len(lines), np.int64), np.zeros((len(lines), 256), bool)
+    for part in _runs(lines.str.len().tolist()):
+        hashes, counts = _shingles(lines.iloc[part].tolist())
+        row = np.repeat(np.arange(part.start, part.stop), counts)
+        maps[row, (hashes >> np.uint64(56)).astype(np.int64)] = True
+        order = np.lexsort((hashes, row))
+        row, hashes = row[order], hashes[order]
+        new = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])]
+        sizes[part] = np.bincount(row[new] - part.start, minlength=part.stop - part.start)
+    bits = np.packbits(maps, axis=1).view(np.int64)
+    return pd.DataFrame({"size": sizes, **{f"m{i}": bits[:, i] for i in range(4)}})
+
+
 def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Candidate pairs that crowded buckets did not compare and that may join two groups.
 
@@ -190,7 +205,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Two lines are linked when their sets of seven-character shingles have a
     Jaccard similarity of at least ``similarity``, checked on the texts of the
-    pairs that MinHash bands propose. A bucket of many lines compares each with
+    pairs that MinHash bands propose and whose bitmaps of shingles allow it. A bucket of many lines compares each with
     a few others; where that leaves several groups in one bucket, their lines are
     matched again by their rarest shingles, so that no link is lost to crowding.
     A line is known by its 64-bit hash.
@@ -217,12 +232,20 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
              .where("xxhash64(words) = line").dropDuplicates(["line"]))
     texts = saved(texts, "line-texts")
 
+    bitmap = F.pandas_udf(_bitmaps, "size long, m0 long, m1 long, m2 long, m3 long")
+    maps = saved(texts.select("line", bitmap("words").alias("map")), "line-bitmaps")
+    # A bit that only one of two maps has stands for at least one shingle that only one of the lines has.
+    apart = sum(F.bit_count(F.col(f"map_a.m{i}").bitwiseXOR(F.col(f"map_b.m{i}"))) for i in range(4))
+    allowed = (F.col("map_a.size") + F.col("map_b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(jaccard(a.tolist(), b.tolist()), dtype=float) >= similarity
 
     def similar(candidates: DataFrame) -> DataFrame:
-        return (candidates.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        likely = (candidates.select("a", "b").join(maps.toDF("a", "map_a"), "a").join(maps.toDF("b", "map_b"), "b")
+                  .where(apart <= allowed).select("a", "b"))
+        return (likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .where(alike("text_a", "text_b")).select("a", "b"))
 
     roots = connected_components(similar(pairs))
