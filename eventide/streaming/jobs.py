@@ -25,8 +25,9 @@ from eventide.streaming.keyed import (
     running_top_n_stream, sustained_rise_alert_stream,
 )
 from eventide.streaming.lateness import (
-    late_window_with_side_output_stream, login_failure_bursts_stream, order_timeouts_stream, sensor_window_counts_stream,
+    late_window_with_side_output_stream, sensor_window_counts_stream,
 )
+from eventide.streaming.matching import login_failure_bursts_stream, order_timeouts_stream
 from eventide.streaming.reconcile import payment_reconciliation_stream
 from eventide.streaming.runner import run_until_done
 

@@ -1,14 +1,10 @@
-"""Stream jobs that replay event time with late data: windows with allowed
-lateness and a side output, and watermark-filtered keyed matchers."""
+"""Stream jobs that replay event time with late data: windows with allowed lateness and a side output."""
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.lateness import watermark_prefix
 from eventide.session import run_dir
 from eventide.sources.tables import path_exists, stream_table
 from eventide.streaming.runner import carried_max, overwrite_batch, run_until_done
@@ -110,100 +106,6 @@ def late_window_with_side_output_stream(spark: SparkSession, base: str, work_dir
     return main.unionByName(side)
 
 
-# ---------------------------------------------------------------- watermark-filtered keyed matchers
-
-def late_filtered_replay(spark: SparkSession, stream: DataFrame, work: str, ts: str, delay: int,
-                         lookahead: int, resolve: Callable[[DataFrame], DataFrame], start_ts: str,
-                         split_by: str | None = None, day: int = 86_400) -> DataFrame:
-    """Run a keyed matcher over a stream, dropping rows behind the watermark.
-
-    Per micro-batch: ``M`` is the largest ``ts`` among all earlier rows (carried
-    from earlier micro-batches in a one-row-per-batch table plus a prefix
-    maximum within the batch), and rows with ``ts <= M - delay - 1`` are
-    dropped. Kept rows are appended to a kept table, one folder per
-    micro-batch. A match starting at ``t`` is final once no kept row can still
-    arrive with ``ts < t + lookahead``; each micro-batch resolves the starts
-    that became final since the previous one, and the rest are resolved when
-    the input ends. Every write goes to a folder named by micro-batch and is
-    rewritten on replay, so restarts neither lose nor repeat results. With
-    ``split_by``, results are delivered as one output per value of that column.
-    Kept rows are stored by event day (``day`` units of ``ts``), so resolving a
-    time range reads only the days it covers.
-    """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = carried_max(spark, work, batch_id)
-        d = watermark_prefix(batch, ts, "_m")
-        m = F.greatest(F.col("_m"), F.lit(prev)) if prev is not None else F.col("_m")
-        d = d.withColumn("_m", m)
-        kept = d.where(F.col("_m").isNull() | (F.col(ts) > F.col("_m") - F.lit(delay + 1))).drop("_m")
-        kept = kept.withColumn("_day", F.floor(F.col(ts) / F.lit(day)).cast("long"))
-        kept.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/kept/batch={batch_id}")
-        top = batch.agg(F.max(ts)).first()[0]
-        new_max = max(x for x in (prev, top) if x is not None) if (prev is not None or top is not None) else None
-        spark.createDataFrame([(batch_id, new_max)], "batch long, m long").write.mode("overwrite") \
-             .parquet(f"{work}/maxes/batch={batch_id}")
-        if new_max is None:
-            return
-        lo = None if prev is None else prev - delay - 1 - lookahead + 1
-        hi = new_max - delay - 1 - lookahead + 1
-        _resolve_range(spark, work, resolve, start_ts, lo, hi, f"batch={batch_id}", ts, lookahead, split_by, day)
-
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_done(q)
-    last = carried_max(spark, work, None)
-    if last is not None:
-        _resolve_range(spark, work, resolve, start_ts, last - delay - 1 - lookahead + 1, None, "final", ts, lookahead,
-                       split_by, day)
-    return spark.read.parquet(f"{work}/results").drop("part")
-
-
-def _resolve_range(spark: SparkSession, work: str, resolve, start_ts: str, lo, hi, part: str, ts: str,
-                   lookahead: int, split_by: str | None = None, day: int = 86_400) -> None:
-    """Resolve matches whose start time lies in ``(lo, hi]`` over the kept rows."""
-    if not path_exists(spark, f"{work}/kept"):
-        return
-    kept = spark.read.parquet(f"{work}/kept")
-    if lo is not None:
-        kept = kept.where((F.col("_day") >= F.lit(lo // day)) & (F.col(ts) > F.lit(lo)))
-    if hi is not None:
-        kept = kept.where((F.col("_day") <= F.lit((hi + lookahead) // day)) & (F.col(ts) < F.lit(hi + lookahead)))
-    kept = kept.drop("batch", "_day")
-    res = resolve(kept)
-    if lo is not None:
-        res = res.where(F.col(start_ts) > F.lit(lo))
-    if hi is not None:
-        res = res.where(F.col(start_ts) <= F.lit(hi))
-    writer = res.write.mode("overwrite")
-    if split_by is not None:
-        writer = writer.partitionBy(split_by)
-    writer.parquet(f"{work}/results/part={part}")
-
-
-def order_timeouts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming order watch with late rows (2 s behind the largest time seen) dropped.
-
-    Matches and timeouts are delivered as two outputs (``status=matched``,
-    ``status=timeout``) under each micro-batch's result folder.
-    """
-    from eventide.plans.orders import PAY_TIMEOUT, order_watch
-    work = work_dir or run_dir(spark, "order-watch")
-    src = stream_table(spark, base, "order_events", max_files_per_trigger)
-    out = late_filtered_replay(spark, src, work, "ts", 2, PAY_TIMEOUT, order_watch, "create_ts", split_by="status")
-    return out.select("order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "timeout_at")
-
-
-def login_failure_bursts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming failed-login burst alert with late rows (2 s behind the largest time seen) dropped."""
-    from eventide.plans.orders import login_bursts
-    work = work_dir or run_dir(spark, "login-bursts")
-    src = stream_table(spark, base, "login_events", max_files_per_trigger)
-    out = late_filtered_replay(spark, src, work, "ts", 2, 2, login_bursts, "first_ts")
-    return out.select("user_id", "first_seq", "last_seq", "first_ts", "last_ts", "fails")
-
-
 # ---------------------------------------------------------------- native watermark windows
 
 def windowed_counts_stream(stream: DataFrame, keys: list[str], ts: str, size_ms: int, delay_ms: int,

@@ -11,7 +11,7 @@ JOBS = all_jobs()
 PYTHON_OPS = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|MapInArrow|FlatMapGroupsInPandas|"
                         r"AggregateInPandas|PythonUDTF|FlatMapGroupsInPandasWithState")
 # Jobs whose feature is a user's Python function.
-PYTHON_JOBS = {"scalar_udf", "aggregate_udf", "window_apply", "map_with_setup", "running_top_n",
+PYTHON_JOBS = {"scalar_udf", "aggregate_udf", "table_aggregate_udf", "window_apply", "map_with_setup", "running_top_n",
                "sustained_rise_alert", "custom_sink", "latest_reading_upsert", "index_latest_readings"}
 BATCH_NATIVE = sorted(n for n in JOBS if n not in PYTHON_JOBS and not n.endswith("_stream")
                       and n not in {"word_count_running", "batch_or_stream", "concurrent_jobs",

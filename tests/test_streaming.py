@@ -3,6 +3,7 @@
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import oracle
@@ -72,6 +73,31 @@ def test_order_watch_stream_over_batches_and_restart(spark, data_root, workdir):
     assert oracle.diff(out, S.ORDER_TIMEOUTS_STREAM_SQL, os.path.join(data_root, "sf0.01")) is None
 
 
+def land_rows(folder, name, number, schema, rows):
+    """Land one file of made-up rows, later than the files before it."""
+    os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+    path = f"{folder}/{name}.parquet/{number:04d}.parquet"
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+ORDERS = pa.schema([("seq", pa.int64()), ("order_id", pa.int64()), ("event_type", pa.string()), ("tx_id", pa.string()), ("ts", pa.int64())])
+
+
+def test_a_stop_between_create_and_pay_is_no_timeout(spark, workdir):
+    inp, job = f"{workdir}/in", f"{workdir}/job"
+    run = lambda ended: sorted((r["create_seq"], r["status"], r["pay_seq"]) for r in S.order_timeouts_stream(spark, inp, job, ended=ended).collect())
+    land_rows(inp, "order_events", 0, ORDERS, [(0, 1, "create", None, 1000), (1, 2, "create", None, 1001), (2, 9, "create", None, 50)])
+    assert run(False) == []  # the third row is behind the watermark
+    assert run(True) == [(0, "timeout", None), (1, "timeout", None)]  # as if the log had ended here
+    land_rows(inp, "order_events", 1, ORDERS, [(3, 1, "pay", "a", 1899), (4, 3, "create", None, 1900)])
+    assert run(False) == []  # a row of 1898 could still come
+    land_rows(inp, "order_events", 2, ORDERS, [(5, 3, "pay", "b", 2800), (6, 4, "create", None, 2801), (7, 4, "create", None, 2801)])
+    assert run(False) == [(0, "matched", 3), (1, "timeout", None)]
+    assert run(False) == [(0, "matched", 3), (1, "timeout", None)]  # nothing is repeated
+    assert run(True) == [(0, "matched", 3), (1, "timeout", None), (4, "timeout", None), (7, "timeout", None)]
+
+
 def test_login_bursts_stream_over_batches(spark, data_root, workdir):
     base = land(data_root, "login_events", os.path.join(workdir, "in"), 5)
     out = S.login_failure_bursts_stream(spark, base, os.path.join(workdir, "job"), max_files_per_trigger=1)
@@ -184,11 +210,11 @@ def test_login_bursts_stream_resumes(spark, data_root, workdir):
 
 
 def test_declared_table_query_runs_on_a_stream(spark, data_root, workdir):
-    from eventide.plans.sql import declare_sensor_table, tumbling_sum_query
+    from eventide.plans.sql import declare_sensor_table, window_sum_query
     from eventide.sources.tables import stream_table
     base = land(data_root, "sensor_readings", os.path.join(workdir, "in"), 2)
     view = declare_sensor_table(spark, stream_table(spark, base, "sensor_readings", 1), name="sensor_stream_decl")
-    out = spark.sql(tumbling_sum_query(view, streaming=True))
+    out = spark.sql(window_sum_query(view, "3 seconds", streaming=True))
     q = (out.writeStream.outputMode("append").format("parquet").option("path", os.path.join(workdir, "out"))
          .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
     S.run_until_done(q)
@@ -209,7 +235,6 @@ def test_top_n_and_routing_streams(spark, data_root, workdir):
 
 
 def test_native_watermark_windows_after_a_sentinel(spark, data_root, workdir):
-    import pyarrow as pa
     from eventide.plans.sensors import TUMBLING_WINDOW_SQL
     from eventide.sources.tables import stream_table
     from eventide.streaming.lateness import windowed_counts_stream
