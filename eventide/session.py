@@ -20,17 +20,24 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app: str = "eventide", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app: str = "eventide", warehouse: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's defaults plus ``conf``.
 
     Without ``master`` the one given to ``spark-submit`` is used, or a local
-    session when there is none.
+    session when there is none. With ``warehouse``, a folder, tables are kept
+    there and listed in a metastore, so that later sessions find them by name.
+    The metastore is a file database for one session at a time, unless ``conf``
+    names a shared one (``spark.hadoop.hive.metastore.uris``).
     """
     builder = SparkSession.builder.appName(app)
     if master is None and "PYSPARK_GATEWAY_PORT" not in os.environ:
         master = "local[*]"  # started with plain python, not by spark-submit
     if master is not None:
         builder = builder.master(master)
+    if warehouse is not None:
+        builder = builder.enableHiveSupport()
+        conf = {"spark.sql.warehouse.dir": warehouse,
+                "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:;databaseName={warehouse}/metastore;create=true", **conf}
     for k, v in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -30,9 +30,10 @@ from eventide.streaming.lateness import (
 from eventide.streaming.matching import login_failure_bursts_stream, order_timeouts_stream
 from eventide.streaming.reconcile import payment_reconciliation_stream
 from eventide.streaming.runner import run_until_done
+from eventide.streaming.stores import SENSOR_STORES_STREAM_SQL, sensor_stores_stream
 
 # Stream jobs and helpers that callers reach through this module.
-__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL"]
+__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """
 SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc
@@ -119,4 +120,5 @@ JOBS = {
     "order_timeouts_stream": order_timeouts_stream,
     "login_failure_bursts_stream": login_failure_bursts_stream,
     "windowed_counts_stream": sensor_window_counts_stream,
+    "sensor_stores_stream": sensor_stores_stream,
 }
