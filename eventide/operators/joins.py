@@ -7,10 +7,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import plan_cuts, with_next, with_prev, with_prev_where
+from eventide.operators.ordered import Cuts, by_weight, plan_cuts, with_prev, with_prev_where
 
 # Largest control table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def side_then_seq(side: Column, seq: Column) -> Column:
@@ -47,10 +47,13 @@ def match_once(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str =
     b = right.select(*keys, ts, seq, F.lit(1).alias("_side"), *nulls_l, *rf)
     d = a.unionByName(b).withColumn("_ord", side_then_seq(F.col("_side"), F.col(seq)))
     payload = ["_side", seq] + [f"_l_{c}" for c in left_fields] + [f"_r_{c}" for c in right_fields]
-    pieces = plan_cuts(d, ts, "_ord")
-    p = with_prev(d, keys, payload, k=1, ts=ts, seq="_ord", prefix="_p", pieces=pieces)
-    p = p.withColumn("_start", F.col("_p1").isNull() | (F.col("_p1._side") == F.col("_side")))
-    s = with_prev_where(p, keys, F.col("_start"), ["_side"], ts=ts, seq="_ord", name="_sp", pieces=pieces)
+
+    def stretches(rows: DataFrame, pieces: Cuts) -> DataFrame:
+        p = with_prev(rows, keys, payload, k=1, ts=ts, seq="_ord", prefix="_p", pieces=pieces)
+        p = p.withColumn("_start", F.col("_p1").isNull() | (F.col("_p1._side") == F.col("_side")))
+        return with_prev_where(p, keys, F.col("_start"), ["_side"], ts=ts, seq="_ord", name="_sp", pieces=pieces)
+
+    s = by_weight(d, keys, lambda rows: stretches(rows, Cuts()), lambda rows: stretches(rows, plan_cuts(rows, ts, "_ord")))
     start_side = F.when(F.col("_start"), F.col("_side")).otherwise(F.col("_sp._side"))
     s = s.withColumn("_second", ~F.col("_start") & (F.col("_side") != start_side))
     second = s.where("_second")
@@ -76,12 +79,10 @@ def asof_route(data: DataFrame, control: DataFrame, value: str, routes: dict[str
     (equal ``ts``: larger ``seq``). ``routes`` maps exact control values to route
     names; anything else, and no control yet, gives ``default``.
 
-    A control table of at most ``broadcast_max_rows`` rows is turned into
-    validity ranges and broadcast: each range is listed under every day bucket
-    it overlaps, and data rows meet the ranges of their own day through an
-    equi-join. Larger control tables take the shuffle path: both inputs are
-    merged in time order and each data row takes the nearest earlier control
-    row with the segment-aware ``with_prev_where``.
+    A control table with at most ``broadcast_max_rows`` different times is sent
+    to every task as its sorted times, in which each data row finds its place by binary search,
+    and as a table of the values. Larger control tables are merged with the data
+    in time order (``asof_join``).
     """
     def route_of(v: Column) -> Column:
         expr = F.lit(default)
@@ -89,28 +90,34 @@ def asof_route(data: DataFrame, control: DataFrame, value: str, routes: dict[str
             expr = F.when(v == F.lit(k), F.lit(r)).otherwise(expr)
         return F.when(v.isNull(), F.lit(default)).otherwise(expr)
 
-    n_controls = control.count()
-    if n_controls <= broadcast_max_rows:
-        day = 86_400_000
-        nxt = with_next(control.select(ts, seq, value), [], [], k=1, ts=ts, seq=seq, prefix="_n")
-        ranges = nxt.select(F.col(ts).alias("_from"), F.coalesce(F.col(f"_n1.{ts}"), F.lit(2**62)).alias("_to"),
-                            F.col(value).alias("_v"))
-        ranges = ranges.where(F.col("_to") > F.col("_from"))
-        first_bucket = F.floor(F.col("_from") / day).cast("long")
-        lo_hi = data.agg(F.min(ts), F.max(ts)).first()
-        if lo_hi[0] is None:
-            return data.withColumn(name, F.lit(default))
-        max_bucket = int(lo_hi[1] // day)
-        last_bucket = F.least(F.floor((F.col("_to") - 1) / day).cast("long"), F.lit(max_bucket))
-        ranges = ranges.withColumn("_rb", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket))))
-        d = data.withColumn("_b", F.floor(F.col(ts) / day).cast("long"))
-        cond = (F.col("_b") == F.col("_rb")) & (F.col(ts) >= F.col("_from")) & (F.col(ts) < F.col("_to"))
-        joined = d.join(F.broadcast(ranges), on=cond, how="left")
-        return joined.withColumn(name, route_of(F.col("_v"))).drop("_b", "_rb", "_from", "_to", "_v")
-
-    c = control.select(ts, seq, F.col(value).alias("_v"), F.lit(0).alias("_side"))
-    d = data.withColumn("_side", F.lit(1)).withColumn("_v", F.lit(None).cast("string"))
-    u = d.unionByName(c, allowMissingColumns=True).withColumn("_ord", side_then_seq(F.col("_side"), F.col(seq)))
-    u = with_prev_where(u, [], F.col("_side") == 0, ["_v"], ts=ts, seq="_ord", name="_ctl")
-    out = u.where(F.col("_side") == 1).withColumn(name, route_of(F.col("_ctl._v")))
-    return out.drop("_side", "_v", "_ord", "_ctl")
+    latest = control.groupBy(ts).agg(F.max_by(value, seq).alias("_v"))
+    values = latest.orderBy(ts).limit(broadcast_max_rows + 1).collect()
+    if len(values) > broadcast_max_rows:
+        routed = asof_join(data, latest, [], ["_v"], ts=ts, seq=seq, right_seq=None, name="_ctl")
+        return routed.withColumn(name, route_of(F.col("_ctl._v"))).drop("_ctl")
+    place = Cuts(tuple(r[0] for r in values)).assign(data, ts, seq, "_place")
+    table = data.sparkSession.createDataFrame([(i, r["_v"]) for i, r in enumerate(values, 1)], "_place long, _v string")
+    return place.join(F.broadcast(table), "_place", "left").withColumn(name, route_of(F.col("_v"))).drop("_place", "_v")
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], fields: Sequence[str], within: int | None = None,
+              ts: str = "ts", seq: str = "seq", right_seq: Column | None = None, name: str = "last") -> DataFrame:
+    """Add to each left row the last right row of its keys, as a struct ``name`` of ``ts`` and ``fields``.
+
+    That is the row with the greatest ``ts`` not after the left row's and, with
+    ``within``, less than that before it; of equal times the one with the
+    greatest ``right_seq``. Without such a row the struct is null. Both sides
+    are merged in time order, so every left row meets one right row, however
+    many there are, and heavy keys are cut into pieces.
+    """
+    held = F.struct(F.col(ts), *[F.col(c) for c in fields])
+    order = lambda side, column: side_then_seq(F.lit(side), column)
+    a = left.withColumn("_row", F.struct(*[F.col(c) for c in left.columns])).select(
+        *keys, ts, "_row", F.lit(None).cast(right.select(held).schema[0].dataType).alias("_held"), order(1, F.col(seq)).alias("_ord"))
+    b = right.select(*keys, ts, F.lit(None).cast(a.schema["_row"].dataType).alias("_row"), held.alias("_held"),
+                     order(0, right_seq if right_seq is not None else F.lit(0)).alias("_ord"))
+    both = with_prev_where(a.unionByName(b), keys, F.col("_held").isNotNull(), ["_held"], ts=ts, seq="_ord", name="_found")
+    last = F.col("_found._held")
+    if within is not None:
+        last = F.when(F.col(ts) - last[ts] < within, last)
+    return both.where(F.col("_row").isNotNull()).select("_row.*", last.alias(name))

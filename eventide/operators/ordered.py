@@ -18,16 +18,17 @@ little state that crosses a cut through a small per-piece summary table:
 * ``with_halo`` - copies of the rows at the start of each segment into the
   previous segment, for frames that look a bounded time ahead.
 
-Piece sizes are planned from small aggregates of the input (row count,
-order-column range, approximate quantiles), so the plan adapts to the data;
-with a single piece the helpers reduce to plain windows.
+Only keys with more rows than a task should sort are cut (``heavy_keys``);
+all others take a plain window, which needs one shuffle. Pieces are planned
+from the row count and from quantiles of a sample of bounded size, so that a
+few stray values do not stretch them and planning costs one short pass.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +50,13 @@ BROADCAST_MAX_PIECES = 2_000_000
 _B = "_piece"
 
 
+# Rows from which quantiles are estimated, in one task.
+SAMPLE_ROWS = 1 << 20
+
+
 @dataclass(frozen=True)
 class Pieces:
-    """How an ordered column is cut: piece = (value - lo) div width."""
+    """How an ordered column is cut: piece = (value - lo) div width, with all values outside in the first or last piece."""
 
     lo: int
     width: int
@@ -59,7 +64,8 @@ class Pieces:
 
     def column(self, col: str | Column) -> Column:
         c = F.col(col) if isinstance(col, str) else col
-        return ((c - F.lit(self.lo)) / F.lit(self.width)).cast("long") if self.width > 1 else (c - F.lit(self.lo))
+        piece = F.floor((c - F.lit(self.lo)) / F.lit(self.width)).cast("long")
+        return F.greatest(F.lit(0).cast("long"), F.least(piece, F.lit(self.count - 1).cast("long")))
 
     @property
     def single(self) -> bool:
@@ -71,6 +77,48 @@ def _range(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
     return r[0], r[1], r[2]
 
 
+def _sample(df: DataFrame, n: int) -> DataFrame:
+    return df.sample(SAMPLE_ROWS / n, seed=1) if n > SAMPLE_ROWS else df
+
+
+def _bulk(df: DataFrame, col: str, lo: int, hi: int, n: int) -> tuple[int, int]:
+    """Range that holds nearly all rows, from quantiles of a sample."""
+    found = _sample(df, n).agg(F.percentile_approx(col, [0.001, 0.999], 10_000)).first()[0]
+    return (int(found[0]), int(found[1])) if found else (lo, hi)
+
+
+_SLOTS = 1 << 16
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Keys with more than ``SEGMENT_TARGET_ROWS`` rows, or None if there are none.
+
+    Rows are counted by hash slots first, so that the keys themselves are
+    counted only where a slot is crowded. At most one key per ``SEGMENT_TARGET_ROWS`` rows is returned.
+    """
+    if df.count() <= SEGMENT_TARGET_ROWS:
+        return None
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    crowded = [r[0] for r in df.groupBy(slot.alias("_slot")).count().where(F.col("count") > SEGMENT_TARGET_ROWS).collect()]
+    if not crowded:
+        return None
+    rows = (df.where(slot.isin(crowded)).groupBy(*keys).count().where(F.col("count") > SEGMENT_TARGET_ROWS)
+            .select(*keys).collect())
+    return df.sparkSession.createDataFrame(rows, df.select(*keys).schema) if rows else None
+
+
+def by_weight(df: DataFrame, keys: Sequence[str], plain: Callable[[DataFrame], DataFrame],
+               cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``plain`` over the rows of ordinary keys together with ``cut`` over those of heavy ones."""
+    if not keys:
+        return cut(df)
+    heavy = heavy_keys(df, keys)
+    if heavy is None:
+        return plain(df)
+    heavy = F.broadcast(heavy)
+    return plain(ns_join(df, heavy, keys, "left_anti")).unionByName(cut(ns_join(df, heavy, keys, "left_semi")))
+
+
 def plan_prefix(df: DataFrame, order: str = "seq", width: int | None = None) -> Pieces:
     """Bucket width for ``prefix_aggregate`` along an integer order column.
 
@@ -82,6 +130,8 @@ def plan_prefix(df: DataFrame, order: str = "seq", width: int | None = None) ->
     lo, hi, n = _range(df, order)
     if lo is None:
         return Pieces(0, 1, 0)
+    if width is None and n > PREFIX_MIN_WIDTH:
+        lo, hi = _bulk(df, order, lo, hi, n)
     span = hi - lo + 1
     if width is None:
         rows_per_bucket = max(PREFIX_MIN_WIDTH, min(PREFIX_MAX_WIDTH, -(-n // PREFIX_TARGET_BUCKETS)))
@@ -99,6 +149,8 @@ def plan_segments(df: DataFrame, ts: str, min_width: int = 1, width: int | None
     lo, hi, n = _range(df, ts)
     if lo is None:
         return Pieces(0, max(1, min_width), 0)
+    if width is None and n > SEGMENT_TARGET_ROWS:
+        lo, hi = _bulk(df, ts, lo, hi, n)
     span = hi - lo + 1
     if width is None:
         width = span if n <= SEGMENT_TARGET_ROWS else -(-span * SEGMENT_TARGET_ROWS // n)
@@ -106,11 +158,6 @@ def plan_segments(df: DataFrame, ts: str, min_width: int = 1, width: int | None
     return Pieces(int(lo), width, int(-(-span // width)))
 
 
-# Most segments the quantile planner makes, and most heavy times it splits by seq.
-SEGMENT_MAX_COUNT = 65536
-HEAVY_MAX = 8
-
-
 @dataclass(frozen=True)
 class Cuts:
     """Cut points of the (time, seq) order, planned from approximate quantiles.
@@ -160,7 +207,7 @@ class Cuts:
 def plan_cuts(df: DataFrame, ts: str, seq: str, target: int | None = None) -> Cuts:
     """Cut the (ts, seq) order into segments of about ``target`` rows (all keys together).
 
-    Time cut points are approximate quantiles of ``ts`` computed by Spark; a
+    Time cut points are approximate quantiles of ``ts`` in a sample; a
     time that fills several quantiles by itself is isolated and cut further by
     quantiles of ``seq``. No segment is then much larger than ``target`` rows,
     whether rows are spread evenly, arrive in a burst or repeat one time.
@@ -169,19 +216,20 @@ def plan_cuts(df: DataFrame, ts: str, seq: str, target: int | None = None) -> Cu
     lo, hi, n = _range(df, ts)
     if lo is None or n <= target:
         return Cuts()
-    k = min(SEGMENT_MAX_COUNT, -(-n // target))
+    k = -(-n // target)
     probs = [i / k for i in range(1, k)]
     accuracy = max(10000, 20 * k)
-    qs = [int(x) for x in df.agg(F.percentile_approx(F.col(ts), probs, accuracy)).first()[0]]
+    sample = _sample(df, n)
+    qs = [int(x) for x in sample.agg(F.percentile_approx(F.col(ts), probs, accuracy)).first()[0]]
     counts = Counter(qs)
-    heavy_vals = sorted(v for v, c in counts.most_common(HEAVY_MAX) if c >= 2)
+    heavy_vals = sorted(v for v, c in counts.items() if c >= 2)
     splits = sorted(set(qs) | set(heavy_vals) | {v + 1 for v in heavy_vals})
     heavy: list[tuple[int, tuple[int, ...]]] = []
     numeric_seq = isinstance(df.schema[seq].dataType, (T.LongType, T.IntegerType))
     if heavy_vals and numeric_seq:
         r = max(counts[v] for v in heavy_vals)
         sub = [j / (r + 1) for j in range(1, r + 1)]
-        rows = (df.where(F.col(ts).isin(heavy_vals)).groupBy(ts)
+        rows = (sample.where(F.col(ts).isin(heavy_vals)).groupBy(ts)
                 .agg(F.percentile_approx(F.col(seq), sub, accuracy).alias("_q")).collect())
         heavy = [(int(row[0]), tuple(sorted({int(x) for x in row[1]}))) for row in rows]
         heavy.sort()
@@ -195,7 +243,7 @@ def ns_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
         renamed = renamed.withColumnRenamed(c, f"_r_{c}")
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
     out = left.join(renamed, on=cond, how=how)
-    return out.drop(*[f"_r_{c}" for c in cols])
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{c}" for c in cols])
 
 
 # ---------------------------------------------------------------- prefixes
@@ -237,7 +285,8 @@ def prefix_aggregate(
     keys = list(keys)
     specs = [(s[0], s[1], s[2], s[3] if len(s) > 3 else inclusive) for s in specs]
     if pieces is None:
-        pieces = plan_prefix(df, order)
+        run = lambda rows, how: prefix_aggregate(rows, keys, specs, order, inclusive, how)
+        return by_weight(df, keys, lambda rows: run(rows, Pieces(0, 1, 0)), lambda rows: run(rows, plan_prefix(rows, order)))
     if pieces.single:
         out = df
         for name, kind, expr, incl in specs:
@@ -291,7 +340,8 @@ def with_next(
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
-        pieces = plan_cuts(df, ts, seq)
+        run = lambda rows, how: with_next(rows, keys, fields, k, ts, seq, prefix, how, reverse)
+        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq)))
     row = F.struct(*[F.col(c) for c in cols])
     if pieces.single:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=reverse))
@@ -341,7 +391,8 @@ def with_next_where(
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
-        pieces = plan_cuts(df, ts, seq)
+        run = lambda rows, how: with_next_where(rows, keys, cond, fields, ts, seq, name, how, reverse)
+        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq)))
     row = F.struct(*[F.col(c) for c in cols])
     hit = F.when(cond, row)
     scan_desc = not reverse

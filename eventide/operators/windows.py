@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_to_timestamp, timestamp_to_epoch
 from eventide.operators.ordered import (
-    Cuts, Pieces, ns_join, plan_prefix, plan_segments, prefix_aggregate, with_halo, with_prev,
+    Cuts, Pieces, by_weight, ns_join, plan_prefix, plan_segments, prefix_aggregate, with_halo, with_prev,
 )
 
 _UNIT_MS = {"s": 1000, "ms": 1}
@@ -80,12 +80,15 @@ def session_window(df: DataFrame, keys: Sequence[str], ts: str, gap: int | Colum
         w = F.session_window(t, g)
         return _bounds(df.groupBy(*keys, w.alias("_w")).agg(*aggs), "_w", unit, start, end)
     d = df.withColumn("_end", span_end)
-    if pieces is None:
-        pieces = plan_prefix(d, ts)
     per_t = d.groupBy(*keys, ts).agg(F.max("_end").alias("_end"))
-    marked = prefix_aggregate(per_t, keys, [("_before", "max", F.col("_end"), False)], order=ts, pieces=pieces)
-    marked = marked.withColumn("_new", F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before")), 1))
-    numbered = prefix_aggregate(marked, keys, [("_session", "count", F.col("_new"))], order=ts, pieces=pieces)
+
+    def number(rows: DataFrame, cut: Pieces) -> DataFrame:
+        marked = prefix_aggregate(rows, keys, [("_before", "max", F.col("_end"), False)], order=ts, pieces=cut)
+        marked = marked.withColumn("_new", F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before")), 1))
+        return prefix_aggregate(marked, keys, [("_session", "count", F.col("_new"))], order=ts, pieces=cut)
+
+    numbered = number(per_t, pieces) if pieces is not None else by_weight(
+        per_t, keys, lambda rows: number(rows, Pieces(0, 1, 0)), lambda rows: number(rows, plan_prefix(rows, ts)))
     sessions = numbered.select(*keys, ts, "_session")
     rows = ns_join(d, sessions, keys + [ts])
     out = rows.groupBy(*keys, "_session").agg(*aggs, F.min(ts).alias(start), F.max("_end").alias(end))
@@ -114,9 +117,8 @@ def sliding_count_window(df: DataFrame, keys: Sequence[str], value: str, size: i
     Uses running sums: the window sum at row ``r`` is ``S(r) - S(r - size)``; the
     lookup of ``S(r - size)`` is an equi-join on (key, row number), which is unique.
     """
-    pieces = plan_prefix(df, order)
     run = prefix_aggregate(df, keys, [("row_no", "count", F.lit(1)), ("_s", "sum", F.col(value).cast("long")),
-                                      ("_c", "count", F.col(value))], order=order, pieces=pieces)
+                                      ("_c", "count", F.col(value))], order=order)
     run = run.select(*keys, "row_no", F.col(order).alias("last_seq"), "_s", "_c")
     ends = run.where(F.col("row_no") % slide == 0)
     before = run.select(*keys, (F.col("row_no") + size).alias("row_no"),

@@ -88,3 +88,47 @@ def test_cuts_bound_bursts_and_copies(spark, monkeypatch):
     order = [r.seq for r in df.orderBy("ts", "seq").collect()]
     want = dict(zip(order, order[1:] + [None]))
     assert {r.seq: r.n for r in nxt.collect()} == want
+
+
+def test_only_heavy_keys_are_cut(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long")
+    assert [r.id for r in ordered.heavy_keys(df, ["id"]).collect()] == ["hot"]
+    light = ordered.with_next(df.where("id != 'hot'"), ["id"], [])
+    assert light._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {r.seq: r.n for r in ordered.with_next(df, ["id"], []).select("seq", F.col("next1.seq").alias("n")).collect()}
+    last, want = {}, {}
+    for seq, key, _ in reversed(rows):
+        want[seq] = last.get(key)
+        last[key] = seq
+    assert got == want
+
+
+def test_a_stray_value_does_not_stretch_pieces(spark, tiny_pieces):
+    from pyspark.sql import functions as F
+    rows = [(i, 1_700_000_000 + i) for i in range(1, 10_001)]
+    size = lambda df, pieces: df.groupBy(pieces.column("ts")).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    plain = spark.createDataFrame(rows, "seq long, ts long")
+    stray = spark.createDataFrame([*rows, (0, 0)], "seq long, ts long")
+    for plan in (ordered.plan_prefix, ordered.plan_segments):
+        assert size(stray, plan(stray, "ts")) <= 1.1 * size(plain, plan(plain, "ts"))
+
+
+def test_asof_join_meets_one_row_each(spark):
+    import random
+
+    from eventide.operators.joins import asof_join
+    rng = random.Random(4)
+    # made-up clicks, 100,000 of them within one day, and purchases
+    clicks = [(i % 7, rng.randrange(86_400), i) for i in range(100_000)] + [(None, 5, 1)]
+    buys = [(i % 9, rng.randrange(90_000), i) for i in range(300)] + [(None, 9, 300)]
+    a = spark.createDataFrame(buys, "user long, ts long, seq long")
+    b = spark.createDataFrame(clicks, "user long, ts long, ad long")
+    from pyspark.sql import functions as F
+    assert asof_join(a, b, ["user"], ["ad"]).count() == len(buys)
+    got = {r.seq: r.last and r.last.ad for r in asof_join(a, b, ["user"], ["ad"], within=3, right_seq=-F.col("ad")).collect()}
+    for user, ts, seq in buys:
+        near = [(t, -ad) for u, t, ad in clicks if u == user and ts - 3 < t <= ts]
+        assert got[seq] == (-max(near)[1] if near else None)
