@@ -20,6 +20,7 @@ from eventide.streaming.counts import (
 )
 from eventide.plans.routing import CONTROL_ROUTING_SQL
 from eventide.plans.sensors import RUNNING_TOP_N_SQL, SUSTAINED_RISE_ALERT_SQL
+from eventide.streaming.floods import CLICK_FLOOD_BLOCKS_SQL, click_flood_blocks
 from eventide.streaming.keyed import (
     control_routing_stream, event_time_deadline_stream, first_seen_stream, jump_alert_stream, late_rise_readings,
     running_top_n_stream, sustained_rise_alert_stream,
@@ -33,7 +34,8 @@ from eventide.streaming.runner import run_until_done
 from eventide.streaming.stores import SENSOR_STORES_STREAM_SQL, sensor_stores_stream
 
 # Stream jobs and helpers that callers reach through this module.
-__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL"]
+__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL",
+           "CLICK_FLOOD_BLOCKS_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """
 SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc
@@ -121,4 +123,5 @@ JOBS = {
     "login_failure_bursts_stream": login_failure_bursts_stream,
     "windowed_counts_stream": sensor_window_counts_stream,
     "sensor_stores_stream": sensor_stores_stream,
+    "click_flood_blocks": click_flood_blocks,
 }

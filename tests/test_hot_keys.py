@@ -21,7 +21,8 @@ ORDERED = ["running_sum", "running_max", "running_max_by", "running_reduce", "ru
            "unique_visitors_running", "pattern_next", "pattern_not_next", "pattern_followed_by",
            "pattern_not_followed_by", "pattern_times", "pattern_times_or_more", "pattern_until", "pattern_greedy",
            "pattern_optional", "pattern_group", "payment_reconciliation", "unreconciled_payments", "order_timeouts",
-           "login_failure_bursts", "control_routing", "session_window", "dynamic_session_window", "sustained_rise_alert"]
+           "login_failure_bursts", "control_routing", "session_window", "dynamic_session_window", "sustained_rise_alert",
+           "ad_conversions", "funnel_conversion", "sensor_hourly_history", "session_gap_report"]
 
 
 @pytest.fixture()

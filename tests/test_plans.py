@@ -16,7 +16,7 @@ PYTHON_JOBS = {"scalar_udf", "aggregate_udf", "table_aggregate_udf", "window_app
 BATCH_NATIVE = sorted(n for n in JOBS if n not in PYTHON_JOBS and not n.endswith("_stream")
                       and n not in {"word_count_running", "batch_or_stream", "concurrent_jobs",
                                     "resumable_running_count", "topic_to_topic_insert", "jdbc_append_readings",
-                                    "sensor_filter_export", "catalog_table_query"})
+                                    "sensor_filter_export", "catalog_table_query", "click_flood_blocks"})
 
 
 def plan_of(df):

@@ -272,3 +272,25 @@ def test_window_counts_hold_every_open_window(spark, data_root):
     every = {(r["id"], r["window_start"]): r["readings"] for r in tumbling_window(spark, base).collect()}
     got = {(r["id"], r["window_start"]): r["readings"] for r in sensor_window_counts_stream(spark, base).collect()}
     assert got == every  # a single micro-batch, in which no reading is late
+
+
+def test_click_floods_over_batches_and_restart(spark, data_root, workdir):
+    inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, "ad_clicks", inp, 5, upto=2)
+    S.click_flood_blocks(spark, inp, job, max_files_per_trigger=1)
+    land(data_root, "ad_clicks", inp, 5)
+    base = os.path.join(data_root, "sf0.01")
+    assert oracle.diff(S.click_flood_blocks(spark, inp, job, max_files_per_trigger=1), S.CLICK_FLOOD_BLOCKS_SQL, base) is None
+    from eventide.plans.shop import DEDUP_REDELIVERED_CLICKS_SQL
+    clicks = spark.read.parquet(f"{job}/out").select("seq", "user_id", "ad_id", "province", "city", "ts")
+    assert oracle.diff(clicks, DEDUP_REDELIVERED_CLICKS_SQL, base) is None
+
+
+def test_days_that_are_over_leave_the_state(spark, workdir):
+    clicks = pa.schema([("seq", pa.int64()), ("user_id", pa.int64()), ("ad_id", pa.int64()), ("province", pa.string()), ("city", pa.string()), ("ts", pa.int64())])
+    for day in range(6):  # made-up clicks, five a day
+        land_rows(f"{workdir}/in", "ad_clicks", day, clicks, [(day * 5 + i, 1, 2, None, "x", (1000 + day) * 86_400 + i) for i in range(5)])
+    found = S.click_flood_blocks(spark, f"{workdir}/in", f"{workdir}/job", max_files_per_trigger=1).collect()
+    assert sorted((r["blocked_from"], r["blocked"]) for r in found) == [(5 * day + 3, 2) for day in range(6)]
+    held = spark.read.format("statestore").option("stateVarName", "seen").load(f"{workdir}/job/checkpoint").count()
+    assert held <= 2
