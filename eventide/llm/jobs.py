@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.llm import (archives, audit, language, lines, negatives, packing, personal, pieces, quality, search, simhash, toxicity,
                           vectors)
 from eventide.llm.blocks import usable
+from eventide.llm.store import bound_batches
 from eventide.session import ship_package
 
 
@@ -18,6 +19,7 @@ def held_out() -> Column:
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     ship_package(spark)
+    bound_batches(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from eventide.llm.store import saved
 SHINGLE = 7  # characters
 BANDS, ROWS = 10, 4  # two lines of similarity 0.8 share a band with probability 0.995
 PREVIOUS = 4  # links from each member of a bucket to its neighbours, beside the one to the first member
-CHUNK = 1 << 17
+CHUNK = 1 << 17  # characters whose shingles are in memory at a time
+TEXTS = 2000  # texts or lines taken out of a batch at a time
 
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.random.default_rng(8).integers(1, 1 << 62, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,18 +97,17 @@ def _neighbours(bucket: np.ndarray, line: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "crowded": crowded > 0})[a != b].drop_duplicates()
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band rows of each batch's different lines.
 
     A bucket crowded within the batch sends on only its first members; the
     others are linked here, so that a very common passage stays small in the shuffle.
-    Rows with ``a`` and ``b`` equal are members, the others are links. (A null
-    would turn the column into floats, which cannot hold a line's hash.)
+    Rows with ``a`` and ``b`` equal are members, the others are links.
     """
-    for batch in batches:
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
         lines: dict[int, str] = {}
-        for text, ids in zip(batch["text"], batch["ids"]):
-            lines.update(zip(ids.tolist(), text.split("\n")))
+        for text, ids in zip(batch.column("text").to_pylist(), batch.column("ids").to_pylist()):
+            lines.update(zip(ids, text.split("\n")))
         lines = {k: v for k, v in lines.items() if v and not v.isspace()}
         if not lines:
             continue
@@ -117,11 +118,12 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = np.arange(len(ids))
         rank = place - np.maximum.accumulate(np.where(np.r_[True, buckets[1:] != buckets[:-1]], place, 0))
         sent = rank < 2 * PREVIOUS
-        yield pd.DataFrame({"bucket": buckets[sent], "a": ids[sent], "b": ids[sent]})
+        yield pa.RecordBatch.from_arrays([buckets[sent], ids[sent], ids[sent]], ["bucket", "a", "b"])
         if not sent.all():
             crowded = np.isin(buckets, buckets[~sent])
             linked = _neighbours(buckets[crowded], ids[crowded])
-            yield pd.DataFrame({"bucket": linked["a"] ^ linked["b"], "a": linked["a"], "b": linked["b"]})
+            a, b = linked["a"].to_numpy(), linked["b"].to_numpy()
+            yield pa.RecordBatch.from_arrays([a ^ b, a, b], ["bucket", "a", "b"])
 
 
 def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,28 +141,37 @@ def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bucket, line = bucket[keep], line[keep]
 
 
-def _shingle_sets(lines: pd.Series) -> pd.Series:
+def _distinct(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different shingle hashes of a few lines at a time, line after line, and how many each line has."""
+    for at in range(0, len(lines), TEXTS):
+        texts = lines.slice(at, TEXTS).to_pylist()
+        for part in _runs([*map(len, texts)]):
+            hashes, counts = _shingles(texts[part])
+            row = np.repeat(np.arange(len(counts)), counts)
+            order = np.lexsort((hashes, row))
+            row, hashes = row[order], hashes[order]
+            new = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])]
+            yield hashes[new], np.bincount(row[new], minlength=len(counts))
+
+
+def _shingle_sets(lines: pa.Array) -> pa.Array:
     """The different shingle hashes of each line."""
-    out = []
-    for part in _runs(lines.str.len().tolist()):
-        hashes, counts = _shingles(lines.iloc[part].tolist())
-        out += [np.unique(h).view(np.int64) for h in np.split(hashes, np.cumsum(counts)[:-1])]
-    return pd.Series(out, dtype=object)
+    found = [*_distinct(lines)]
+    counts = np.concatenate([np.zeros(1, np.int64), *(c for _, c in found)])
+    return pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), np.concatenate([np.empty(0, np.uint64), *(h for h, _ in found)]).view(np.int64))
 
 
-def _bitmaps(lines: pd.Series) -> pd.DataFrame:
+def _bitmaps(lines: pa.Array) -> pa.Array:
     """Number of different shingles of each line, and a bitmap in which each of them sets one of 256 bits."""
-    sizes, maps = np.empty(len(lines), np.int64), np.zeros((len(lines), 256), bool)
-    for part in _runs(lines.str.len().tolist()):
-        hashes, counts = _shingles(lines.iloc[part].tolist())
-        row = np.repeat(np.arange(part.start, part.stop), counts)
-        maps[row, (hashes >> np.uint64(56)).astype(np.int64)] = True
-        order = np.lexsort((hashes, row))
-        row, hashes = row[order], hashes[order]
-        new = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])]
-        sizes[part] = np.bincount(row[new] - part.start, minlength=part.stop - part.start)
-    bits = np.packbits(maps, axis=1).view(np.int64)
-    return pd.DataFrame({"size": sizes, **{f"m{i}": bits[:, i] for i in range(4)}})
+    sizes, maps = [np.empty(0, np.int64)], [np.empty((0, 4), np.int64)]
+    for hashes, counts in _distinct(lines):
+        bits = np.zeros((len(counts), 256), bool)
+        bits[np.repeat(np.arange(len(counts)), counts), (hashes >> np.uint64(56)).astype(np.int64)] = True
+        sizes.append(counts)
+        maps.append(np.packbits(bits, axis=1).view(np.int64))
+    columns = np.concatenate(maps).T
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
+                                      ["size", "m0", "m1", "m2", "m3"])
 
 
 def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
@@ -179,7 +190,7 @@ def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame,
                                              F.struct(F.col("b").alias("line"), F.col("root_b").alias("root")))).alias("m")).select("m.*").distinct()
     apart = known.where("root_a != root_b").select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
     members = saved(members.join(apart, "root", "left_semi").join(texts, "line").select("line", "root", "words"), "crowded-members")
-    sets = (members.select("line", "root", F.pandas_udf(_shingle_sets, "array<long>")("words").alias("set"))
+    sets = (members.select("line", "root", F.arrow_udf(_shingle_sets, "array<long>")("words").alias("set"))
             .select("line", "root", F.size("set").alias("size"), F.explode("set").alias("shingle")))
     shared = sets.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     line = Window.partitionBy("line")
@@ -219,7 +230,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no", "row")
     firsts = saved(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "different-lines")
 
-    bands = source.select("text", hashed.alias("ids")).mapInPandas(_sketch, "bucket long, a long, b long")
+    bands = source.select("text", hashed.alias("ids")).mapInArrow(_sketch, "bucket long, a long, b long")
     pairs = (bands.repartition("bucket").sortWithinPartitions("bucket", "a").mapInPandas(_pair_up, "a long, b long, crowded boolean")
              .groupBy("a", "b").agg(F.max("crowded").alias("crowded")))
     pairs = saved(pairs, "line-pairs")
@@ -232,15 +243,16 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
              .where("xxhash64(words) = line").dropDuplicates(["line"]))
     texts = saved(texts, "line-texts")
 
-    bitmap = F.pandas_udf(_bitmaps, "size long, m0 long, m1 long, m2 long, m3 long")
+    bitmap = F.arrow_udf(_bitmaps, "size long, m0 long, m1 long, m2 long, m3 long")
     maps = saved(texts.select("line", bitmap("words").alias("map")), "line-bitmaps")
     # A bit that only one of two maps has stands for at least one shingle that only one of the lines has.
     apart = sum(F.bit_count(F.col(f"map_a.m{i}").bitwiseXOR(F.col(f"map_b.m{i}"))) for i in range(4))
     allowed = (F.col("map_a.size") + F.col("map_b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(jaccard(a.tolist(), b.tolist()), dtype=float) >= similarity
+    @F.arrow_udf("boolean")
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = ((x.slice(at, TEXTS).to_pylist() for x in (a, b)) for at in range(0, len(a), TEXTS))
+        return pa.array([s >= similarity for part in parts for s in jaccard(*part)], pa.bool_())
 
     def similar(candidates: DataFrame) -> DataFrame:
         likely = (candidates.select("a", "b").join(maps.toDF("a", "map_a"), "a").join(maps.toDF("b", "map_b"), "b")

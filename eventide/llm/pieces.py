@@ -56,14 +56,13 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_file: str) -> DataFr
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     first_byte = pieces.where("piece is null and bytes = '00'").agg(F.min("id")).first()[0]
     size = F.length("word")
-    cuts = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda s: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(longest), size - s)),
-        lambda n: F.struct(s.alias("start"), (s + n).alias("end"), F.col("word").substr(s + 1, n).alias("piece")))))
     # A word has some tens of matches; so many words at a time are grouped in memory, without spilling.
     parts = words.count() // WORDS_PER_TASK + 1
     words = words.select("word").repartition(parts, "word").distinct()
     short = words.where(size <= LONGEST_WORD)
-    edges = (short.select("word", F.explode(cuts).alias("e")).select("word", "e.*")
+    starts = short.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    cuts = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
+    edges = (cuts.withColumn("piece", F.col("word").substr(F.col("start") + 1, F.col("end") - F.col("start")))
              .join(F.broadcast(pieces.where("piece is not null").select("piece", "id", "cost")), "piece", "left").where("id is not null or end = start + 1"))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(
         F.struct(F.coalesce("cost", F.lit(0.0)).alias("cost"), "start", "end", F.coalesce("id", F.lit(-1)).alias("id")))).alias("edges"))
