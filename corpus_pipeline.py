@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import language, lines, packing, personal, simhash
-from eventide.llm.store import saved
+from eventide.llm.store import bound_batches, saved
+from eventide.session import ship_package
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter and those where no language has half of the words."""
     found = language.language_column(language.train_language_model(docs))
-    judged = docs.select(*docs.columns, found.alias("_language"))
-    return judged.where((F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.score") >= 0.5)).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return judged.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= 0.5)).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +56,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
+    ship_package(spark)
+    bound_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
