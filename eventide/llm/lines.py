@@ -18,7 +18,8 @@ SHINGLE = 7  # characters
 BANDS, ROWS = 10, 4  # two lines of similarity 0.8 share a band with probability 0.995
 PREVIOUS = 4  # links from each member of a bucket to its neighbours, beside the one to the first member
 CHUNK = 1 << 17  # characters whose shingles are in memory at a time
-TEXTS = 2000  # texts or lines taken out of a batch at a time
+WORDS = 16  # 64-bit numbers in a line's bitmap
+TEXTS = 1000  # texts or lines taken out of a batch at a time
 
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.random.default_rng(8).integers(1, 1 << 62, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,16 +163,16 @@ def _shingle_sets(lines: pa.Array) -> pa.Array:
 
 
 def _bitmaps(lines: pa.Array) -> pa.Array:
-    """Number of different shingles of each line, and a bitmap in which each of them sets one of 256 bits."""
-    sizes, maps = [np.empty(0, np.int64)], [np.empty((0, 4), np.int64)]
+    """Number of different shingles of each line, and a bitmap in which each of them turns one of 1024 bits over."""
+    sizes, maps = [np.empty(0, np.int64)], [np.empty((0, WORDS), np.int64)]
     for hashes, counts in _distinct(lines):
-        bits = np.zeros((len(counts), 256), bool)
-        bits[np.repeat(np.arange(len(counts)), counts), (hashes >> np.uint64(56)).astype(np.int64)] = True
+        places = np.repeat(np.arange(len(counts)) * (64 * WORDS), counts) + (hashes >> np.uint64(54)).astype(np.int64)
+        turns = np.bincount(places, minlength=len(counts) * 64 * WORDS).astype(np.uint8) & 1
         sizes.append(counts)
-        maps.append(np.packbits(bits, axis=1).view(np.int64))
+        maps.append(np.packbits(turns.reshape(len(counts), -1), axis=1).view(np.int64))
     columns = np.concatenate(maps).T
     return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
-                                      ["size", "m0", "m1", "m2", "m3"])
+                                      ["size", *(f"m{i}" for i in range(WORDS))])
 
 
 def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
@@ -243,10 +244,10 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
              .where("xxhash64(words) = line").dropDuplicates(["line"]))
     texts = saved(texts, "line-texts")
 
-    bitmap = F.arrow_udf(_bitmaps, "size long, m0 long, m1 long, m2 long, m3 long")
+    bitmap = F.arrow_udf(_bitmaps, "size long, " + ", ".join(f"m{i} long" for i in range(WORDS)))
     maps = saved(texts.select("line", bitmap("words").alias("map")), "line-bitmaps")
-    # A bit that only one of two maps has stands for at least one shingle that only one of the lines has.
-    apart = sum(F.bit_count(F.col(f"map_a.m{i}").bitwiseXOR(F.col(f"map_b.m{i}"))) for i in range(4))
+    # Each bit in which two maps differ stands for at least one shingle that only one of the lines has.
+    apart = sum(F.bit_count(F.col(f"map_a.m{i}").bitwiseXOR(F.col(f"map_b.m{i}"))) for i in range(WORDS))
     allowed = (F.col("map_a.size") + F.col("map_b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
     @F.arrow_udf("boolean")
