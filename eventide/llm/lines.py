@@ -199,9 +199,11 @@ def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame,
     keys = (sets.join(shared, "shingle").select("shingle", "line", "root", "size", F.count("*").over(line).alias("met"),
                                                 F.row_number().over(line.orderBy("uses", "shingle")).alias("place"))
             .where(F.col("place") <= F.col("met") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
-            .select("shingle", "line", "root", "size"))
-    return (keys.toDF("shingle", "a", "root_a", "size_a").join(keys.toDF("shingle", "b", "root_b", "size_b"), "shingle")
-            .where("root_a != root_b and a > b").where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-6)
+            .select("shingle", "line", "root", "size", (F.col("met") - F.col("place") + 1).alias("left")))
+    # From their first common shingle on, both lines must have as many left as two sets so similar have in common.
+    common = (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+    return (keys.toDF("shingle", "a", "root_a", "size_a", "left_a").join(keys.toDF("shingle", "b", "root_b", "size_b", "left_b"), "shingle")
+            .where("root_a != root_b and a > b").where(F.least("left_a", "left_b") >= common)
             .select("a", "b").distinct())
 
 
