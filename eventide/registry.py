@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from eventide.plans import io, journeys, orders, routing, sensors, shop, text
+    from eventide.plans import io, journeys, orders, reports, routing, sensors, shop, text
     from eventide.streaming import jobs as streams
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (sensors, shop, orders, journeys, routing, text, io, streams):
+    for module in (sensors, shop, orders, journeys, reports, routing, text, io, streams):
         out.update(module.JOBS)
     return out

@@ -29,13 +29,14 @@ from eventide.streaming.lateness import (
     late_window_with_side_output_stream, sensor_window_counts_stream,
 )
 from eventide.streaming.matching import login_failure_bursts_stream, order_timeouts_stream
+from eventide.streaming.over import LOGIN_RISK_STREAM_SQL, OVER_SUM_STREAM_SQL, login_risk_stream, over_sum_stream
 from eventide.streaming.reconcile import payment_reconciliation_stream
 from eventide.streaming.runner import run_until_done
 from eventide.streaming.stores import SENSOR_STORES_STREAM_SQL, sensor_stores_stream
 
 # Stream jobs and helpers that callers reach through this module.
 __all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL",
-           "CLICK_FLOOD_BLOCKS_SQL"]
+           "CLICK_FLOOD_BLOCKS_SQL", "LOGIN_RISK_STREAM_SQL", "OVER_SUM_STREAM_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """
 SELECT id, vc, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, vc
@@ -124,4 +125,6 @@ JOBS = {
     "windowed_counts_stream": sensor_window_counts_stream,
     "sensor_stores_stream": sensor_stores_stream,
     "click_flood_blocks": click_flood_blocks,
+    "over_sum_stream": over_sum_stream,
+    "login_risk_stream": login_risk_stream,
 }

@@ -5,6 +5,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import oracle
 from eventide.plans.text import WORD_COUNT_SQL
@@ -294,3 +295,14 @@ def test_days_that_are_over_leave_the_state(spark, workdir):
     assert sorted((r["blocked_from"], r["blocked"]) for r in found) == [(5 * day + 3, 2) for day in range(6)]
     held = spark.read.format("statestore").option("stateVarName", "seen").load(f"{workdir}/job/checkpoint").count()
     assert held <= 2
+
+
+@pytest.mark.parametrize("job, table", [("over_sum_stream", "sensor_readings"), ("login_risk_stream", "login_events")])
+def test_windows_over_event_time_span_batches_and_restarts(spark, data_root, workdir, job, table):
+    inp, work = os.path.join(workdir, "in"), os.path.join(workdir, "job")
+    land(data_root, table, inp, 5, upto=2)
+    early = S.JOBS[job](spark, inp, work, max_files_per_trigger=1, ended=False).collect()
+    land(data_root, table, inp, 5)
+    out = S.JOBS[job](spark, inp, work, max_files_per_trigger=2)
+    assert oracle.diff(out, getattr(S, job.upper() + "_SQL"), os.path.join(data_root, "sf0.01")) is None
+    assert early and set(early) <= set(out.collect())  # nothing delivered before the stop has changed
