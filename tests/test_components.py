@@ -1,5 +1,7 @@
 """Components of small graphs."""
 
+import random
+
 from eventide.operators import components
 
 
