@@ -128,3 +128,28 @@ def table_aggregate(df: DataFrame, key: str, value: str, fn, order: str = "seq")
     final = partial.groupBy(key).applyInPandas(fn, part_schema)
     w = Window.partitionBy(key).orderBy(F.col(value).desc())
     return final.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+class TopTwo:
+    """The two largest values of a partition, for SQL: ``top_two(TABLE(rows) PARTITION BY ...)``.
+
+    Takes rows whose first two columns are a key and a value and keeps two
+    values at a time, however many rows come. Partial results can be
+    aggregated once more.
+    """
+
+    def __init__(self):
+        self.key, self.best = None, []
+
+    def eval(self, row: T.Row) -> None:
+        if row[1] is not None:
+            self.key, self.best = row[0], sorted([*self.best, row[1]], reverse=True)[:2]
+
+    def terminate(self) -> Iterator[tuple[str, int, int]]:
+        for place, value in enumerate(self.best, 1):
+            yield self.key, value, place
+
+
+def register_table_aggregate(spark: SparkSession, name: str = "top_two") -> None:
+    """Register ``TopTwo`` for SQL under ``name``."""
+    spark.udtf.register(name, udtf(TopTwo, returnType="id string, value int, top int"))

@@ -664,10 +664,21 @@ FROM sensor_readings WHERE vc IS NOT NULL QUALIFY top <= 2
 """
 
 
-def table_aggregate_udf(spark: SparkSession, base: str) -> DataFrame:
-    """A user-defined table aggregate: the two highest levels of each sensor."""
-    from eventide.functions.udfs import table_aggregate, top_two
-    found = table_aggregate(readings(spark, base).select("seq", "id", "vc"), "id", "vc", top_two)
+def table_aggregate_udf(spark: SparkSession, base: str, by_name: bool = False) -> DataFrame:
+    """A user-defined table aggregate: the two highest levels of each sensor.
+
+    The function is called inline, or from SQL by its registered name. Both ways it sees stretches of
+    a sensor's readings first and then their results, so that no task gets all readings of a busy one.
+    """
+    from eventide.functions.udfs import register_table_aggregate, table_aggregate, top_two
+    rows = readings(spark, base).select("seq", "id", "vc")
+    if by_name:
+        register_table_aggregate(spark, "top_two")
+        return spark.sql("""
+            WITH stretches AS (SELECT id, vc, seq DIV 262144 AS stretch FROM {rows}),
+            partial AS (SELECT id, value FROM top_two(TABLE(stretches) PARTITION BY (id, stretch)))
+            SELECT id, value, top FROM top_two(TABLE(partial) PARTITION BY id)""", rows=rows)
+    found = table_aggregate(rows, "id", "vc", top_two)
     return found.select("id", F.col("vc").alias("value"), F.col("rank").alias("top"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.tokens import split_tokens
+from eventide.functions.udfs import table_aggregate, top_two
 from eventide.plans.text import word_counts
 from eventide.session import run_dir
 from eventide.sources.tables import stream_table
@@ -253,3 +254,28 @@ def aggregate_udf_stream(spark: SparkSession, base: str, work_dir: str | None =
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run_until_done(q)
     return spark.read.parquet(f"{work}/out").groupBy("id").agg(F.max_by("max_vc", "batch").alias("max_vc"))
+
+
+def table_aggregate_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The two highest levels per sensor by the same table aggregate, on the readings read as a stream.
+
+    Each micro-batch's readings are aggregated together with the rows found
+    before, which lie in two folders written in turn, so that a replayed micro-batch finds its predecessor's.
+    """
+    work = work_dir or run_dir(spark, "table-aggregate")
+    found = "id string, vc int, rank int, number long"
+
+    def per_batch(batch: DataFrame, number: int) -> None:
+        rows = batch.select("seq", "id", "vc")
+        if number:
+            before = spark.read.schema(found).parquet(f"{work}/top/{(number - 1) % 2}")
+            rows = rows.union(before.select(F.lit(0).cast("long"), "id", "vc"))
+        (table_aggregate(rows, "id", "vc", top_two).withColumn("number", F.lit(number).cast("long"))
+         .write.mode("overwrite").parquet(f"{work}/top/{number % 2}"))
+
+    run_until_done(stream_table(spark, base, "sensor_readings", max_files_per_trigger).writeStream.foreachBatch(per_batch)
+                   .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    top = spark.read.schema(found).parquet(f"{work}/top/*")
+    last = top.agg(F.max("number")).first()[0]
+    return top.where(F.col("number") == F.lit(last)).select("id", F.col("vc").alias("value"), F.col("rank").alias("top"))

@@ -16,7 +16,7 @@ from eventide.plans.sensors import LATE_WINDOW_WITH_SIDE_OUTPUT_SQL as LATE_WIND
 from eventide.plans.text import WORD_COUNT_SQL
 from eventide.streaming.counts import (
     aggregate_udf_stream, batch_or_stream, concurrent_jobs, resumable_running_count, running_levels_stream,
-    word_count_any, word_count_running,
+    table_aggregate_stream, word_count_any, word_count_running,
 )
 from eventide.plans.routing import CONTROL_ROUTING_SQL
 from eventide.plans.sensors import RUNNING_TOP_N_SQL, SUSTAINED_RISE_ALERT_SQL
@@ -35,7 +35,7 @@ from eventide.streaming.runner import run_until_done
 from eventide.streaming.stores import SENSOR_STORES_STREAM_SQL, sensor_stores_stream
 
 # Stream jobs and helpers that callers reach through this module.
-__all__ = ["JOBS", "aggregate_udf_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL",
+__all__ = ["JOBS", "aggregate_udf_stream", "table_aggregate_stream", "late_rise_readings", "word_count_any", "run_until_done", "PAYMENT_RECONCILIATION_SQL", "SENSOR_STORES_STREAM_SQL",
            "CLICK_FLOOD_BLOCKS_SQL", "LOGIN_RISK_STREAM_SQL", "OVER_SUM_STREAM_SQL"]
 
 FIRST_SEEN_STREAM_SQL = """

@@ -306,3 +306,16 @@ def test_windows_over_event_time_span_batches_and_restarts(spark, data_root, wor
     out = S.JOBS[job](spark, inp, work, max_files_per_trigger=2)
     assert oracle.diff(out, getattr(S, job.upper() + "_SQL"), os.path.join(data_root, "sf0.01")) is None
     assert early and set(early) <= set(out.collect())  # nothing delivered before the stop has changed
+
+
+def test_table_aggregate_by_name_and_on_a_stream(spark, data_root, workdir):
+    from eventide.plans import sensors
+
+    base, inp = os.path.join(data_root, "sf0.01"), os.path.join(workdir, "in")
+    named = sensors.table_aggregate_udf(spark, base, by_name=True)
+    assert oracle.diff(named, sensors.TABLE_AGGREGATE_UDF_SQL, base) is None
+    land(data_root, "sensor_readings", inp, 5, upto=2)
+    S.table_aggregate_stream(spark, inp, os.path.join(workdir, "job"), max_files_per_trigger=1)
+    land(data_root, "sensor_readings", inp, 5)
+    out = S.table_aggregate_stream(spark, inp, os.path.join(workdir, "job"), max_files_per_trigger=2)
+    assert oracle.diff(out, sensors.TABLE_AGGREGATE_UDF_SQL, base) is None
