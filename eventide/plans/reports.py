@@ -1,12 +1,17 @@
-"""Reports over whole logs: the reach of ads, the installed base, login attacks and odd sensor readings."""
+"""Reports over whole logs: reach of ads, installed base, login attacks, odd sensor readings, and daily figures of the shop."""
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.components import connected_components
 from eventide.operators.ordered import prefix_aggregate, with_prev
+from eventide.plans.io import PARSE_EVENT_LOGS_SQL
+from eventide.session import run_dir
+from eventide.sources.logs import LAYOUTS, typed_records, validate_lines
 from eventide.sources.tables import read_table
 
 
@@ -157,9 +162,74 @@ def login_attack_campaigns(spark: SparkSession, base: str) -> DataFrame:
     return attack_campaigns(read_table(spark, base, "login_events"))
 
 
+DAILY_WAREHOUSE_REPORT_SQL = f"""
+WITH v AS ({PARSE_EVENT_LOGS_SQL}),
+l AS (SELECT DISTINCT ON (file, line_no) file, line_no, string_split(value, ',') AS p FROM log_lines),
+d AS (SELECT kind, p, TRY_CAST(p[1] AS BIGINT) AS k,
+             CAST(to_timestamp(CASE kind WHEN 'sensor' THEN floor(ts / 1000) ELSE ts END) AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM v JOIN l USING (file, line_no) WHERE valid)
+SELECT day, COUNT(*) FILTER (kind = 'behavior' AND p[4] = 'pv') AS page_views,
+       COUNT(DISTINCT k) FILTER (kind = 'behavior' AND p[4] = 'pv') AS visitors,
+       COUNT(*) FILTER (kind = 'behavior' AND p[4] = 'buy') AS buys, COUNT(*) FILTER (kind = 'click') AS ad_clicks,
+       COUNT(DISTINCT k) FILTER (kind = 'order' AND p[2] = 'create') AS orders_created,
+       COUNT(DISTINCT k) FILTER (kind = 'order' AND p[2] = 'pay') AS orders_paid, COUNT(*) FILTER (kind = 'receipt') AS receipts,
+       COUNT(*) FILTER (kind = 'login' AND p[3] = 'fail') AS failed_logins, COUNT(*) FILTER (kind = 'sensor') AS readings
+FROM d GROUP BY day
+"""
+
+
+def load_warehouse(lines: DataFrame, database: str, store: str) -> None:
+    """Add the valid lines of landed logs to one typed table per kind in a database of the catalog.
+
+    The tables lie in the folder ``store``. Lines that they hold already,
+    known by file and line number, are left out, so a load can be repeated or
+    taken up again. With a lasting metastore (``build_session(warehouse=...)``) every later session finds them by name.
+    """
+    spark = lines.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    checked = run_dir(spark, "checked-lines")
+    validate_lines(lines).where("valid").write.mode("overwrite").partitionBy("kind").parquet(checked)
+    valid = spark.read.schema("file string, line_no long, value string, valid boolean, kind string").parquet(checked)
+    for kind in LAYOUTS:
+        records, table = typed_records(valid, kind), f"{database}.{kind}_log"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path=f"{store}/{kind}", source="parquet", schema=records.schema)
+        known = spark.table(table).select("file", "line_no")
+        records.join(known, ["file", "line_no"], "left_anti").select(*spark.table(table).columns).write.insertInto(table)
+
+
+def daily_warehouse_report(spark: SparkSession, base: str, database: str | None = None, store: str | None = None) -> DataFrame:
+    """Load the landed logs into warehouse tables and report the shop's figures for each day from them.
+
+    Give ``store``, a folder, and ``database`` to add to the tables of earlier loads; by default both are new.
+    """
+    store = store or run_dir(spark, "warehouse")
+    database = database or f"shop_{zlib.crc32(store.encode()):08x}"
+    load_warehouse(read_table(spark, base, "log_lines"), database, store)
+
+    def daily(kind: str, **figures: Column) -> DataFrame:
+        seconds = F.col("ts") / 1000 if kind == "sensor" else F.col("ts")
+        return spark.table(f"{database}.{kind}_log").groupBy(utc_day(seconds).alias("day")).agg(*[f.alias(n) for n, f in figures.items()])
+
+    number = lambda column, value: F.count(F.when(F.col(column) == value, 1))
+    different = lambda key, column, value: F.countDistinct(F.when(F.col(column) == value, F.col(key)))
+    parts = [daily("behavior", page_views=number("behavior", "pv"), visitors=different("user_id", "behavior", "pv"),
+                   buys=number("behavior", "buy")),
+             daily("click", ad_clicks=F.count("*")),
+             daily("order", orders_created=different("order_id", "event_type", "create"),
+                   orders_paid=different("order_id", "event_type", "pay")),
+             daily("receipt", receipts=F.count("*")), daily("login", failed_logins=number("event_type", "fail")),
+             daily("sensor", readings=F.count("*"))]
+    days = parts[0]
+    for part in parts[1:]:
+        days = days.unionByName(part, allowMissingColumns=True)
+    return days.groupBy("day").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in days.columns[1:]])
+
+
 JOBS = {
     "ad_reach_report": ad_reach_report,
     "installed_base_daily": installed_base_daily,
     "sensor_anomalies": sensor_anomalies,
     "login_attack_campaigns": login_attack_campaigns,
+    "daily_warehouse_report": daily_warehouse_report,
 }

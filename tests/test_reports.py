@@ -1,5 +1,6 @@
 """Reports on small rows, against a plain search where SQL would compare all pairs; all rows are made up."""
 
+import os
 import random
 
 from eventide.plans import reports
@@ -49,3 +50,12 @@ def test_reports_on_empty_tables(spark):
     logins = spark.createDataFrame([], "seq long, user_id long, ip string, event_type string, ts long")
     events = spark.createDataFrame([], "seq long, user_id long, behavior string, channel string, ts long")
     assert reports.attack_campaigns(logins).count() == reports.installed_base(events).count() == 0
+
+
+def test_repeated_load_changes_nothing(spark, data_root, workdir):
+    base = os.path.join(data_root, "odd")
+    load = lambda: reports.daily_warehouse_report(spark, base, "repeated_load", f"{workdir}/store")
+    first = sorted(load().collect())
+    rows = spark.table("repeated_load.order_log").count()
+    assert sorted(load().collect()) == first and rows > 0
+    assert spark.newSession().table("repeated_load.order_log").count() == rows
