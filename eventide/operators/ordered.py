@@ -44,6 +44,9 @@ PREFIX_MAX_WIDTH = 1 << 20
 # even if every row belonged to one key.
 SEGMENT_TARGET_ROWS = 1 << 20
 
+# Rows that a task sorts, on average, where a large table is dealt anew.
+TASK_ROWS = 1 << 18
+
 # Largest per-piece summary (one row per piece) broadcast back to the rows.
 BROADCAST_MAX_PIECES = 2_000_000
 
@@ -96,8 +99,6 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Rows are counted by hash slots first, so that the keys themselves are
     counted only where a slot is crowded. At most one key per ``SEGMENT_TARGET_ROWS`` rows is returned.
     """
-    if df.count() <= SEGMENT_TARGET_ROWS:
-        return None
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     crowded = [r[0] for r in df.groupBy(slot.alias("_slot")).count().where(F.col("count") > SEGMENT_TARGET_ROWS).collect()]
     if not crowded:
@@ -107,16 +108,29 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return df.sparkSession.createDataFrame(rows, df.select(*keys).schema) if rows else None
 
 
+def dealt(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``keys`` so that a task sorts ``TASK_ROWS`` of them or fewer.
+
+    Adaptive execution would merge parts by their compressed size, and narrow
+    rows take many times that in memory; it leaves a stated number of parts alone.
+    """
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // TASK_ROWS)), *keys)
+
+
 def by_weight(df: DataFrame, keys: Sequence[str], plain: Callable[[DataFrame], DataFrame],
                cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``plain`` over the rows of ordinary keys together with ``cut`` over those of heavy ones."""
     if not keys:
         return cut(df)
+    rows = df.count()
+    if rows <= SEGMENT_TARGET_ROWS:
+        return plain(df)
     heavy = heavy_keys(df, keys)
     if heavy is None:
-        return plain(df)
+        return plain(dealt(df, keys, rows))
     heavy = F.broadcast(heavy)
-    return plain(ns_join(df, heavy, keys, "left_anti")).unionByName(cut(ns_join(df, heavy, keys, "left_semi")))
+    return plain(dealt(ns_join(df, heavy, keys, "left_anti"), keys, rows)).unionByName(cut(ns_join(df, heavy, keys, "left_semi")))
 
 
 def plan_prefix(df: DataFrame, order: str = "seq", width: int | None = None) -> Pieces:
@@ -167,10 +181,12 @@ class Cuts:
     more than a segment's worth of rows on their own (a burst, or many copies
     of one event); each such time is its own first-level segment and is cut
     further at the listed ``seq`` values. Segment ids increase along the order.
+    ``rows`` is the number of rows they were planned for.
     """
 
     ts_splits: tuple[int, ...] = ()
     heavy: tuple[tuple[int, tuple[int, ...]], ...] = ()
+    rows: int = 0
 
     @property
     def single(self) -> bool:
@@ -233,7 +249,7 @@ def plan_cuts(df: DataFrame, ts: str, seq: str, target: int | None = None) -> Cu
                 .agg(F.percentile_approx(F.col(seq), sub, accuracy).alias("_q")).collect())
         heavy = [(int(row[0]), tuple(sorted({int(x) for x in row[1]}))) for row in rows]
         heavy.sort()
-    return Cuts(tuple(splits), tuple(heavy))
+    return Cuts(tuple(splits), tuple(heavy), n)
 
 
 def ns_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -341,7 +357,7 @@ def with_next(
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
         run = lambda rows, how: with_next(rows, keys, fields, k, ts, seq, prefix, how, reverse)
-        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq)))
+        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq, min(SEGMENT_TARGET_ROWS, TASK_ROWS))))
     row = F.struct(*[F.col(c) for c in cols])
     if pieces.single:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=reverse))
@@ -354,12 +370,12 @@ def with_next(
     ws = Window.partitionBy(*keys, _SEG).orderBy(*_order(ts, seq, desc=reverse))
     # First k rows of every segment, then the first k rows beyond each segment.
     sorted_heads = F.array_sort(F.collect_list(row))
-    heads = (d.withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= k)
+    heads = (dealt(d.select(*dict.fromkeys([*keys, _SEG, *cols])), [*keys, _SEG], pieces.rows).withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= k)
              .groupBy(*keys, _SEG).agg((F.reverse(sorted_heads) if reverse else sorted_heads).alias("_head")))
     seg_order = F.col(_SEG).desc() if reverse else F.col(_SEG)
     wf = Window.partitionBy(*keys).orderBy(seg_order).rowsBetween(1, k)
     carry = heads.select(*keys, _SEG, F.slice(F.flatten(F.collect_list("_head").over(wf)), 1, k).alias("_carry"))
-    joined = ns_join(d, carry, keys + [_SEG])
+    joined = dealt(ns_join(d, carry, keys + [_SEG]), [*keys, _SEG], pieces.rows)
     wall = Window.partitionBy(*keys, _SEG)
     joined = joined.withColumn("_left", F.count(F.lit(1)).over(wall) - F.row_number().over(ws))
     for j in range(1, k + 1):

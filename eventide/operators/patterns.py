@@ -126,6 +126,26 @@ def times(df: DataFrame, keys: Sequence[str], cond: Column, lo: int, hi: int, ts
     return out.select(*keys, "first_seq", F.element_at("seqs", -1).alias("last_seq"), F.col("n").cast("int"), "seqs")
 
 
+RUN_ENTRIES = 1 << 24  # entries of runs that a task may write, about
+MOST_TASKS = 10_000
+
+
+def _with_room_ahead(d: DataFrame, keys: Sequence[str], within: int, ts: str) -> DataFrame:
+    """``d`` in time segments (``_seg``) that hold all a row may look ahead to, copies marked by ``_own`` false.
+
+    Runs grow with the third power of a key's events within the bound, far
+    beyond the size of its rows. Where they are many, segments are
+    short and dealt to as many tasks as the runs need.
+    """
+    close = d.groupBy(*keys, F.floor(F.col(ts) / within)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    entries, groups = close.agg(F.sum(F.col("n") ** 3), F.count(F.lit(1))).first()
+    if (entries or 0) <= RUN_ENTRIES:
+        return with_halo(d, ts, within, plan_segments(d, ts, min_width=within))
+    usual = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, min(int(entries / RUN_ENTRIES) + 1, groups, MOST_TASKS))
+    return with_halo(d, ts, within, plan_segments(d, ts, width=within)).repartition(parts, *keys, "_seg")
+
+
 def times_within(df: DataFrame, keys: Sequence[str], cond: Column, min_n: int, within: int, ts: str = "ts",
                  seq: str = "seq", stop: Column | None = None) -> DataFrame:
     """Runs of ``min_n`` or more consecutive entries of the key's ``cond`` list whose
@@ -146,8 +166,7 @@ def times_within(df: DataFrame, keys: Sequence[str], cond: Column, min_n: int, w
     else:
         d = d.withColumn("_stop", F.lit(False)).where(F.col("_c"))
     d = d.select(*keys, ts, seq, "_c", "_stop")
-    pieces = plan_segments(d, ts, min_width=within)
-    h = with_halo(d, ts, within, pieces)
+    h = _with_room_ahead(d, keys, within, ts)
     w = Window.partitionBy(*keys, "_seg").orderBy(F.col(ts)).rangeBetween(0, within - 1)
     ahead = F.collect_list(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col("_stop").alias("x"))).over(w)
     h = h.withColumn("_ahead", ahead).where(F.col("_own") & F.col("_c"))
@@ -174,8 +193,7 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], cond: Column, min_n: in
     """
     keys = list(keys)
     d = df.withColumn("_c", cond).select(*keys, ts, seq, "_c")
-    pieces = plan_segments(d, ts, min_width=within)
-    h = with_halo(d, ts, within, pieces)
+    h = _with_room_ahead(d, keys, within, ts)
     w = Window.partitionBy(*keys, "_seg").orderBy(F.col(ts)).rangeBetween(0, within - 1)
     ahead = F.collect_list(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col("_c").alias("c"))).over(w)
     h = h.withColumn("_ahead", ahead).where(F.col("_own") & F.col("_c"))

@@ -8,9 +8,10 @@ on large inputs.
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
-from eventide.operators import ordered
+from eventide.operators import ordered, patterns
 from jobs import all_jobs
 
 JOBS = all_jobs()
@@ -133,3 +134,20 @@ def test_asof_join_meets_one_row_each(spark):
     for user, ts, seq in buys:
         near = [(t, -ad) for u, t, ad in clicks if u == user and ts - 3 < t <= ts]
         assert got[seq] == (-max(near)[1] if near else None)
+
+
+@pytest.mark.parametrize("pattern", ["group_twice"])
+def test_large_logs_are_sorted_in_parts_of_bounded_size(spark, monkeypatch, pattern):
+    monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
+    monkeypatch.setattr(ordered, "TASK_ROWS", 100)
+    df = spark.range(3000).selectExpr("id % 300 AS id", "id AS seq", "id AS ts", "if(id % 600 < 300, 'cart', 'buy') AS kind")
+    found = getattr(patterns, pattern)(df, ["id"], F.col("kind") == "cart", F.col("kind") == "buy")
+    assert found.rdd.getNumPartitions() >= 30
+
+
+def test_long_runs_of_one_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "RUN_ENTRIES", 100)
+    df = spark.range(300).selectExpr("1 AS id", "id AS seq", "id AS ts")
+    runs = patterns.times_within(df, ["id"], F.lit(True), 2, 10)
+    assert runs.count() == sum(min(9, 299 - i) for i in range(300))
+    assert runs.select(F.spark_partition_id()).distinct().count() > 8
