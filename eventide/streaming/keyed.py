@@ -12,7 +12,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.session import run_dir
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import run_until_done
+from eventide.streaming.matching import stateful_session
+from eventide.streaming.runner import overwrite_batch, run_until_done
 
 
 # ---------------------------------------------------------------- keyed state: first seen, jump alert
@@ -22,38 +23,22 @@ def first_seen_schema() -> T.StructType:
                          T.StructField("seq", T.LongType()), T.StructField("ts", T.LongType())])
 
 
-def _first_seen(key, batches: Iterator[pd.DataFrame], state):
-    """Per (sensor, level): emit the earliest arrival once; the state remembers it forever."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True)
-    first = rows.loc[rows["seq"].idxmin()]
-    state.update((int(first["seq"]),))
-    yield pd.DataFrame({"id": [key[0]], "vc": pd.Series([key[1]], dtype="Int32"),
-                        "seq": [int(first["seq"])], "ts": [int(first["ts"])]})
-
-
 def first_seen_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The first reading of each level value per sensor, on the readings read as a stream.
 
-    ``dropDuplicates`` could keep any row of a micro-batch; keyed state keeps
-    the one with the smallest arrival offset and never emits the pair again.
+    ``dropDuplicates`` could keep any row of a micro-batch; a running minimum
+    in the state store keeps the one with the smallest arrival offset, whatever
+    order the files are read in. Each micro-batch writes the pairs it touched to
+    ``work_dir/first``, of which the smallest offset holds.
     """
     work = work_dir or run_dir(spark, "first-seen")
-    src = stream_table(spark, base, "sensor_readings", max_files_per_trigger).where(F.col("vc").isNotNull())
-    out = src.select("id", "vc", "seq", "ts").groupBy("id", "vc").applyInPandasWithState(
-        _first_seen, first_seen_schema(), T.StructType([T.StructField("seq", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_done(q)
-    return spark.read.schema(first_seen_schema()).parquet(f"{work}/out")
+    src = stream_table(stateful_session(spark), base, "sensor_readings", max_files_per_trigger).where(F.col("vc").isNotNull())
+    firsts = src.groupBy("id", "vc").agg(F.min_by("ts", "seq").alias("ts"), F.min("seq").alias("seq"))
+    run_until_done(firsts.select("id", "vc", "seq", "ts").writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{work}/first"))
+                   .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    found = spark.read.schema(first_seen_schema()).parquet(f"{work}/first")
+    return found.groupBy("id", "vc").agg(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"))
 
 
 def jump_alert_schema() -> T.StructType:

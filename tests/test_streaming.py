@@ -157,6 +157,14 @@ def test_first_seen_and_jump_alert_streams_resume(spark, data_root, workdir):
     assert oracle.diff(jumps, S.JUMP_ALERT_STREAM_SQL, base) is None
 
 
+def test_first_seen_takes_the_earliest_arrival_of_files_in_any_order(spark, workdir):
+    readings = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32())])
+    for number, seq in enumerate([7, 3, 5]):
+        land_rows(f"{workdir}/in", "sensor_readings", number, readings, [(seq, "s", 100 + seq, 1)])
+    found = S.first_seen_stream(spark, f"{workdir}/in", f"{workdir}/job", max_files_per_trigger=1)
+    assert [tuple(r) for r in found.select("id", "vc", "seq", "ts").collect()] == [("s", 1, 3, 103)]
+
+
 def test_event_time_timers_fire_once_and_flush_at_end(spark, data_root, workdir):
     inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
     land(data_root, "sensor_readings", inp, 4, upto=2)
