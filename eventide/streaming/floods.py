@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -13,14 +15,17 @@ from eventide.session import run_dir
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming.matching import append_output, stateful_session
 
-CLICKS = "seq long, user_id long, ad_id long, province string, city string, ts long, day date, status string"
+CLICKS = "seq long, user_id string, ad_id string, province string, city string, ts long, status string"  # ids may be null
+SLOTS = 256  # a day's users and ads are dealt to
 DAY_MS = 86_400_000
 
 
 class ClickCounter(StatefulProcessor):
-    """Clicks of one user on one ad on one day: which were seen, and how many; forgotten once the day is over.
+    """Clicks of one slot of users and ads on one day: which were seen, and how many; forgotten once the day is over.
 
-    A click that differs from one seen before only in its arrival is a copy and gives nothing.
+    A slot holds many pairs of user and ad, which are counted together, as
+    each key costs several calls to the state store. A click that differs from
+    one seen before only in its arrival is a copy and gives nothing.
     """
 
     def __init__(self, clean: int):
@@ -28,21 +33,22 @@ class ClickCounter(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getValueState("seen", "codes array<long>")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        before = self.seen.get()
-        if before is None:
-            self.handle.registerTimer((key[2] + 1) * DAY_MS)
-        codes = dict.fromkeys(before[0] if before else [])
-        for row in sorted(rows, key=lambda r: r["seq"]):
-            if row["code"] not in codes:
-                codes[row["code"]] = None
-                status = "clean" if len(codes) <= self.clean else "blocked"
-                yield Row(**{c: row[c] for c in ("seq", "user_id", "ad_id", "province", "city", "ts", "day")}, status=status)
-        self.seen.update((list(codes),))
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+        self.seen = handle.getListState("seen", "pairs array<long>, codes array<long>")  # one entry per micro-batch
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        before = list(self.seen.get())
+        if not before:
+            self.handle.registerTimer((key[0] + 1) * DAY_MS)
+        pairs, codes = (pd.Series([x for entry in before for x in entry[i]], dtype="int64") for i in (0, 1))
+        new = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("code")
+        new = new[~new["code"].isin(codes)]
+        if len(new):
+            earlier = new["pair"].map(pairs.value_counts()).fillna(0)
+            blocked = new.groupby("pair").cumcount() + earlier >= self.clean
+            self.seen.appendValue((new["pair"].tolist(), new["code"].tolist()))
+            yield new[["seq", "user_id", "ad_id", "province", "city", "ts"]].assign(status=np.where(blocked, "blocked", "clean"))
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
         self.seen.clear()
         return iter(())
 
@@ -68,12 +74,15 @@ def click_flood_blocks(spark: SparkSession, base: str, work_dir: str | None = No
     so state does not grow with the number of days; clicks that come later than that are dropped.
     """
     work = work_dir or run_dir(spark, "click-floods")
-    known = [x for c in ("province", "city") for x in (F.col(c).isNull(), F.col(c))]
+    coded = lambda *names: F.xxhash64(*[x for c in names for x in (F.col(c).isNull(), F.col(c))])  # nulls alone would not count
     clicks = (stream_table(stateful_session(spark), base, "ad_clicks", max_files_per_trigger).select(*SCHEMAS["ad_clicks"].names)
-              .withColumn("code", F.xxhash64(*known, "ts"))  # equal for copies only; nulls alone would not count
-              .withColumn("number", F.floor(F.col("ts") / 86_400)).withColumn("day", F.date_from_unix_date(F.col("number").cast("int")))
+              .withColumn("pair", coded("user_id", "ad_id")).withColumn("code", coded("user_id", "ad_id", "province", "city", "ts"))
+              .withColumn("user_id", F.col("user_id").cast("string")).withColumn("ad_id", F.col("ad_id").cast("string"))
+              .withColumn("number", F.floor(F.col("ts") / 86_400)).withColumn("slot", F.pmod("pair", F.lit(SLOTS)))
               .withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", "1 day"))
-    judged = append_output(clicks.groupBy("user_id", "ad_id", "number").transformWithState(
-        ClickCounter(clean), CLICKS, "append", "eventTime"), work, "status")
+    counted = clicks.groupBy("number", "slot").transformWithStateInPandas(ClickCounter(clean), CLICKS, "append", "eventTime")
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int")).alias("day")
+    judged = append_output(counted.select("seq", F.col("user_id").cast("long"), F.col("ad_id").cast("long"), "province", "city", "ts", day, "status"),
+                           work, "status")
     return (judged.where("status = 'blocked'").groupBy("user_id", "ad_id", "day")
             .agg(F.min("seq").alias("blocked_from"), F.count("*").alias("blocked")))

@@ -305,6 +305,14 @@ def test_days_that_are_over_leave_the_state(spark, workdir):
     assert held <= 2
 
 
+def test_click_state_has_few_keys_however_many_users(spark, workdir):
+    clicks = pa.schema([("seq", pa.int64()), ("user_id", pa.int64()), ("ad_id", pa.int64()), ("province", pa.string()), ("city", pa.string()), ("ts", pa.int64())])
+    land_rows(f"{workdir}/in", "ad_clicks", 0, clicks, [(i, i % 1000, 2, None, "x", 86_400_000 + i) for i in range(4000)])  # made-up clicks
+    found = S.click_flood_blocks(spark, f"{workdir}/in", f"{workdir}/job")
+    assert found.count() == 1000 and found.where("blocked != 1 or blocked_from != 3000 + user_id").isEmpty()
+    assert spark.read.format("statestore").option("stateVarName", "seen").load(f"{workdir}/job/checkpoint").count() <= 256
+
+
 @pytest.mark.parametrize("job, table", [("over_sum_stream", "sensor_readings"), ("login_risk_stream", "login_events")])
 def test_windows_over_event_time_span_batches_and_restarts(spark, data_root, workdir, job, table):
     inp, work = os.path.join(workdir, "in"), os.path.join(workdir, "job")
