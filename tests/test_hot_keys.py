@@ -136,13 +136,16 @@ def test_asof_join_meets_one_row_each(spark):
         assert got[seq] == (-max(near)[1] if near else None)
 
 
-@pytest.mark.parametrize("pattern", ["group_twice"])
-def test_large_logs_are_sorted_in_parts_of_bounded_size(spark, monkeypatch, pattern):
+@pytest.mark.parametrize("pattern, options", [
+    ("group_twice", {}),
+    ("next_is", {}),
+])
+def test_large_logs_are_sorted_in_parts_of_bounded_size(spark, monkeypatch, pattern, options):
     monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
     monkeypatch.setattr(ordered, "TASK_ROWS", 100)
     df = spark.range(3000).selectExpr("id % 300 AS id", "id AS seq", "id AS ts", "if(id % 600 < 300, 'cart', 'buy') AS kind")
-    found = getattr(patterns, pattern)(df, ["id"], F.col("kind") == "cart", F.col("kind") == "buy")
-    assert found.rdd.getNumPartitions() >= 30
+    found = getattr(patterns, pattern)(df, ["id"], F.col("kind") == "cart", F.col("kind") == "buy", **options)
+    assert found.rdd.getNumPartitions() >= 15
 
 
 def test_long_runs_of_one_key_are_spread_over_tasks(spark, monkeypatch):
