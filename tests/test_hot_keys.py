@@ -139,6 +139,7 @@ def test_asof_join_meets_one_row_each(spark):
 @pytest.mark.parametrize("pattern, options", [
     ("group_twice", {}),
     ("next_is", {}),
+    ("next_is", {"negate": True}),
 ])
 def test_large_logs_are_sorted_in_parts_of_bounded_size(spark, monkeypatch, pattern, options):
     monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
