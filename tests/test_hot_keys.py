@@ -140,6 +140,7 @@ def test_asof_join_meets_one_row_each(spark):
     ("group_twice", {}),
     ("next_is", {}),
     ("next_is", {"negate": True}),
+    ("optional_pair_then", {}),
 ])
 def test_large_logs_are_sorted_in_parts_of_bounded_size(spark, monkeypatch, pattern, options):
     monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", 500)
