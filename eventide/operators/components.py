@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import run_dir
+from eventide.session import brief_shuffles, run_dir
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     folder = run_dir(spark, "links")
 
     def written(pairs: DataFrame, number: int) -> DataFrame:
-        pairs.distinct().write.parquet(f"{folder}/{number}")
+        with brief_shuffles(spark):
+            pairs.distinct().write.parquet(f"{folder}/{number}")
         return spark.read.schema(pairs.schema).parquet(f"{folder}/{number}")
 
     number = 0

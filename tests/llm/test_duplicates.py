@@ -2,11 +2,14 @@
 
 import random
 import re
+import time
 
 import xxhash
 from helpers import ODD, docs, prose
+from pyspark.sql import functions as F
 
 from eventide.llm import lines, simhash
+from eventide.llm.store import saved
 
 
 def groups(n, linked):
@@ -135,3 +138,14 @@ def test_repeated_lines_leave_the_texts(spark):
     line = prose(4, 20)
     out = lines.without_repeated_lines(docs(spark, [(1, f"{line}\nfirst of all"), (2, f"second text\n\n{line}"), (3, line), (4, None), (5, "")]))
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: f"{line}\nfirst of all", 2: "second text\n", 4: None, 5: ""}
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {f for f in files.getAllFiles().mkString("|").split("|") if "shuffle_" in f}
+    before = held()
+    saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while held() - before and time.monotonic() < deadline:  # they are removed in the background
+        time.sleep(0.2)
+    assert not held() - before
