@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.skew import look_up
@@ -16,12 +16,14 @@ from eventide.operators.components import connected_components
 
 SHINGLE = 7  # characters
 BANDS, ROWS = 10, 4  # two lines of similarity 0.8 share a band with probability 0.995
+MORE_BANDS = 20  # for lines of crowded buckets, where the probability is to be 0.99997
 PREVIOUS = 4  # links from each member of a bucket to its neighbours, beside the one to the first member
 CHUNK = 1 << 17  # characters whose shingles are in memory at a time
 WORDS = 16  # 64-bit numbers in a line's bitmap
 TEXTS = 1000  # texts or lines taken out of a batch at a time
+BLOCK = 1 << 16  # lines of a bucket that one task compares with each other
 
-FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+FACTORS = np.random.default_rng(7).integers(1, 1 << 31, MORE_BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.random.default_rng(8).integers(1, 1 << 62, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -51,13 +53,13 @@ def _runs(sizes: list[int]) -> Iterator[slice]:
         first = last
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """MinHash band keys, one row of ``BANDS`` per line."""
-    out = np.empty((len(lines), BANDS), np.uint64)
+def band_keys(lines: list[str], bands: int = BANDS) -> np.ndarray:
+    """MinHash band keys, one row of ``bands`` per line."""
+    out = np.empty((len(lines), bands), np.uint64)
     for part in _runs([*map(len, lines)]):
         hashes, counts = _shingles(lines[part])
         hashes, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
-        for band in range(BANDS):
+        for band in range(bands):
             key = np.full(len(counts), band, np.uint64)
             for row in range(ROWS):
                 low = np.minimum.reduceat(hashes * FACTORS[band * ROWS + row], starts)
@@ -155,11 +157,10 @@ def _distinct(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[new], np.bincount(row[new], minlength=len(counts))
 
 
-def _shingle_sets(lines: pa.Array) -> pa.Array:
-    """The different shingle hashes of each line."""
-    found = [*_distinct(lines)]
-    counts = np.concatenate([np.zeros(1, np.int64), *(c for _, c in found)])
-    return pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), np.concatenate([np.empty(0, np.uint64), *(h for h, _ in found)]).view(np.int64))
+def _buckets(lines: pa.Array) -> pa.Array:
+    """The buckets of each line, in ``MORE_BANDS`` bands."""
+    keys = [band_keys(lines.slice(at, TEXTS).to_pylist(), MORE_BANDS).ravel() for at in range(0, len(lines), TEXTS)]
+    return pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * MORE_BANDS, np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64))
 
 
 def _bitmaps(lines: pa.Array) -> pa.Array:
@@ -175,13 +176,46 @@ def _bitmaps(lines: pa.Array) -> pa.Array:
                                       ["size", *(f"m{i}" for i in range(WORDS))])
 
 
+def _bitmap(lines: str) -> Column:
+    return F.arrow_udf(_bitmaps, "size long, " + ", ".join(f"m{i} long" for i in range(WORDS)))(lines)
+
+
+def _near_maps(rows: pd.DataFrame, share: float) -> pd.DataFrame:
+    """Pairs of lines of one block but different groups whose bitmaps differ in at most ``share`` of their shingles.
+
+    Rows are sorted by ``block`` and ``root``; each is compared with those of the later groups of its block.
+    """
+    line, root, size, block = (rows[c].to_numpy() for c in ("line", "root", "size", "block"))
+    maps = np.ascontiguousarray(rows[[f"m{i}" for i in range(WORDS)]].to_numpy()).view(np.uint64)
+
+    def run_ends(new: np.ndarray) -> np.ndarray:
+        return np.r_[np.flatnonzero(new)[1:], len(new)][np.cumsum(new) - 1]
+
+    new_block = np.r_[True, block[1:] != block[:-1]]
+    later = run_ends(new_block | np.r_[True, root[1:] != root[:-1]])
+    others = run_ends(new_block) - later
+    found = [np.empty((2, 0), np.int64)]
+    for part in _runs(others.tolist()):
+        n = others[part]
+        i = np.repeat(np.arange(part.start, part.start + len(n)), n)
+        j = np.arange(len(i)) + np.repeat(later[part] - (np.cumsum(n) - n), n)
+        most = (size[i] + size[j]) * share + 1e-6
+        near = np.abs(size[i] - size[j]) <= most
+        i, j, most = i[near], j[near], most[near]
+        near = np.bitwise_count(maps[i] ^ maps[j]).sum(axis=1) <= most
+        found.append(np.stack([line[i[near]], line[j[near]]]))
+    a, b = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+
+
 def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Candidate pairs that crowded buckets did not compare and that may join two groups.
 
     Within a bucket the compared pairs connect all members, so a bucket can
     only hide a link if some compared pair lies in two groups. The lines of
-    such groups are matched exactly: two sets as similar as asked share one of
-    the rarest shingles of each, as many as may differ and one more.
+    such groups are dealt to more buckets than before, and there all lines of
+    different groups are compared by their bitmaps. Only pairs near enough
+    leave the task, so that data moved grow with the lines, not with their pairs.
     """
     root = lambda side: F.coalesce(f"root_{side}", side)
     known = (pairs.where("crowded").join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
@@ -190,21 +224,32 @@ def _links_between_groups(pairs: DataFrame, texts: DataFrame, roots: DataFrame,
     members = known.select(F.explode(F.array(F.struct(F.col("a").alias("line"), F.col("root_a").alias("root")),
                                              F.struct(F.col("b").alias("line"), F.col("root_b").alias("root")))).alias("m")).select("m.*").distinct()
     apart = known.where("root_a != root_b").select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
-    members = saved(members.join(apart, "root", "left_semi").join(texts, "line").select("line", "root", "words"), "crowded-members")
-    sets = (members.select("line", "root", F.arrow_udf(_shingle_sets, "array<long>")("words").alias("set"))
-            .select("line", "root", F.size("set").alias("size"), F.explode("set").alias("shingle")))
-    shared = sets.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    line = Window.partitionBy("line")
-    # Shingles of one group alone count as the rarest, and have nothing to match.
-    keys = (sets.join(shared, "shingle").select("shingle", "line", "root", "size", F.count("*").over(line).alias("met"),
-                                                F.row_number().over(line.orderBy("uses", "shingle")).alias("place"))
-            .where(F.col("place") <= F.col("met") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
-            .select("shingle", "line", "root", "size", (F.col("met") - F.col("place") + 1).alias("left")))
-    # From their first common shingle on, both lines must have as many left as two sets so similar have in common.
-    common = (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
-    return (keys.toDF("shingle", "a", "root_a", "size_a", "left_a").join(keys.toDF("shingle", "b", "root_b", "size_b", "left_b"), "shingle")
-            .where("root_a != root_b and a > b").where(F.least("left_a", "left_b") >= common)
-            .select("a", "b").distinct())
+    members = members.join(apart, "root", "left_semi").join(texts, "line")
+    members = saved(members.select("line", "root", F.arrow_udf(_buckets, "array<long>")("words").alias("buckets"), _bitmap("words").alias("map")),
+                    "crowded-members")
+    placed = members.select(F.explode("buckets").alias("bucket"), "line", "root", "map.*")
+    mixed = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("parts")))
+    # Lines of a very large bucket are cut into parts, and each two parts meet in a block of their own.
+    own, other = F.expr("pmod(line, parts)"), F.explode(F.expr("sequence(0, parts - 1)"))
+    blocks = (placed.join(mixed, "bucket").select("*", own.alias("own"), other.alias("other"))
+              .withColumn("block", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+              .drop("bucket", "parts", "own", "other"))
+    share = (1 - similarity) / (1 + similarity)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # of the block that is open
+        for batch in (b for b in batches if len(b)):
+            block = batch["block"].to_numpy()
+            open_from = int(np.searchsorted(block, block[-1]))
+            if open_from or held and held[0]["block"].iat[0] != block[-1]:
+                yield _near_maps(pd.concat([*held, batch.iloc[:open_from]]), share)
+                held = []
+            held.append(batch.iloc[open_from:])
+        if held:
+            yield _near_maps(pd.concat(held), share)
+
+    return blocks.repartition("block").sortWithinPartitions("block", "root").mapInPandas(compare, "a long, b long").distinct()
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -221,7 +266,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Jaccard similarity of at least ``similarity``, checked on the texts of the
     pairs that MinHash bands propose and whose bitmaps of shingles allow it. A bucket of many lines compares each with
     a few others; where that leaves several groups in one bucket, their lines are
-    matched again by their rarest shingles, so that no link is lost to crowding.
+    compared again with all of other groups, so that no link is lost to crowding.
     A line is known by its 64-bit hash.
     """
     pieces = F.split("text", "\n", -1)
@@ -246,8 +291,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
              .where("xxhash64(words) = line").dropDuplicates(["line"]))
     texts = saved(texts, "line-texts")
 
-    bitmap = F.arrow_udf(_bitmaps, "size long, " + ", ".join(f"m{i} long" for i in range(WORDS)))
-    maps = saved(texts.select("line", bitmap("words").alias("map")), "line-bitmaps")
+    maps = saved(texts.select("line", _bitmap("words").alias("map")), "line-bitmaps")
     # Each bit in which two maps differ stands for at least one shingle that only one of the lines has.
     apart = sum(F.bit_count(F.col(f"map_a.m{i}").bitwiseXOR(F.col(f"map_b.m{i}"))) for i in range(WORDS))
     allowed = (F.col("map_a.size") + F.col("map_b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
@@ -257,13 +301,13 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         parts = ((x.slice(at, TEXTS).to_pylist() for x in (a, b)) for at in range(0, len(a), TEXTS))
         return pa.array([s >= similarity for part in parts for s in jaccard(*part)], pa.bool_())
 
-    def similar(candidates: DataFrame) -> DataFrame:
-        likely = (candidates.select("a", "b").join(maps.toDF("a", "map_a"), "a").join(maps.toDF("b", "map_b"), "b")
-                  .where(apart <= allowed).select("a", "b"))
+    def similar(likely: DataFrame) -> DataFrame:
         return (likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .where(alike("text_a", "text_b")).select("a", "b"))
 
-    roots = connected_components(similar(pairs))
+    likely = (pairs.select("a", "b").join(maps.toDF("a", "map_a"), "a").join(maps.toDF("b", "map_b"), "b")
+              .where(apart <= allowed).select("a", "b"))
+    roots = connected_components(similar(likely))
     more = saved(similar(_links_between_groups(pairs, texts, roots, similarity)), "links-between-groups")
     if not more.isEmpty():
         roots = connected_components(more.union(roots))

@@ -114,6 +114,26 @@ def test_crowded_buckets_of_lines_lose_no_link(spark):
     assert {r["doc_id"]: r["first_doc_id"] for r in got} == dict(enumerate(want))
 
 
+def test_lines_of_crowded_buckets_leave_only_near_pairs(spark, monkeypatch):
+    rng = random.Random(17)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    x, y, z = letters(200), letters(200), letters(200)
+    texts = []
+    for base in (x + y, x + z, y + z):  # every two families have half of their text in common
+        for _ in range(40):
+            at = rng.randrange(len(base))
+            texts.append(base[:at] + "#" + base[at + 1:])
+    texts += [(x + y)[:380] + letters(20), (y + z)[20:] + letters(20)]  # near to the first and to the last family
+    roots = [i // 40 * 40 if i < 120 else i for i in range(len(texts))]
+    pairs = spark.createDataFrame([(i, i - 1, True) for i in range(1, len(texts))], "a long, b long, crowded boolean")
+    table = spark.createDataFrame(list(enumerate(texts)), "line long, words string")
+    linked = spark.createDataFrame([(i, r) for i, r in enumerate(roots) if i != r], "node long, root long")
+    want = {(120, i) for i in range(40)} | {(121, i) for i in range(80, 120)}
+    for block in (lines.BLOCK, 9):
+        monkeypatch.setattr(lines, "BLOCK", block)
+        assert {tuple(r) for r in lines._links_between_groups(pairs, table, linked, 0.8).collect()} == want
+
+
 def test_near_copies_need_no_second_pass(spark, monkeypatch):
     rng = random.Random(1)
     base = prose(3, 60)
