@@ -9,15 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.blocks import as_matrix, meet, pack, unpack, usable
+from eventide.llm.blocks import CHUNK, as_matrix, pack, unpack, usable
 from eventide.llm.skew import look_up
 from eventide.llm.store import saved
 from eventide.operators.components import connected_components
 
 SLACK = 1e-6  # distances are rounded; bounds give way by so much
-LEAST_BLOCK, MOST_BLOCK = 2048, 32_768  # rows held in memory
+LEAST_BLOCK, MOST_BLOCK = 2048, 32_768  # rows of a block
+BLOCK_BYTES = 8 << 20  # of a block's vectors at most
 MOST_PIVOTS = 1024
-VISITORS = 1 << 20  # that pass a block in one task
+VISITORS = 1 << 17  # that pass a block in one task
 LINKS = "node long, code long, links long, other long"
 
 
@@ -55,20 +56,20 @@ class Cells:
         return whole, ~whole & (np.maximum(far - self.high, self.low - far) <= self.radius + SLACK)
 
 
-def _compare(held: tuple, rows: pd.DataFrame, width: int, cosine: float) -> pd.DataFrame:
+def _compare(held: tuple, units: np.ndarray, node: np.ndarray, code: np.ndarray, cosine: float) -> list[tuple]:
     """Links of each visitor with a block's members, and enough of them by name to connect all that are linked."""
-    units, node, code, copies, group = held
-    near = unpack(rows["unit"], width) @ units.T >= cosine
-    near &= (rows["node"].to_numpy()[:, None] != node) | (rows["code"].to_numpy()[:, None] != code)
+    members, names, codes, copies, group = held
+    near = units @ members.T >= cosine
+    near &= (node[:, None] != names) | (code[:, None] != codes)
     found = []
     for i in np.flatnonzero(near.any(axis=1)):
         linked = np.flatnonzero(near[i])
         first, *others = np.unique(group[linked]).tolist()
-        found.append((rows["node"].iat[i], rows["code"].iat[i], int(copies[linked].sum()), node[first]))
+        found.append((node[i], code[i], int(copies[linked].sum()), names[first]))
         if others:  # this visitor joins groups of members that were apart so far
             group[np.isin(group, others)] = first
-            found += [(node[x], 0, 0, node[first]) for x in others]
-    return pd.DataFrame(found, columns=["node", "code", "links", "other"], dtype="int64")
+            found += [(names[x], 0, 0, names[first]) for x in others]
+    return found
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -83,10 +84,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Equal vectors are one point with a number of copies. Points go to the
     nearest of some sampled pivots; one visits every cell that may hold a link
-    by the triangle inequality, and cells are joined independently of each
-    other, in blocks of bounded size. Pairs are counted, never written out.
+    by the triangle inequality. Cells are cut into blocks of bounded size, and
+    any two blocks that may hold a link meet in a task, which reads them where
+    they were written. So what lies on disk grows with the vectors, not with
+    their pairs, which are counted and never written out.
     Where all distances are alike, as among random vectors of many dimensions,
-    no bound excludes a cell and every block is visited.
+    no bound excludes a cell and all blocks meet.
     """
     spark = vectors.sparkSession
     valid = usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
@@ -99,6 +102,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     if not total:
         return alone
     block_rows = int(np.clip(total // int(spark.conf.get("spark.sql.shuffle.partitions")), LEAST_BLOCK, MOST_BLOCK))
+    block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * width)))
 
     def units(column: pd.Series) -> np.ndarray:
         matrix = as_matrix(column, width)
@@ -119,38 +123,58 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     cells.describe(placed.groupBy("cell").agg(
         F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min("node").alias("first"),
         F.min("r").alias("low"), F.max("r").alias("high")).orderBy("cell").toPandas(), block_rows)
-    slices = total // VISITORS + 1
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            home = np.searchsorted(cells.names, batch["cell"].to_numpy())
+            yield batch.drop(columns=["cell", "r"]).assign(home=home, block=cells.start[home] + batch["code"].to_numpy() % cells.blocks[home])
+
+    def bundle(rows: pd.DataFrame) -> pd.DataFrame:
+        """A block as one row: its columns as bytes, and the cells that its vectors are linked to as a whole or may be in part."""
+        whole, some = cells.reach(unpack(rows["unit"], width))
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "home": rows["home"].iloc[:1], "cells": [np.flatnonzero(some.any(axis=0))],
+                             **{c: [rows[c].to_numpy().tobytes()] for c in ("node", "code", "copies")}, "unit": [b"".join(rows["unit"])],
+                             "whole": [np.packbits(whole, axis=1).tobytes()], "some": [np.packbits(some, axis=1).tobytes()]})
+
+    def numbers(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, np.int64)
+
+    def flags(data: bytes, rows: int) -> np.ndarray:
+        return np.frombuffer(data, np.uint8).reshape(rows, -1)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Links with cells that lie wholly within the radius."""
-        for batch in (b.iloc[i:i + 1000] for b in batches for i in range(0, len(b), 1000)):
-            row, cell = np.nonzero(cells.reach(unpack(batch["unit"], width))[0])
-            own = np.where(batch["cell"].to_numpy()[row] == cells.names[cell], batch["copies"].to_numpy()[row], 0)
-            yield pd.DataFrame({"node": batch["node"].to_numpy()[row], "code": batch["code"].to_numpy()[row],
-                                "links": cells.copies[cell] - own, "other": cells.first[cell]})
+        for block in (b for batch in batches for b in batch.itertuples()):
+            node, code, copies = numbers(block.node), numbers(block.code), numbers(block.copies)
+            whole = flags(block.whole, len(node))
+            for at in range(0, len(node), 1000):
+                row, cell = np.nonzero(np.unpackbits(whole[at:at + 1000], axis=1))
+                row += at
+                own = np.where(cell == block.home, copies[row], 0)
+                yield pd.DataFrame({"node": node[row], "code": code[row], "links": cells.copies[cell] - own, "other": cells.first[cell]})
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each vector as a member of its own block, and as a visitor of all blocks it may have links in."""
-        for batch in (b.iloc[i:i + 1000] for b in batches for i in range(0, len(b), 1000)):
-            code = batch["code"].to_numpy()
-            home = np.searchsorted(cells.names, batch["cell"].to_numpy())
-            block = cells.start[home] + code % cells.blocks[home]
-            every = np.repeat(np.arange(len(batch)), slices)
-            yield (batch.iloc[every][["node", "code", "copies", "unit"]]
-                   .assign(block=block[every] * slices + np.tile(np.arange(slices), len(batch)), member=True))
-            row, cell = np.nonzero(cells.reach(unpack(batch["unit"], width))[1])
-            n = cells.blocks[cell]
-            row, first = np.repeat(row, n), np.repeat(cells.start[cell] - (np.cumsum(n) - n), n)
-            block = first + np.arange(len(row))
-            yield (batch.iloc[row][["node", "code", "copies", "unit"]]
-                   .assign(block=block * slices + (code[row] >> 32) % slices, member=False))
-
-    def prepare(rows: pd.DataFrame) -> tuple:
-        return (unpack(rows["unit"], width), *(rows[c].to_numpy() for c in ("node", "code", "copies")), np.arange(len(rows)))
-
-    sent = placed.mapInPandas(visit, "node long, code long, copies long, unit binary, block long, member boolean")
-    met = meet(sent, prepare, lambda held, rows: _compare(held, rows, width, cosine), LINKS)
-    links = saved(placed.mapInPandas(settle, LINKS).union(met), "vector-links")
+        """Links of the vectors of one block with those of another."""
+        held: dict[int, tuple] = {}  # the few blocks that all visitors of a task pass
+        for pair in (p for batch in batches for p in batch.itertuples()):
+            if pair.block not in held:
+                names = numbers(pair.names)
+                held[pair.block] = (np.frombuffer(pair.members).reshape(-1, width), names, numbers(pair.codes), numbers(pair.copies), np.arange(len(names)))
+            node, code, units = numbers(pair.node), numbers(pair.code), np.frombuffer(pair.unit).reshape(-1, width)
+            rows = np.flatnonzero(flags(pair.some, len(node))[:, pair.home // 8] >> (7 - pair.home % 8) & 1)
+            found = [link for at in range(0, len(rows), CHUNK) for part in [rows[at:at + CHUNK]]
+                     for link in _compare(held[pair.block], units[part], node[part], code[part], cosine)]
+            yield pd.DataFrame(found, columns=["node", "code", "links", "other"], dtype="int64")
+
+    count = int(cells.blocks.sum())
+    blocks = saved(placed.mapInPandas(deal, "node long, code long, copies long, unit binary, home long, block long")
+                   .repartition(count, "block").groupBy("block").applyInPandas(
+                       bundle, "block long, home long, cells array<long>, node binary, code binary, copies binary, unit binary, whole binary, some binary"),
+                   "vector-blocks")
+    visitors = blocks.select("cells", "node", "code", "unit", "some").repartition(total // VISITORS + 1)
+    members = blocks.select("block", "home", *(F.col(a).alias(b) for a, b in (("node", "names"), ("code", "codes"), ("copies", "copies"), ("unit", "members"))))
+    met = visitors.crossJoin(members.repartition(count)).where(F.array_contains("cells", F.col("home"))).drop("cells").mapInPandas(visit, LINKS)
+    links = saved(blocks.select("home", "node", "code", "copies", "whole").mapInPandas(settle, LINKS).union(met), "vector-links")
     roots = connected_components(links, "node", "other")
     counts = links.groupBy("node", "code").agg(F.sum("links").alias("links"))
     groups = (points.join(counts, ["node", "code"], "left").join(roots, "node", "left")

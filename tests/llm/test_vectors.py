@@ -49,6 +49,21 @@ def test_linked_vectors_match_brute_force(spark, monkeypatch, dims, spread):
     assert vectors.linked_vectors(table(spark, [(7, [1.0, 0.0], 0), (7, [1.0, 0.0], 0)])).count() == 2
 
 
+def test_vectors_without_order_are_dealt_out_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAST_BLOCK", 20)
+    rows = [(i, v, 0) for i, v in enumerate(np.random.default_rng(4).normal(size=(600, 24)))]
+    frame, dealt = type(spark.range(1)), []
+    keep = frame.repartition
+
+    def repartition(self, *args):
+        dealt.append(self.count())
+        return keep(self, *args)
+
+    monkeypatch.setattr(frame, "repartition", repartition)
+    assert vectors.linked_vectors(table(spark, rows)).count() == 600
+    assert sum(dealt) <= 3 * 600
+
+
 def mined(rows, anchors, least=50, most=95):
     out = set()
     for a, v, label in anchors:
