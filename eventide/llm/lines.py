@@ -334,15 +334,19 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     gone = (line_groups(docs, similarity).where(elsewhere)
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
 
-    @F.pandas_udf("string")
-    def rest(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-        out = []
-        for text, dropped in zip(texts, numbers):
-            dropped = set() if dropped is None else set(dropped.tolist())
-            out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped) if dropped else None)
-        return pd.Series(out, dtype=object)
-
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.string())]
+        for at in range(0, len(texts), TEXTS):
+            part = []
+            for text, numbered in zip(texts.slice(at, TEXTS).to_pylist(), numbers.slice(at, TEXTS).to_pylist()):
+                dropped = set(numbered or [])
+                part.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped) if dropped else None)
+            out.append(pa.array(part, pa.string()))
+        return pa.concat_arrays(out)
+
+    rest = rest.asNondeterministic()  # else the filter on the new text would run it a second time, in a worker of its own
+    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left").withColumn("_gone", F.when(F.col("text").isNotNull(), F.col("_gone")))
     changed = rest(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(changed)
     return (joined.withColumn("text", text).where(F.col("_gone").isNull() | F.col("text").rlike(r"\S"))

@@ -154,6 +154,14 @@ def test_near_copies_need_no_second_pass(spark, monkeypatch):
     assert sizes["links-between-groups"] == sizes["crowded-members"] == 0
 
 
+def test_texts_are_cut_once(spark):
+    repeated = "a passage that several documents have in common"
+    rows = [(1, repeated), (2, f"{repeated}\nown text"), (2, None), (3, repeated)]
+    out = lines.without_repeated_lines(docs(spark, rows)).select("doc_id", "text")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, repeated), (2, "own text"), (2, None)]
+
+
 def test_repeated_lines_leave_the_texts(spark):
     line = prose(4, 20)
     out = lines.without_repeated_lines(docs(spark, [(1, f"{line}\nfirst of all"), (2, f"second text\n\n{line}"), (3, line), (4, None), (5, "")]))
