@@ -130,20 +130,28 @@ RUN_ENTRIES = 1 << 24  # entries of runs that a task may write, about
 MOST_TASKS = 10_000
 
 
-def _with_room_ahead(d: DataFrame, keys: Sequence[str], within: int, ts: str) -> DataFrame:
+def _with_room_ahead(d: DataFrame, keys: Sequence[str], within: int, ts: str) -> tuple[DataFrame, int]:
     """``d`` in time segments (``_seg``) that hold all a row may look ahead to, copies marked by ``_own`` false.
 
-    Runs grow with the third power of a key's events within the bound, far
-    beyond the size of its rows. Where they are many, segments are
-    short and dealt to as many tasks as the runs need.
+    Also returns how many tasks the runs of these rows need, or 0 if they are
+    few: runs grow with the third power of a key's events within the bound, far
+    beyond the size of its rows. Where they are many, segments are short.
     """
     close = d.groupBy(*keys, F.floor(F.col(ts) / within)).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    entries, groups = close.agg(F.sum(F.col("n") ** 3), F.count(F.lit(1))).first()
-    if (entries or 0) <= RUN_ENTRIES:
-        return with_halo(d, ts, within, plan_segments(d, ts, min_width=within))
+    entries = close.agg(F.sum(F.col("n") ** 3)).first()[0] or 0
+    if entries <= RUN_ENTRIES:
+        return with_halo(d, ts, within, plan_segments(d, ts, min_width=within)), 0
     usual = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(usual, min(int(entries / RUN_ENTRIES) + 1, groups, MOST_TASKS))
-    return with_halo(d, ts, within, plan_segments(d, ts, width=within)).repartition(parts, *keys, "_seg")
+    near = with_halo(d, ts, within, plan_segments(d, ts, width=within)).repartition(usual, *keys, "_seg")
+    return near, max(usual, min(int(entries / RUN_ENTRIES) + 1, MOST_TASKS))
+
+
+def _dealt_runs(starts: DataFrame, keys: Sequence[str], seq: str, parts: int) -> DataFrame:
+    """Rows with their longest run, dealt one by one to ``parts`` tasks that write out all its lengths.
+
+    A dense time segment of one key is thus shared by many tasks.
+    """
+    return starts.repartition(parts, *keys, seq) if parts else starts
 
 
 def times_within(df: DataFrame, keys: Sequence[str], cond: Column, min_n: int, within: int, ts: str = "ts",
@@ -166,7 +174,7 @@ def times_within(df: DataFrame, keys: Sequence[str], cond: Column, min_n: int, w
     else:
         d = d.withColumn("_stop", F.lit(False)).where(F.col("_c"))
     d = d.select(*keys, ts, seq, "_c", "_stop")
-    h = _with_room_ahead(d, keys, within, ts)
+    h, parts = _with_room_ahead(d, keys, within, ts)
     w = Window.partitionBy(*keys, "_seg").orderBy(F.col(ts)).rangeBetween(0, within - 1)
     ahead = F.collect_list(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col("_stop").alias("x"))).over(w)
     h = h.withColumn("_ahead", ahead).where(F.col("_own") & F.col("_c"))
@@ -175,7 +183,7 @@ def times_within(df: DataFrame, keys: Sequence[str], cond: Column, min_n: int, w
     first_stop = F.array_position(F.transform("_later", lambda e: e["x"]), True)
     upto = F.when(first_stop > 0, F.slice("_later", 1, first_stop - 1)).otherwise(F.col("_later"))
     h = h.withColumn("_run", F.transform(upto, lambda e: e["s"]))
-    h = h.where(F.size("_run") >= min_n - 1)
+    h = _dealt_runs(h.where(F.size("_run") >= min_n - 1).select(*keys, seq, "_run"), keys, seq, parts)
     out = h.select(*keys, F.col(seq).alias("first_seq"), "_run",
                    F.explode(F.sequence(F.lit(min_n - 1), F.size("_run"))).alias("_k"))
     out = out.withColumn("seqs", F.concat(F.array(F.col("first_seq")), F.slice("_run", 1, F.col("_k"))))
@@ -193,7 +201,7 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], cond: Column, min_n: in
     """
     keys = list(keys)
     d = df.withColumn("_c", cond).select(*keys, ts, seq, "_c")
-    h = _with_room_ahead(d, keys, within, ts)
+    h, parts = _with_room_ahead(d, keys, within, ts)
     w = Window.partitionBy(*keys, "_seg").orderBy(F.col(ts)).rangeBetween(0, within - 1)
     ahead = F.collect_list(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col("_c").alias("c"))).over(w)
     h = h.withColumn("_ahead", ahead).where(F.col("_own") & F.col("_c"))
@@ -202,6 +210,7 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], cond: Column, min_n: in
     brk = F.array_position(F.transform("_later", lambda e: ~e["c"]), True)
     run = F.when(brk > 0, F.slice("_later", 1, brk - 1)).otherwise(F.col("_later"))
     h = h.withColumn("_run", run).where(F.size("_run") >= min_n - 1)
+    h = _dealt_runs(h.select(*keys, seq, ts, "_run"), keys, seq, parts)
     out = h.select(*keys, F.col(seq).alias("first_seq"), F.col(ts).alias("first_ts"), "_run",
                    F.explode(F.sequence(F.lit(min_n - 1), F.size("_run"))).alias("_k"))
     last = F.element_at("_run", F.col("_k"))

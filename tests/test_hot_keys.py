@@ -156,3 +156,12 @@ def test_long_runs_of_one_key_are_spread_over_tasks(spark, monkeypatch):
     runs = patterns.times_within(df, ["id"], F.lit(True), 2, 10)
     assert runs.count() == sum(min(9, 299 - i) for i in range(300))
     assert runs.select(F.spark_partition_id()).distinct().count() > 8
+
+
+@pytest.mark.parametrize("pattern", ["times_within", "consecutive_runs"])
+def test_runs_of_one_dense_moment_are_spread_over_tasks(spark, monkeypatch, pattern):
+    monkeypatch.setattr(patterns, "RUN_ENTRIES", 100)
+    df = spark.range(100).selectExpr("1 AS id", "id AS seq", "7 AS ts")
+    runs = getattr(patterns, pattern)(df, ["id"], F.lit(True), 2, 10)
+    sizes = [r["count"] for r in runs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 99 * 100 / 2 and max(sizes) < sum(sizes) / 4
