@@ -1,24 +1,23 @@
-"""SentencePiece encoding and decoding as relational work on a lattice of word pieces."""
+"""SentencePiece encoding and decoding on a lattice of word pieces."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.quality import let
-from eventide.llm.store import saved
 
 MARK = "▁"  # stands for a space
-WORD = f"{MARK}*+[^{MARK}]++|{MARK}++"  # with the spaces before it
-WORDS = re.compile(WORD)
-WORDS_PER_TASK = 20_000
-LONGEST_WORD = 60  # characters whose borders fit into one 64-bit number
+WORDS = 5000  # encoded at a time, so that their lattice stays in the processor's cache
+FEW = 50  # words whose last matches are taken one by one
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -36,134 +35,186 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "cost", "bytes"]), "piece string, id int, cost double, bytes string")
 
 
-def text_words(text: str | Column = "text") -> Column:
-    """Words with the spaces before them, as the model sees them; no piece reaches from one into the next."""
-    body = F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), " ", MARK)
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(MARK), body), F.lit(WORD), F.lit(0)))
+class Vocabulary(NamedTuple):
+    """Pieces as a tree of their beginnings.
 
+    ``levels`` has the sorted links of each depth, ``parent << 21 | character``,
+    and the number of the first node they lead to. ``ids`` and ``ranks`` are
+    those of the piece that ends at a node, -1 if none does.
+    """
 
-def encode_words(words: DataFrame, pieces: DataFrame, model_file: str) -> DataFrame:
-    """Ids of each different ``word``, exactly as the model's own merges give them.
-
-    Every substring up to the longest piece is joined to the vocabulary, and a
-    word's matches are its lattice. The model ranks pieces by merge order, so
-    the fold takes the matches in that order and drops the border inside a
-    match when it joins exactly two current pieces; what remains between
-    borders are the word's pieces. A character without a piece is spelt in bytes.
-    Words above ``LONGEST_WORD`` characters are encoded by the model's library.
+    levels: list[tuple[np.ndarray, int]]
+    ids: np.ndarray
+    ranks: np.ndarray
+    first_byte: int
+
+
+def vocabulary(pieces: pd.DataFrame) -> Vocabulary:
+    """The tree of a ``piece_table``, whose ranks follow the order of merges."""
+    first_byte = pieces.loc[pieces["piece"].isna() & (pieces["bytes"] == "00"), "id"].min()
+    pieces = pieces[pieces["piece"].notna()]
+    size = pieces["piece"].str.len().to_numpy()
+    chars = np.zeros((len(pieces), size.max()), np.int64)
+    chars[np.arange(size.max()) < size[:, None]] = [*map(ord, "".join(pieces["piece"]))]
+    rank = np.unique(pieces["cost"], return_inverse=True)[1]
+    node, count, levels = np.zeros(len(pieces), np.int64), 1, []
+    for depth in range(size.max()):
+        longer = size > depth
+        links, place = np.unique(node[longer] << 21 | chars[longer, depth], return_inverse=True)
+        levels.append((links, count))
+        node[longer] = count + place
+        count += len(links)
+    ids, ranks = np.full((2, count), -1)
+    ids[node], ranks[node] = pieces["id"], rank
+    return Vocabulary(levels, ids, ranks, first_byte)
+
+
+def _offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Borders of the texts in their bytes, and these bytes."""
+    borders = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[borders[0]:borders[-1]]
+    return borders - borders[0], data
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Words with the spaces before them, as the model sees them, and the borders of the texts among them.
+
+    No piece reaches from one word into the next.
     """
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    first_byte = pieces.where("piece is null and bytes = '00'").agg(F.min("id")).first()[0]
-    size = F.length("word")
-    # A word has some tens of matches; so many words at a time are grouped in memory, without spilling.
-    parts = words.count() // WORDS_PER_TASK + 1
-    words = words.select("word").repartition(parts, "word").distinct()
-    short = words.where(size <= LONGEST_WORD)
-    starts = short.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    cuts = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
-    edges = (cuts.withColumn("piece", F.col("word").substr(F.col("start") + 1, F.col("end") - F.col("start")))
-             .join(F.broadcast(pieces.where("piece is not null").select("piece", "id", "cost")), "piece", "left").where("id is not null or end = start + 1"))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(
-        F.struct(F.coalesce("cost", F.lit(0.0)).alias("cost"), "start", "end", F.coalesce("id", F.lit(-1)).alias("id")))).alias("edges"))
-
-    one = F.lit(1).cast("long")
-    bit = lambda at: F.call_function("shiftleft", one, at)
-    inside = lambda e: bit(e["end"]) - bit(e["start"] + 1)
-
-    def merge(borders: Column, e: Column) -> Column:
-        inner = borders.bitwiseAND(inside(e))
-        whole = (borders.bitwiseAND(bit(e["start"])) != 0) & (borders.bitwiseAND(bit(e["end"])) != 0)
-        return F.when(whole & (F.bit_count(inner) == 1), borders.bitwiseXOR(inner)).otherwise(borders)
-
-    def spelt(e: Column) -> Column:
-        code = F.hex(F.encode(F.col("word").substr(e["start"] + 1, F.lit(1)), "UTF-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)),
-                           lambda i: F.conv(code.substr(i, F.lit(2)), 16, 10).cast("int") + first_byte)
-
-    def chosen(borders: Column) -> Column:
-        kept = F.filter("edges", lambda e: (borders.bitwiseAND(inside(e)) == 0) & (borders.bitwiseAND(bit(e["start"])) != 0)
-                        & (borders.bitwiseAND(bit(e["end"])) != 0))
-        placed = F.sort_array(F.transform(kept, lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"), e["id"].alias("id"))))
-        return F.flatten(F.transform(placed, lambda e: F.when(e["id"] >= 0, F.array(e["id"])).otherwise(spelt(e))))
-
-    all_borders = bit(size + 1) - 1
-    encoded = lattice.select("word", let(F.aggregate("edges", all_borders, merge), chosen).alias("ids"))
-
-    @F.pandas_udf("array<int>")
-    def by_library(long_words: pd.Series) -> pd.Series:
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        # The model puts a mark before every text, so one is taken off first.
-        return pd.Series([model.encode(w.removeprefix(MARK).replace(MARK, " ")) for w in long_words])
-
-    return encoded.union(words.where(size > LONGEST_WORD).select("word", by_library("word")))
-
-
-def _common_words(counts: DataFrame, known: DataFrame, most: int) -> tuple[dict[str, list[int]], bool]:
-    """Ids of the most used words, at most ``most`` of them, and whether these are all words.
-
-    Uses are compared by their power of two, so that a few counts settle the bound.
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    marked = pc.binary_join_element_wise(MARK, pc.replace_substring(texts, " ", MARK), "")
+    borders, data = _offsets(pc.if_else(pc.equal(texts, ""), "", marked))
+    a, b, c = MARK.encode()
+    marks = np.flatnonzero(data == a)
+    marks = marks[(data[marks + 1] == b) & (data[marks + 2] == c)]
+    first = np.diff(marks, prepend=-9) != 3
+    first[np.searchsorted(marks, borders[:-1][np.diff(borders) > 0])] = True
+    starts = marks[first]
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data))
+    return np.searchsorted(starts, borders), words
+
+
+def _lattice(chars: np.ndarray, word: np.ndarray, ends: np.ndarray, tree: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All places where a piece matches: first character, end and node, word by word in the order of merges."""
+    at, node, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+    left = ends[word] - at
+    for depth, (links, count) in enumerate(tree.levels):
+        inside = left[at] > depth
+        at, node = at[inside], node[inside]
+        link = node << 21 | chars[at + depth]
+        place = np.minimum(np.searchsorted(links, link), len(links) - 1)
+        known = links[place] == link
+        at, node = at[known], place[known] + count
+        piece = tree.ids[node] >= 0
+        found.append((at[piece], node[piece]))
+    # Put the matches that end at the same character side by side, short ones first, which settles the order of equal ranks.
+    matches = sum(np.bincount(at + size, minlength=len(chars)) for size, (at, _) in enumerate(found))
+    free = np.cumsum(matches) - matches
+    start, end, node = np.empty((3, matches.sum()), np.int64)
+    for size, (at, nodes) in enumerate(found):
+        place = free[at + size]
+        start[place], end[place], node[place] = at, at + size + 1, nodes
+        free[at + size] += 1
+    order = np.argsort(word[start] << 32 | tree.ranks[node], kind="stable")
+    return start[order], end[order], node[order]
+
+
+def encode_words(words: pa.Array, tree: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in one array, exactly as the model's own merges give them, and the borders of the words in it.
+
+    The places where pieces match a word are its lattice. The model ranks
+    pieces by merge order, so the fold takes the matches in that order and
+    joins two current pieces where a match covers exactly these; what remains
+    are the word's pieces. A character without a piece is spelt in bytes. The
+    n-th matches of all words are taken at once.
     """
-    counts = counts.withColumn("power", F.floor(F.log2("uses")).cast("int"))
-    short = F.length("word") <= LONGEST_WORD
-    sizes = {(r["power"], r["short"]): r["count"] for r in counts.groupBy("power", short.alias("short")).count().collect()}
-    least, total = 64, 0
-    while least > 0 and total + sizes.get((least - 1, True), 0) <= most:
-        least -= 1
-        total += sizes.get((least, True), 0)
-    rows = counts.where(short & (F.col("power") >= least)).select("word").join(known, "word").toPandas()
-    return dict(zip(rows["word"], rows["ids"])), total == sum(sizes.values())
-
-
-def _looked_up(common: dict[str, list[int]]) -> Callable[[pd.Series], pd.DataFrame]:
-    """Function that replaces the words of texts by their ids; the n-th other word of a text becomes ``-n`` and is listed."""
-    codes = dict(zip(common, range(len(common))))
-    lengths = np.fromiter(map(len, common.values()), np.int64, len(common))
-    flat = np.concatenate([*common.values(), np.empty(0, np.int32)]).astype(np.int32)
-    starts = np.cumsum(lengths) - lengths
-
-    def encode(text: str | None) -> tuple[np.ndarray, list[str]]:
-        words = WORDS.findall(MARK + text.replace(" ", MARK)) if text else []
-        found = np.fromiter((codes.get(w, -1) for w in words), np.int64, len(words))
-        missing = np.flatnonzero(found < 0)
-        others = {w: i for i, w in enumerate(dict.fromkeys(words[i] for i in missing), 1)}
-        size = np.where(found < 0, 1, lengths[found] if len(lengths) else 1)
-        ends = np.cumsum(size)
-        first = np.where(found < 0, 0, starts[found] if len(starts) else 0)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)
-        ids = flat[at] if len(flat) else np.zeros(len(at), np.int32)
-        ids[(ends - size)[missing]] = [-others[words[i]] for i in missing]
-        return ids, list(others)
-
-    return lambda texts: pd.DataFrame([encode(t) for t in texts], columns=["ids", "others"])
+    borders, data = _offsets(words)
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+    byte = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where each character starts
+    borders = np.searchsorted(byte, borders)
+    word = np.repeat(np.arange(len(words)), np.diff(borders))
+    start, end, node = _lattice(chars, word, borders[1:], tree)
+
+    single = end == start + 1
+    ids = np.full(len(chars), -1)  # of the piece that starts at a character
+    ids[start[single]] = tree.ids[node[single]]
+    start, end, node = start[~single], end[~single], node[~single]
+    after = np.append(np.arange(1, len(chars) + 1), [-1, -1])  # end of the piece that starts at a character, -1 inside a piece
+    matches = np.bincount(word[start], minlength=len(words))
+    first = np.cumsum(matches) - matches
+    most = np.argsort(-matches, kind="stable")
+    matches, first = matches[most], first[most]
+    step, active = 0, np.count_nonzero(matches)
+    while active > FEW:
+        m = first[:active] + step
+        middle = after[start[m]]
+        m = m[after[middle] == end[m]]
+        after[after[start[m]]] = -1
+        after[start[m]], ids[start[m]] = end[m], tree.ids[node[m]]
+        step += 1
+        active = np.searchsorted(-matches, -step)
+    view = memoryview(after)
+    for i in range(active):
+        rest = slice(first[i] + step, first[i] + matches[i])
+        for s, e, n in zip(start[rest].tolist(), end[rest].tolist(), node[rest].tolist()):
+            middle = view[s]
+            if view[middle] == e:
+                view[middle], view[s], ids[s] = -1, e, tree.ids[n]
+
+    begins = np.flatnonzero(after[:-2] >= 0)
+    ids = ids[begins]
+    size = np.where(ids < 0, byte[begins + 1] - byte[begins], 1)
+    ends = np.append(0, np.cumsum(size))
+    spelt = np.repeat(ids < 0, size)
+    ids = np.repeat(ids, size)
+    ids[spelt] = data[(np.arange(len(ids)) + np.repeat(byte[begins] - ends[:-1], size))[spelt]] + tree.first_byte
+    return ids.astype(np.int32), ends[np.searchsorted(begins, borders)]
+
+
+def _encoder(tree: Vocabulary, common_words: int) -> Callable[[pa.Array], pa.Array]:
+    """Function that gives the ids of texts and remembers those of the first ``common_words`` different words."""
+    known, known_ids, known_places = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        nonlocal known, known_ids, known_places
+        borders, words = split_words(texts)
+        words = words.dictionary_encode()
+        place = pc.index_in(words.dictionary, known)
+        new = words.dictionary.filter(place.is_null())
+        parts, places = [known_ids], [known_places]
+        for at in range(0, len(new), WORDS):
+            ids, ends = encode_words(new.slice(at, WORDS), tree)
+            parts.append(ids)
+            places.append(places[-1][-1] + ends[1:])
+        ids, places = np.concatenate(parts), np.concatenate(places)
+        place = place.fill_null(-1).to_numpy()
+        word = np.where(place < 0, len(known) + np.cumsum(place < 0) - 1, place)[words.indices.to_numpy()]
+
+        size = np.diff(places)[word]
+        ends = np.append(0, np.cumsum(size))
+        taken = np.arange(ends[-1]) + np.repeat(places[word] - ends[:-1], size)
+        if len(known) < common_words:
+            known = pa.concat_arrays([known, new.slice(0, common_words - len(known))])
+            known_places = places[:len(known) + 1]
+            known_ids = ids[:known_places[-1]]
+        return pa.ListArray.from_arrays(ends[borders].astype(np.int32), ids[taken])
+
+    return encode
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, common_words: int = 400_000) -> DataFrame:
     """Piece ids of every whole text.
 
     Reads ``doc_id`` and ``text``; returns one row per input row: ``doc_id``
-    and ``ids``, empty for a null or empty text. Each different word is
-    encoded once on its lattice. The ids of the ``common_words`` most used
-    words go to all tasks, which put them in place without moving any text;
-    only the other words of a document are joined to their ids.
+    and ``ids``, empty for a null or empty text. Texts are encoded where they
+    are read, so that neither they nor their ids are moved. Each different
+    word of a batch of texts is encoded once on its lattice, and a task
+    remembers the ids of ``common_words`` words for its next batches.
     ``model_file`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counts = saved(docs.select(F.explode(text_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses")), "different-words")
-    known = saved(encode_words(counts, piece_table(docs.sparkSession, model_file), model_file), "encoded-words")
-    common, complete = _common_words(counts, known, common_words)
-    look_up = F.pandas_udf(_looked_up(common), "ids array<int>, others array<string>")
-    found = docs.select("doc_id", look_up(F.col("text")).alias("found"))
-    if complete:
-        return found.select("doc_id", "found.ids")
-    found = saved(found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")), "common-pieces")
-    others = (found.select("row", F.posexplode("others").alias("at", "word")).join(known.withColumnRenamed("ids", "word_ids"), "word")
-              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "word_ids"))).alias("rest")))
-    whole = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("rest", -i - 1)["word_ids"]).otherwise(F.array(i))))
-    return (found.where(F.size("others") == 0).select("doc_id", "ids")
-            .union(found.where(F.size("others") > 0).join(others, "row").select("doc_id", whole.alias("ids"))))
+    tree = vocabulary(piece_table(docs.sparkSession, model_file).toPandas())
+    return docs.select("doc_id", F.arrow_udf(_encoder(tree, common_words), "array<int>")("text").alias("ids"))
 
 
 def decoded(pieces: DataFrame, ids: str | Column = "ids") -> Column:

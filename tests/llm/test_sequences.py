@@ -64,6 +64,17 @@ def test_piece_ids_equal_the_library_and_decode(spark, common_words):
     assert back == {i: (t or "").replace("▁", " ") for i, t in enumerate(TEXTS)}
 
 
+@needs_vocabulary
+def test_pieces_of_long_words_come_from_the_lattice_without_a_shuffle(spark):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
+    texts = ["日本語のテキスト" * 400, "unbreakable" * 90 + " " * 40, *(prose(i, 60) for i in range(60))]
+    encoded = pieces.encode_documents(docs(spark, list(enumerate(texts))))
+    assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: model.encode(t) for i, t in enumerate(texts)}
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 @needs_vocabulary
 def test_piece_job_decodes_every_text(spark, workdir):
     import hashlib
