@@ -18,7 +18,7 @@ SHINGLE = 7  # characters
 BANDS, ROWS = 10, 4  # two lines of similarity 0.8 share a band with probability 0.995
 MORE_BANDS = 20  # for lines of crowded buckets, where the probability is to be 0.99997
 PREVIOUS = 4  # links from each member of a bucket to its neighbours, beside the one to the first member
-CHUNK = 1 << 17  # characters whose shingles are in memory at a time
+CHUNK = 1 << 16  # characters whose shingles are in memory at a time
 WORDS = 16  # 64-bit numbers in a line's bitmap
 TEXTS = 1000  # texts or lines taken out of a batch at a time
 BLOCK = 1 << 16  # lines of a bucket that one task compares with each other
@@ -68,17 +68,32 @@ def band_keys(lines: list[str], bands: int = BANDS) -> np.ndarray:
     return out
 
 
+def _different(hashes: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different hashes of each owner, numbered from 0, and the owners.
+
+    An owner's number takes the place of the lowest bits of its hashes, so that
+    plain numbers are sorted.
+    """
+    bits = owners.bit_length()
+    low, high = np.uint64(bits), np.uint64(64 - bits)
+    keys = np.sort(owner.astype(np.uint64) << high | hashes >> low)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    return keys << low, (keys >> high).astype(np.int64)
+
+
 def jaccard(a: list[str], b: list[str]) -> list[float]:
     """Similarity of the shingle sets of each pair of lines."""
     out = []
     for part in _runs([len(x) + len(y) for x, y in zip(a, b)]):
-        names = list(dict.fromkeys(a[part] + b[part]))
-        hashes, counts = _shingles(names)
-        ends = np.cumsum(counts).tolist()
-        sets = {name: set(hashes[i:j].tolist()) for name, i, j in zip(names, [0, *ends], ends)}
-        for x, y in zip(a[part], b[part]):
-            common = len(sets[x] & sets[y])
-            out.append(common / (len(sets[x]) + len(sets[y]) - common))
+        pairs = len(a[part])
+        hashes, counts = _shingles(a[part] + b[part])
+        line = np.repeat(np.arange(2 * pairs), counts)
+        # The lowest bit that stays tells the sides of a pair apart.
+        side = np.uint64(1 << pairs.bit_length())
+        hashes, pair = _different(np.where(line < pairs, hashes & ~side, hashes | side), line % pairs, pairs)
+        new = np.append(True, (hashes[1:] | side != hashes[:-1] | side) | (pair[1:] != pair[:-1]))
+        either = np.bincount(pair[new], minlength=pairs)
+        out += ((np.bincount(pair, minlength=pairs) - either) / either).tolist()
     return out
 
 
@@ -87,6 +102,10 @@ def _neighbours(bucket: np.ndarray, line: np.ndarray) -> pd.DataFrame:
 
     ``crowded`` marks the pairs of buckets in which these are not all pairs.
     """
+    if len(bucket):  # most lines are alone in their bucket
+        same = np.r_[False, bucket[1:] == bucket[:-1], False]
+        shared = same[1:] | same[:-1]
+        bucket, line = bucket[shared], line[shared]
     if not len(bucket):
         return pd.DataFrame({"a": line, "b": line, "crowded": np.empty(0, bool)})
     place = np.arange(len(bucket))
@@ -150,11 +169,8 @@ def _distinct(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         texts = lines.slice(at, TEXTS).to_pylist()
         for part in _runs([*map(len, texts)]):
             hashes, counts = _shingles(texts[part])
-            row = np.repeat(np.arange(len(counts)), counts)
-            order = np.lexsort((hashes, row))
-            row, hashes = row[order], hashes[order]
-            new = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])]
-            yield hashes[new], np.bincount(row[new], minlength=len(counts))
+            hashes, row = _different(hashes, np.repeat(np.arange(len(counts)), counts), len(counts))
+            yield hashes, np.bincount(row, minlength=len(counts))
 
 
 def _buckets(lines: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import xxhash
 from helpers import ODD, docs, prose
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def test_one_document_stays_per_group(spark):
     assert "score" in kept.columns
 
 
+def test_similarity_of_lines_matches_sets(monkeypatch):
+    texts = ["a", "ab" * 9, "x" * 40, "x" * 7, "😀" * 8, prose(1, 30), prose(1, 29), prose(1, 30)[5:], prose(2, 200)]
+    a, b = [x for x in texts for _ in texts], texts * len(texts)
+    shingles = lambda t: {t[i:i + 7] for i in range(max(1, len(t) - 6))}
+    want = [len(shingles(x) & shingles(y)) / len(shingles(x) | shingles(y)) for x, y in zip(a, b)]
+    for chunk in (1, 500, lines.CHUNK):
+        monkeypatch.setattr(lines, "CHUNK", chunk)
+        assert lines.jaccard(a, b) == want
+        sizes = [row["size"] for row in lines._bitmaps(pa.array(texts)).to_pylist()]
+        assert sizes == [len(shingles(t)) for t in texts]
+
+
 def test_line_groups_match_brute_force(spark):
     rng = random.Random(9)
     base = [prose(i, 30) for i in range(12)]
