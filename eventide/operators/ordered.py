@@ -119,14 +119,19 @@ def dealt(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
 
 
 def by_weight(df: DataFrame, keys: Sequence[str], plain: Callable[[DataFrame], DataFrame],
-               cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``plain`` over the rows of ordinary keys together with ``cut`` over those of heavy ones."""
+               cut: Callable[[DataFrame], DataFrame], source: DataFrame | None = None) -> DataFrame:
+    """``plain`` over the rows of ordinary keys together with ``cut`` over those of heavy ones.
+
+    Where ``df`` was grouped from a ``source`` that has no fewer rows of any key, rows are
+    counted there, so that ``df`` is not grouped, and shuffled, for each count.
+    """
     if not keys:
         return cut(df)
-    rows = df.count()
+    counted = df if source is None else source
+    rows = counted.count()
     if rows <= SEGMENT_TARGET_ROWS:
         return plain(df)
-    heavy = heavy_keys(df, keys)
+    heavy = heavy_keys(counted, keys)
     if heavy is None:
         return plain(dealt(df, keys, rows))
     heavy = F.broadcast(heavy)
@@ -347,17 +352,19 @@ def with_next(
     prefix: str = "next",
     pieces: Cuts | None = None,
     reverse: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: structs of ``fields`` of the next rows of the key.
 
     Order is (ts, seq); ``seq`` may be any orderable column, a struct included.
     With ``reverse`` the rows before are taken instead. A missing row is null.
+    ``source`` may name the table that ``df`` was grouped from (see ``by_weight``).
     """
     keys = list(keys)
     cols = list(dict.fromkeys([ts, seq, *fields]))
     if pieces is None:
         run = lambda rows, how: with_next(rows, keys, fields, k, ts, seq, prefix, how, reverse)
-        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq, min(SEGMENT_TARGET_ROWS, TASK_ROWS))))
+        return by_weight(df, keys, lambda rows: run(rows, Cuts()), lambda rows: run(rows, plan_cuts(rows, ts, seq, min(SEGMENT_TARGET_ROWS, TASK_ROWS))), source)
     row = F.struct(*[F.col(c) for c in cols])
     if pieces.single:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, seq, desc=reverse))
@@ -446,9 +453,9 @@ def with_halo(df: DataFrame, ts: str, bound: int, pieces: Pieces, seg: str = "_s
 
 
 def with_prev(df: DataFrame, keys: Sequence[str], fields: Sequence[str], k: int = 1, ts: str = "ts",
-              seq: str = "seq", prefix: str = "prev", pieces: Cuts | None = None) -> DataFrame:
+              seq: str = "seq", prefix: str = "prev", pieces: Cuts | None = None, source: DataFrame | None = None) -> DataFrame:
     """Add ``{prefix}1..{prefix}k``: the previous rows of the key in (ts, seq) order."""
-    return with_next(df, keys, fields, k=k, ts=ts, seq=seq, prefix=prefix, pieces=pieces, reverse=True)
+    return with_next(df, keys, fields, k=k, ts=ts, seq=seq, prefix=prefix, pieces=pieces, reverse=True, source=source)
 
 
 def with_prev_where(df: DataFrame, keys: Sequence[str], cond: Column, fields: Sequence[str], ts: str = "ts",

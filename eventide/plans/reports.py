@@ -116,8 +116,9 @@ def unusual_levels(readings: DataFrame, before: int = 25, least: int = 10, times
     Far is more than ``least``, and more than ``times`` the median distance
     of those readings from their median, so drift and noise pass. Copies of a reading count once.
     """
-    known = readings.where("vc is not null").groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
-    seen = with_prev(known, ["id"], ["vc"], k=before).where(F.col(f"prev{before}").isNotNull())
+    valued = readings.where("vc is not null")
+    known = valued.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+    seen = with_prev(known, ["id"], ["vc"], k=before, source=valued).where(F.col(f"prev{before}").isNotNull())
     earlier = F.array(*[F.col(f"prev{i}.vc") for i in range(1, before + 1)])
     middle = lambda values: F.sort_array(values)[before // 2]
     judged = seen.select("seq", "id", "ts", "vc", earlier.alias("earlier")).withColumn("normal_vc", middle(F.col("earlier")))

@@ -3,6 +3,7 @@
 import os
 import random
 
+from eventide.operators import ordered
 from eventide.plans import reports
 
 
@@ -59,3 +60,32 @@ def test_repeated_load_changes_nothing(spark, data_root, workdir):
     rows = spark.table("repeated_load.order_log").count()
     assert sorted(load().collect()) == first and rows > 0
     assert spark.newSession().table("repeated_load.order_log").count() == rows
+
+
+def unusual(rows, before=3, least=10, times=10):
+    """Unusual levels found by walking over each sensor's readings in order."""
+    first, found = {}, []
+    for seq, key, ts, level in sorted(rows, key=lambda r: r[0]):
+        if level is not None:
+            first.setdefault((key, ts, level), seq)
+    for sensor in {key for key, _, _ in first}:
+        own = sorted(((ts, seq, level) for (key, ts, level), seq in first.items() if key == sensor), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+        for i in range(before, len(own)):
+            last = [level for _, _, level in own[i - before:i]]
+            normal = sorted(last)[before // 2]
+            spread = sorted(abs(level - normal) for level in last)[before // 2]
+            if abs(own[i][2] - normal) > max(least, times * spread):
+                found.append((own[i][1], sensor, own[i][0], own[i][2], normal, spread))
+    return sorted(found)
+
+
+def test_unusual_levels_are_planned_from_the_readings_as_read(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(n, draw.choice([None, "a", "a", "b", "c"]), draw.choice([None, *range(60)]), draw.choice([None, 5, 6, 7, 7, 400])) for n in range(900)]
+    table = spark.createDataFrame([*rows, *((n + 900, *r) for n, *r in rows[::3])], "seq long, id string, ts long, vc int")
+    counted, count = [], type(table).count
+    monkeypatch.setattr(type(table), "count", lambda d: counted.append(d._jdf.queryExecution().optimizedPlan().toString()) or count(d))
+    for most in (1 << 20, 500):  # in the second run all sensors meet in more tasks
+        monkeypatch.setattr(ordered, "SEGMENT_TARGET_ROWS", most)
+        assert sorted(map(tuple, reports.unusual_levels(table, before=3).collect()), key=lambda r: r[0]) == unusual(rows)
+    assert len(counted) == 2 and not any("Aggregate" in plan for plan in counted)  # copies are not sought for a count
