order_timeouts_stream: decide orders that arrive complete without storing them

Symptom: catching up with a log took 24,840 CPU seconds a GB, nearly all in Python.
Evidence: each order was written to the state store with a timer and read back when it fired, two passes of 251 and 145 task seconds, though on a backlog all that decides it comes in the same micro-batch.
Fix: copied rows say up to which time no more rows can come; events whose time has come by then are decided on arrival, by the same rule as the timer's. Only the others are stored. The few outputs are written side by side, so that their rows need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 646 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1145 -> 815 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.62 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1125 -> 667 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +24,7 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "4")  # outputs are few, so their rows need no sort
     return session
 
 
@@ -45,15 +45,17 @@ def keep_timely(spark: SparkSession, stream: DataFrame, work: str, delay: int) -
 
     Rows count in order of ``seq`` over all keys. Each micro-batch writes a
     folder of its own and the largest time so far; both are written anew when it is replayed.
+    The copied rows also say, as ``passed``, up to which time no more rows can come after their micro-batch.
     """
     def per_batch(batch: DataFrame, number: int) -> None:
         before = carried_max(spark, work, number)
+        (batch.agg(F.greatest(F.max("ts"), F.lit(before).cast("long")).alias("m"))
+         .write.mode("overwrite").parquet(f"{work}/maxes/batch={number}"))
+        passed = F.lit(carried_max(spark, work, number + 1)).cast("long") - delay - 1
         top = F.greatest("_m", F.lit(before).cast("long"))  # ignores nulls
         rows = watermark_prefix(batch, "ts", "_m").withColumn("_m", top)
-        (rows.where(F.col("_m").isNull() | (F.col("ts") >= F.col("_m") - delay)).drop("_m")
+        (rows.where(F.col("_m").isNull() | (F.col("ts") >= F.col("_m") - delay)).drop("_m").withColumn("passed", passed)
          .write.mode("overwrite").parquet(f"{work}/kept/batch={number}"))
-        (batch.agg(F.greatest(F.max("ts"), F.lit(before).cast("long")).alias("m"))
-         .write.mode("overwrite").parquet(f"{work}/maxes/batch={number}"))
 
     run_until_done(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/timely")
                    .trigger(availableNow=True).start())
@@ -62,12 +64,13 @@ def keep_timely(spark: SparkSession, stream: DataFrame, work: str, delay: int) -
 # ---------------------------------------------------------------- patterns that start at an event
 
 class PatternState(StatefulProcessor):
-    """Events of one key, held until the watermark has passed all that can decide about them.
+    """Events of one key, held until all that can decide about them has come.
 
     ``match`` gets the key's events in order and the place of one of them, and
     returns the results that start there. They may depend on events less than
-    ``lookahead`` seconds later, and on the first one after that. An arriving
-    event is only stored; a timer set for the earliest open one
+    ``lookahead`` seconds later, and on the first one after that. Events that
+    arrive with all of these, as most do when a log is caught up with, are decided
+    at once and never stored. Others wait; a timer set for the earliest
     decides all whose time has come, drops them and is set again.
     """
 
@@ -84,34 +87,42 @@ class PatternState(StatefulProcessor):
         self.handle.registerTimer(due)
         self.armed.update((due,))
 
+    def _decide(self, key: Any, events: list[tuple], passed: int, stored: bool) -> Iterator[Row]:
+        """Results of the events whose time has come when no more rows up to ``passed`` can come; the others wait."""
+        events.sort()
+        done = sum(e[0] + self.lookahead - 1 <= passed for e in events)
+        for i in range(done):
+            for found in self.match(events, i):
+                yield Row(**dict(zip(self.names, (key[0], *found))))
+        if done < len(events):
+            self.waiting.put(events[done:])
+            self._arm(events[done][0])
+        elif stored:
+            self.waiting.clear()
+            self.armed.clear()
+
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        earliest = None
-        events = ((r["ts"], r["seq"], r["event_type"]) for r in rows)
-        while part := list(islice(events, CHUNK)):
-            self.waiting.appendList(part)
-            first = min(part)[0]
-            earliest = first if earliest is None else min(earliest, first)
-        armed = self.armed.get()
-        if earliest is not None and (armed is None or (earliest + self.lookahead - 1) * 1000 < armed[0]):
+        events, passed = [], None
+        for r in rows:
+            events.append((r["ts"], r["seq"], r["event_type"]))
+            passed = r["passed"] if passed is None else max(passed, r["passed"])
+        earliest, armed = min(events)[0], self.armed.get()
+        if passed is not None and earliest + self.lookahead - 1 <= passed:
+            if armed is not None:
+                events += [tuple(e) for e in self.waiting.get()]
+            return self._decide(key, events, passed, armed is not None)
+        for start in range(0, len(events), CHUNK):
+            self.waiting.appendList(events[start:start + CHUNK])
+        if armed is None or (earliest + self.lookahead - 1) * 1000 < armed[0]:
             self._arm(earliest)
         return iter(())
 
     def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
         armed = self.armed.get()
         if armed is None or armed[0] > expiredTimerInfo.getExpiryTimeInMs():
-            return  # an earlier timer has decided these events
-        watermark = timerValues.getCurrentWatermarkInMs()
-        events = sorted(tuple(e) for e in self.waiting.get())
-        done = sum((e[0] + self.lookahead - 1) * 1000 <= watermark for e in events)
-        for i in range(done):
-            for found in self.match(events, i):
-                yield Row(**dict(zip(self.names, (key[0], *found))))
-        if done == len(events):
-            self.waiting.clear()
-            self.armed.clear()
-        else:
-            self.waiting.put(events[done:])
-            self._arm(events[done][0])
+            return iter(())  # these events are decided already
+        events = [tuple(e) for e in self.waiting.get()]
+        return self._decide(key, events, timerValues.getCurrentWatermarkInMs() // 1000, True)
 
     def close(self) -> None:
         pass
@@ -129,7 +140,7 @@ def match_stream(spark: SparkSession, stream: DataFrame, key: str, work: str, de
     session = stateful_session(spark)
     if not path_exists(spark, f"{work}/kept"):
         return spark.createDataFrame([], schema), spark.createDataFrame([], f"{key} long, {EVENT}")
-    kept = (session.readStream.schema(f"{key} long, {EVENT}").parquet(f"{work}/kept/*")
+    kept = (session.readStream.schema(f"{key} long, {EVENT}, passed long").parquet(f"{work}/kept/*")
             .withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", f"{delay + 1} seconds"))
     names = [column.split()[0] for column in schema.split(", ")]
     decided = append_output(kept.groupBy(key).transformWithState(

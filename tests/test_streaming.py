@@ -99,6 +99,39 @@ def test_a_stop_between_create_and_pay_is_no_timeout(spark, workdir):
     assert run(True) == [(0, "matched", 3), (1, "timeout", None), (4, "timeout", None), (7, "timeout", None)]
 
 
+class Remembered:
+    """State of one key in memory, which counts how often it is written."""
+
+    def __init__(self):
+        self.value, self.writes, self.timers = None, 0, []
+
+    getListState = getValueState = lambda self, name, schema: self.__dict__.setdefault(name, Remembered())
+    registerTimer = lambda self, due: self.timers.append(due)
+    get = lambda self: self.value
+
+    def update(self, value):
+        self.value, self.writes = value, self.writes + 1
+
+    put = update
+    appendList = lambda self, rows: self.update([*(self.value or []), *rows])
+    clear = lambda self: self.update(None)
+
+
+def test_events_that_arrive_complete_are_decided_without_state():
+    from eventide.streaming.matching import PatternState, order_watch_at
+
+    handle, state = Remembered(), PatternState(900, order_watch_at(900), ["order", "create", "ts", "status", "pay", "pay_ts", "timeout"])
+    state.init(handle)
+    send = lambda passed, *events: [(r["create"], r["status"], r["pay"]) for r in state.handleInputRows(
+        (1,), iter([{"ts": ts, "seq": seq, "event_type": kind, "passed": passed} for seq, ts, kind in events]), None)]
+    assert send(5000, (2, 1100, "pay"), (1, 1000, "create"), (3, 1200, "create")) == [(1, "matched", 2), (3, "timeout", None)]
+    assert (handle.waiting.writes, handle.armed.writes, handle.timers) == (0, 0, [])
+    assert send(5010, (4, 5000, "create"), (5, 5000, "create")) == [] and handle.timers == [5_899_000]
+    assert send(5898, (6, 5890, "pay")) == []  # a row of 5899 could still come, and close nothing
+    assert send(5899, (7, 5000, "pay")) == [(5, "matched", 7)]  # with what has waited
+    assert handle.waiting.value == [(5890, 6, "pay")] and handle.armed.value == (6_789_000,)
+
+
 def test_login_bursts_stream_over_batches(spark, data_root, workdir):
     base = land(data_root, "login_events", os.path.join(workdir, "in"), 5)
     out = S.login_failure_bursts_stream(spark, base, os.path.join(workdir, "job"), max_files_per_trigger=1)
