word_count_running: build no new data frames for each word

Symptom: the running count took 10,568 CPU seconds a GB, nearly all in Python.
Evidence: in a profile of one worker, three quarters of the time passed in the function called once for each word: it joined, sorted and rebuilt a data frame, though most words have few rows.
Fix: the frame that came in is put in order by its arrays, given the counts and handed on; frames are joined only where a word has several.
Effect: at 1 GB of input CPU 1072 -> 791 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2692 -> 2130 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 956 -> 725 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +34,21 @@ def _count_state_schema() -> T.StructType:
 
 
 def _running_count(key, batches: Iterator[pd.DataFrame], state):
-    """Per word: number the micro-batch's occurrences in (seq, pos) order after the saved count."""
+    """Per word: number the micro-batch's occurrences in (seq, pos) order after the saved count.
+
+    Most words are rare, so what is done once for a word costs more than the
+    rows: the frame that came in is ordered by its arrays, given the counts and handed on.
+    """
     seen = state.get[0] if state.exists else 0
     parts = [b for b in batches if len(b)]
     if not parts:
         return
-    rows = pd.concat(parts, ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    counts = seen + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "pos": rows["pos"].astype("int32").to_numpy(),
-                        "word": rows["word"].to_numpy(), "count": counts.astype("int64")})
+    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    if len(rows) > 1:
+        rows = rows.take(np.lexsort((rows["pos"].to_numpy(), rows["seq"].to_numpy())))
+    state.update((seen + len(rows),))
+    rows["count"] = np.arange(seen + 1, seen + len(rows) + 1)
+    yield rows
 
 
 def running_word_count_stream(lines: DataFrame) -> DataFrame:

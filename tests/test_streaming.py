@@ -46,6 +46,29 @@ def test_running_word_count_resumes(spark, data_root, workdir):
     assert oracle.diff(out, S.WORD_COUNT_RUNNING_SQL, os.path.join(data_root, "sf0.01")) is None
 
 
+class SavedCount:
+    """State of one word in memory."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_running_count_orders_parts_and_hands_single_frames_on():
+    import pandas as pd
+
+    from eventide.streaming.counts import _running_count
+
+    part = lambda *places: pd.DataFrame({"seq": [s for s, _ in places], "pos": pd.Series([p for _, p in places], dtype="int32"), "word": "w"})
+    state, one = SavedCount(), part((3, 1))
+    assert [*_running_count(("w",), iter([part()]), state)] == [] and not state.exists
+    [found] = _running_count(("w",), iter([one]), state)
+    assert found is one and found.values.tolist() == [[3, 1, "w", 1]]  # a rare word costs no new frame
+    [found] = _running_count(("w",), iter([part((9, 2), (5, 1)), part(), part((9, 1), (5, 1))]), state)
+    assert found.values.tolist() == [[5, 1, "w", 2], [5, 1, "w", 3], [9, 1, "w", 4], [9, 2, "w", 5]] and state.get == (5,)
+
+
 def test_resumable_count_survives_restart(spark, data_root, workdir):
     inp, job = os.path.join(workdir, "in"), os.path.join(workdir, "job")
     land(data_root, "sensor_readings", inp, 5, upto=2)
